@@ -1,0 +1,63 @@
+"""A raw replica registered in Spark's catalog, which is what retention works on.
+
+Retention only ever drops partitions of a named table. Whether their files go too is the table owner's
+choice: the catalog frees those of a managed table and keeps those of an external one.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticksentry.schemas import FEED_KEY, RAW_TICKS
+from ticksentry.sinks.tables import StoredTable
+from ticksentry.workspace import fresh_folder
+
+
+class CatalogReplica:
+    """The raw ticks in the catalog table ``name``, partitioned by session and feed; created if missing."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+        self._sql(f"CREATE TABLE IF NOT EXISTS {{}} ({RAW_TICKS.toDDL()}) USING parquet PARTITIONED BY (session_date, feed_id)")
+        location = self._sql("DESCRIBE TABLE EXTENDED {}").where(F.col("col_name") == "Location").first()
+        self.files = StoredTable(spark, location.data_type, RAW_TICKS, FEED_KEY)
+
+    def read(self) -> DataFrame:
+        """The rows of the sessions that haven't been dropped."""
+        return self.spark.table(self.name)
+
+    def replace(self, raw: DataFrame) -> None:
+        """Make ``raw`` the content of the sessions and feeds that it has rows for."""
+        self.files.replace(raw, clustered=True)
+        self.spark.catalog.recoverPartitions(self.name)
+
+    def drop_sessions(self, through: date) -> list[date]:
+        """Drop every session up to and including ``through``, also those written by path, and return their days."""
+        self.spark.catalog.recoverPartitions(self.name)
+        levels = F.str_to_map("partition", F.lit("/"), F.lit("="))
+        feeds = self._sql("SHOW PARTITIONS {}").select(levels.session_date.cast("date"), levels.feed_id.cast("long"))
+        expired = [(day, feed) for day, feed in feeds.collect() if day <= through]
+        if expired:
+            specs = ", ".join(f"PARTITION (session_date = '{day}', feed_id = {feed})" for day, feed in expired)
+            self._sql(f"ALTER TABLE {{}} DROP IF EXISTS {specs}")
+        return sorted({day for day, _ in expired})
+
+    def _sql(self, statement: str) -> DataFrame:
+        return self.spark.sql(statement.format("IDENTIFIER(:name)"), args={"name": self.name})
+
+
+@contextmanager
+def scratch_replica(spark: SparkSession) -> Iterator[CatalogReplica]:
+    """An empty replica in a namespace of its own in the shared work area, both dropped after the ``with`` block."""
+    namespace = f"ticksentry_{uuid.uuid4().hex}"
+    folder = fresh_folder(spark, "catalog").replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{folder}'")
+    try:
+        yield CatalogReplica(spark, f"{namespace}.raw_replica")
+    finally:
+        spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
