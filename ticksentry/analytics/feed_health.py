@@ -5,19 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticksentry.functions.arithmetic import or_zero, sum_if
+from ticksentry.functions.arithmetic import or_zero
 from ticksentry.functions.bitmaps import bits_of, runs_in, word_of
 from ticksentry.functions.clock import (
-    MICROS_PER_SECOND,
     from_feed_epoch,
     in_trading_hours,
     micros_between,
     on_session_date,
     period_index,
-    plus_seconds,
+    seconds_between,
     time_bucket,
 )
-from ticksentry.operators.feed_logs import interleave_marks, log_slice, with_feed_clock, with_mark
+from ticksentry.operators.copies import distinct_rows
+from ticksentry.operators.feed_logs import closing_rows, interleave_marks, log_slice, with_mark
 from ticksentry.operators.frames import sessions_of, stack
 from ticksentry.operators.joins import lookup_join
 from ticksentry.operators.running import Span, running_max, running_sum, with_running
@@ -121,23 +121,25 @@ def sequence_gaps(raw: DataFrame) -> DataFrame:
 
 def late_ticks(raw: DataFrame, waits: Sequence[int] = WAIT_SECONDS) -> DataFrame:
     """How many ticks each feed would lose if it closed a minute so many seconds after that minute's end."""
-    rows = (
-        with_event_time(drop_modifies(raw).where(F.col("ts_ns").isNotNull()))
-        .groupBy(*ROW_KEY, "event_time")
-        .agg(F.count("*").alias("ticks"), F.count_if(is_type(TRADE)).alias("trades"))
-    )
+    ticks = with_event_time(drop_modifies(raw).where(F.col("ts_ns").isNotNull()))
+    closers = materialize(closing_rows(ticks, 1, **{f"closer_{wait}": wait for wait in waits}))
 
     def losses(wait: int) -> Column:
-        late = F.col("clock") >= plus_seconds(time_bucket("event_time"), 60 + wait)
+        late = F.col("row_no") > F.col(f"closer_{wait}")
         return F.struct(
             F.lit(wait).alias("wait_seconds"),
-            F.sum("ticks").alias("ticks"),
-            sum_if(late, "ticks").alias("late_ticks"),
-            sum_if(late, "trades").alias("late_trades"),
+            F.count("*").alias("ticks"),
+            F.count_if(late).alias("late_ticks"),
+            F.count_if(late & is_type(TRADE)).alias("late_trades"),
         )
 
-    feeds = with_feed_clock(rows).groupBy(*FEED_KEY).agg(F.array(*map(losses, waits)).alias("losses"))
-    return feeds.select(*FEED_KEY, F.inline("losses"))
+    bucketed = ticks.withColumn("bucket_start", time_bucket("event_time"))
+    return (
+        lookup_join(bucketed, closers, [*FEED_KEY, "bucket_start"], salt_by=["row_no"])
+        .groupBy(*FEED_KEY)
+        .agg(F.array(*map(losses, waits)).alias("losses"))
+        .select(*FEED_KEY, F.inline("losses"))
+    )
 
 
 def minute_spans(ticks: DataFrame) -> DataFrame:
@@ -159,7 +161,7 @@ def feed_silences(raw: DataFrame, longer_than: int = 60) -> DataFrame:
     silences = (
         minute_spans(ticks)
         .select(*FEED_KEY, previous.alias("silence_start"), F.col("first_time").alias("silence_end"))
-        .withColumn("seconds", micros_between("silence_start", "silence_end") / MICROS_PER_SECOND)
+        .withColumn("seconds", seconds_between("silence_start", "silence_end"))
         .where(F.col("seconds") > longer_than)
     )
     return _with_ticks_between(materialize(silences), ticks)
@@ -200,7 +202,7 @@ def _with_ticks_between(silences: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def replication_lag(raw: DataFrame, marks: DataFrame) -> DataFrame:
     """Every saved mark with the size of its increment and how long that increment's ticks waited to be copied."""
-    log = interleave_marks(raw.select(*ROW_KEY, "ts_ns").distinct(), marks)
+    log = interleave_marks(distinct_rows(raw.select(*ROW_KEY, "ts_ns")), marks)
     copied = F.col("mark").isNull() & (F.col("row_no") > or_zero("previous_mark"))
     tick_time = F.when(copied, from_feed_epoch("ts_ns"))
     increments = log.groupBy(*FEED_KEY, "previous_mark").agg(

@@ -8,7 +8,7 @@ quotes. Every window on the way holds one minute of one order, or one row per mi
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticksentry.analytics.orders import per_named_order
+from ticksentry.analytics.orders import HASHED_ORDER_KEY, per_named_order
 from ticksentry.functions.arithmetic import sum_if
 from ticksentry.functions.clock import time_bucket
 from ticksentry.operators.frames import stack
@@ -24,7 +24,7 @@ from ticksentry.operators.ticks import (
     is_type,
     priced_trades,
 )
-from ticksentry.schemas import BAR_KEY, ORDER_KEY, TOKEN_DAY
+from ticksentry.schemas import BAR_KEY, TOKEN_DAY
 from ticksentry.workspace import materialize
 
 _LEVEL_KEY = (*TOKEN_DAY, "side", "price")
@@ -36,7 +36,7 @@ def _order_minutes(messages: DataFrame) -> DataFrame:
     offered = F.when(~is_type(CANCEL) & (F.col("price") > 0) & (F.col("qty") > 0), F.col("qty")).otherwise(0)
     moment = F.struct("ts_ns", "row_no")
     events = per_named_order(decode(messages).where(sets_state | is_priced_trade())).select(
-        *ORDER_KEY,
+        *HASHED_ORDER_KEY,
         time_bucket("event_time").alias("bucket_start"),
         moment.alias("moment"),
         F.when(sets_state, F.struct(moment.alias("at"), "token", "side", "price", offered.alias("qty"))).alias("set"),
@@ -44,8 +44,8 @@ def _order_minutes(messages: DataFrame) -> DataFrame:
     )
     after_state = F.col("state").isNull() | (F.col("moment") > F.col("state.at"))
     return (
-        events.withColumn("state", F.max("set").over(Window.partitionBy(*ORDER_KEY, "bucket_start")))
-        .groupBy(*ORDER_KEY, "bucket_start")
+        events.withColumn("state", F.max("set").over(Window.partitionBy(*HASHED_ORDER_KEY, "bucket_start")))
+        .groupBy(*HASHED_ORDER_KEY, "bucket_start")
         .agg(F.first(F.col("state").dropFields("at")).alias("state"), sum_if(after_state, "fill").alias("filled"))
     )
 
@@ -56,7 +56,7 @@ def order_positions(messages: DataFrame) -> DataFrame:
     The order shows ``open_qty`` at its token, side and price from the end of the minute ``bucket_start``
     on. It no longer does at the end of the minute ``until``, which is null if it lasts the session.
     """
-    life = Window.partitionBy(*ORDER_KEY).orderBy("bucket_start")
+    life = Window.partitionBy(*HASHED_ORDER_KEY).orderBy("bucket_start")
     so_far = life.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     minutes = _order_minutes(messages).withColumn("total_filled", F.sum("filled").over(so_far))
     # A state is used up once the order's fills reach this total.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticksentry.functions.arithmetic import exact, floor_div, relative_change, sum_if
 from ticksentry.functions.clock import NANOS_PER_SECOND, from_feed_epoch, time_bucket
+from ticksentry.operators.copies import distinct_rows
 from ticksentry.operators.joins import salted_join
 from ticksentry.operators.running import running_max, with_running
 from ticksentry.operators.ticks import (
@@ -27,14 +28,19 @@ from ticksentry.operators.ticks import (
     new_orders,
     priced_trades,
     tick_slice,
+    without_headers,
 )
 from ticksentry.schemas import BAR_KEY, FEED_KEY, ORDER_KEY, ROW_KEY, TOKEN_DAY
 
+# Spark sorts by the first eight bytes of a key and compares whole rows only on ties. A leading hash makes those rare.
+HASHED_ORDER_KEY = ("order_hash", *ORDER_KEY)
+
 
 def per_named_order(ticks: DataFrame) -> DataFrame:
-    """Each tick once for every order that it names, as ``order_id``. Only a trade can name two."""
+    """Each tick once for every order that it names, keyed by ``HASHED_ORDER_KEY``. Only a trade can name two."""
     sell_order = F.when(is_type(TRADE) & ~F.col("ref_b").eqNullSafe(F.col("ref_a")), F.col("ref_b"))
-    return ticks.withColumn("order_id", F.explode(F.array("ref_a", sell_order))).where(F.col("order_id").isNotNull())
+    named = ticks.withColumn("order_id", F.explode(F.array("ref_a", sell_order))).where(F.col("order_id").isNotNull())
+    return named.withColumn("order_hash", F.xxhash64(*ORDER_KEY))
 
 
 def order_imbalance(raw: DataFrame) -> DataFrame:
@@ -67,7 +73,7 @@ def order_lifecycle(messages: DataFrame) -> DataFrame:
     placement = F.struct("token", "side", F.col("event_time").alias("placed_at"), F.col("qty").alias("order_qty"))
     orders = (
         per_named_order(events)
-        .groupBy(*ORDER_KEY)
+        .groupBy(*HASHED_ORDER_KEY)
         .agg(
             F.min_by(placement, F.when(placing, F.struct("ts_ns", "row_no"))).alias("placement"),
             F.count_if(is_type(MODIFY)).alias("modifies"),
@@ -90,15 +96,16 @@ def aggressor_volume(messages: DataFrame) -> DataFrame:
     """
     placements = (
         messages.where(is_type(NEW_ORDER) & F.col("ref_a").isNotNull())
-        .groupBy(*FEED_KEY, F.col("ref_a").alias("order_id"))
+        .groupBy(F.col("ref_a").alias("order_id"), *FEED_KEY)
         .agg(F.min("ts_ns").alias("placed"))
     )
     trades = priced_trades(messages).select(
         *ROW_KEY, time_bucket("event_time").alias("bucket_start"), "token", "ref_a", "ref_b", "qty"
     )
+    undecoded = messages.where(is_type(TRADE))
     for order, placed in (("ref_a", "buy_placed"), ("ref_b", "sell_placed")):
         named = placements.withColumnsRenamed({"order_id": order, "placed": placed})
-        trades = salted_join(trades, named, [*FEED_KEY, order], salt_by=["row_no"], how="left")
+        trades = salted_join(trades, named, [order, *FEED_KEY], salt_by=["row_no"], how="left", keyed_as=undecoded)
 
     def came_last(own: str, other: str) -> Column:
         return F.col(other).isNotNull() & (F.col(own).isNull() | (F.col(own) > F.col(other)))
@@ -130,7 +137,7 @@ def _cancel_reach(ticks: DataFrame, order: list[str], within_ns: int) -> DataFra
 def quick_cancels(messages: DataFrame, within_ns: int = NANOS_PER_SECOND) -> DataFrame:
     """Per token and day, the orders cancelled within ``within_ns`` and the order messages per trade."""
     ticks = decode(messages).where(is_located() & is_type(NEW_ORDER, MODIFY, CANCEL, TRADE))
-    order = [*FEED_KEY, "token", "ref_a"]
+    order = ["ref_a", *FEED_KEY, "token"]
     placed = ticks.where(is_type(NEW_ORDER)).withColumn("period", floor_div("ts_ns", within_ns))
     quick = (
         placed.join(_cancel_reach(ticks, order, within_ns), [*order, "period"])
@@ -152,12 +159,8 @@ def quick_cancels(messages: DataFrame, within_ns: int = NANOS_PER_SECOND) -> Dat
 def far_from_market(raw: DataFrame, percent: int = 5) -> DataFrame:
     """Distinct new orders priced more than ``percent`` away from their token's last earlier trade of the day."""
     priced_order = is_new_order(BUY, SELL) & is_located() & (F.col("price") > 0)
-    ticks = (
-        decode(raw.where(is_type(TRADE, NEW_ORDER)))
-        .where(priced_order | is_priced_trade())
-        .select(*ROW_KEY, "token", "side", "ts_ns", "price")
-        .distinct()
-    )
+    ticks = decode(distinct_rows(without_headers(raw)).where(is_type(TRADE, NEW_ORDER)))
+    ticks = ticks.where(priced_order | is_priced_trade()).select(*ROW_KEY, "token", "side", "ts_ns", "price")
     trade = F.col("side").isNull()
     # Orders sort before the trades of the same nanosecond, so they see only strictly earlier ones.
     quoted = with_running(

@@ -15,6 +15,9 @@ from ticksentry.workspace import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_KINDS = (TRADE, NEW_ORDER, MODIFY, CANCEL)
+_OTHER_KIND = "other"
+
 # 2**14 registers: a summary takes at most 16 KiB and has a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
@@ -22,22 +25,25 @@ _SKETCH_BITS = 14
 def activity_rollup(raw: DataFrame) -> DataFrame:
     """Messages, distinct tokens and the busiest second by session, feed and kind, with all subtotals.
 
-    A null in one of the three means all values. Ticks are counted per token and per second first, so the
-    cube multiplies those counts, not the ticks.
+    A null in one of the three means all values. Ticks are first counted per token and per second, with a column for
+    each kind, so the subtotals multiply those few rows and not the ticks.
     """
-    cell = [*FEED_KEY, "kind"]
-    kind = F.when(is_type(TRADE, NEW_ORDER, MODIFY, CANCEL), F.col("msg_type")).otherwise("other")
+    kind = F.when(is_type(*_KINDS), F.col("msg_type")).otherwise(_OTHER_KIND)
+    kinds = (*_KINDS, _OTHER_KIND)
     ticks = raw.withColumns({"kind": kind, "second": floor_div("ts_ns", NANOS_PER_SECOND)})
-    subsets = [[name for bit, name in enumerate(cell) if mask >> bit & 1] for mask in range(2 ** len(cell))]
 
     def subtotals(rows: DataFrame, detail: str) -> DataFrame:
-        counts = rows.groupBy(*cell, detail).count()
-        grouped = counts.groupingSets([[*subset, detail] for subset in subsets], *cell, detail)
-        return grouped.agg(F.sum("count").alias(f"per_{detail}"))
+        counts = rows.groupBy(*FEED_KEY, detail).agg(*[F.count_if(F.col("kind") == name).alias(name) for name in kinds])
+        subsets = [[*subset, detail] for subset in ((), FEED_KEY[:1], FEED_KEY[1:], FEED_KEY)]
+        totals = counts.groupingSets(subsets, *FEED_KEY, detail).agg(*[F.sum(name).alias(name) for name in kinds])
+        cells = {**{name: F.col(name) for name in kinds}, None: sum(map(F.col, kinds))}
+        per_kind = [F.struct(F.lit(name).cast("string").alias("kind"), count.alias("n")) for name, count in cells.items()]
+        occurring = totals.select(*FEED_KEY, detail, F.inline(F.array(*per_kind))).where(F.col("n") > 0)
+        return occurring.withColumnRenamed("n", f"per_{detail}")
 
     return (
         stack(subtotals(decode(ticks), "token"), subtotals(ticks.where(F.col("second").isNotNull()), "second"))
-        .groupBy(*cell)
+        .groupBy(*FEED_KEY, "kind")
         .agg(
             F.sum("per_token").alias("messages"),
             F.count("token").alias("tokens"),

@@ -45,3 +45,4 @@ class MonitorRules:
 
 
 DEFAULT_RULES = MonitorRules()
+FIVE_MINUTE_RULES = MonitorRules(minutes=5)

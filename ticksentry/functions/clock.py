@@ -56,6 +56,11 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """``end`` minus ``start`` in seconds, with the fraction."""
+    return micros_between(start, end) / MICROS_PER_SECOND
+
+
 def date_of(moment: Column | str) -> Column:
     """The calendar day of a time."""
     return F.date_from_unix_date(period_index(moment, SECONDS_PER_DAY).cast("int"))

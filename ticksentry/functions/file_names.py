@@ -23,7 +23,8 @@ class FileNaming:
         """The date in a name; null for strays."""
         prefix, infix, suffix = map(re.escape, (self.prefix, self.infix, self.suffix))
         well_formed = name.rlike(rf"\A{prefix}(?!0000)[0-9]{{8}}{infix}[1-9][0-9]{{0,8}}{suffix}\z")
-        return F.when(well_formed, F.try_to_date(F.substring(name, len(self.prefix) + 1, 8), "yyyyMMdd"))
+        year, month, day = (F.substring(name, len(self.prefix) + at, size) for at, size in ((1, 4), (5, 2), (7, 2)))
+        return F.when(well_formed, F.concat_ws("-", year, month, day).try_cast("date"))
 
     def number(self, name: Column) -> Column:
         """The feed or file number in a name that is known to be no stray."""

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksentry.functions.arithmetic import or_zero
-from ticksentry.operators.frames import sessions_of, stack
+from ticksentry.operators.copies import distinct_rows
+from ticksentry.operators.frames import UPSERT_ACTIONS, sessions_of, stack, with_action
 from ticksentry.schemas import FEED_KEY, RAW_FIELDS, ROW_KEY
 from ticksentry.sinks.catalog import CatalogReplica
-from ticksentry.sinks.quarantine import quarantine
+from ticksentry.sinks.quarantine import screened
 from ticksentry.sinks.tables import StoredTable
-from ticksentry.sources.feed_lines import RAW_FORMAT, check_lines, latest_deliveries, sound_rows
-from ticksentry.workspace import Snapshot, materialize
-
-MERGE_OUTCOMES = ("inserted", "updated", "unchanged")
+from ticksentry.sources.feed_lines import RAW_FORMAT, check_lines, latest_deliveries
+from ticksentry.workspace import Snapshot, materialize, scratch_scope
 
 
 class VerificationError(RuntimeError):
@@ -79,7 +78,8 @@ def compact(replica: StoredTable, days: Iterable[date] | None = None) -> DataFra
         if _fingerprint(_row_digests(new)) != _fingerprint(_row_digests(old).distinct()):
             raise VerificationError(f"the compacted files of {replica.path} differ from the old ones")
 
-    replica.rewrite(old.distinct(), verify)
+    with scratch_scope():
+        replica.rewrite(distinct_rows(old), verify)
     return before.join(feed_contents(replica.read(days)).withColumnRenamed("row_count", "rows_after"), list(FEED_KEY))
 
 
@@ -89,19 +89,16 @@ def merge_deliveries(replica: StoredTable, lines: DataFrame, quarantine_path: st
     Only sessions in which something changes are rewritten. Returns, for each delivered feed, how many rows
     were ``inserted``, ``updated`` and ``unchanged``.
     """
-    checked = check_lines(lines, RAW_FORMAT)
-    quarantine(checked, quarantine_path)
     replica.recover()
-    with Snapshot(latest_deliveries(sound_rows(checked))) as delivered:
-        content = F.struct(*RAW_FIELDS.names)
-        stored = replica.read(sessions_of(delivered)).select(*ROW_KEY, content.alias("old"))
-        outcome = F.when(F.col("old").isNull(), "inserted").when(F.col("old") == content, "unchanged").otherwise("updated")
+    with screened(check_lines(lines, RAW_FORMAT), quarantine_path) as sound:
+        winners = Snapshot(latest_deliveries(sound))
+    with winners as delivered:
         outcomes = materialize(
-            delivered.join(stored, list(ROW_KEY), "left")
-            .select(*ROW_KEY, outcome.alias("outcome"))
+            with_action(delivered, replica.read(sessions_of(delivered)), ROW_KEY)
+            .select(*ROW_KEY, "action")
             .distinct()
             .groupBy(*FEED_KEY)
-            .agg(*[F.count_if(F.col("outcome") == name).alias(name) for name in MERGE_OUTCOMES])
+            .agg(*[F.count_if(F.col("action") == name).alias(name) for name in UPSERT_ACTIONS])
         )
         days = sessions_of(outcomes.where(F.col("inserted") + F.col("updated") > 0))
         if days:

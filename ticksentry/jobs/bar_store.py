@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticksentry.config import check_width
 from ticksentry.operators.bars import add_sums, finish_bars, token_sums
 from ticksentry.operators.feed_logs import with_mark
-from ticksentry.operators.frames import sessions_of, stack
+from ticksentry.operators.frames import sessions_of, stack, with_action
 from ticksentry.schemas import BAR_KEY, BARS, FEED_BAR_SUMS, LONG, STRING, layout
 from ticksentry.sinks.tables import StoredTable
 from ticksentry.workspace import Snapshot, materialize
@@ -34,26 +34,17 @@ class BarStore:
     def apply(self, increment: DataFrame) -> DataFrame:
         """Fold in the next raw rows of any feeds; rows at or below a feed's mark were seen before and are skipped.
 
-        Returns the bars that the new rows touch, with an ``action`` of ``inserted``, ``updated`` or ``unchanged``.
-        The sums are stored last, so a run that stopped early is simply repeated.
+        Returns all bars of the sessions that the new rows touch, with an ``action`` of ``inserted``, ``updated`` or
+        ``unchanged``. Bars are made from the sums alone and the new sums are stored last, so a run that stopped
+        anywhere is simply repeated.
         """
-        self.sums.recover()
-        self.bars.recover()
-        marked = with_mark(increment, self.sums.read(sessions_of(increment)), unmarked=None)
+        folded = self.sums.read(sessions_of(increment))
+        marked = with_mark(increment, folded, unmarked=None)
         unseen = marked.where(F.col("mark").isNull() | (F.col("row_no") > F.col("mark")))
         with Snapshot(token_sums(unseen, self.minutes, ["feed_id"], [F.max("row_no").alias("row_no")])) as added:
             days = sessions_of(added)
-            earlier = self.sums.read(days).join(added, list(BAR_KEY), "left_semi")
-            stored = self.bars.read(days)
-            changes = materialize(_with_action(finish_bars(add_sums(stack(earlier, added)), self.instruments), stored))
-            if days:
-                self.bars.rewrite(stack(stored.join(changes, list(BAR_KEY), "left_anti"), changes))
-                self.sums.rewrite(added.withColumn("increment", F.lit(uuid.uuid4().hex)))
-        return changes
-
-
-def _with_action(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    content = F.struct(*BARS.names)
-    action = F.when(F.col("old").isNull(), "inserted").when(F.col("old") == content, "unchanged").otherwise("updated")
-    old = stored.select(*BAR_KEY, content.alias("old"))
-    return bars.join(old, list(BAR_KEY), "left").select(*BARS.names, action.alias("action"))
+            bars = finish_bars(add_sums(stack(self.sums.read(days), added)), self.instruments)
+            restated = materialize(with_action(bars, self.bars.read(days), BAR_KEY))
+            self.bars.replace(restated)
+            self.sums.replace(added.withColumn("increment", F.lit(uuid.uuid4().hex)))
+        return restated

@@ -1,19 +1,22 @@
 """Loading landed feed files into a tick table, and exporting ticks as clean feed files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksentry.functions.clock import format_feed_time
 from ticksentry.functions.csv_text import join_fields, quote_if_needed
 from ticksentry.functions.file_names import CLEAN_FILES
-from ticksentry.operators.feed_logs import LOG_SLICE_ROWS, log_slice
+from ticksentry.operators.copies import count_copies
+from ticksentry.operators.feed_logs import log_slice
 from ticksentry.operators.running import running_sum, with_running
-from ticksentry.operators.ticks import drop_modifies, with_event_time
-from ticksentry.schemas import FEED_KEY, LINES, LOADED_TICKS, ROW_KEY
-from ticksentry.sinks.quarantine import quarantine
+from ticksentry.operators.ticks import drop_modifies, with_event_time, without_headers
+from ticksentry.schemas import FEED_KEY, LOADED_TICKS
+from ticksentry.sinks.quarantine import screened
 from ticksentry.sinks.tables import StoredTable
-from ticksentry.sources.feed_lines import CLEAN_FORMAT, RAW_FORMAT, check_lines, sound_rows
-from ticksentry.workspace import materialize
+from ticksentry.sources.feed_lines import CLEAN_FORMAT, RAW_FORMAT, check_lines
+
+# A row's copies are numbered in runs of this length, because an array of all their numbers might not fit in memory.
+_RUN_LINES = 65_536
 
 
 def _store(ticks: DataFrame, path: str) -> DataFrame:
@@ -27,53 +30,50 @@ def load_raw(lines: DataFrame, ticks_path: str, quarantine_path: str) -> DataFra
 
     A file is one partition of the table and replaces it, so loading it again adds nothing.
     """
-    checked = check_lines(lines, RAW_FORMAT)
-    quarantine(checked, quarantine_path)
-    return _store(with_event_time(drop_modifies(sound_rows(checked))), ticks_path)
+    with screened(check_lines(lines, RAW_FORMAT), quarantine_path) as raw:
+        return _store(with_event_time(drop_modifies(raw)), ticks_path)
 
 
 def load_clean(lines: DataFrame, ticks_path: str, quarantine_path: str) -> DataFrame:
     """As :func:`load_raw`, for files that were cleaned before: every sound line is kept."""
-    checked = check_lines(lines, CLEAN_FORMAT)
-    quarantine(checked, quarantine_path)
-    return _store(sound_rows(checked), ticks_path)
+    with screened(check_lines(lines, CLEAN_FORMAT), quarantine_path) as ticks:
+        return _store(ticks, ticks_path)
 
 
-def _line_runs(raw: DataFrame) -> DataFrame:
-    """The clean files' content as runs of one ``line`` from ``first_line`` to ``last_line``.
+def _file_name() -> Column:
+    return CLEAN_FILES.name(F.col("session_date"), F.col("feed_id")).alias("file_name")
 
-    Copies of a row are counted instead of sorted, and a great many of them become several runs.
-    """
-    texts = ("msg_type", "ref_a", "ref_b", "ref_c")
-    rows = drop_modifies(raw).groupBy(*ROW_KEY, "seq_no", *texts, "price", "qty", "ts_ns").count()
-    numbered = with_running(rows, FEED_KEY, order_by=["row_no"], slice_by=log_slice(), end=running_sum("count"))
-    quoted = [quote_if_needed(F.col(name)) for name in texts]
-    line = join_fields(F.col("seq_no"), *quoted, F.col("price"), F.col("qty"), format_feed_time("ts_ns"))
-    starts = F.sequence(F.col("end") - F.col("count") + 1, "end", F.lit(LOG_SLICE_ROWS))
-    return numbered.withColumn("first_line", F.explode(starts)).select(
-        CLEAN_FILES.name(F.col("session_date"), F.col("feed_id")).alias("file_name"),
-        "first_line",
-        F.least(F.col("first_line") + (LOG_SLICE_ROWS - 1), "end").alias("last_line"),
-        line.alias("line"),
-    )
 
+def _clean_line() -> Column:
+    texts = [quote_if_needed(F.col(name)) for name in ("msg_type", "ref_a", "ref_b", "ref_c")]
+    return join_fields(F.col("seq_no"), *texts, F.col("price"), F.col("qty"), format_feed_time("ts_ns")).alias("line")
 
-def export_clean(raw: DataFrame, folder: str) -> DataFrame:
-    """Write cleaned ticks as headerless CSV in log order, with times to the nanosecond, and return the lines.
 
-    Each session and feed becomes a folder ``file_name=<its file name>``, replacing an earlier export. Its
-    parts, in name order, are the file; a busy feed has many, written in parallel.
+def export_clean(raw: DataFrame, folder: str) -> None:
+    """Write cleaned ticks as headerless CSV in log order, with times to the nanosecond, in one shuffle.
+
+    Each session and feed becomes a folder ``file_name=<its file name>``, replacing an earlier export. Its parts,
+    in the order of their numbers, are the file; a busy feed has many, written in parallel. Copies of a row are
+    equal lines in any order, so the split that they were read from spreads them over several parts.
     """
-    runs = materialize(_line_runs(raw))
-    line_no = F.explode(F.sequence("first_line", "last_line"))
     (
-        runs.repartitionByRange("file_name", "first_line")
-        .withColumn("line_no", line_no)
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line")
+        drop_modifies(raw)
+        .select("*", _file_name(), F.spark_partition_id().alias("split"))
+        .repartitionByRange("file_name", "row_no", "split")
+        .sortWithinPartitions("file_name", "row_no")
+        .select("file_name", _clean_line())
         .write.partitionBy("file_name")
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .text(folder)
     )
-    return runs.withColumn("line_no", line_no).select(LINES.names)
+
+
+def clean_file_lines(raw: DataFrame) -> DataFrame:
+    """What :func:`export_clean` writes, as ``file_name``, ``line_no`` and ``line``."""
+    rows = drop_modifies(count_copies(without_headers(raw)))
+    numbered = with_running(rows, FEED_KEY, order_by=["row_no"], slice_by=log_slice(), last_line=running_sum("copies"))
+    run_starts = F.sequence(F.col("last_line") - F.col("copies") + 1, "last_line", F.lit(_RUN_LINES))
+    run = F.sequence("run_start", F.least(F.col("run_start") + (_RUN_LINES - 1), "last_line"))
+    runs = numbered.select(_file_name(), _clean_line(), "last_line", "copies").withColumn("run_start", F.explode(run_starts))
+    return runs.select("file_name", F.explode(run).alias("line_no"), "line")

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from ticksentry.operators.lists import apply_updates
 from ticksentry.operators.signals import require_unique
 from ticksentry.schemas import BASELINE_HEADERS, DATE, layout
-from ticksentry.sinks.quarantine import quarantine
+from ticksentry.sinks.quarantine import screened
 from ticksentry.sinks.tables import StoredTable, export_csv
-from ticksentry.sources.feed_lines import sound_rows
 from ticksentry.sources.list_updates import ListFormat, check_updates
 from ticksentry.workspace import materialize
 
@@ -32,10 +31,9 @@ class StoredList:
         Files applied again, or older ones arriving late, undo nothing. The list is replaced only if its keys
         are unique. Returns the new list with the ``existed`` and ``changed`` flags of this run.
         """
-        checked = check_updates(lines, self.form)
-        quarantine(checked, quarantine_path)
         self.table.recover()
-        updated = materialize(apply_updates(self.table.read(), sound_rows(checked), self.form))
+        with screened(check_updates(lines, self.form), quarantine_path) as updates:
+            updated = materialize(apply_updates(self.table.read(), updates, self.form))
         self.table.rewrite(updated, verify=lambda rows: require_unique(**{self.form.key: rows}))
         return updated
 

@@ -4,18 +4,19 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ticksentry import schemas
-from ticksentry.config import BAR_WIDTHS, COPY_CUTOFF, DEFAULT_RULES, MonitorRules
+from ticksentry.config import BAR_WIDTHS, COPY_CUTOFF, DEFAULT_RULES, FIVE_MINUTE_RULES, MonitorRules
 from ticksentry.functions.clock import time_bucket
 from ticksentry.operators.bars import add_sums, bar_sums, closed_bars, closed_bars_per_kind, finish_bars, token_sums
 from ticksentry.operators.frames import sessions_of, stack
 from ticksentry.operators.joins import lookup_join
 from ticksentry.operators.signals import alerts_of, detect_basic_spikes, require_unique, spike_log, spike_report
 from ticksentry.operators.trading_days import trading_days_among, until_cutoff
-from ticksentry.sinks.quarantine import quarantine
+from ticksentry.session import concurrently
+from ticksentry.sinks.quarantine import screened
 from ticksentry.sinks.tables import StoredTable, csv_table
 from ticksentry.sources.feed_lines import CLEAN_FORMAT, check_lines, feed_of_file, lines_of_day, sound_rows
 from ticksentry.workspace import Snapshot
@@ -24,12 +25,6 @@ _FILE_PROGRESS = schemas.layout(file_name=schemas.STRING, last_line=schemas.LONG
 _BACKFILLED_ALERTS = schemas.layout(schemas.layout(minutes=schemas.INT), schemas.ALERTS)
 
 
-def _replace_days(table: StoredTable, rows: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Make ``rows`` all that the table holds for ``days``, and read them back."""
-    table.replace(rows, covering=[(day,) for day in days])
-    return table.read(days)
-
-
 class FullMonitor:
     """Bars, spikes, a daily report and alerts over all feeds together, stored by session below ``folder``.
 
@@ -53,21 +48,22 @@ class FullMonitor:
         """
         require_unique(token=instruments, symbol=baselines)
         checked = check_lines(lines_of_day(lines, CLEAN_FORMAT, day), CLEAN_FORMAT)
-        quarantine(checked, self.quarantine_path)
-        with Snapshot(bar_sums(sound_rows(checked), self.rules.minutes, by=["feed_id"])) as sums:
+        with screened(checked.drop("ref_a"), self.quarantine_path) as ticks:
+            feed_sums = Snapshot(bar_sums(ticks, self.rules.minutes, by=["feed_id"]))
+        with feed_sums as sums:
             days = sessions_of(sums)
-            bars = _replace_days(self.bars, closed_bars(sums, instruments), days)
-        log = self.log_spikes(bars, baselines, days)
-        self.publish_reports(days)
-        return _replace_days(self.alerts, alerts_of(log), days)
+            self.bars.replace_days(closed_bars(sums, instruments), days)
+        self.spikes.replace_days(spike_log(self.bars.read(days), baselines, self.rules), days)
+        concurrently(
+            lines.sparkSession,
+            lambda: self.publish_reports(days),
+            lambda: self.alerts.replace_days(alerts_of(self.spikes.read(days)), days),
+        )
+        return self.alerts.read(days)
 
-    def log_spikes(self, bars: DataFrame, baselines: DataFrame, days: Sequence[date]) -> DataFrame:
-        """Store and return the spikes among ``bars``, which are all bars of ``days``."""
-        return _replace_days(self.spikes, spike_log(bars, baselines, self.rules), days)
-
-    def publish_reports(self, days: Sequence[date]) -> DataFrame:
-        """Replace the reports of ``days`` with all their spikes in the stored log, and return them."""
-        return _replace_days(self.reports, spike_report(self.spikes.read(days)), days)
+    def publish_reports(self, days: Sequence[date]) -> None:
+        """Replace the reports of ``days`` with all their spikes in the stored log."""
+        self.reports.replace_days(spike_report(self.spikes.read(days)), days)
 
 
 class BasicMonitor:
@@ -77,7 +73,7 @@ class BasicMonitor:
     far it read, so a restart repeats nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: MonitorRules = MonitorRules(minutes=5)):
+    def __init__(self, spark: SparkSession, folder: str, rules: MonitorRules = FIVE_MINUTE_RULES):
         tables = f"{folder}/{rules.minutes}min"
         self.rules = rules
         self.bars = csv_table(spark, f"{tables}/feed_bars", schemas.FEED_BARS, True, schemas.FEED_KEY)
@@ -91,17 +87,22 @@ class BasicMonitor:
         files = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
         feed_files = files.withColumns(feed_of_file(CLEAN_FORMAT)).where(F.col("session_date").isNotNull())
         with Snapshot(feed_files.join(self.progress.read(), _FILE_PROGRESS.names, "left_anti")) as grown:
-            partitions = grown.select(*schemas.FEED_KEY).collect()
-            if partitions:
+            feeds = grown.select(*schemas.FEED_KEY).collect()
+            if feeds:
                 unread = lookup_join(lines, grown.select("file_name"), ["file_name"], salt_by=["line_no"])
-                ticks = sound_rows(check_lines(unread, CLEAN_FORMAT))
-                with Snapshot(bar_sums(ticks, self.rules.minutes, by=["feed_id"])) as sums:
-                    bars = closed_bars_per_kind(sums, instruments)
-                    self.bars.replace(bars, covering=partitions)
-                    self.flagged.replace(detect_basic_spikes(bars, baselines, self.rules), covering=partitions)
-                self.progress.append(grown)
+                self._replace_feeds(feeds, sound_rows(check_lines(unread, CLEAN_FORMAT)), instruments, baselines)
+                self.progress.append(grown, clustered=True)
         return self.flagged.read([day] if day else None)
 
+    def _replace_feeds(self, feeds: list[Row], ticks: DataFrame, instruments: DataFrame, baselines: DataFrame) -> None:
+        with Snapshot(bar_sums(ticks, self.rules.minutes, by=["feed_id"])) as sums:
+            bars = closed_bars_per_kind(sums, instruments)
+            concurrently(
+                ticks.sparkSession,
+                lambda: self.bars.replace(bars, covering=feeds),
+                lambda: self.flagged.replace(detect_basic_spikes(bars, baselines, self.rules), covering=feeds),
+            )
+
 
 def backfill(
     raw: DataFrame,
@@ -133,4 +134,5 @@ def backfill(
         return alerts_of(spike_log(bars, baselines, replace(rules, minutes=minutes))).withColumn("minutes", F.lit(minutes))
 
     table = StoredTable(raw.sparkSession, alerts_path, _BACKFILLED_ALERTS)
-    return _replace_days(table, stack(*map(alerts, BAR_WIDTHS)), sessions)
+    table.replace_days(stack(*map(alerts, BAR_WIDTHS)), sessions)
+    return table.read(sessions)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from ticksentry.config import COPY_CUTOFF
 from ticksentry.operators.feed_logs import pending_spans, rows_in_spans
-from ticksentry.operators.frames import sessions_of
 from ticksentry.operators.ticks import clean_ticks
 from ticksentry.operators.trading_days import trading_days_among, until_cutoff
 from ticksentry.schemas import CLEAN_TICKS, FEED_KEY, FEED_MARKS, RAW_TICKS
+from ticksentry.session import concurrently
 from ticksentry.sinks.catalog import CatalogReplica
 from ticksentry.sinks.tables import StoredTable
 from ticksentry.workspace import Snapshot
@@ -32,27 +32,38 @@ def mark_log(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, FEED_MARKS, partition_by=())
 
 
-def copy_increments(spark: SparkSession, source_path: str, raw_path: str, clean_path: str, marks_path: str) -> list[date]:
+def _append_missing(table: StoredTable, rows: DataFrame, stored: DataFrame) -> None:
+    """Append ``rows``, less those that an interrupted run has ``stored`` already. Repeats stay as many."""
+    table.append(rows if stored.isEmpty() else rows.select(stored.columns).exceptAll(stored), clustered=True)
+
+
+def copy_increments(
+    spark: SparkSession, source_path: str, raw_path: str, clean_path: str, marks_path: str
+) -> list[date]:
     """Append each feed's rows past its mark to both tables, then advance the marks. Returns the days that had any.
 
     The end of each increment is fixed first, so both tables get the same rows even if the source grows
     meanwhile. After a stop at any point, the next run appends just what is still missing.
     """
     source = spark.read.schema(RAW_TICKS).parquet(source_path)
-    marks = mark_log(spark, marks_path)
+    raw, clean, marks = raw_table(spark, raw_path), clean_table(spark, clean_path), mark_log(spark, marks_path)
     with Snapshot(pending_spans(source, marks.read())) as spans:
-        days = sessions_of(spans)
-        if days:
+        days, lowest_mark = spans.agg(F.sort_array(F.collect_set("session_date")), F.min("mark")).first()
+
+        def pending(rows: DataFrame) -> DataFrame:
             # These literal bounds let the scans skip the days and row groups that were copied before.
-            lowest_mark = spans.agg(F.min("mark")).first()[0]
-            recent = F.col("session_date").isin(days) & (F.col("row_no") > lowest_mark)
-            increment = rows_in_spans(source.where(recent), spans)
-            targets = ((raw_table(spark, raw_path), increment), (clean_table(spark, clean_path), clean_ticks(increment)))
-            for table, rows in targets:
-                table.recover()
-                stored = rows_in_spans(table.read(days).where(recent), spans)
-                table.append(rows if stored.isEmpty() else rows.select(stored.columns).exceptAll(stored), clustered=True)
-            marks.append(spans.withColumns({"row_no": F.col("new_mark"), "saved_at": F.current_timestamp()}))
+            return rows_in_spans(rows.where(F.col("session_date").isin(days) & (F.col("row_no") > lowest_mark)), spans)
+
+        if days:
+            increment = pending(source)
+            raw.recover()
+            concurrently(
+                spark,
+                lambda: _append_missing(raw, increment, pending(raw.read(days))),
+                lambda: _append_missing(clean, clean_ticks(increment), pending(clean.read(days))),
+            )
+            advanced = spans.withColumns({"row_no": F.col("new_mark"), "saved_at": F.current_timestamp()})
+            marks.append(advanced, clustered=True)
     return days
 
 
@@ -73,7 +84,10 @@ def copy_days(
     trading_days = trading_days_among(days, holidays)
     if trading_days:
         rows = until_cutoff(source.where(F.col("session_date").isin(trading_days)), cutoff)
-        clean_table(source.sparkSession, clean_path).replace(clean_ticks(rows), clustered=True)
-        replica.replace(rows.where(F.col("session_date") == trading_days[-1]))
+        concurrently(
+            replica.spark,
+            lambda: clean_table(replica.spark, clean_path).replace(clean_ticks(rows), clustered=True),
+            lambda: replica.replace(rows.where(F.col("session_date") == trading_days[-1])),
+        )
         replica.drop_sessions(through=trading_days[-1] - timedelta(days=1))
     return trading_days

@@ -18,6 +18,7 @@ from ticksentry.analytics.prices import candles
 from ticksentry.config import SESSION_MINUTES
 from ticksentry.functions.clock import in_trading_hours, session_slot, slot_start
 from ticksentry.operators.bars import attach_symbols
+from ticksentry.operators.frames import spread
 from ticksentry.schemas import TOKEN_DAY
 from ticksentry.session import ship_with_tasks
 from ticksentry.workspace import materialize
@@ -171,7 +172,5 @@ def label_minutes(days: DataFrame, model: RegimeModel) -> DataFrame:
 
 def activity_regimes(raw: DataFrame, instruments: DataFrame) -> DataFrame:
     """Learn the regimes from all history and label it."""
-    # A day is a few bytes but much work, so the days are spread over the cores rather than by size.
-    tasks = raw.sparkSession.sparkContext.defaultParallelism
-    days = materialize(instrument_days(raw, instruments).repartition(tasks, *TOKEN_DAY))
+    days = materialize(spread(instrument_days(raw, instruments), *TOKEN_DAY))
     return label_minutes(days, fit_regimes(days))

@@ -1,16 +1,38 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. The number of passes grows with
-the logarithm of the graph's size, not with the length of its chains, and no pass adds edges.
+the logarithm of the graph's size, not with the length of its chains, and no pass adds edges. Before the first pass,
+each task turns the components within each of its batches of edges into stars, which saves most passes.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksentry.operators.frames import stack
 from ticksentry.operators.joins import lookup_join
+from ticksentry.session import ship_with_tasks
 from ticksentry.workspace import Snapshot
 
+ship_with_tasks(__name__)
+
+
+def _stars_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of edges by one edge from each of its nodes to the lowest node that the batch links it to."""
+    for batch in batches:
+        nodes, ends = np.unique(np.concatenate([batch["a"], batch["b"]]), return_inverse=True)
+        ends, root = ends.reshape(2, batch.num_rows), np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+            ends = root[ends]
+        leaves = nodes != nodes[root]
+        yield pa.record_batch({"high": nodes[leaves], "low": nodes[root][leaves]})
+
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
@@ -39,10 +61,10 @@ def _only_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """The lowest node (``root``) of the component of every other ``node`` in the undirected edges ``(a, b)``.
 
-    Roots and nodes without an edge get no row. Each pass is stored in the shared work area.
+    Nodes are 64-bit integers. Roots and nodes without an edge get no row. Each pass is stored in the shared work area.
     """
-    directed = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    current = Snapshot(directed.where(F.col("high") != F.col("low")))
+    neighbourhoods = edges.select("a", "b").hint("rebalance", "a").sortWithinPartitions("a")
+    current = Snapshot(neighbourhoods.mapInArrow(_stars_within, "high long, low long"))
     while not _only_stars(current.rows):
         with current as rows:
             current = Snapshot(_small_star(_large_star(rows)))

@@ -1,13 +1,16 @@
-"""A feed's log in order of arrival: marks, increments and the feed's own clock.
+"""A feed's log in order of arrival: marks, increments and the rows that close buckets.
 
 A *mark* is the last row number that the copy job has taken from a feed's log of one session. An
 *increment* is the stretch of rows above one mark, up to and including the next.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksentry.functions.arithmetic import floor_div, or_zero
+from ticksentry.functions.clock import period_index, time_bucket
 from ticksentry.operators.frames import stack
 from ticksentry.operators.joins import lookup_join
 from ticksentry.operators.running import Span, running_max, with_running
@@ -68,8 +71,33 @@ def interleave_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
-def with_feed_clock(rows: DataFrame) -> DataFrame:
-    """Add ``clock``: the latest time that the feed had delivered before the row. Row numbers must be distinct."""
-    return with_running(
-        rows, FEED_KEY, order_by=["row_no"], slice_by=log_slice(), clock=running_max("event_time", Span.BEFORE)
+def closing_rows(ticks: DataFrame, minutes: int, **waits: int) -> DataFrame:
+    """For each feed and bucket of timed ticks, the row number that closes the bucket under each of the named waits.
+
+    That is the feed's first row timed at least so many seconds after the bucket's end, or null if none is. The
+    bucket's rows with a higher number came too late. Ticks are only aggregated here, never sorted: the window runs
+    over the first row of each clock period, from the latest period back.
+    """
+    if min(waits.values()) < 0:
+        raise ValueError("a wait can't be negative")
+    step = math.gcd(60, *waits.values())
+    periods = ticks.groupBy(
+        *FEED_KEY,
+        time_bucket("event_time", minutes).alias("bucket_start"),
+        period_index("event_time", step).alias("own_period"),
+    ).agg(F.min("row_no").alias("first_row"))
+    # Each period is followed by a row without a number at its bucket's start, which asks for the closing rows.
+    arrival = F.struct(F.col("own_period").alias("period"), F.col("first_row").alias("row_no"))
+    question = F.struct(period_index("bucket_start", step).alias("period"), F.lit(None).cast("long").alias("row_no"))
+    backwards = Window.partitionBy(*FEED_KEY).orderBy(-F.col("period"))
+    closers = {
+        name: F.min("row_no").over(backwards.rangeBetween(Window.unboundedPreceding, -((minutes * 60 + wait) // step)))
+        for name, wait in waits.items()
+    }
+    return (
+        periods.select(*FEED_KEY, "bucket_start", F.inline(F.array(arrival, question)))
+        .withColumns(closers)
+        .where(F.col("row_no").isNull())
+        .select(*FEED_KEY, "bucket_start", *waits)
+        .distinct()
     )

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+UPSERT_ACTIONS = ("inserted", "updated", "unchanged")
+
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A few parameter rows, or none, as a DataFrame that is part of the plan and needs no Python worker."""
@@ -23,6 +25,13 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are small but each much work over all cores; by size alone, Spark would give them to a few."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that are computed once per row, however often later steps filter on them.
 
@@ -33,6 +42,14 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def with_action(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``action`` that upserting each of ``rows`` into ``stored`` would be. Null equals null."""
+    content = F.struct(*[name for name in rows.columns if name not in keys])
+    action = F.when(F.col("_old").isNull(), "inserted").when(F.col("_old") == content, "unchanged").otherwise("updated")
+    old = stored.select(*keys, content.alias("_old"))
+    return rows.join(old, list(keys), "left").select(*rows.columns, action.alias("action"))
+
+
 def sessions_of(rows: DataFrame) -> list[date]:
     """The days that have rows, in order. The calendar bounds the list."""
     return sorted(row.session_date for row in rows.select("session_date").distinct().collect())

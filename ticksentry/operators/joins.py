@@ -1,13 +1,23 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 200_000
+from ticksentry.operators.frames import literal_rows
+from ticksentry.schemas import LONG, layout
+
+# The most rows of a few numbers each that are ever broadcast: some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
 LANE_ROWS = 100_000
-SALTED_KEYS = 10_000
+_MIN_KEY_BUCKETS = 1024
+
+
+def fits_broadcast(narrow: DataFrame) -> bool:
+    """Count a table of narrow rows and tell whether it is small enough to send to every executor."""
+    return narrow.count() <= BROADCAST_ROWS
 
 
 def lookup_join(
@@ -16,36 +26,55 @@ def lookup_join(
     keys: Sequence[str],
     salt_by: Sequence[str],
     how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
+    sized_as: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a narrow table that is usually small, such as one with a row per feed.
 
-    The table is counted first. It is broadcast if it has at most ``broadcast_rows`` rows, which saves the
-    shuffle of ``rows``; a larger one goes through :func:`salted_join`.
+    The table is counted first. If it fits, it is broadcast, which saves the shuffle of ``rows``; a larger one goes
+    through :func:`salted_join`. For a table of arrays, ``sized_as`` has one row per element and is counted instead.
     """
-    if lookup.count() <= broadcast_rows:
+    if fits_broadcast(lookup if sized_as is None else sized_as):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, salt_by, how)
 
 
+def _hot_buckets(rows: DataFrame, bucket: Column, buckets: int, lane_rows: int) -> list[tuple[int, int]]:
+    """The key buckets that hold over twice their share of ``rows``, each with the number of lanes that it needs."""
+    sizes = rows.groupBy(bucket).count().collect()
+    lane = max(lane_rows, 2 * sum(size for _, size in sizes) / buckets)
+    return [(number, math.ceil(size / lane)) for number, size in sizes if size > lane]
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     salt_by: Sequence[str],
     how: str = "inner",
-    lane_rows: int = LANE_ROWS,
+    lane_rows: int | None = None,
+    keyed_as: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join that splits each hot key of ``rows`` into lanes of about ``lane_rows``.
+    """An inner, left, semi or anti join that splits the hot keys of ``rows`` into lanes.
 
-    A row picks its lane by a hash of ``salt_by``, so a retried task picks the same one, and its partners
-    in ``other`` are copied to every lane. Only the lane counts of the ``SALTED_KEYS`` hottest keys are
-    broadcast. Any further key holds under a ten-thousandth of the rows and is joined whole, in one lane.
+    Keys are first counted in a fixed number of hash buckets, a few per shuffle partition, so neither that count nor
+    the broadcast list of hot buckets grows with the data. ``keyed_as`` is a cheaper table with the same keys to count
+    instead. A row picks its lane by a hash of ``salt_by``, so a retried task picks the same one, and its partners in
+    ``other`` are copied to every lane. Without a hot key, this is a plain join.
     """
-    keys = list(keys)
-    hottest = rows.groupBy(keys).count().where(F.col("count") > lane_rows).orderBy(F.desc("count"), *keys)
-    hot = F.broadcast(hottest.limit(SALTED_KEYS).select(*keys, F.ceil(F.col("count") / lane_rows).alias("_lanes")))
+    spark, keys = rows.sparkSession, list(keys)
+    buckets = max(_MIN_KEY_BUCKETS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    hot = _hot_buckets(rows if keyed_as is None else keyed_as, bucket, buckets, lane_rows or LANE_ROWS)
+    if not hot:
+        return rows.join(other, keys, how)
+
+    lane_counts = F.broadcast(literal_rows(spark, hot, layout(_bucket=LONG, _lanes=LONG)))
     lanes = F.coalesce("_lanes", F.lit(1))
-    left = rows.join(hot, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(*salt_by), lanes))
-    right = other.join(hot, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return left.drop("_lanes").join(right.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        counted = side.withColumn("_bucket", bucket).join(lane_counts, "_bucket", "left")
+        return counted.select(*side.columns, lane.alias("_lane"))
+
+    spread = in_lanes(rows, F.pmod(F.xxhash64(*salt_by), lanes))
+    copied = in_lanes(other, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return spread.join(copied, [*keys, "_lane"], how).drop("_lane")

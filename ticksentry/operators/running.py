@@ -55,7 +55,7 @@ def with_running(
     ``slice_by`` must never fall along that order. Neither it nor the keys may be null.
     """
     sliced = rows.withColumn("_slice", slice_by)
-    slice_key = [*keys, "_slice"]
+    slice_key = ["_slice", *keys]
     across = Window.partitionBy(*keys).orderBy("_slice")
     within = Window.partitionBy(*slice_key).orderBy(*order_by)
 

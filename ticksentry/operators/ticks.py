@@ -9,7 +9,7 @@ from ticksentry.functions.arithmetic import floor_div
 from ticksentry.functions.clock import NANOS_PER_SECOND, from_feed_epoch
 from ticksentry.functions.fields import parse_token
 from ticksentry.operators.frames import with_costly_columns
-from ticksentry.schemas import CLEAN_TICKS, FEED_KEY, ROW_KEY
+from ticksentry.schemas import CLEAN_TICKS, ROW_KEY
 
 # Message type and side codes of the feeds. They match exactly: "t" and "N " are unknown types.
 TRADE = "T"
@@ -64,6 +64,11 @@ def drop_modifies(ticks: DataFrame) -> DataFrame:
     return ticks.where(~is_modify())
 
 
+def without_headers(raw: DataFrame) -> DataFrame:
+    """Raw ticks without the capture headers, which mean nothing to any report and can be very long."""
+    return raw.drop("hdr_1", "hdr_2", "hdr_3")
+
+
 def clean_ticks(raw: DataFrame) -> DataFrame:
     """Raw ticks with their time decoded and without capture headers and modifications."""
     return with_event_time(drop_modifies(raw)).select(CLEAN_TICKS.names)
@@ -117,19 +122,3 @@ def new_orders(ticks: DataFrame, side: str | None = None) -> DataFrame:
 def union_feeds(*feeds: DataFrame) -> DataFrame:
     """The ticks of several feeds with the same columns as one batch or stream."""
     return reduce(DataFrame.unionByName, feeds)
-
-
-def each_message_once(raw: DataFrame) -> DataFrame:
-    """The first arrival of every exchange message, with the number of ``copies`` received.
-
-    A message is a feed's sequence number. Rows without one can only be told apart by their row number.
-    The kept row travels as one struct, so that all readers of the result in a plan share one shuffle.
-    """
-    row = F.struct("row_no", "seq_no", "msg_type", "ts_ns", "ref_a", "ref_b", "ref_c", "price", "qty")
-    unnumbered_row = F.when(F.col("seq_no").isNull(), F.col("row_no"))
-    return (
-        raw.where(F.col("session_date").isNotNull() & F.col("feed_id").isNotNull())
-        .groupBy(*FEED_KEY, "seq_no", unnumbered_row)
-        .agg(F.min_by(row, "row_no").alias("first"), F.count("*").alias("copies"))
-        .select(*FEED_KEY, "first.*", "copies")
-    )

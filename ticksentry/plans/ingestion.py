@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksentry.jobs import archive, feed_files, replication
-from ticksentry.operators.frames import sessions_of
-from ticksentry.operators.ticks import clean_ticks, each_message_once, typed_ticks
+from ticksentry.operators.copies import distinct_rows, each_message_once
+from ticksentry.operators.frames import UPSERT_ACTIONS, sessions_of
+from ticksentry.operators.ticks import clean_ticks, typed_ticks
 from ticksentry.operators.trading_days import trading_days_among, until_cutoff
 from ticksentry.schemas import FEED_KEY
 from ticksentry.sinks.catalog import scratch_replica
@@ -53,10 +54,10 @@ def merge_landed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct ticks, upsert the landed raw files into them, and report changes and totals per feed."""
     data, folder = Dataset(spark, data_dir), fresh_folder(spark, "merge")
     table = replication.raw_table(spark, f"{folder}/raw")
-    table.replace(data.raw_ticks.distinct())
+    table.replace(distinct_rows(data.raw_ticks), clustered=True)
     outcomes = archive.merge_deliveries(table, data.raw_lines, f"{folder}/quarantine")
     report = archive.feed_contents(table.read()).join(outcomes, list(FEED_KEY), "left").fillna(0)
-    return report.select(*FEED_KEY, *archive.MERGE_OUTCOMES, "row_count", "total_qty")
+    return report.select(*FEED_KEY, *UPSERT_ACTIONS, "row_count", "total_qty")
 
 
 def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,9 @@ def quarantine_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ticks as clean feed files and return their numbered lines."""
-    return feed_files.export_clean(Dataset(spark, data_dir).raw_ticks, fresh_folder(spark, "export"))
+    ticks = Dataset(spark, data_dir).raw_ticks
+    feed_files.export_clean(ticks, fresh_folder(spark, "export"))
+    return feed_files.clean_file_lines(ticks)
 
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +98,8 @@ def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each exchange message once, with how many copies of it arrived."""
-    return publish(each_message_once(Dataset(spark, data_dir).raw_ticks), fresh_folder(spark, "messages"), FEED_KEY)
+    messages = each_message_once(Dataset(spark, data_dir).raw_ticks)
+    return publish(messages, fresh_folder(spark, "messages"), FEED_KEY, clustered=True)
 
 
 def trading_day_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticksentry.schemas import LINES
 from ticksentry.sources.dataset import Dataset
+from ticksentry.streaming.fills import OrderFills
 from ticksentry.streaming.ingest import Ingest, UniqueReplica
 from ticksentry.streaming.live import landing_stream
 from ticksentry.streaming.monitor import LiveBars, LiveMonitor, SpikeBoard
 from ticksentry.streaming.stalls import StallAlarms
 from ticksentry.streaming.timely_bars import TimelyBars
-from ticksentry.streaming.trades import LastTrades, OrderFills, SlidingSpikes, TradeBursts
+from ticksentry.streaming.trades import LastTrades, SlidingSpikes, TradeBursts
 from ticksentry.streaming.watermarked import WatermarkedMonitor
 from ticksentry.workspace import fresh_folder
 

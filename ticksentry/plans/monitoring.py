@@ -96,7 +96,8 @@ def spike_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the spikes, publish every day's report from the log, and return the reports."""
     monitor = FullMonitor(spark, fresh_folder(spark, "monitor"))
     monitor.spikes.replace(spike_log_of(Dataset(spark, data_dir)))
-    return monitor.publish_reports(monitor.spikes.days())
+    monitor.publish_reports(monitor.spikes.days())
+    return monitor.reports.read()
 
 
 def buy_sell_factor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticksentry.analytics import order_book, orders
-from ticksentry.operators.ticks import each_message_once
+from ticksentry.operators.copies import each_message_once
 from ticksentry.sources.dataset import Dataset
 
 

@@ -1,9 +1,11 @@
-"""Starting Spark, and getting this package's few Python kernels to the executors."""
+"""Starting Spark, running independent writes side by side, and getting Python kernels to the executors."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -23,6 +25,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at once, so that executors don't idle while one of them plans or commits.
+
+    All have ended when this returns or raises the first failure.
+    """
+    with ThreadPoolExecutor(len(actions)) as threads:
+        runs = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    for run in runs:
+        run.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

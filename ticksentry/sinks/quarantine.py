@@ -1,10 +1,15 @@
 """The log of landed lines that couldn't be loaded."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticksentry.operators.frames import cached
 from ticksentry.schemas import LINES, QUARANTINE
 from ticksentry.sinks.tables import StoredTable
+from ticksentry.sources.feed_lines import sound_rows
 
 
 def quarantine(checked: DataFrame, path: str) -> DataFrame:
@@ -16,3 +21,12 @@ def quarantine(checked: DataFrame, path: str) -> DataFrame:
     unsound = checked.where(F.col("reason").isNotNull())
     log.append(unsound.join(log.read(), LINES.names, "left_anti"))
     return log.read()
+
+
+@contextmanager
+def screened(checked: DataFrame, path: str) -> Iterator[DataFrame]:
+    """Quarantine the unsound lines at ``path`` and give a ``with`` block the sound rows, parsing each line once."""
+    unsound = F.col("reason").isNotNull()
+    with cached(checked.withColumns({name: F.when(unsound, F.col(name)) for name in ("file_name", "line")})) as parsed:
+        quarantine(parsed, path)
+        yield sound_rows(parsed)

@@ -23,6 +23,13 @@ _STAGING = "_staging"
 _VERIFIED = "_VERIFIED"
 _PUBLISHED = "_PUBLISHED"
 
+# Counters, times and order ids rise steadily and hardly repeat. Delta encoding instead of a dictionary stores
+# ticks in a third less space.
+_RISING_COLUMNS = ("row_no", "line_no", "seq_no", "ts_ns", "event_time", "ref_a", "ref_b")
+_PARQUET_OPTIONS = {
+    "parquet.writer.version": "v2",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in _RISING_COLUMNS},
+}
 _CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
@@ -46,7 +53,7 @@ class StoredTable:
     schema: StructType
     partition_by: Sequence[str] = BY_SESSION
     file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=_PARQUET_OPTIONS.copy)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of some values of the first partition column. Other days aren't even listed."""
@@ -83,6 +90,10 @@ class StoredTable:
                 nothing = self.read(days=[]).drop(*self.partition_by)
                 nothing.write.format(self.file_format).options(**self.options).mode("overwrite").save(folder)
 
+    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
+        """Make ``rows`` all that a table with one partition per day holds for ``days``."""
+        self.replace(rows, covering=[(day,) for day in days])
+
     def rewrite(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
         """Replace partitions by ``rows`` that were computed from them, as upserts and compaction do.
 
@@ -130,10 +141,10 @@ def csv_table(
     return StoredTable(spark, path, schema, partition_by, "csv", {**_CSV_OPTIONS, "header": str(header).lower()})
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = BY_SESSION) -> DataFrame:
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = BY_SESSION, clustered: bool = False) -> DataFrame:
     """Store ``rows`` at ``path`` in place of their partitions' earlier content, and return the table."""
     table = StoredTable(rows.sparkSession, path, rows.schema, partition_by)
-    table.replace(rows)
+    table.replace(rows, clustered=clustered)
     return table.read()
 
 

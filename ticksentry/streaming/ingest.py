@@ -1,13 +1,17 @@
 """Live copies of the raw feeds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticksentry.jobs.replication import clean_table, raw_table
+from ticksentry.operators.copies import distinct_rows
 from ticksentry.operators.ticks import clean_ticks
 from ticksentry.schemas import FEED, FEED_KEY, RAW_FIELDS, ROW_KEY, layout
-from ticksentry.streaming.live import Ledger, LiveJob, append_stream
+from ticksentry.streaming.live import LiveJob, append_stream
+from ticksentry.streaming.state import Ledger
 
 
 class Ingest:
@@ -40,21 +44,31 @@ class Ingest:
         return self.clean.read()
 
 
-class UniqueReplica(LiveJob):
-    """A raw replica that holds each row once, however often and however late it is delivered.
+def record_first_arrivals(ledger: Ledger, batch: DataFrame, batch_id: int) -> list[date]:
+    """File each row of a batch once, unless an earlier batch brought it already. Returns the batch's days.
 
-    The replica is its own memory: a batch is compared with the stored row numbers of its days and its range.
+    The ledger is its own memory: the batch is compared with the stored row numbers of its days and its range.
     """
+    days, low, high = batch.agg(F.collect_set("session_date"), F.min("row_no"), F.max("row_no")).first()
+    if days:
+        rows = distinct_rows(batch)
+        seen = ledger.read(days, before=batch_id).where(F.col("row_no").between(low, high))
+        if seen.isEmpty():
+            ledger.record(rows, batch_id, clustered=True)
+        else:
+            ledger.record(rows.join(seen, list(ROW_KEY), "left_anti"), batch_id)
+    return days
+
+
+class UniqueReplica(LiveJob):
+    """A raw replica that holds each row once, however often and however late it is delivered."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         self.replica = Ledger(spark, f"{folder}/replica", layout(FEED, RAW_FIELDS), FEED_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days, low, high = batch.agg(F.collect_set("session_date"), F.min("row_no"), F.max("row_no")).first()
-        if days:
-            seen = self.replica.read(days, before=batch_id).where(F.col("row_no").between(low, high))
-            self.replica.record(batch.distinct().join(seen, list(ROW_KEY), "left_anti"), batch_id)
+        record_first_arrivals(self.replica, batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.replica.read()

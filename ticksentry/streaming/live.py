@@ -1,24 +1,21 @@
-"""What the live jobs share: the landing stream, the run loop and state kept in tables.
+"""What the live jobs share: the landing stream and the run loop.
 
 Ticks arrive up to hours late and feeds lag behind each other, so a watermark would lose rows, and Spark's
 state store would grow for ever without one. Instead, a job reduces each micro-batch to a summary, files it
-in a :class:`Ledger` under the batch's number, and recomputes only the parts of its output that the batch
-touches. Replaying a batch rewrites the same files, so a restart loses and doubles nothing.
+under the batch's number (see :mod:`ticksentry.streaming.state`), and recomputes only the parts of its output that
+the batch touches. Replaying a batch rewrites the same files, so a restart loses and doubles nothing.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ticksentry import filesystem
-from ticksentry.functions.clock import hour_of_day
-from ticksentry.schemas import INT, LONG, RAW_TICKS, layout
-from ticksentry.sinks.tables import BY_SESSION, StoredTable
+from ticksentry.schemas import RAW_TICKS
+from ticksentry.sinks.tables import StoredTable
+from ticksentry.workspace import scratch_scope
 
 
 def landing_stream(
@@ -53,9 +50,13 @@ class LiveJob(ABC):
     def __init__(self, folder: str):
         self.folder = folder
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The job's row-by-row steps. Only here do filters and column choices reach the stream's scan."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch in. Doing so again for the latest batch must change nothing."""
+        """Fold one micro-batch of prepared rows in. Doing so again for the latest batch must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -63,67 +64,14 @@ class LiveJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` from where the last run stopped; see :func:`start_query` for ``every``."""
-        return start_query(stream.writeStream.foreachBatch(self.process), f"{self.folder}/checkpoint", every)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._process_in_scope)
+        return start_query(writer, f"{self.folder}/checkpoint", every)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has landed so far, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
-
-class Ledger:
-    """Rows filed by day and by the micro-batch that brought them."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = BY_SESSION):
-        self._table = StoredTable(spark, path, layout(schema, batch_id=LONG), (*partition_by, "batch_id"))
-
-    def record(self, rows: DataFrame, batch_id: int, clustered: bool = False) -> None:
-        """File a batch's rows, in place of any that an interrupted attempt at it left."""
-        self._table.replace(rows.withColumn("batch_id", F.lit(batch_id)), clustered=clustered)
-
-    def read(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of ``days``, by default all; with ``before``, only those of earlier batches."""
-        rows = self.read_numbered(days)
-        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
-
-    def read_numbered(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows of ``days``, each with its ``batch_id``."""
-        return self._table.read(days)
-
-    def days(self) -> list[date]:
-        """The days that have rows."""
-        return self._table.days()
-
-
-class HourlyTable:
-    """A table that is restated an hour at a time, so that a batch's cost doesn't grow through the day.
-
-    An hour is a pair of a date in the column ``day`` and the hour of day of the column ``moment``.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, day: str = "session_date", moment: str = "bucket_start"
-    ):
-        self._table = StoredTable(spark, path, layout(schema, hour=INT), (day, "hour"))
-        self._day = day
-        self._moment = moment
-
-    def hours_of(self, rows: DataFrame) -> set[tuple[date, int]]:
-        """The hours in which ``rows`` fall: at most 24 for each of their days."""
-        return {tuple(hour) for hour in rows.select(self._day, self._hour()).distinct().collect()}
-
-    def within(self, rows: DataFrame, hours: Iterable[tuple[date, int]]) -> DataFrame:
-        """Those of ``rows`` that fall in ``hours``."""
-        numbers = [(day - date(1970, 1, 1)).days * 24 + hour for day, hour in hours]
-        return rows.where((F.unix_date(self._day) * 24 + self._hour()).isin(numbers))
-
-    def restate(self, rows: DataFrame, hours: Iterable[tuple[date, int]]) -> None:
-        """Make ``rows`` all that the table holds for ``hours``."""
-        self._table.replace(rows.withColumn("hour", self._hour()), covering=hours)
-
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows of ``days``, by default all."""
-        return self._table.read(days).drop("hour")
-
-    def _hour(self) -> Column:
-        return hour_of_day(self._moment)
+    def _process_in_scope(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.process(batch, batch_id)

@@ -3,6 +3,7 @@
 A late tick restates its bar, and with it the spikes and repeat counts of its day.
 """
 
+from abc import abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,13 @@ from ticksentry.operators.bars import add_sums, bar_sums, finish_bars, newest_bu
 from ticksentry.operators.frames import cached
 from ticksentry.operators.signals import alerts_of, detect_spikes, grade_spikes, require_unique, spike_totals
 from ticksentry.operators.ticks import clean_ticks
+from ticksentry.session import concurrently
 from ticksentry.sinks.tables import StoredTable
 from ticksentry.sources.feed_lines import CLEAN_FORMAT, check_lines, sound_rows
-from ticksentry.streaming.live import HourlyTable, Ledger, LiveJob
+from ticksentry.streaming.live import LiveJob
+from ticksentry.streaming.state import Hour, HourlyTable, Ledger, days_of
 
+_HOURLY_SUMS = schemas.layout(schemas.FEED_BAR_SUMS, hour=schemas.INT)
 _NEWEST_BUCKETS = schemas.layout(schemas.FEED, bucket_start=schemas.TIMESTAMP)
 _BOARD = schemas.layout(
     session_date=schemas.DATE,
@@ -35,53 +39,57 @@ class LiveBars(LiveJob):
 
     def __init__(self, folder: str, instruments: DataFrame, minutes: int = 1):
         super().__init__(f"{folder}/{check_width(minutes)}min")
-        spark = instruments.sparkSession
+        self.spark = instruments.sparkSession
         self.instruments = instruments
         self.minutes = minutes
-        self.bars = HourlyTable(spark, f"{self.folder}/bars", schemas.BARS)
-        self._sums = Ledger(spark, f"{self.folder}/sums", schemas.FEED_BAR_SUMS)
-        self._newest = Ledger(spark, f"{self.folder}/newest", _NEWEST_BUCKETS)
+        self.bars = HourlyTable(self.spark, f"{self.folder}/bars", schemas.BARS)
+        self._sums = Ledger(self.spark, f"{self.folder}/sums", _HOURLY_SUMS)
+        self._newest = Ledger(self.spark, f"{self.folder}/newest", _NEWEST_BUCKETS)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.add_ticks(clean_ticks(batch), batch_id)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return clean_ticks(stream).drop("row_no", "ref_a")
 
-    def add_ticks(self, ticks: DataFrame, batch_id: int) -> set[tuple[date, int]]:
-        """Fold in a batch of clean ticks and return the hours restated: its own, and those of buckets held till now."""
-        with cached(bar_sums(ticks, self.minutes, by=["feed_id"])) as added:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Restate the hours of the batch's ticks, and those of the buckets that were withheld until now."""
+        with cached(bar_sums(batch, self.minutes, by=["feed_id"])) as added:
             hours = self.bars.hours_of(added)
             if not hours:
-                return hours
-            self._sums.record(added, batch_id)
-            self._newest.record(newest_buckets(added), batch_id)
-        days = {day for day, _ in hours}
+                return
+            concurrently(
+                self.spark,
+                lambda: self._sums.record(self.bars.with_hour(added), batch_id),
+                lambda: self._newest.record(newest_buckets(added), batch_id),
+            )
+        days = days_of(hours)
         hours |= self.bars.hours_of(newest_buckets(self._newest.read(days, before=batch_id)))
         closed = withhold(self.bars.within(self._sums.read(days), hours), newest_buckets(self._newest.read(days)))
-        self.bars.restate(finish_bars(add_sums(closed), self.instruments), hours)
-        return hours
+        self._restate(finish_bars(add_sums(closed), self.instruments), hours)
 
     def result(self) -> DataFrame:
         return self.bars.read()
 
+    def _restate(self, bars: DataFrame, hours: set[Hour]) -> None:
+        self.bars.restate(bars, hours)
 
-class _LiveSpikes(LiveJob):
-    """Live bars and a table of the spikes among them."""
+
+class _LiveSpikes(LiveBars):
+    """Live bars, a table of the spikes among them, and a daily view of those spikes."""
 
     def __init__(self, folder: str, instruments: DataFrame, baselines: DataFrame, rules: MonitorRules):
         require_unique(token=instruments, symbol=baselines)
-        self._live_bars = LiveBars(folder, instruments, rules.minutes)
-        super().__init__(self._live_bars.folder)
+        super().__init__(folder, instruments, rules.minutes)
         self.baselines = baselines
         self.rules = rules
-        self.bars = self._live_bars.bars
-        self.spikes = HourlyTable(instruments.sparkSession, f"{self.folder}/spikes", schemas.SPIKES)
+        self.spikes = HourlyTable(self.spark, f"{self.folder}/spikes", schemas.SPIKES)
+
+    def _restate(self, bars: DataFrame, hours: set[Hour]) -> None:
+        self.spikes.restate(detect_spikes(self.bars.restate(bars, hours), self.baselines, self.rules), hours)
+        days = days_of(hours)
+        self._publish(grade_spikes(self.spikes.read(days), self.rules), days)
 
-    def _add_ticks(self, ticks: DataFrame, batch_id: int) -> tuple[DataFrame, list[tuple[date]]]:
-        """Fold in a batch of clean ticks; return the graded spikes of the days it touched, and those days' partitions."""
-        hours = self._live_bars.add_ticks(ticks, batch_id)
-        days = {day for day, _ in hours}
-        restated = self.bars.within(self.bars.read(days), hours)
-        self.spikes.restate(detect_spikes(restated, self.baselines, self.rules), hours)
-        return grade_spikes(self.spikes.read(days), self.rules), [(day,) for day in days]
+    @abstractmethod
+    def _publish(self, log: DataFrame, days: set[date]) -> None:
+        """Replace the daily view of ``days``, given all their graded spikes."""
 
 
 class LiveMonitor(_LiveSpikes):
@@ -89,19 +97,24 @@ class LiveMonitor(_LiveSpikes):
 
     def __init__(self, folder: str, instruments: DataFrame, baselines: DataFrame, rules: MonitorRules = DEFAULT_RULES):
         super().__init__(folder, instruments, baselines, rules)
-        spark = instruments.sparkSession
-        self.clean = Ledger(spark, f"{self.folder}/clean", schemas.CLEAN_TICKS)
-        self.alerts = StoredTable(spark, f"{self.folder}/alerts", schemas.ALERTS)
+        self.clean = Ledger(self.spark, f"{self.folder}/clean", schemas.CLEAN_TICKS)
+        self.alerts = StoredTable(self.spark, f"{self.folder}/alerts", schemas.ALERTS)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return clean_ticks(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        ticks = clean_ticks(batch)
-        self.clean.record(ticks, batch_id, clustered=True)
-        log, partitions = self._add_ticks(ticks, batch_id)
-        self.alerts.replace(alerts_of(log), covering=partitions)
+        monitor = super().process
+        concurrently(
+            self.spark, lambda: monitor(batch, batch_id), lambda: self.clean.record(batch, batch_id, clustered=True)
+        )
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _publish(self, log: DataFrame, days: set[date]) -> None:
+        self.alerts.replace_days(alerts_of(log), days)
+
 
 class SpikeBoard(_LiveSpikes):
     """Each instrument's spikes, alerts and buy-sell factor of the day, from a stream of clean files' lines.
@@ -111,11 +124,13 @@ class SpikeBoard(_LiveSpikes):
 
     def __init__(self, folder: str, instruments: DataFrame, baselines: DataFrame, rules: MonitorRules = DEFAULT_RULES):
         super().__init__(folder, instruments, baselines, rules)
-        self.board = StoredTable(instruments.sparkSession, f"{self.folder}/board", _BOARD)
+        self.board = StoredTable(self.spark, f"{self.folder}/board", _BOARD)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        log, partitions = self._add_ticks(sound_rows(check_lines(batch, CLEAN_FORMAT)), batch_id)
-        self.board.replace(spike_totals(log), covering=partitions)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return sound_rows(check_lines(stream, CLEAN_FORMAT))
 
     def result(self) -> DataFrame:
         return self.board.read()
+
+    def _publish(self, log: DataFrame, days: set[date]) -> None:
+        self.board.replace_days(spike_totals(log), days)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from ticksentry.analytics.feed_health import minute_spans
 from ticksentry.config import SESSION_CLOSE, SESSION_OPEN
-from ticksentry.functions.clock import MICROS_PER_SECOND, in_trading_hours, micros_between, plus_seconds, session_time
+from ticksentry.functions.clock import in_trading_hours, plus_seconds, seconds_between, session_time
 from ticksentry.operators.frames import cached, literal_rows, sessions_of, stack
 from ticksentry.operators.ticks import with_event_time
 from ticksentry.schemas import DATE, DOUBLE, FEED, FEED_KEY, LONG, STRING, TIMESTAMP, layout
 from ticksentry.sinks.tables import StoredTable
-from ticksentry.streaming.live import Ledger, LiveJob
+from ticksentry.streaming.live import LiveJob
+from ticksentry.streaming.state import Ledger
 
 _MINUTES = layout(FEED, bucket_start=TIMESTAMP, first_time=TIMESTAMP, last_time=TIMESTAMP, ticks=LONG)
 _ALARMS = layout(
@@ -48,14 +49,17 @@ class StallAlarms(LiveJob):
         self.alarms = StoredTable(spark, f"{folder}/alarms", _ALARMS)
         self._minutes = Ledger(spark, f"{folder}/minutes", _MINUTES)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_event_time(stream).where(in_trading_hours()).select(*FEED_KEY, "event_time")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(minute_spans(with_event_time(batch).where(in_trading_hours()))) as minutes:
+        with cached(minute_spans(batch)) as minutes:
             touched = set(sessions_of(minutes))
             self._minutes.record(minutes, batch_id)
         known = self._minutes.days()
         # A session's feeds are the next one's expectation, so that one is restated too.
         previous = {day: before for before, day in zip([None, *known], known) if touched & {day, before}}
-        self.alarms.replace(self._alarms(previous), covering=[(day,) for day in previous])
+        self.alarms.replace_days(self._alarms(previous), previous)
 
     def result(self) -> DataFrame:
         return self.alarms.read()
@@ -65,31 +69,39 @@ class StallAlarms(LiveJob):
         before = max((day for day in self._minutes.days() if day < now.date()), default=None)
         return self._alarms({now.date(): before}, now.replace(tzinfo=timezone.utc)).where(F.col("resumed_at").isNull())
 
+    def _expected_feeds(self, previous: dict[date, date | None]) -> DataFrame:
+        """For each session, the feeds that have delivered in it or in the session before it."""
+        pairs = [(day, seen_on) for day, before in previous.items() for seen_on in (day, before) if seen_on]
+        seen = self._minutes.read({seen_on for _, seen_on in pairs}).withColumnRenamed("session_date", "seen_on")
+        expecting = literal_rows(self.spark, pairs, layout(session_date=DATE, seen_on=DATE))
+        return seen.join(expecting, "seen_on").select(*FEED_KEY).distinct()
+
     def _alarms(self, previous: dict[date, date | None], now: datetime | None = None) -> DataFrame:
         """The alarms of some sessions, each given with the session before it."""
         minutes = (
             self._minutes.read(previous)
             .groupBy(*FEED_KEY, "bucket_start")
-            .agg(F.min("first_time").alias("resumed_at"), F.max("last_time").alias("last"), F.sum("ticks").alias("ticks"))
+            .agg(
+                F.min("first_time").alias("resumed_at"),
+                F.max("last_time").alias("last"),
+                F.sum("ticks").alias("ticks"),
+            )
         )
         market = minutes.groupBy("session_date").agg(F.min("resumed_at").alias("opened"), F.max("last").alias("newest"))
-        feeds = self._minutes.read({*previous, *filter(None, previous.values())}).select(F.col("session_date").alias("seen_on"), "feed_id")
-        sources = [(day, seen_on) for day, before in previous.items() for seen_on in (day, before)]
-        expected = feeds.join(literal_rows(self.spark, sources, layout(session_date=DATE, seen_on=DATE)), "seen_on")
 
         # A row without a minute ends each expected feed's series; the silence before it is still open.
         series = Window.partitionBy(*FEED_KEY).orderBy(F.col("bucket_start").asc_nulls_last())
         opened = F.coalesce("opened", session_time(SESSION_OPEN))
         clock = F.least(F.greatest("newest", F.lit(now).cast("timestamp")), session_time(SESSION_CLOSE))
         silences = (
-            stack(minutes, expected.select(*FEED_KEY).distinct())
+            stack(minutes, self._expected_feeds(previous))
             .join(market, "session_date", "left")
             .withColumn("silent_since", F.coalesce(F.lag("last").over(series), opened))
             .withColumn("sent", F.sum("ticks").over(series.rowsBetween(Window.unboundedPreceding, -1)))
-            .withColumn("silent_seconds", micros_between("silent_since", F.coalesce("resumed_at", clock)) / MICROS_PER_SECOND)
+            .withColumn("silent_seconds", seconds_between("silent_since", F.coalesce("resumed_at", clock)))
         )
-        running_seconds = F.greatest(micros_between(opened, "silent_since") / MICROS_PER_SECOND, F.lit(60.0))
-        missed = F.col("sent") / running_seconds * F.col("silent_seconds")
+        pace = F.col("sent") / F.greatest(seconds_between(opened, "silent_since"), F.lit(60.0))
+        missed = pace * F.col("silent_seconds")
         return (
             silences.where(F.col("silent_seconds") > self.patience_seconds)
             .withColumn("alarm_at", plus_seconds("silent_since", self.patience_seconds))

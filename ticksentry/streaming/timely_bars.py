@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from ticksentry.config import check_width
 from ticksentry.functions.arithmetic import sum_if
-from ticksentry.functions.clock import plus_seconds
-from ticksentry.operators.bars import SUMS, add_sums, bar_sums, finish_bars
-from ticksentry.operators.feed_logs import with_feed_clock
+from ticksentry.functions.clock import plus_seconds, time_bucket
+from ticksentry.operators.bars import add_sums, bar_sums, finish_bars
+from ticksentry.operators.feed_logs import closing_rows
 from ticksentry.operators.frames import cached, sessions_of
 from ticksentry.operators.joins import lookup_join
-from ticksentry.operators.ticks import drop_modifies
-from ticksentry.schemas import BAR_KEY, FEED, FEED_BAR_SUMS, FEED_BARS, FEED_KEY, LONG, TIMESTAMP, layout
-from ticksentry.streaming.live import Ledger, LiveJob
+from ticksentry.operators.ticks import clean_ticks
+from ticksentry.schemas import FEED, FEED_BAR_SUMS, FEED_BARS, FEED_KEY, LONG, TIMESTAMP, layout
+from ticksentry.session import concurrently
+from ticksentry.streaming.live import LiveJob
+from ticksentry.streaming.state import Ledger
+from ticksentry.workspace import materialize
 
 _FEED_PROGRESS = layout(FEED, reached=TIMESTAMP, ticks=LONG, dropped_ticks=LONG)
 
@@ -37,17 +40,24 @@ class TimelyBars(LiveJob):
         self._sums = Ledger(spark, f"{self.folder}/sums", FEED_BAR_SUMS)
         self._progress = Ledger(spark, f"{self.folder}/progress", _FEED_PROGRESS)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return clean_ticks(stream.where(F.col("ts_ns").isNotNull())).drop("ref_a")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = sessions_of(batch)
+        closers = materialize(closing_rows(batch, self.minutes, closer=self.wait_seconds))
+        days = sessions_of(closers)
         before = self._clocks(self._progress.read(days, before=batch_id), "old_clock")
-        with cached(self._sums_by_lateness(batch, before)) as sums:
-            self._sums.record(sums.where(~F.col("late") & F.col("token").isNotNull()), batch_id)
+        with cached(self._sums_by_lateness(batch, closers.join(before, list(FEED_KEY), "left"))) as sums:
             progress = sums.groupBy(*FEED_KEY).agg(
                 F.max("reached").alias("reached"),
                 F.sum("ticks").alias("ticks"),
                 sum_if(F.col("late"), "ticks").alias("dropped_ticks"),
             )
-            self._progress.record(progress, batch_id)
+            concurrently(
+                batch.sparkSession,
+                lambda: self._sums.record(sums.where(~F.col("late") & F.col("token").isNotNull()), batch_id),
+                lambda: self._progress.record(progress, batch_id),
+            )
         clocks = self._clocks(self._progress.read(days), "new_clock").join(before, list(FEED_KEY), "left")
         accepted = lookup_join(self._sums.read(days), clocks, FEED_KEY, salt_by=["token", "bucket_start"])
         just_closed = accepted.where(self._closed_by(F.col("new_clock")) & ~self._closed_by(F.col("old_clock")))
@@ -61,15 +71,13 @@ class TimelyBars(LiveJob):
         totals = [F.sum(name).alias(name) for name in ("ticks", "dropped_ticks")]
         return self._progress.read().groupBy(*FEED_KEY).agg(*totals)
 
-    def _sums_by_lateness(self, batch: DataFrame, before: DataFrame) -> DataFrame:
-        """A batch's sums per feed, with the ticks that came ``late`` summed apart."""
-        rows = bar_sums(drop_modifies(batch), self.minutes, ["feed_id", "row_no", "event_time"], [F.count("*").alias("ticks")])
-        clocked = lookup_join(with_feed_clock(rows), before, FEED_KEY, salt_by=["row_no"], how="left")
-        return (
-            clocked.withColumn("late", self._closed_by(F.greatest("clock", "old_clock")))
-            .groupBy(*BAR_KEY, "feed_id", "late")
-            .agg(*[F.sum(name).alias(name) for name in (*SUMS, "ticks")], F.max("event_time").alias("reached"))
-        )
+    def _sums_by_lateness(self, batch: DataFrame, closers: DataFrame) -> DataFrame:
+        """A batch's sums per feed, apart for the ticks that came ``late``: after this or an earlier batch closed."""
+        bucketed = batch.withColumn("bucket_start", time_bucket("event_time", self.minutes))
+        late = self._closed_by(F.col("old_clock")) | F.coalesce(F.col("row_no") > F.col("closer"), F.lit(False))
+        ticks = lookup_join(bucketed, closers, [*FEED_KEY, "bucket_start"], salt_by=["row_no"]).withColumn("late", late)
+        progress = [F.count("*").alias("ticks"), F.max("event_time").alias("reached")]
+        return bar_sums(ticks, self.minutes, by=["feed_id", "late"], extra=progress)
 
     def _closed_by(self, clock: Column) -> Column:
         closing_time = plus_seconds("bucket_start", self.minutes * 60 + self.wait_seconds)

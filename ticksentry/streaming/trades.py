@@ -1,25 +1,25 @@
-"""Live views of priced trades: latest prices, sliding spikes, bursts and order fills. Late trades always count."""
+"""Live views of priced trades: latest prices, sliding spikes and bursts. Late trades always count."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticksentry.analytics.prices import candles, volume_measures
-from ticksentry.config import MonitorRules
-from ticksentry.functions.arithmetic import floor_div
+from ticksentry.analytics.prices import volume_measures
+from ticksentry.config import FIVE_MINUTE_RULES, MonitorRules
 from ticksentry.functions.clock import (
-    MICROS_PER_SECOND,
     date_of,
     from_feed_epoch,
     on_session_date,
     period_index,
     plus_seconds,
+    time_bucket,
 )
 from ticksentry.operators.frames import cached, sessions_of, stack
 from ticksentry.operators.signals import is_spike, require_unique, scale_baselines
-from ticksentry.operators.ticks import BUY, SELL, TICK_ORDER, decode, is_new_order, is_priced_trade, priced_trades
-from ticksentry.schemas import BOOLEAN, DATE, FEED, FEED_KEY, LONG, ROW_KEY, STRING, TIMESTAMP, TOKEN_DAY, layout
+from ticksentry.operators.ticks import TICK_ORDER, priced_trades
+from ticksentry.schemas import DATE, FEED, INT, LONG, STRING, TIMESTAMP, TOKEN_DAY, layout
 from ticksentry.sinks.tables import StoredTable
-from ticksentry.streaming.live import HourlyTable, Ledger, LiveJob
+from ticksentry.streaming.live import LiveJob
+from ticksentry.streaming.state import HourlyTable, Ledger, days_of
 
 _LAST_TRADES = layout(
     FEED, token=LONG, ts_ns=LONG, row_no=LONG, price=LONG, trades=LONG, traded_qty=LONG, batch_id=LONG
@@ -37,12 +37,6 @@ _BURSTS = layout(
     low_price=LONG,
     high_price=LONG,
 )
-_LEGS = layout(
-    FEED, row_no=LONG, is_trade=BOOLEAN, token=LONG, side=STRING, order_id=STRING, micros=LONG, price=LONG, qty=LONG
-)
-_FILLS = layout(
-    FEED, order_row_no=LONG, trade_row_no=LONG, token=LONG, side=STRING, price=LONG, qty=LONG, wait_micros=LONG
-)
 
 
 class LastTrades(LiveJob):
@@ -55,20 +49,24 @@ class LastTrades(LiveJob):
         super().__init__(folder)
         self.table = StoredTable(spark, f"{folder}/last_trades", _LAST_TRADES, partition_by=())
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return priced_trades(stream).select(*TOKEN_DAY, *TICK_ORDER, "price", "qty")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table.recover()
         stored = self.table.read()
         if not stored.where(F.col("batch_id") >= batch_id).isEmpty():
             return
         last_trade = F.max(F.struct(*TICK_ORDER, "price")).alias("last")
-        added = priced_trades(batch).groupBy(*TOKEN_DAY).agg(last_trade, *volume_measures()).select("*", "last.*")
+        added = batch.groupBy(*TOKEN_DAY).agg(last_trade, *volume_measures()).select("*", "last.*")
         days = (
             stack(stored, added.drop("last"))
             .groupBy(*TOKEN_DAY)
             .agg(last_trade, F.sum("trades").alias("trades"), F.sum("traded_qty").alias("traded_qty"))
         )
         latest_day = F.max(F.struct("session_date", "last.*", "trades", "traded_qty")).alias("day")
-        self.table.rewrite(days.groupBy("token").agg(latest_day).select("token", "day.*", F.lit(batch_id).alias("batch_id")))
+        latest = days.groupBy("token").agg(latest_day).select("token", "day.*")
+        self.table.rewrite(latest.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
         return self.table.read().select(
@@ -85,29 +83,33 @@ class SlidingSpikes(LiveJob):
     """Spikes in spans of one bar width that start at every minute, so that no burst hides across a bucket's edge."""
 
     def __init__(
-        self, folder: str, instruments: DataFrame, baselines: DataFrame, rules: MonitorRules = MonitorRules(minutes=5)
+        self, folder: str, instruments: DataFrame, baselines: DataFrame, rules: MonitorRules = FIVE_MINUTE_RULES
     ):
         require_unique(token=instruments, symbol=baselines)
         super().__init__(f"{folder}/{rules.minutes}min")
         spark = instruments.sparkSession
         self.rules = rules
-        self.watched = instruments.join(scale_baselines(baselines, rules.minutes), "symbol").where(F.col("base_trades") > 0)
+        norms = scale_baselines(baselines, rules.minutes).where(F.col("base_trades") > 0)
+        self.watched = instruments.join(norms, "symbol")
         self.spikes = HourlyTable(spark, f"{self.folder}/spikes", _SPANS, day="span_date", moment="span_start")
-        self._spans = Ledger(spark, f"{self.folder}/spans", _SPANS, partition_by=["span_date"])
+        self._spans = Ledger(spark, f"{self.folder}/spans", layout(_SPANS, hour=INT), partition_by=["span_date"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return priced_trades(stream).where(on_session_date()).select("token", "event_time", "qty")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        starts = F.array(*[plus_seconds("bucket_start", -60 * back) for back in range(self.rules.minutes)])
+        # Trades are summed by minute first, so that the overlapping windows multiply minutes and not trades.
         spans = (
-            candles(batch)
-            .where(on_session_date("bucket_start"))
+            batch.groupBy("token", time_bucket("event_time").alias("minute"))
+            .agg(*volume_measures())
             .join(self.watched, "token")
-            .withColumn("span_start", F.explode(starts))
+            .withColumn("span_start", F.window("minute", f"{self.rules.minutes} minutes", "1 minute").start)
             .withColumn("span_date", date_of("span_start"))
         )
         with cached(self._add_up(spans)) as added:
             hours = self.spikes.hours_of(added)
-            self._spans.record(added, batch_id)
-        totals = self._add_up(self.spikes.within(self._spans.read({day for day, _ in hours}), hours))
+            self._spans.record(self.spikes.with_hour(added), batch_id)
+        totals = self._add_up(self.spikes.within(self._spans.read(days_of(hours)), hours))
         self.spikes.restate(totals.where(is_spike(self.rules.spike_multiple, count="trades")), hours)
 
     def result(self) -> DataFrame:
@@ -132,23 +134,22 @@ class TradeBursts(LiveJob):
         self.bursts = StoredTable(spark, f"{folder}/bursts", _BURSTS)
         self._runs = Ledger(spark, f"{folder}/runs", _BURSTS)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return priced_trades(stream).where(on_session_date()).select(*TOKEN_DAY, "event_time", "price", "qty")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # All trades in one period of the gap's length are in the same run. Aggregating by period first leaves
         # a window with a fixed number of rows per day, however many trades its token has.
-        periods = (
-            priced_trades(batch)
-            .where(on_session_date())
-            .groupBy(*TOKEN_DAY, period_index("event_time", self.gap_seconds))
-            .agg(
-                F.min("event_time").alias("burst_start"),
-                F.max("event_time").alias("burst_end"),
-                *volume_measures(),
-                F.min("price").alias("low_price"),
-                F.max("price").alias("high_price"),
-            )
+        periods = batch.groupBy(*TOKEN_DAY, period_index("event_time", self.gap_seconds)).agg(
+            F.min("event_time").alias("burst_start"),
+            F.max("event_time").alias("burst_end"),
+            *volume_measures(),
+            F.min("price").alias("low_price"),
+            F.max("price").alias("high_price"),
         )
-        self._runs.record(self._unite(periods), batch_id)
-        days = sessions_of(batch)
+        with cached(self._unite(periods)) as runs:
+            days = sessions_of(runs)
+            self._runs.record(runs, batch_id)
         self.bursts.replace(self._unite(self._runs.read(days)).where(F.col("trades") >= self.min_trades))
 
     def result(self) -> DataFrame:
@@ -168,61 +169,3 @@ class TradeBursts(LiveJob):
                 *[F.sum(name).alias(name) for name in ("trades", "traded_qty")],
             )
         )
-
-
-class OrderFills(LiveJob):
-    """Every pair of a new order and a trade that fills it within ``within_seconds``, whichever arrives first."""
-
-    def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 60):
-        super().__init__(folder)
-        self.within_micros = within_seconds * MICROS_PER_SECOND
-        self.fills = Ledger(spark, f"{folder}/fills", _FILLS)
-        self._legs = Ledger(spark, f"{folder}/legs", _LEGS)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        legs = self._legs_of(batch)
-        days, first, last = legs.agg(F.collect_set("session_date"), F.min("micros"), F.max("micros")).first()
-        if not days:
-            return
-        nearby = F.col("micros").between(first - self.within_micros, last + self.within_micros)
-        earlier = self._legs.read(days, before=batch_id).where(nearby)
-        self._legs.record(legs.distinct().join(earlier, list(ROW_KEY), "left_anti"), batch_id)
-        self.fills.record(self._new_matches(self._legs.read_numbered(days).where(nearby), batch_id), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.fills.read()
-
-    @staticmethod
-    def _legs_of(raw: DataFrame) -> DataFrame:
-        """One row per new order, and one per side of each priced trade, with the order that it concerns."""
-        trade = F.col("side").isNull()
-        return (
-            decode(raw)
-            .where(on_session_date() & F.col("token").isNotNull() & (is_new_order(BUY, SELL) | is_priced_trade()))
-            .withColumn("is_trade", trade)
-            .withColumn("side", F.explode(F.when(trade, F.lit([BUY, SELL])).otherwise(F.array("side"))))
-            .withColumn("order_id", F.when(F.col("is_trade") & (F.col("side") == SELL), F.col("ref_b")).otherwise(F.col("ref_a")))
-            .withColumn("micros", F.unix_micros("event_time"))
-            .where(F.col("order_id").isNotNull())
-            .select(_LEGS.names)
-        )
-
-    def _new_matches(self, legs: DataFrame, batch_id: int) -> DataFrame:
-        """The matches completed by a batch. The time period is part of the key, which spreads a much-named id."""
-        order = [*FEED_KEY, "token", "side", "order_id"]
-        period = floor_div("micros", self.within_micros)
-        orders = legs.where(~F.col("is_trade")).select(
-            *order,
-            F.explode(F.array(period, period + 1)).alias("period"),
-            F.col("row_no").alias("order_row_no"),
-            F.col("micros").alias("placed"),
-            F.col("batch_id").alias("order_batch"),
-        )
-        return (
-            legs.where("is_trade")
-            .withColumns({"period": period, "trade_row_no": F.col("row_no")})
-            .join(orders, [*order, "period"])
-            .withColumn("wait_micros", F.col("micros") - F.col("placed"))
-            .where(F.col("wait_micros").between(0, self.within_micros))
-            .where(F.greatest("batch_id", "order_batch") == batch_id)
-        )

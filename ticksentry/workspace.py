@@ -1,11 +1,16 @@
 """The shared work area, where intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticksentry.filesystem import OwnFolder
 
+_scope_folders: ContextVar[list[OwnFolder]] = ContextVar("scope_folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -22,34 +27,52 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of a ``with`` block or decorated call, the work folders that were made during it.
+
+    Results must have been stored or collected by then. Folders made outside any scope stay.
+    """
+    folders: list[OwnFolder] = []
+    outer = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+def _work_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_root(spark), label)
+    _scope_folders.get([]).append(folder)
+    return folder
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared work area."""
-    return OwnFolder(spark, shared_root(spark), label).path
+    return _work_folder(spark, label).path
 
 
 class Snapshot:
-    """A DataFrame computed once and kept as Parquet in the shared work area.
+    """A DataFrame computed once and kept as Parquet in the shared work area, until the end of its ``with`` block.
 
     ``rows`` reads it back with no lineage and with its true size known to the optimizer.
     """
 
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
-        self._folder = OwnFolder(spark, shared_root(spark), "snapshot")
+        self._folder = _work_folder(spark, "snapshot")
         rows.write.mode("append").parquet(self._folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
-    def discard(self) -> None:
-        """Free the space. Nothing derived from ``rows`` can be computed afterwards."""
-        self._folder.remove()
-
     def __enter__(self) -> DataFrame:
         return self.rows
 
     def __exit__(self, *error) -> None:
-        self.discard()
+        self._folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """A snapshot of ``rows`` that stays, for results that the caller goes on reading lazily."""
+    """A snapshot of ``rows`` that lasts as long as the enclosing :func:`scratch_scope`."""
     return Snapshot(rows).rows
