@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from ticksentry.plans import sql
+
 TABLES = ("raw_ticks", "feed_marks", "raw_lines", "clean_lines", "master_lines", "instruments", "baselines", "holidays")
 
 
@@ -38,6 +40,11 @@ def run_sql(folder: str | Path, statement: str) -> list[dict]:
         return [dict(zip(names, row)) for row in result.fetchall()]
 
 
+def stated(folder: str | Path, name: str) -> list[dict]:
+    """The rows of the library's SQL statement ``name``."""
+    return run_sql(folder, sql.statement(name))
+
+
 def _sort_key(row: tuple) -> list:
     """Exact values first, so that rounding in a double can't move a row."""
     exact = [None if isinstance(value, float) else (value,) for value in row]
@@ -50,13 +57,14 @@ def _same(left, right) -> bool:
     return left == right and type(left) is type(right)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[dict]) -> None:
+def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]) -> None:
     """Fail unless both hold the same columns and rows, each as often; doubles may differ by rounding."""
-    wanted = records(expected) if isinstance(expected, DataFrame) else list(expected)
-    found, columns = records(actual), actual.columns
-    if wanted:
-        assert sorted(columns) == sorted(wanted[0]), f"found {columns}, wanted {list(wanted[0])}"
+    found, wanted = (records(rows) if isinstance(rows, DataFrame) else list(rows) for rows in (actual, expected))
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
+    if not found:
+        return
+    columns = list(found[0])
+    assert sorted(columns) == sorted(wanted[0]), f"found {columns}, wanted {list(wanted[0])}"
     found, wanted = (
         sorted((tuple(row[name] for name in columns) for row in rows), key=_sort_key) for rows in (found, wanted)
     )

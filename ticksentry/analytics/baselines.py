@@ -60,7 +60,8 @@ def baseline_drift(raw: DataFrame, instruments: DataFrame, baselines: DataFrame,
         baselines.where(stored > 0)
         .join(instruments.select("symbol").distinct(), "symbol", "left_semi")
         .join(counts, "symbol", "left")
-        .select("symbol", stored, median.alias("median_trades"), (median / stored).alias("ratio"), verdict.alias("verdict"))
+        .withColumns({"median_trades": median, "ratio": median / stored, "verdict": verdict})
+        .select("symbol", "daily_trades", "median_trades", "ratio", "verdict")
     )
 
 
@@ -144,7 +145,7 @@ def trailing_spikes(
     norms = (
         bars.groupBy(*TOKEN_DAY)
         .agg(F.count("*").alias("bars"), F.sum("trade_count").alias("trades"))
-        .select(*TOKEN_DAY, F.sum("bars").over(earlier).alias("history_bars"), F.sum("trades").over(earlier).alias("total"))
+        .withColumns({"history_bars": F.sum("bars").over(earlier), "total": F.sum("trades").over(earlier)})
         .where((F.col("history_bars") >= min_bars) & (F.col("total") > 0))
     )
     return (
@@ -174,5 +175,6 @@ def time_of_day_spikes(bars: DataFrame, baselines: DataFrame, rules: MonitorRule
         bars.join(norms.where(F.col("base_trades") > 0), "symbol")
         .join(F.broadcast(shares), "quarter")
         .where(F.col("trade_count") > rules.spike_multiple * expected)
-        .select(*BAR_KEY, "trade_count", expected.alias("expected_trades"), is_spike(rules.spike_multiple).alias("flat_spike"))
+        .withColumns({"expected_trades": expected, "flat_spike": is_spike(rules.spike_multiple)})
+        .select(*BAR_KEY, "trade_count", "expected_trades", "flat_spike")
     )

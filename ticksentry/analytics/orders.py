@@ -147,12 +147,13 @@ def quick_cancels(messages: DataFrame, within_ns: int = NANOS_PER_SECOND) -> Dat
     )
     kinds = {"new_orders": NEW_ORDER, "modifies": MODIFY, "cancels": CANCEL, "trades": TRADE}
     counts = ticks.groupBy(*TOKEN_DAY).agg(*[F.count_if(is_type(code)).alias(name) for name, code in kinds.items()])
+    order_messages = F.col("new_orders") + F.col("modifies") + F.col("cancels")
     return (
         counts.where(F.col("new_orders") > 0)
         .join(quick, list(TOKEN_DAY), "left")
         .fillna({"quick_cancels": 0})
         .withColumn("quick_share", F.col("quick_cancels") / F.col("new_orders"))
-        .withColumn("order_to_trade", F.try_divide(F.col("new_orders") + F.col("modifies") + F.col("cancels"), "trades"))
+        .withColumn("order_to_trade", F.try_divide(order_messages, "trades"))
     )
 
 

@@ -37,7 +37,7 @@ def activity_rollup(raw: DataFrame) -> DataFrame:
         subsets = [[*subset, detail] for subset in ((), FEED_KEY[:1], FEED_KEY[1:], FEED_KEY)]
         totals = counts.groupingSets(subsets, *FEED_KEY, detail).agg(*[F.sum(name).alias(name) for name in kinds])
         cells = {**{name: F.col(name) for name in kinds}, None: sum(map(F.col, kinds))}
-        per_kind = [F.struct(F.lit(name).cast("string").alias("kind"), count.alias("n")) for name, count in cells.items()]
+        per_kind = [F.struct(F.lit(name).cast("string").alias("kind"), n.alias("n")) for name, n in cells.items()]
         occurring = totals.select(*FEED_KEY, detail, F.inline(F.array(*per_kind))).where(F.col("n") > 0)
         return occurring.withColumnRenamed("n", f"per_{detail}")
 

@@ -15,9 +15,9 @@ from ticksentry.functions.arithmetic import as_column, floor_div
 MICROS_PER_SECOND = 1_000_000
 NANOS_PER_SECOND = 1_000_000_000
 SECONDS_PER_DAY = 86_400
+_NANOS_PER_DAY = SECONDS_PER_DAY * NANOS_PER_SECOND
 
-# The feeds count nanoseconds from this moment, given as text and in Unix seconds.
-FEED_EPOCH = "1980-01-01 00:00:00"
+# The feeds count nanoseconds from 1980-01-01 00:00:00; this is that moment in Unix seconds.
 FEED_EPOCH_SECONDS = 315_532_800
 
 
@@ -28,10 +28,14 @@ def from_feed_epoch(ts_ns: Column | str) -> Column:
 
 def format_feed_time(ts_ns: Column | str) -> Column:
     """A feed's nanosecond counter as ``yyyy-MM-dd HH:mm:ss`` with all nine fraction digits."""
-    epoch = F.lit(FEED_EPOCH).cast("timestamp_ntz")
-    second = F.timestamp_add("SECOND", floor_div(ts_ns, NANOS_PER_SECOND), epoch)
-    fraction = F.pmod(ts_ns, F.lit(NANOS_PER_SECOND))
-    return F.concat(second.cast("string"), F.lit("."), F.lpad(fraction.cast("string"), 9, "0"))
+    day = F.date_from_unix_date((floor_div(ts_ns, _NANOS_PER_DAY) + FEED_EPOCH_SECONDS // SECONDS_PER_DAY).cast("int"))
+    nanos = F.pmod(ts_ns, F.lit(_NANOS_PER_DAY))
+
+    def digits(unit_ns: int, per_next_unit: int, width: int) -> Column:
+        return F.lpad((floor_div(nanos, unit_ns) % per_next_unit).cast("string"), width, "0")
+
+    clock = F.concat_ws(":", *[digits(seconds * NANOS_PER_SECOND, 60, 2) for seconds in (3600, 60, 1)])
+    return F.concat(day.cast("string"), F.lit(" "), clock, F.lit("."), digits(1, NANOS_PER_SECOND, 9))
 
 
 def period_index(moment: Column | str, seconds: int) -> Column:

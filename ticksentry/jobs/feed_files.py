@@ -75,5 +75,6 @@ def clean_file_lines(raw: DataFrame) -> DataFrame:
     numbered = with_running(rows, FEED_KEY, order_by=["row_no"], slice_by=log_slice(), last_line=running_sum("copies"))
     run_starts = F.sequence(F.col("last_line") - F.col("copies") + 1, "last_line", F.lit(_RUN_LINES))
     run = F.sequence("run_start", F.least(F.col("run_start") + (_RUN_LINES - 1), "last_line"))
-    runs = numbered.select(_file_name(), _clean_line(), "last_line", "copies").withColumn("run_start", F.explode(run_starts))
+    lines = numbered.select(_file_name(), _clean_line(), "last_line", "copies")
+    runs = lines.withColumn("run_start", F.explode(run_starts))
     return runs.select("file_name", F.explode(run).alias("line_no"), "line")

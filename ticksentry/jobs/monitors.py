@@ -41,15 +41,22 @@ class FullMonitor:
         self.reports = StoredTable(spark, f"{tables}/reports", schemas.SPIKE_REPORT)
         self.alerts = StoredTable(spark, f"{tables}/alerts", schemas.ALERTS)
 
-    def run(self, lines: DataFrame, instruments: DataFrame, baselines: DataFrame, day: date | None = None) -> DataFrame:
+    def run(
+        self,
+        lines: DataFrame,
+        instruments: DataFrame,
+        baselines: DataFrame,
+        day: date | None = None,
+        cutoff: time | None = None,
+    ) -> DataFrame:
         """Monitor the clean files of ``day``, by default of every day, and return those days' alerts.
 
-        Each file's newest bucket may still be filling and is left for a later run.
+        Each file's newest bucket may still be filling and is left for a later run. Ticks after ``cutoff`` are ignored.
         """
         require_unique(token=instruments, symbol=baselines)
         checked = check_lines(lines_of_day(lines, CLEAN_FORMAT, day), CLEAN_FORMAT)
         with screened(checked.drop("ref_a"), self.quarantine_path) as ticks:
-            feed_sums = Snapshot(bar_sums(ticks, self.rules.minutes, by=["feed_id"]))
+            feed_sums = Snapshot(bar_sums(until_cutoff(ticks, cutoff), self.rules.minutes, by=["feed_id"]))
         with feed_sums as sums:
             days = sessions_of(sums)
             self.bars.replace_days(closed_bars(sums, instruments), days)
@@ -80,8 +87,15 @@ class BasicMonitor:
         self.flagged = StoredTable(spark, f"{tables}/flagged", schemas.FEED_SPIKES, schemas.FEED_KEY)
         self.progress = StoredTable(spark, f"{tables}/progress", _FILE_PROGRESS, partition_by=())
 
-    def run(self, lines: DataFrame, instruments: DataFrame, baselines: DataFrame, day: date | None = None) -> DataFrame:
-        """Monitor the clean files of ``day``, by default of every day, and return all their flagged bars."""
+    def run(
+        self,
+        lines: DataFrame,
+        instruments: DataFrame,
+        baselines: DataFrame,
+        day: date | None = None,
+        cutoff: time | None = None,
+    ) -> DataFrame:
+        """Monitor the clean files of ``day``, by default of every day, up to a ``cutoff``; return all flagged bars."""
         require_unique(token=instruments, symbol=baselines)
         lines = lines_of_day(lines, CLEAN_FORMAT, day)
         files = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
@@ -90,7 +104,8 @@ class BasicMonitor:
             feeds = grown.select(*schemas.FEED_KEY).collect()
             if feeds:
                 unread = lookup_join(lines, grown.select("file_name"), ["file_name"], salt_by=["line_no"])
-                self._replace_feeds(feeds, sound_rows(check_lines(unread, CLEAN_FORMAT)), instruments, baselines)
+                ticks = until_cutoff(sound_rows(check_lines(unread, CLEAN_FORMAT)), cutoff)
+                self._replace_feeds(feeds, ticks, instruments, baselines)
                 self.progress.append(grown, clustered=True)
         return self.flagged.read([day] if day else None)
 
@@ -131,7 +146,8 @@ def backfill(
     def alerts(minutes: int) -> DataFrame:
         sums = add_sums(minute_sums.withColumn("bucket_start", time_bucket("bucket_start", minutes)))
         bars = finish_bars(minute_sums if minutes == 1 else sums, instruments)
-        return alerts_of(spike_log(bars, baselines, replace(rules, minutes=minutes))).withColumn("minutes", F.lit(minutes))
+        log = spike_log(bars, baselines, replace(rules, minutes=minutes))
+        return alerts_of(log).withColumn("minutes", F.lit(minutes))
 
     table = StoredTable(raw.sparkSession, alerts_path, _BACKFILLED_ALERTS)
     table.replace_days(stack(*map(alerts, BAR_WIDTHS)), sessions)

@@ -43,9 +43,12 @@ def trading_days_among(days: Iterable[date], holidays: DataFrame) -> list[date]:
     return sorted(weekdays - {row.holiday_date for row in closed})
 
 
-def until_cutoff(raw: DataFrame, cutoff: time = COPY_CUTOFF) -> DataFrame:
-    """Leave out the ticks timed after ``cutoff`` on their session's day. Ticks without a time stay."""
-    return raw.where(F.col("ts_ns").isNull() | (from_feed_epoch("ts_ns") <= session_time(cutoff)))
+def until_cutoff(ticks: DataFrame, cutoff: time | None = COPY_CUTOFF) -> DataFrame:
+    """Leave out the raw or clean ticks timed after ``cutoff``, if any, on their session's day. Untimed ones stay."""
+    if cutoff is None:
+        return ticks
+    moment = F.col("event_time") if "event_time" in ticks.columns else from_feed_epoch("ts_ns")
+    return ticks.where(moment.isNull() | (moment <= session_time(cutoff)))
 
 
 def trading_calendar(raw: DataFrame, holidays: DataFrame) -> DataFrame:

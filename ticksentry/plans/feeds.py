@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksentry.analytics import feed_health, traffic
-from ticksentry.operators.feed_logs import latest_rows
+from ticksentry.operators.feed_logs import latest_rows, pending_spans, rows_in_spans
 from ticksentry.operators.frames import stack
 from ticksentry.sinks.tables import publish
 from ticksentry.sources.dataset import Dataset
@@ -16,7 +16,7 @@ from ticksentry.sources.feed_lines import (
     latest_deliveries,
     sound_rows,
 )
-from ticksentry.workspace import fresh_folder
+from ticksentry.workspace import fresh_folder, materialize
 
 
 def feed_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,12 @@ def latest_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_rows(Dataset(spark, data_dir).raw_ticks)
 
 
+def pending_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows that the next copy would take, unchanged; a dry run that stores nothing."""
+    data = Dataset(spark, data_dir)
+    return rows_in_spans(data.raw_ticks, materialize(pending_spans(data.raw_ticks, data.feed_marks)))
+
+
 def feed_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed raw and clean files with their session, feed and usable lines, strays included."""
     data = Dataset(spark, data_dir)

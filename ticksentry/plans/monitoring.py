@@ -100,6 +100,12 @@ def spike_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.reports.read()
 
 
+def daily_spike_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each instrument spiked on each day."""
+    data = Dataset(spark, data_dir)
+    return signals.repeat_counts(signals.detect_spikes(bars_of(data), data.baselines))
+
+
 def buy_sell_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instrument and day, the new buy orders of its spikes over their new sell orders."""
     totals = signals.spike_totals(spike_log_of(Dataset(spark, data_dir)))

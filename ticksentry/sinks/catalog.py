@@ -23,7 +23,8 @@ class CatalogReplica:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
-        self._sql(f"CREATE TABLE IF NOT EXISTS {{}} ({RAW_TICKS.toDDL()}) USING parquet PARTITIONED BY (session_date, feed_id)")
+        definition = f"({RAW_TICKS.toDDL()}) USING parquet PARTITIONED BY (session_date, feed_id)"
+        self._sql(f"CREATE TABLE IF NOT EXISTS {{}} {definition}")
         location = self._sql("DESCRIBE TABLE EXTENDED {}").where(F.col("col_name") == "Location").first()
         self.files = StoredTable(spark, location.data_type, RAW_TICKS, FEED_KEY)
 

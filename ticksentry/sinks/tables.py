@@ -22,6 +22,8 @@ _WHOLE = "snapshot=current"
 _STAGING = "_staging"
 _VERIFIED = "_VERIFIED"
 _PUBLISHED = "_PUBLISHED"
+# Where a stream lists the files that it has committed. Spark consults it only when reading the whole folder.
+_STREAM_LOG = "_spark_metadata"
 
 # Counters, times and order ids rise steadily and hardly repeat. Delta encoding instead of a dictionary stores
 # ticks in a third less space.
@@ -57,6 +59,8 @@ class StoredTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of some values of the first partition column. Other days aren't even listed."""
+        if days is not None and filesystem.exists(self.spark, f"{self.path}/{_STREAM_LOG}"):
+            return self.read().where(F.col(self.partition_by[0]).isin(list(days)))
         folders = [self._folder(())] if days is None else [self._folder((day,)) for day in sorted(set(days))]
         present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
         if not present:

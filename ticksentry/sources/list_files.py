@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ticksentry import schemas
+from ticksentry import filesystem, schemas
 from ticksentry.functions.fields import parse_token
 
 
@@ -21,8 +21,14 @@ def _typed(field: StructField, header: str) -> Column:
     return F.when(value.isNull() & text.isNotNull(), complaint).otherwise(value).alias(field.name)
 
 
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    if filesystem.is_file(spark, path):
+        return path.endswith(".parquet")
+    return any(filesystem.find(spark, path, pattern) for pattern in ("*.parquet", "*/*.parquet"))
+
+
 def _read_list(spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str]) -> DataFrame:
-    if path.rstrip("/").endswith(".parquet"):
+    if _holds_parquet(spark, path):
         return spark.read.schema(schema).parquet(path).select(schema.names)
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     return text.select([_typed(field, headers[field.name]) for field in schema])

@@ -48,7 +48,8 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
         .select("file_name", "split", (lines_before + 1 - F.col("first")).alias("shift"))
     )
     numbered = lookup_join(text, shifts, ["file_name", "split"], salt_by=["position"])
-    return numbered.select("file_name", (F.col("position") + F.col("shift")).alias("line_no"), F.col("value").alias("line"))
+    line_no = F.col("position") + F.col("shift")
+    return numbered.select("file_name", line_no.alias("line_no"), F.col("value").alias("line"))
 
 
 def _typed_ticks(lines: DataFrame, form: FeedFormat, skip_unsound: bool) -> DataFrame:

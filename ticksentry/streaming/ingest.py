@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticksentry.jobs.replication import clean_table, raw_table
 from ticksentry.operators.copies import distinct_rows
+from ticksentry.operators.frames import cached
 from ticksentry.operators.ticks import clean_ticks
 from ticksentry.schemas import FEED, FEED_KEY, RAW_FIELDS, ROW_KEY, layout
-from ticksentry.streaming.live import LiveJob, append_stream
+from ticksentry.streaming.live import LiveJob, append_stream, await_all
 from ticksentry.streaming.state import Ledger
 
 
@@ -34,13 +35,7 @@ class Ingest:
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that has landed so far, stop, and return the clean table."""
-        queries = self.start(stream)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        await_all(self.start(stream))
         return self.clean.read()
 
 
@@ -49,14 +44,13 @@ def record_first_arrivals(ledger: Ledger, batch: DataFrame, batch_id: int) -> li
 
     The ledger is its own memory: the batch is compared with the stored row numbers of its days and its range.
     """
-    days, low, high = batch.agg(F.collect_set("session_date"), F.min("row_no"), F.max("row_no")).first()
-    if days:
-        rows = distinct_rows(batch)
+    with cached(batch):
+        days, low, high = batch.agg(F.collect_set("session_date"), F.min("row_no"), F.max("row_no")).first()
         seen = ledger.read(days, before=batch_id).where(F.col("row_no").between(low, high))
         if seen.isEmpty():
-            ledger.record(rows, batch_id, clustered=True)
+            ledger.record(distinct_rows(batch), batch_id, clustered=True)
         else:
-            ledger.record(rows.join(seen, list(ROW_KEY), "left_anti"), batch_id)
+            ledger.record(distinct_rows(batch).join(seen, list(ROW_KEY), "left_anti"), batch_id)
     return days
 
 

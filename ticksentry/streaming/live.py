@@ -7,6 +7,7 @@ the batch touches. Replaying a batch rewrites the same files, so a restart loses
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,6 +45,16 @@ def append_stream(rows: DataFrame, table: StoredTable, checkpoint: str, every: s
     return start_query(writer.partitionBy(*table.partition_by).option("path", table.path), checkpoint, every)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 class LiveJob(ABC):
     """A job that folds micro-batches into tables. These and its checkpoint share ``folder`` and belong together."""
 

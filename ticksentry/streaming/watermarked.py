@@ -90,7 +90,9 @@ class WatermarkedMonitor:
         self.spikes = StoredTable(self.spark, f"{self.folder}/spikes", SPIKES)
         self.alerts = StoredTable(self.spark, f"{self.folder}/alerts", ALERTS)
 
-    def start_bars(self, feeds: Sequence[DataFrame], delay: str = "0 seconds", every: str | None = None) -> StreamingQuery:
+    def start_bars(
+        self, feeds: Sequence[DataFrame], delay: str = "0 seconds", every: str | None = None
+    ) -> StreamingQuery:
         """Append each bar once all ``feeds`` are ``delay`` past its end."""
         bars = watermarked_bars(feeds, self.instruments, self.rules.minutes, delay)
         return append_stream(bars, self.bars, f"{self.folder}/checkpoints/bars", every)
