@@ -281,7 +281,7 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one subcommand, show the start of its result if it has one, and free the work folders that it made."""
     args = build_parser().parse_args(argv)
     if args.command == "list-queries":
@@ -289,6 +289,6 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
         return
     with scratch_scope():
-        result = args.run(SparkSession.getActiveSession() or build_session(), args)
+        result = args.run(spark or build_session(), args)
         if result is not None:
             result.show(truncate=False)

@@ -5,25 +5,26 @@ from pyspark.sql import functions as F
 
 from ticksentry.operators.lists import apply_updates
 from ticksentry.operators.signals import require_unique
-from ticksentry.schemas import BASELINE_HEADERS, DATE, layout
+from ticksentry.schemas import BASELINE_HEADERS, DATE, LONG, layout
 from ticksentry.sinks.quarantine import screened
 from ticksentry.sinks.tables import StoredTable, export_csv
-from ticksentry.sources.list_updates import ListFormat, check_updates
+from ticksentry.sources.list_updates import UPDATE_ORDER, ListFormat, check_updates
 from ticksentry.workspace import materialize
 
 _PLAIN_DECIMAL = "0." + "#" * 20
 
 
 class StoredList:
-    """An instrument or baseline list at ``path``, with the date of each row's last update."""
+    """An instrument or baseline list at ``path``, with the date, file and line of each row's last update."""
 
     def __init__(self, spark: SparkSession, path: str, form: ListFormat):
         self.form = form
-        self.table = StoredTable(spark, path, layout(form.fields, updated_on=DATE), partition_by=())
+        schema = layout(form.fields, updated_on=DATE, file_no=LONG, line_no=LONG)
+        self.table = StoredTable(spark, path, schema, partition_by=())
 
     def start_from(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole list."""
-        self.table.replace(rows.withColumn("updated_on", F.lit(None)))
+        self.table.replace(rows.withColumns(dict.fromkeys(UPDATE_ORDER, F.lit(None))))
 
     def upsert(self, lines: DataFrame, quarantine_path: str) -> DataFrame:
         """Apply the sound lines of update files and quarantine the rest, including whole rejected files.

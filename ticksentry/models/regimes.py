@@ -44,14 +44,6 @@ class RegimeModel:
     multiples: np.ndarray
 
 
-# Where training starts. It also counts as one observation, so that a regime never seen keeps sane values.
-_PRIOR = RegimeModel(
-    start=np.array([0.9, 0.08, 0.02]),
-    moves=np.array([[0.98, 0.015, 0.005], [0.25, 0.7, 0.05], [0.25, 0.05, 0.7]]),
-    multiples=np.array([0.3, 5.0, 30.0]),
-)
-
-
 def instrument_days(raw: DataFrame, instruments: DataFrame) -> DataFrame:
     """One row per listed token and session with trades in trading hours: the ``minutes`` and their ``counts``.
 
@@ -111,13 +103,26 @@ def _expected_counts(model: RegimeModel, batches: Iterator[pd.DataFrame]) -> Ite
         yield pd.DataFrame([(name, *entry) for name, values in counts.items() for entry in enumerate(values)])
 
 
-def _improve(model: RegimeModel, days: DataFrame) -> RegimeModel:
-    """One step of expectation-maximisation, with the regimes kept in the order of their rates."""
+def _first_guess(days: DataFrame) -> RegimeModel:
+    """Mostly calm days whose frantic regime is as far above the mean as a day's busiest minute typically is."""
+    peak = days.agg(F.try_divide(F.sum(F.array_max("counts")), F.sum("mean_rate"))).first()[0] or 1.0
+    return RegimeModel(
+        start=np.array([0.9, 0.08, 0.02]),
+        moves=np.array([[0.98, 0.015, 0.005], [0.4, 0.5, 0.1], [0.4, 0.1, 0.5]]),
+        multiples=np.array([0.1, peak / 5, peak]),
+    )
+
+
+def _improve(model: RegimeModel, days: DataFrame, prior: RegimeModel) -> RegimeModel:
+    """One step of expectation-maximisation, with the regimes kept in the order of their rates.
+
+    ``prior`` counts as one observation, so that a regime that is never seen keeps sane values.
+    """
     counted = days.mapInPandas(lambda batches: _expected_counts(model, batches), _STATISTICS)
     totals = {
-        "start": _PRIOR.start.copy(),
-        "moves": _PRIOR.moves.flatten(),
-        "trades": _PRIOR.multiples.copy(),
+        "start": prior.start.copy(),
+        "moves": prior.moves.flatten(),
+        "trades": prior.multiples.copy(),
         "exposure": np.ones(len(REGIMES)),
     }
     for statistic, place, value in counted.groupBy("statistic", "place").sum("value").collect():
@@ -131,9 +136,9 @@ def _improve(model: RegimeModel, days: DataFrame) -> RegimeModel:
 def fit_regimes(days: DataFrame, tolerance: float = 0.01, max_steps: int = 50) -> RegimeModel:
     """Train on :func:`instrument_days` until no rate multiple moves by more than the fraction ``tolerance``."""
     series = days.select("minutes", "counts", "mean_rate")
-    model = _PRIOR
+    model = prior = _first_guess(series)
     for _ in range(max_steps):
-        previous, model = model, _improve(model, series)
+        previous, model = model, _improve(model, series, prior)
         if np.allclose(model.multiples, previous.multiples, rtol=tolerance, atol=0):
             break
     return model

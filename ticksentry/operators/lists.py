@@ -13,25 +13,28 @@ from ticksentry.sources.list_updates import UPDATE_ORDER, ListFormat
 
 def _last_updates(updates: DataFrame, form: ListFormat, *also_by: str) -> DataFrame:
     """The winning update of each key, or of each key and ``also_by``."""
-    winner = F.max_by(F.struct(*form.values, "updated_on"), F.struct(*UPDATE_ORDER))
+    winner = F.max_by(F.struct(*form.values, *UPDATE_ORDER), F.struct(*UPDATE_ORDER))
     return updates.groupBy(form.key, *also_by).agg(winner.alias("winner")).select(form.key, "winner.*")
 
 
 def apply_updates(current: DataFrame, updates: DataFrame, form: ListFormat) -> DataFrame:
     """The list after the last update of each key has replaced that key's values. Nothing is deleted.
 
-    Besides ``updated_on``, each row tells whether the list held it before (``existed``) and whether its values
-    differ from those (``changed``). If ``current`` has an ``updated_on`` of its own, older updates don't apply.
+    Each row tells where its update came from (``UPDATE_ORDER``), whether the list held it before (``existed``) and
+    whether its values differ from those (``changed``). ``current`` has the same origin columns, null in rows that
+    were never updated, and no update displaces a later one.
     """
-    stored_on = F.col("updated_on") if "updated_on" in current.columns else F.lit(None).cast("date")
-    old = current.select(form.key, F.struct(*form.values).alias("old"), stored_on.alias("old_on"))
-    new = _last_updates(updates, form).select(form.key, F.struct(*form.values).alias("new"), "updated_on")
-    in_force = F.greatest("old_on", "updated_on")
-    values = F.when(F.col("updated_on") == in_force, F.col("new")).otherwise(F.col("old"))
-    return old.join(new, form.key, "full").select(
+
+    def versions(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(form.key, F.struct(*form.values).alias(name), F.struct(*UPDATE_ORDER).alias(f"{name}_from"))
+
+    origin = F.greatest("old_from", "new_from")
+    values = F.when(F.col("new_from") == origin, F.col("new")).otherwise(F.col("old"))
+    both = versions(current, "old").join(versions(_last_updates(updates, form), "new"), form.key, "full")
+    return both.select(
         form.key,
         *[values[name].alias(name) for name in form.values],
-        in_force.alias("updated_on"),
+        *[origin[name].alias(name) for name in UPDATE_ORDER],
         F.col("old").isNotNull().alias("existed"),
         (~values.eqNullSafe(F.col("old"))).alias("changed"),
     )

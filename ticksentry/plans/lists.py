@@ -1,6 +1,6 @@
 """Queries on the instrument list, the baselines and the calendar."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksentry.analytics import baselines
@@ -17,11 +17,11 @@ from ticksentry.sources.list_updates import BASELINE_UPDATES, INSTRUMENT_UPDATES
 from ticksentry.workspace import fresh_folder, materialize
 
 
-def _upsert(start: DataFrame, lines: DataFrame, form: ListFormat) -> DataFrame:
+def _upsert(start: DataFrame, lines: DataFrame, form: ListFormat, action: Column) -> DataFrame:
     folder = fresh_folder(start.sparkSession, "list")
     stored = StoredList(start.sparkSession, f"{folder}/list", form)
     stored.start_from(start)
-    return stored.upsert(lines, f"{folder}/quarantine")
+    return stored.upsert(lines, f"{folder}/quarantine").select(*form.fields.names, "updated_on", action.alias("action"))
 
 
 def _history(start: DataFrame, lines: DataFrame, form: ListFormat) -> DataFrame:
@@ -32,16 +32,14 @@ def upsert_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instrument list after all update files, each token inserted, updated or unchanged."""
     data = Dataset(spark, data_dir)
     action = F.when(~F.col("existed"), "inserted").when(F.col("changed"), "updated").otherwise("unchanged")
-    updated = _upsert(data.instruments, data.master_lines, INSTRUMENT_UPDATES)
-    return updated.withColumn("action", action).drop("existed", "changed")
+    return _upsert(data.instruments, data.master_lines, INSTRUMENT_UPDATES, action)
 
 
 def upsert_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baselines after all update files, each symbol inserted, replaced or kept."""
     data = Dataset(spark, data_dir)
     action = F.when(~F.col("existed"), "inserted").when(F.col("updated_on").isNull(), "kept").otherwise("replaced")
-    updated = _upsert(data.baselines, data.master_lines, BASELINE_UPDATES)
-    return updated.withColumn("action", action).drop("existed", "changed")
+    return _upsert(data.baselines, data.master_lines, BASELINE_UPDATES, action)
 
 
 def quarantine_list_updates(spark: SparkSession, data_dir: str) -> DataFrame:

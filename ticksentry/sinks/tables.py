@@ -66,6 +66,9 @@ class StoredTable:
         if not present:
             return literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema).options(**self.options)
+        if self.file_format == "csv":
+            # By default a quoted empty text reads as null too. With another marker, only an empty field does.
+            reader = reader.option("nullValue", "\0")
         return reader.load(present, basePath=self.path).select(self.schema.names)
 
     def days(self) -> list[date]:
@@ -107,9 +110,13 @@ class StoredTable:
         """
         stage = filesystem.OwnFolder(self.spark, f"{self.path}/{_STAGING}", "rows")
         staged = replace(self, path=stage.path)
-        staged.append(rows)
-        if verify:
-            verify(staged.read())
+        try:
+            staged.append(rows)
+            if verify:
+                verify(staged.read())
+        except Exception:
+            stage.remove()
+            raise
         verified = filesystem.OwnFolder(self.spark, stage.path, _VERIFIED)
         self._overwrite(staged.read(), clustered=True)
         verified.remove()

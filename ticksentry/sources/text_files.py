@@ -16,17 +16,23 @@ from ticksentry.sources.feed_lines import FeedFormat, check_lines
 from ticksentry.workspace import materialize
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_FOLDER_PREFIX = "file_name="
 
 
 def _file_name() -> Column:
-    folder_name = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+\z", 1)
-    return F.when(folder_name != "", folder_name).otherwise(F.col("_metadata.file_name")).alias("file_name")
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    named_by_folder = F.when(folder.startswith(_FOLDER_PREFIX), F.substr(folder, F.lit(len(_FOLDER_PREFIX) + 1)))
+    encoded = F.coalesce(named_by_folder, "_metadata.file_name")
+    # Spark reports paths as URIs, in which a plus sign stands for itself.
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name")
 
 
 def _matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(folder)
-    return sorted({*filesystem.find(spark, folder, pattern), *filesystem.find(spark, folder, f"file_name={pattern}")})
+    paths = {*filesystem.find(spark, folder, pattern), *filesystem.find(spark, folder, _FOLDER_PREFIX + pattern)}
+    return sorted(map(filesystem.escape_glob, paths))
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -79,5 +85,6 @@ def stream_feed_files(spark: SparkSession, folder: str, form: FeedFormat, skip_u
 
     Spark reads a file only once, so each increment must land as a new file, in a subfolder of its own.
     """
-    text = spark.readStream.text(folder, pathGlobFilter=form.naming.glob(), **_TEXT_OPTIONS)
+    files_or_parts = "{" + form.naming.glob() + ",part-*}"
+    text = spark.readStream.text(folder, pathGlobFilter=files_or_parts, **_TEXT_OPTIONS)
     return _typed_ticks(text.select(_file_name(), F.col("value").alias("line")), form, skip_unsound)
