@@ -1,6 +1,9 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -36,6 +39,20 @@ def hostile_dir(tmp_path_factory) -> str:
     return hostile.write_tables(tmp_path_factory.mktemp("hostile"), seed=1)
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(settings: dict) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(before)
+
+
 def shrink_limits(patch: pytest.MonkeyPatch) -> None:
     """Make small tables take the paths of huge ones: nothing fits a broadcast, keys are hot and logs are long."""
     patch.setattr(joins, "BROADCAST_ROWS", 0)
@@ -47,3 +64,17 @@ def shrink_limits(patch: pytest.MonkeyPatch) -> None:
 def either_scale(request, monkeypatch) -> None:
     if request.param == "huge":
         shrink_limits(monkeypatch)
+
+
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start ``run`` for the ``name`` of each selected test of a class, a few at a time.
+
+    On small data, a single Spark job leaves most cores idle.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    threads = ThreadPoolExecutor(5)
+    try:
+        yield {name: threads.submit(run, name) for name in names}
+    finally:
+        threads.shutdown(cancel_futures=True)
