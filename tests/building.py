@@ -140,9 +140,10 @@ def write_parquet(path: Path, rows: Sequence[dict], schema: StructType) -> None:
 
 
 def land(folder: Path, rows: Sequence[dict], schema: StructType = schemas.RAW_TICKS) -> str:
-    """Add one increment to a landing folder."""
+    """Add one increment to a landing folder; a running stream sees it only when it is complete."""
     folder.mkdir(parents=True, exist_ok=True)
-    write_parquet(folder / f"{uuid.uuid4().hex}.parquet", rows, schema)
+    write_parquet(folder / "_landing", rows, schema)
+    (folder / "_landing").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

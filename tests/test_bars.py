@@ -40,7 +40,7 @@ def test_cleaning_drops_exactly_the_modifications(spark):
     assert values(ticks.clean_ticks(raw), "msg_type") == [(None,), ("M ",), ("T",), ("m",)]
 
 
-def test_reference_columns_mean_different_things_on_trades_and_orders(spark):
+def test_the_ref_columns_mean_different_things_on_trades_and_orders(spark):
     raw = raw_ticks(spark, [trade("09:15", "22.0", ref_a="7", ref_b="8"), order("09:15", "S", 25, msg_type=None)])
     decoded = values(ticks.typed_ticks(raw), "token", "side", "order_id", "buy_order", "sell_order")
     assert decoded == [(22, None, None, "7", "8"), (25, "S", "1", None, None)]

@@ -47,6 +47,7 @@ RUNS = {
     "live-bars": ([f"live-bars {LIVE} {INSTRUMENTS} --minutes 5"], "5min/bars", 4),
     "live-timely-bars": ([f"live-timely-bars {LIVE} {INSTRUMENTS} --minutes 5 --wait-seconds 1"], "5min/bars", 3),
     "live-monitor": ([f"live-monitor {LIVE} {LISTS} --minutes 1"], "1min/alerts", 1),
+    "live-watermarked": ([f"live-watermarked {LIVE} {LISTS} --minutes 1"], "1min/alerts", 1),
     "live-board": ([f"live-board --landing {{inputs}}/lines --out {{out}} {LISTS} --minutes 1"], "1min/board", 1),
     "live-sliding-spikes": ([f"live-sliding-spikes {LIVE} {LISTS}"], "5min/spikes", 25),
     "live-bursts": ([f"live-bursts {LIVE}"], "bursts", 5),
@@ -64,7 +65,7 @@ def inputs(tmp_path_factory) -> str:
     lists = {
         "instruments.csv": ["token,Symbol", "22,AAA"],
         "baselines.csv": ["Stock,normean_quantity,normean_trd", "AAA,375,375"],
-        "holidays.csv": ["Holiday", "26-Jan-2024"],
+        "holidays.csv": ["Holiday", "26-Jan-2024", "to be announced"],
         "instruments_20240125_1.csv": ["token,Symbol", "25,BBB"],
         "baselines_20240125_1.csv": ["Stock,normean_quantity,normean_trd", "BBB,1,1"],
     }
@@ -102,6 +103,13 @@ def test_the_daily_copy_and_retention_work_on_a_catalog_table(spark, inputs, tmp
     assert set(values(spark.read.parquet(str(tmp_path)), "event_time")) == {(at("10:00"),)}
 
 
+def test_unreadable_holidays_are_shown(spark, inputs, capsys):
+    cli.main(["check-holidays", "--holidays", f"{inputs}/holidays.csv"], spark)
+    shown = capsys.readouterr().out
+    assert "to be announced" in shown
+    assert "Jan" not in shown
+
+
 def test_queries_are_listed_shown_and_stored(spark, hostile_dir, tmp_path, capsys):
     cli.main(["list-queries"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())

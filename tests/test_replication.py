@@ -43,9 +43,9 @@ class Copier:
         self.clean = replication.clean_table(spark, str(folder / "clean"))
         self.marks = replication.mark_log(spark, str(folder / "marks"))
 
-    def run(self, arrived: list[dict]) -> list:
-        source = land(self.source, arrived)
-        return replication.copy_increments(self.spark, source, self.raw.path, self.clean.path, self.marks.path)
+    def run(self, arrived: list[dict], **options) -> list:
+        locations = (land(self.source, arrived), self.raw.path, self.clean.path, self.marks.path)
+        return replication.copy_increments(self.spark, *locations, **options)
 
     def assert_holds(self, rows: list[dict]) -> None:
         assert_same_rows(self.raw.read(), raw_ticks(self.spark, rows))
@@ -61,6 +61,7 @@ def replica(spark):
 def test_increments_are_disjoint_and_complete(spark, tmp_path):
     copier = Copier(spark, tmp_path)
     assert [copier.run(rows) for rows in (LOG[:2], LOG[2:], [])] == [[THURSDAY], [THURSDAY], []]
+    assert copier.run([{**LOG[0], "row_no": 9}], since=FRIDAY) == []
     copier.assert_holds(LOG)
     assert values(copier.marks.read(), "feed_id", "row_no") == [(1, 2), (1, 3), (2, 1)]
 

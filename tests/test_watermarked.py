@@ -2,6 +2,7 @@
 
 from tests.building import FRIDAY, THURSDAY, at, bar, baselines, instruments, land, numbered, order, tick, trade
 from tests.comparing import values
+from ticksentry import MonitorRules
 from ticksentry.streaming.live import landing_stream
 from ticksentry.streaming.watermarked import WatermarkedMonitor, dropped_by_watermark
 
@@ -38,3 +39,16 @@ def test_repeat_counts_carry_across_restarts_but_not_across_days(spark, tmp_path
         monitor = WatermarkedMonitor(str(tmp_path), instruments(spark), baselines(spark))
         alerts = monitor.catch_up([landing_stream(spark, land(tmp_path / "landing", numbered(ticks)))])
     assert values(alerts, "bucket_start", "repeat_count", "qty_ratio") == [(at("10:15"), 4, 20)]
+
+
+def test_all_stages_can_run_at_once_from_before_the_first_tick(spark, tmp_path):
+    monitor = WatermarkedMonitor(str(tmp_path), instruments(spark), baselines(spark), MonitorRules(min_repeat=1))
+    queries = monitor.start([landing_stream(spark, land(tmp_path / "landing", []))], "5 seconds", "100 milliseconds")
+    try:
+        land(tmp_path / "landing", numbered([*bar("10:00", trades=20), tick("Z", "10:01:05")]))
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert values(monitor.alerts.read(), "session_date", "bucket_start") == [(THURSDAY, at("10:00"))]

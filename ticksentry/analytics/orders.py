@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ticksentry.functions.arithmetic import exact, floor_div, relative_change, sum_if
 from ticksentry.functions.clock import NANOS_PER_SECOND, from_feed_epoch, time_bucket
-from ticksentry.operators.copies import distinct_rows
 from ticksentry.operators.joins import salted_join
 from ticksentry.operators.running import running_max, with_running
 from ticksentry.operators.ticks import (
@@ -28,19 +27,14 @@ from ticksentry.operators.ticks import (
     new_orders,
     priced_trades,
     tick_slice,
-    without_headers,
 )
 from ticksentry.schemas import BAR_KEY, FEED_KEY, ORDER_KEY, ROW_KEY, TOKEN_DAY
 
-# Spark sorts by the first eight bytes of a key and compares whole rows only on ties. A leading hash makes those rare.
-HASHED_ORDER_KEY = ("order_hash", *ORDER_KEY)
-
 
 def per_named_order(ticks: DataFrame) -> DataFrame:
-    """Each tick once for every order that it names, keyed by ``HASHED_ORDER_KEY``. Only a trade can name two."""
+    """Each tick once for every order that it names, as ``order_id``. Only a trade can name two."""
     sell_order = F.when(is_type(TRADE) & ~F.col("ref_b").eqNullSafe(F.col("ref_a")), F.col("ref_b"))
-    named = ticks.withColumn("order_id", F.explode(F.array("ref_a", sell_order))).where(F.col("order_id").isNotNull())
-    return named.withColumn("order_hash", F.xxhash64(*ORDER_KEY))
+    return ticks.withColumn("order_id", F.explode(F.array("ref_a", sell_order))).where(F.col("order_id").isNotNull())
 
 
 def order_imbalance(raw: DataFrame) -> DataFrame:
@@ -73,7 +67,7 @@ def order_lifecycle(messages: DataFrame) -> DataFrame:
     placement = F.struct("token", "side", F.col("event_time").alias("placed_at"), F.col("qty").alias("order_qty"))
     orders = (
         per_named_order(events)
-        .groupBy(*HASHED_ORDER_KEY)
+        .groupBy(*ORDER_KEY)
         .agg(
             F.min_by(placement, F.when(placing, F.struct("ts_ns", "row_no"))).alias("placement"),
             F.count_if(is_type(MODIFY)).alias("modifies"),
@@ -85,7 +79,14 @@ def order_lifecycle(messages: DataFrame) -> DataFrame:
     )
     outcome = F.when(F.col("cancelled"), "cancelled").when(F.col("fills") > 0, "traded").otherwise("open")
     return orders.where(F.col("placement").isNotNull()).select(
-        *ORDER_KEY, "placement.*", "modifies", "fills", "filled_qty", "first_fill_at", outcome.alias("outcome")
+        *FEED_KEY,
+        "order_id",
+        "placement.*",
+        "modifies",
+        "fills",
+        "filled_qty",
+        "first_fill_at",
+        outcome.alias("outcome"),
     )
 
 
@@ -160,8 +161,12 @@ def quick_cancels(messages: DataFrame, within_ns: int = NANOS_PER_SECOND) -> Dat
 def far_from_market(raw: DataFrame, percent: int = 5) -> DataFrame:
     """Distinct new orders priced more than ``percent`` away from their token's last earlier trade of the day."""
     priced_order = is_new_order(BUY, SELL) & is_located() & (F.col("price") > 0)
-    ticks = decode(distinct_rows(without_headers(raw)).where(is_type(TRADE, NEW_ORDER)))
-    ticks = ticks.where(priced_order | is_priced_trade()).select(*ROW_KEY, "token", "side", "ts_ns", "price")
+    ticks = (
+        decode(raw.where(is_type(TRADE, NEW_ORDER)))
+        .where(priced_order | is_priced_trade())
+        .select(*ROW_KEY, "token", "side", "ts_ns", "price")
+        .distinct()
+    )
     trade = F.col("side").isNull()
     # Orders sort before the trades of the same nanosecond, so they see only strictly earlier ones.
     quoted = with_running(

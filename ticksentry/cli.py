@@ -11,6 +11,7 @@ from ticksentry.analytics.baselines import compute_baselines
 from ticksentry.config import BAR_WIDTHS, COPY_CUTOFF, MonitorRules
 from ticksentry.jobs import archive, feed_files, monitors, replication
 from ticksentry.jobs.lists import StoredList, export_baselines
+from ticksentry.operators.trading_days import between_days, unreadable_holidays
 from ticksentry.plans.registry import named_queries
 from ticksentry.schemas import LINES, RAW_TICKS
 from ticksentry.session import build_session
@@ -26,6 +27,7 @@ from ticksentry.streaming.monitor import LiveBars, LiveMonitor, SpikeBoard
 from ticksentry.streaming.stalls import StallAlarms
 from ticksentry.streaming.timely_bars import TimelyBars
 from ticksentry.streaming.trades import LastTrades, SlidingSpikes, TradeBursts
+from ticksentry.streaming.watermarked import WatermarkedMonitor
 from ticksentry.workspace import scratch_scope
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -89,10 +91,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return result.write.parquet(args.out) if args.out else result
 
 
-@_command("--source --raw --clean --marks")
+@_command("--source --raw --clean --marks", "--first-day")
 def _replicate(spark: SparkSession, args: Namespace) -> None:
     """Copy each feed's rows past its mark, clean them and advance the mark."""
-    replication.copy_increments(spark, args.source, args.raw, args.clean, args.marks)
+    replication.copy_increments(spark, args.source, args.raw, args.clean, args.marks, since=args.first_day)
 
 
 @_command("--day --source --holidays --replica --clean", "--cutoff")
@@ -136,8 +138,7 @@ def _load_clean(spark: SparkSession, args: Namespace) -> None:
 @_command("--source --out", "--day")
 def _export_clean(spark: SparkSession, args: Namespace) -> None:
     """Write raw ticks as clean feed files."""
-    raw = _source(spark, args)
-    feed_files.export_clean(raw.where(raw.session_date == args.day) if args.day else raw, args.out)
+    feed_files.export_clean(between_days(_source(spark, args), args.day, args.day), args.out)
 
 
 def _update_list(spark: SparkSession, args: Namespace, form: ListFormat, read: Callable[..., DataFrame]) -> DataFrame:
@@ -166,6 +167,12 @@ def _compute_baselines(spark: SparkSession, args: Namespace) -> None:
     export_baselines(compute_baselines(_source(spark, args), instruments, holidays), args.out)
 
 
+@_command("--holidays")
+def _check_holidays(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the holiday entries that name no date, and so close no day."""
+    return unreadable_holidays(read_holidays(spark, args.holidays))
+
+
 @_command("--files --instruments --baselines --minutes --out", "--day --cutoff")
 def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn clean feed files into bars, spikes, a daily report and alerts."""
@@ -230,6 +237,14 @@ def _live_monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     return _follow(spark, args, LiveMonitor(args.out, *_lists(spark, args), MonitorRules(args.minutes)))
 
 
+@_command("--landing --instruments --baselines --minutes --out", "--wait-seconds --every --csv")
+def _live_watermarked(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Append bars, spikes and alerts once each, dropping the ticks behind one watermark for all feeds."""
+    monitor = WatermarkedMonitor(args.out, *_lists(spark, args), MonitorRules(args.minutes))
+    feeds, delay = [_raw_stream(spark, args)], f"{args.wait_seconds} seconds"
+    return await_all(monitor.start(feeds, delay, args.every)) if args.every else monitor.catch_up(feeds, delay)
+
+
 @_command("--landing --instruments --baselines --minutes --out", "--every")
 def _live_board(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a board of each instrument's spikes of the day, from Parquet increments of clean files' lines."""

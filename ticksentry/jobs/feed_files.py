@@ -8,6 +8,7 @@ from ticksentry.functions.csv_text import join_fields, quote_if_needed
 from ticksentry.functions.file_names import CLEAN_FILES
 from ticksentry.operators.copies import count_copies
 from ticksentry.operators.feed_logs import log_slice
+from ticksentry.operators.frames import spread
 from ticksentry.operators.running import running_sum, with_running
 from ticksentry.operators.ticks import drop_modifies, with_event_time, without_headers
 from ticksentry.schemas import FEED_KEY, LOADED_TICKS
@@ -15,7 +16,7 @@ from ticksentry.sinks.quarantine import screened
 from ticksentry.sinks.tables import StoredTable
 from ticksentry.sources.feed_lines import CLEAN_FORMAT, RAW_FORMAT, check_lines
 
-# A row's copies are numbered in runs of this length, because an array of all their numbers might not fit in memory.
+# A row's copies are numbered in runs of this length, so that a great many of them can be shared out over tasks.
 _RUN_LINES = 65_536
 
 
@@ -77,4 +78,6 @@ def clean_file_lines(raw: DataFrame) -> DataFrame:
     run = F.sequence("run_start", F.least(F.col("run_start") + (_RUN_LINES - 1), "last_line"))
     lines = numbered.select(_file_name(), _clean_line(), "last_line", "copies")
     runs = lines.withColumn("run_start", F.explode(run_starts))
+    if not rows.where(F.col("copies") > _RUN_LINES).isEmpty():
+        runs = spread(runs, "file_name", "run_start")
     return runs.select("file_name", F.explode(run).alias("line_no"), "line")

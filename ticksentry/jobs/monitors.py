@@ -14,7 +14,7 @@ from ticksentry.operators.bars import add_sums, bar_sums, closed_bars, closed_ba
 from ticksentry.operators.frames import sessions_of, stack
 from ticksentry.operators.joins import lookup_join
 from ticksentry.operators.signals import alerts_of, detect_basic_spikes, require_unique, spike_log, spike_report
-from ticksentry.operators.trading_days import trading_days_among, until_cutoff
+from ticksentry.operators.trading_days import between_days, trading_days_among, until_cutoff
 from ticksentry.session import concurrently
 from ticksentry.sinks.quarantine import screened
 from ticksentry.sinks.tables import StoredTable, csv_table
@@ -135,10 +135,7 @@ def backfill(
     The ticks are read once: the wider bars are added up from the one-minute sums.
     """
     require_unique(token=instruments, symbol=baselines)
-    if first_day:
-        raw = raw.where(F.col("session_date") >= first_day)
-    if last_day:
-        raw = raw.where(F.col("session_date") <= last_day)
+    raw = between_days(raw, first_day, last_day)
     sessions = sessions_of(raw)
     ticks = until_cutoff(raw.where(F.col("session_date").isin(trading_days_among(sessions, holidays))), cutoff)
     minute_sums = token_sums(ticks, 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ticksentry.config import COPY_CUTOFF
 from ticksentry.operators.feed_logs import pending_spans, rows_in_spans
 from ticksentry.operators.ticks import clean_ticks
-from ticksentry.operators.trading_days import trading_days_among, until_cutoff
+from ticksentry.operators.trading_days import between_days, trading_days_among, until_cutoff
 from ticksentry.schemas import CLEAN_TICKS, FEED_KEY, FEED_MARKS, RAW_TICKS
 from ticksentry.session import concurrently
 from ticksentry.sinks.catalog import CatalogReplica
@@ -38,16 +38,17 @@ def _append_missing(table: StoredTable, rows: DataFrame, stored: DataFrame) -> N
 
 
 def copy_increments(
-    spark: SparkSession, source_path: str, raw_path: str, clean_path: str, marks_path: str
+    spark: SparkSession, source_path: str, raw_path: str, clean_path: str, marks_path: str, since: date | None = None
 ) -> list[date]:
     """Append each feed's rows past its mark to both tables, then advance the marks. Returns the days that had any.
 
     The end of each increment is fixed first, so both tables get the same rows even if the source grows
-    meanwhile. After a stop at any point, the next run appends just what is still missing.
+    meanwhile. After a stop at any point, the next run appends just what is still missing. Sessions before
+    ``since`` aren't looked at, which keeps a frequent run's cost from growing with the source's history.
     """
-    source = spark.read.schema(RAW_TICKS).parquet(source_path)
+    source = between_days(spark.read.schema(RAW_TICKS).parquet(source_path), since)
     raw, clean, marks = raw_table(spark, raw_path), clean_table(spark, clean_path), mark_log(spark, marks_path)
-    with Snapshot(pending_spans(source, marks.read())) as spans:
+    with Snapshot(pending_spans(source, between_days(marks.read(), since))) as spans:
         days, lowest_mark = spans.agg(F.sort_array(F.collect_set("session_date")), F.min("mark")).first()
 
         def pending(rows: DataFrame) -> DataFrame:

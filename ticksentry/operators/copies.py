@@ -18,36 +18,45 @@ from ticksentry.workspace import materialize
 _MESSAGE = ("row_no", "seq_no", "msg_type", "ts_ns", "ref_a", "ref_b", "ref_c", "price", "qty")
 
 
-def _fold_repeats(rows: DataFrame, counter: str, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _fold_repeats(rows: DataFrame, counter: str, fold: Callable[[DataFrame], DataFrame], by_feed: bool) -> DataFrame:
     """``fold(rows)``, for an aggregate that gives a row with a unique ``counter`` back unchanged, with one copy.
 
     If the bitmaps are too many to broadcast, all rows are folded. Either way tasks fold their own rows before the
-    shuffle, so a row with any number of copies is no burden, and the result comes grouped by feed, ready to write.
+    shuffle, so a row with any number of copies is no burden. The folded rows are stored, as reports read them several
+    times; with ``by_feed`` they are grouped by feed instead, for one write by feed that needs no further shuffle.
     """
     value, repeats = F.col(counter), F.col("_repeats")
 
-    def fold_by_feed(part: DataFrame) -> DataFrame:
-        return fold(part).select(*rows.columns, "copies").hint("rebalance", *FEED_KEY)
+    def folded(part: DataFrame) -> DataFrame:
+        result = fold(part.select(rows.columns)).select(*rows.columns, "copies")
+        return result.hint("rebalance", *FEED_KEY) if by_feed else materialize(result)
 
     in_words = rows.withColumn("_word", word_of(value))
     words = in_words.groupBy(*FEED_KEY, "_word").agg(repeated_bits(value).alias("_repeats"))
     bitmaps = materialize(words.where(repeats != 0))
     if not fits_broadcast(bitmaps):
-        return fold_by_feed(rows)
+        return folded(rows)
     marked = in_words.join(F.broadcast(bitmaps), [*FEED_KEY, "_word"], "left")
     in_doubt = value.isNull() | has_bit(repeats, value)
     unique = marked.where(~in_doubt).select(*rows.columns, F.lit(1).cast("long").alias("copies"))
-    return unique.unionByName(materialize(fold_by_feed(marked.where(in_doubt).select(rows.columns))))
+    return unique.unionByName(folded(marked.where(in_doubt)))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row of the feeds' logs with its number of ``copies``. Copies share their row number."""
-    return _fold_repeats(rows, "row_no", lambda part: part.groupBy(part.columns).agg(F.count("*").alias("copies")))
+    return _fold_repeats(rows, "row_no", _counted, by_feed=False)
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """The feeds' logs without the rows that were copied twice. Messages sent again under a new row number stay."""
-    return count_copies(rows).drop("copies")
+def distinct_rows(rows: DataFrame, by_feed: bool = False) -> DataFrame:
+    """The feeds' logs without the rows that were copied twice. Messages sent again under a new row number stay.
+
+    Set ``by_feed`` if the result is only written, to a table by feed, with ``clustered=True``.
+    """
+    return _fold_repeats(rows, "row_no", _counted, by_feed).drop("copies")
 
 
 def _first_arrivals(raw: DataFrame) -> DataFrame:
@@ -59,9 +68,10 @@ def _first_arrivals(raw: DataFrame) -> DataFrame:
     )
 
 
-def each_message_once(raw: DataFrame) -> DataFrame:
+def each_message_once(raw: DataFrame, by_feed: bool = False) -> DataFrame:
     """The first arrival of every exchange message, with the number of ``copies`` received.
 
     A message is a feed's sequence number. Rows without one can only be told apart by their row number.
+    See :func:`distinct_rows` for ``by_feed``.
     """
-    return _fold_repeats(raw.select(*FEED_KEY, *_MESSAGE), "seq_no", _first_arrivals)
+    return _fold_repeats(raw.select(*FEED_KEY, *_MESSAGE), "seq_no", _first_arrivals, by_feed)

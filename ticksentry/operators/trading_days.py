@@ -10,6 +10,7 @@ from ticksentry.config import COPY_CUTOFF
 from ticksentry.functions.arithmetic import or_zero
 from ticksentry.functions.clock import from_feed_epoch, session_time
 from ticksentry.functions.fields import HOLIDAY_FORMATS, parse_holiday
+from ticksentry.operators.frames import sessions_of
 from ticksentry.schemas import FEED_KEY
 
 _SATURDAY = 5
@@ -43,6 +44,17 @@ def trading_days_among(days: Iterable[date], holidays: DataFrame) -> list[date]:
     return sorted(weekdays - {row.holiday_date for row in closed})
 
 
+def between_days(rows: DataFrame, first: date | None, last: date | None = None) -> DataFrame:
+    """The rows of the sessions from ``first`` to ``last``. Either end may be left open."""
+    rows = rows.where(F.col("session_date") >= first) if first else rows
+    return rows.where(F.col("session_date") <= last) if last else rows
+
+
+def on_trading_days(ticks: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The ticks of the sessions that are neither weekend nor holiday."""
+    return ticks.where(F.col("session_date").isin(trading_days_among(sessions_of(ticks), holidays)))
+
+
 def until_cutoff(ticks: DataFrame, cutoff: time | None = COPY_CUTOFF) -> DataFrame:
     """Leave out the raw or clean ticks timed after ``cutoff``, if any, on their session's day. Untimed ones stay."""
     if cutoff is None:

@@ -7,7 +7,7 @@ from ticksentry.jobs import archive, feed_files, replication
 from ticksentry.operators.copies import distinct_rows, each_message_once
 from ticksentry.operators.frames import UPSERT_ACTIONS, sessions_of
 from ticksentry.operators.ticks import clean_ticks, typed_ticks
-from ticksentry.operators.trading_days import trading_days_among, until_cutoff
+from ticksentry.operators.trading_days import on_trading_days, until_cutoff
 from ticksentry.schemas import FEED_KEY
 from ticksentry.sinks.catalog import scratch_replica
 from ticksentry.sinks.quarantine import quarantine
@@ -54,7 +54,7 @@ def merge_landed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct ticks, upsert the landed raw files into them, and report changes and totals per feed."""
     data, folder = Dataset(spark, data_dir), fresh_folder(spark, "merge")
     table = replication.raw_table(spark, f"{folder}/raw")
-    table.replace(distinct_rows(data.raw_ticks), clustered=True)
+    table.replace(distinct_rows(data.raw_ticks, by_feed=True), clustered=True)
     outcomes = archive.merge_deliveries(table, data.raw_lines, f"{folder}/quarantine")
     report = archive.feed_contents(table.read()).join(outcomes, list(FEED_KEY), "left").fillna(0)
     return report.select(*FEED_KEY, *UPSERT_ACTIONS, "row_count", "total_qty")
@@ -98,12 +98,11 @@ def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each exchange message once, with how many copies of it arrived."""
-    messages = each_message_once(Dataset(spark, data_dir).raw_ticks)
+    messages = each_message_once(Dataset(spark, data_dir).raw_ticks, by_feed=True)
     return publish(messages, fresh_folder(spark, "messages"), FEED_KEY, clustered=True)
 
 
 def trading_day_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned ticks of regular trading days, up to the daily cutoff."""
     data = Dataset(spark, data_dir)
-    days = trading_days_among(sessions_of(data.raw_ticks), data.holidays)
-    return clean_ticks(until_cutoff(data.raw_ticks.where(F.col("session_date").isin(days))))
+    return clean_ticks(until_cutoff(on_trading_days(data.raw_ticks, data.holidays)))

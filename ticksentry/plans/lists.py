@@ -1,5 +1,7 @@
 """Queries on the instrument list, the baselines and the calendar."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from ticksentry.sources.feed_lines import sound_rows
 from ticksentry.sources.list_updates import BASELINE_UPDATES, INSTRUMENT_UPDATES, ListFormat, check_updates
 from ticksentry.workspace import fresh_folder, materialize
 
+_log = logging.getLogger(__name__)
+
 
 def _upsert(start: DataFrame, lines: DataFrame, form: ListFormat, action: Column) -> DataFrame:
     folder = fresh_folder(start.sparkSession, "list")
@@ -69,8 +73,9 @@ def point_in_time_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar that the holiday list gives, beside each day's ticks. Unreadable entries are stored apart."""
     data = Dataset(spark, data_dir)
-    unreadable = trading_days.unreadable_holidays(data.holidays)
-    publish(unreadable, fresh_folder(spark, "unreadable-holidays"), partition_by=())
+    folder = fresh_folder(spark, "unreadable-holidays")
+    if not publish(trading_days.unreadable_holidays(data.holidays), folder, partition_by=()).isEmpty():
+        _log.warning("some holiday entries name no date; they are listed in %s", folder)
     return trading_days.trading_calendar(data.raw_ticks, data.holidays)
 
 

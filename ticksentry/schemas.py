@@ -32,7 +32,8 @@ def layout(*parts: StructType, **fields: DataType) -> StructType:
 
 FEED_KEY = ("session_date", "feed_id")
 ROW_KEY = ("session_date", "feed_id", "row_no")
-ORDER_KEY = ("session_date", "feed_id", "order_id")
+# The id comes first because Spark sorts fastest by a leading column that tells most rows apart.
+ORDER_KEY = ("order_id", "session_date", "feed_id")
 TOKEN_DAY = ("session_date", "token")
 BAR_KEY = ("session_date", "bucket_start", "token")
 

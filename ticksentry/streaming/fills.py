@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticksentry.functions.arithmetic import floor_div
 from ticksentry.functions.clock import MICROS_PER_SECOND, on_session_date
+from ticksentry.operators.frames import cached
 from ticksentry.operators.joins import salted_join
 from ticksentry.operators.ticks import BUY, NEW_ORDER, SELL, TRADE, decode, is_new_order, is_priced_trade, is_type
 from ticksentry.schemas import BOOLEAN, FEED, FEED_KEY, LONG, ROW_KEY, STRING, layout
@@ -47,7 +48,8 @@ class OrderFills(LiveJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._messages.read_numbered(record_first_arrivals(self._messages, batch, batch_id))
+        with cached(batch):
+            stored = self._messages.read_numbered(record_first_arrivals(self._messages, batch, batch_id))
         first, last = stored.where(F.col("batch_id") == batch_id).agg(F.min("micros"), F.max("micros")).first()
         if first is not None:
             nearby = stored.where(F.col("micros").between(first - self.within_micros, last + self.within_micros))

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticksentry.jobs.replication import clean_table, raw_table
 from ticksentry.operators.copies import distinct_rows
-from ticksentry.operators.frames import cached
 from ticksentry.operators.ticks import clean_ticks
 from ticksentry.schemas import FEED, FEED_KEY, RAW_FIELDS, ROW_KEY, layout
 from ticksentry.streaming.live import LiveJob, append_stream, await_all
@@ -44,13 +43,12 @@ def record_first_arrivals(ledger: Ledger, batch: DataFrame, batch_id: int) -> li
 
     The ledger is its own memory: the batch is compared with the stored row numbers of its days and its range.
     """
-    with cached(batch):
-        days, low, high = batch.agg(F.collect_set("session_date"), F.min("row_no"), F.max("row_no")).first()
-        seen = ledger.read(days, before=batch_id).where(F.col("row_no").between(low, high))
-        if seen.isEmpty():
-            ledger.record(distinct_rows(batch), batch_id, clustered=True)
-        else:
-            ledger.record(distinct_rows(batch).join(seen, list(ROW_KEY), "left_anti"), batch_id)
+    days, low, high = batch.agg(F.collect_set("session_date"), F.min("row_no"), F.max("row_no")).first()
+    seen = ledger.read(days, before=batch_id).where(F.col("row_no").between(low, high))
+    if seen.isEmpty():
+        ledger.record(distinct_rows(batch, by_feed=True), batch_id, clustered=True)
+    else:
+        ledger.record(distinct_rows(batch).join(seen, list(ROW_KEY), "left_anti"), batch_id)
     return days
 
 

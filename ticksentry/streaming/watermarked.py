@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from ticksentry.config import DEFAULT_RULES, MonitorRules, check_width
 from ticksentry.operators.bars import bar_measures, finish_bars
@@ -75,8 +76,7 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
 class WatermarkedMonitor:
     """Three chained queries, each with its own checkpoint, that fill ``bars``, ``spikes`` and ``alerts``.
 
-    Spark allows no custom state after a streaming aggregate, so the stages are linked by their tables. Start
-    a stage once the one before it has run.
+    Spark allows no custom state after a streaming aggregate, so the stages are linked by their tables.
     """
 
     def __init__(self, folder: str, instruments: DataFrame, baselines: DataFrame, rules: MonitorRules = DEFAULT_RULES):
@@ -110,6 +110,10 @@ class WatermarkedMonitor:
         """The alerts as a stream, for any other sink such as the console."""
         return running_alerts(self._follow(self.spikes), self.rules)
 
+    def start(self, feeds: Sequence[DataFrame], delay: str, every: str) -> list[StreamingQuery]:
+        """Start all stages, each polling at the interval ``every``."""
+        return [self.start_bars(feeds, delay, every), self.start_spikes(every), self.start_alerts(every)]
+
     def catch_up(self, feeds: Sequence[DataFrame], delay: str = "0 seconds") -> DataFrame:
         """Run the stages in turn over all that has landed so far, and return the alerts."""
         self.start_bars(feeds, delay).awaitTermination()
@@ -118,4 +122,6 @@ class WatermarkedMonitor:
         return self.alerts.read()
 
     def _follow(self, table: StoredTable) -> DataFrame:
-        return self.spark.readStream.schema(table.schema).parquet(table.path)
+        # Batches come with the partition columns last, which a stream started on an empty table can't know.
+        as_stored = StructType(sorted(table.schema, key=lambda column: column.name in table.partition_by))
+        return self.spark.readStream.schema(as_stored).parquet(table.path)
