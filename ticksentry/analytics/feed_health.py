@@ -18,7 +18,7 @@ from ticksentry.functions.clock import (
 )
 from ticksentry.operators.copies import distinct_rows
 from ticksentry.operators.feed_logs import closing_rows, interleave_marks, log_slice, with_mark
-from ticksentry.operators.frames import sessions_of, stack
+from ticksentry.operators.frames import changed_fields, sessions_of, stack
 from ticksentry.operators.joins import lookup_join
 from ticksentry.operators.running import Span, running_max, running_sum, with_running
 from ticksentry.operators.ticks import (
@@ -242,7 +242,7 @@ def reconcile(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
     file, table = F.col("file"), F.col("table")
     status = F.when(table.isNull(), "only_file").when(file.isNull(), "only_table").otherwise("differs")
-    changed = F.concat_ws(",", *[F.when(~file[name].eqNullSafe(table[name]), name) for name in content])
+    changed = changed_fields("file", "table", content)
     return (
         side(delivered, "file")
         .join(side(stored, "table"), list(ROW_KEY), "full")

@@ -27,7 +27,7 @@ ship_with_tasks(__name__)
 
 REGIMES = ("calm", "busy", "frantic")
 
-_DAYS_PER_STEP = 512
+_DAYS_PER_STEP = 2048
 _STATISTICS = "statistic string, place int, value double"
 _LABELLED_DAYS = (
     "session_date date, token long, symbol string, mean_rate double, "
@@ -71,23 +71,34 @@ def _steps(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.n
             yield days, trades
 
 
+def _likelihoods(model: RegimeModel, trades: np.ndarray, mean_rates: np.ndarray) -> np.ndarray:
+    """How well each regime explains each minute, relative to the best one. A day's idle minutes are all alike."""
+    multiples = model.multiples[:, None]
+
+    def poisson(counts: np.ndarray | int, rates: np.ndarray) -> np.ndarray:
+        log_fit = counts * np.log(multiples) - multiples * rates
+        return np.exp(log_fit - log_fit.max(axis=0))
+
+    fit = np.tile(poisson(0, mean_rates), (len(trades), 1, 1))
+    minutes, days = np.nonzero(trades)
+    fit[minutes, :, days] = poisson(trades[minutes, days], mean_rates[days]).T
+    return fit
+
+
 def smooth(model: RegimeModel, trades: np.ndarray, mean_rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward on trades by minute and day: chances by minute, regime and day, and expected moves."""
-    multiples = model.multiples[:, None]
-    log_fit = trades[:, None, :] * np.log(multiples) - multiples * mean_rates
-    fit = np.exp(log_fit - log_fit.max(axis=1, keepdims=True))
-    chances = np.empty_like(fit)
-    expected = model.start[:, None]
+    chances = _likelihoods(model, trades, mean_rates)
+    expected = [model.start[:, None]]
     for minute in range(len(trades)):
-        joint = expected * fit[minute]
-        chances[minute] = joint / joint.sum(axis=0)
-        expected = model.moves.T @ chances[minute]
-    moves = np.zeros_like(model.moves)
+        chances[minute] *= expected[minute]
+        chances[minute] /= chances[minute].sum(axis=0)
+        expected.append(model.moves.T @ chances[minute])
+    evidence = np.zeros_like(model.moves)
     for minute in reversed(range(len(trades) - 1)):
-        surprise = chances[minute + 1] / (model.moves.T @ chances[minute])
-        moves += model.moves * (chances[minute] @ surprise.T)
+        surprise = chances[minute + 1] / expected[minute + 1]
+        evidence += chances[minute] @ surprise.T
         chances[minute] *= model.moves @ surprise
-    return chances, moves
+    return chances, evidence * model.moves
 
 
 def _expected_counts(model: RegimeModel, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

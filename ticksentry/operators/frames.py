@@ -50,6 +50,12 @@ def with_action(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(old, list(keys), "left").select(*rows.columns, action.alias("action"))
 
 
+def changed_fields(old: str, new: str, names: Sequence[str]) -> Column:
+    """Those of ``names`` in which two struct columns differ, joined by commas. Null equals null."""
+    differing = [F.when(~F.col(old)[name].eqNullSafe(F.col(new)[name]), name) for name in names]
+    return F.concat_ws(",", *differing).alias("changed_fields")
+
+
 def sessions_of(rows: DataFrame) -> list[date]:
     """The days that have rows, in order. The calendar bounds the list."""
     return sorted(row.session_date for row in rows.select("session_date").distinct().collect())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticksentry.analytics import feed_health, traffic
+from ticksentry.analytics import audits, feed_health, traffic
 from ticksentry.operators.feed_logs import latest_rows, pending_spans, rows_in_spans
 from ticksentry.operators.frames import stack
 from ticksentry.sinks.tables import publish
@@ -62,6 +62,21 @@ def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.sequence_gaps(Dataset(spark, data_dir).raw_ticks)
 
 
+def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that were sent again with other content, and the fields that differ."""
+    return audits.resend_conflicts(Dataset(spark, data_dir).raw_ticks)
+
+
+def split_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instruments that traded on several feeds in a day, and so are undercounted by a monitor of single feeds."""
+    return audits.split_tokens(Dataset(spark, data_dir).raw_ticks)
+
+
+def unplaced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session and feed, how many of the orders that trades name were never seen being placed."""
+    return audits.unplaced_orders(Dataset(spark, data_dir).raw_ticks)
+
+
 def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that each feed would lose at waits from nothing to half an hour before closing a minute."""
     return feed_health.late_ticks(Dataset(spark, data_dir).raw_ticks)

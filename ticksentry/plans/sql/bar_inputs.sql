@@ -1,5 +1,5 @@
 -- The ticks that go into each variant of the bars. feed_id is 0 where all feeds count together.
--- uses: marked_ticks, checked_clean_lines, trading_sessions
+-- uses: marked_ticks, messages, checked_clean_lines, trading_sessions
 WITH raw AS (
     SELECT session_date, feed_id, row_no, mark, seq_no, msg_type, side, token, price, qty, event_time, minute
     FROM marked_ticks
@@ -14,6 +14,10 @@ WITH raw AS (
     UNION ALL BY NAME
     SELECT 'copied' AS variant, 1 AS minutes, * FROM raw WHERE row_no <= mark
     UNION ALL BY NAME
+    SELECT 'each message once' AS variant, 1 AS minutes,
+           session_date, feed_id, seq_no, msg_type, side, token, price, qty, event_time
+    FROM messages WHERE event_time IS NOT NULL
+    UNION ALL BY NAME
     SELECT 'trading days' AS variant, unnest([1, 5]) AS minutes, * FROM raw
     WHERE session_date IN (FROM trading_sessions) AND event_time <= session_date + TIME '15:31:00'
     UNION ALL BY NAME
