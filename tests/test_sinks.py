@@ -35,6 +35,13 @@ def test_replacing_leaves_other_partitions_alone(spark, table):
     assert monday < stored_files(table.path)
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left(spark, table):
+    finished_task = f"{table.path}/_temporary/0/task_1_0001_m_000000/session_date={THURSDAY}"
+    frame(spark, "value long", [(99,)]).write.parquet(finished_task)
+    table.append(frame(spark, SCHEMA, [(THURSDAY, 7)]))
+    assert values(table.read([THURSDAY])) == [(THURSDAY, 1), (THURSDAY, 7)]
+
+
 def test_a_covered_day_without_rows_ends_up_empty(spark, table):
     table.replace_days(frame(spark, SCHEMA, [(THURSDAY, 7)]), [THURSDAY, FRIDAY])
     assert values(table.read()) == [(THURSDAY, 7), (MONDAY, 3)]

@@ -39,6 +39,7 @@ class CatalogReplica:
 
     def drop_sessions(self, through: date) -> list[date]:
         """Drop every session up to and including ``through``, also those written by path, and return their days."""
+        self.files.recover()
         self.spark.catalog.recoverPartitions(self.name)
         levels = F.str_to_map("partition", F.lit("/"), F.lit("="))
         feeds = self._sql("SHOW PARTITIONS {}").select(levels.session_date.cast("date"), levels.feed_id.cast("long"))

@@ -4,6 +4,7 @@ All replacing is done by Spark's writer, one partition at a time; the table's ow
 overwritten. A table has one writer at a time.
 """
 
+import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -77,9 +78,14 @@ class StoredTable:
         return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table.
+
+        Hadoop commits every task output that it finds under a job's attempt number, also what a killed job left
+        there. Each append therefore takes a number of its own.
+        """
         self.recover()
-        self._writer(rows, clustered).mode("append").save(self._folder(()))
+        writer = self._writer(rows, clustered).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").save(self._folder(()))
 
     def replace(self, rows: DataFrame, covering: Iterable[tuple] = (), clustered: bool = False) -> None:
         """Make ``rows`` the content of their partitions and leave the others alone.

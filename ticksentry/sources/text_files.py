@@ -44,7 +44,9 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     paths = _matching_files(spark, folder, pattern)
     if not paths:
         return literal_rows(spark, [], LINES)
-    split = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split")
+    # A part whose number has outgrown its padding has a longer name and belongs after the others.
+    part = F.col("_metadata.file_name")
+    split = F.struct(F.length(part), part, "_metadata.file_block_start").alias("split")
     position = F.monotonically_increasing_id().alias("position")
     text = materialize(spark.read.text(paths, **_TEXT_OPTIONS).select(_file_name(), split, position, "value"))
     lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")

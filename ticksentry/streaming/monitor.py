@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from ticksentry import schemas
 from ticksentry.config import DEFAULT_RULES, MonitorRules, check_width
 from ticksentry.operators.bars import add_sums, bar_sums, finish_bars, newest_buckets, withhold
-from ticksentry.operators.frames import cached
 from ticksentry.operators.signals import alerts_of, detect_spikes, grade_spikes, require_unique, spike_totals
 from ticksentry.operators.ticks import clean_ticks
 from ticksentry.session import concurrently
@@ -19,6 +18,7 @@ from ticksentry.sinks.tables import StoredTable
 from ticksentry.sources.feed_lines import CLEAN_FORMAT, check_lines, sound_rows
 from ticksentry.streaming.live import LiveJob
 from ticksentry.streaming.state import Hour, HourlyTable, Ledger, days_of
+from ticksentry.workspace import materialize
 
 _HOURLY_SUMS = schemas.layout(schemas.FEED_BAR_SUMS, hour=schemas.INT)
 _NEWEST_BUCKETS = schemas.layout(schemas.FEED, bucket_start=schemas.TIMESTAMP)
@@ -51,15 +51,15 @@ class LiveBars(LiveJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Restate the hours of the batch's ticks, and those of the buckets that were withheld until now."""
-        with cached(bar_sums(batch, self.minutes, by=["feed_id"])) as added:
-            hours = self.bars.hours_of(added)
-            if not hours:
-                return
-            concurrently(
-                self.spark,
-                lambda: self._sums.record(self.bars.with_hour(added), batch_id),
-                lambda: self._newest.record(newest_buckets(added), batch_id),
-            )
+        added = materialize(bar_sums(batch, self.minutes, by=["feed_id"]))
+        hours = self.bars.hours_of(added)
+        if not hours:
+            return
+        concurrently(
+            self.spark,
+            lambda: self._sums.record(self.bars.with_hour(added), batch_id),
+            lambda: self._newest.record(newest_buckets(added), batch_id),
+        )
         days = days_of(hours)
         hours |= self.bars.hours_of(newest_buckets(self._newest.read(days, before=batch_id)))
         closed = withhold(self.bars.within(self._sums.read(days), hours), newest_buckets(self._newest.read(days)))

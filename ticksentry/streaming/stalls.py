@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from ticksentry.analytics.feed_health import minute_spans
 from ticksentry.config import SESSION_CLOSE, SESSION_OPEN
 from ticksentry.functions.clock import in_trading_hours, plus_seconds, seconds_between, session_time
-from ticksentry.operators.frames import cached, literal_rows, sessions_of, stack
+from ticksentry.operators.frames import literal_rows, sessions_of, stack
 from ticksentry.operators.ticks import with_event_time
 from ticksentry.schemas import DATE, DOUBLE, FEED, FEED_KEY, LONG, STRING, TIMESTAMP, layout
 from ticksentry.sinks.tables import StoredTable
 from ticksentry.streaming.live import LiveJob
 from ticksentry.streaming.state import Ledger
+from ticksentry.workspace import materialize
 
 _MINUTES = layout(FEED, bucket_start=TIMESTAMP, first_time=TIMESTAMP, last_time=TIMESTAMP, ticks=LONG)
 _ALARMS = layout(
@@ -53,9 +54,9 @@ class StallAlarms(LiveJob):
         return with_event_time(stream).where(in_trading_hours()).select(*FEED_KEY, "event_time")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(minute_spans(batch)) as minutes:
-            touched = set(sessions_of(minutes))
-            self._minutes.record(minutes, batch_id)
+        minutes = materialize(minute_spans(batch))
+        touched = set(sessions_of(minutes))
+        self._minutes.record(minutes, batch_id)
         known = self._minutes.days()
         # A session's feeds are the next one's expectation, so that one is restated too.
         previous = {day: before for before, day in zip([None, *known], known) if touched & {day, before}}

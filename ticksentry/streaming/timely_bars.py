@@ -8,7 +8,7 @@ from ticksentry.functions.arithmetic import sum_if
 from ticksentry.functions.clock import plus_seconds, time_bucket
 from ticksentry.operators.bars import add_sums, bar_sums, finish_bars
 from ticksentry.operators.feed_logs import closing_rows
-from ticksentry.operators.frames import cached, sessions_of
+from ticksentry.operators.frames import sessions_of
 from ticksentry.operators.joins import lookup_join
 from ticksentry.operators.ticks import clean_ticks
 from ticksentry.schemas import FEED, FEED_BAR_SUMS, FEED_BARS, FEED_KEY, LONG, TIMESTAMP, layout
@@ -47,17 +47,17 @@ class TimelyBars(LiveJob):
         closers = materialize(closing_rows(batch, self.minutes, closer=self.wait_seconds))
         days = sessions_of(closers)
         before = self._clocks(self._progress.read(days, before=batch_id), "old_clock")
-        with cached(self._sums_by_lateness(batch, closers.join(before, list(FEED_KEY), "left"))) as sums:
-            progress = sums.groupBy(*FEED_KEY).agg(
-                F.max("reached").alias("reached"),
-                F.sum("ticks").alias("ticks"),
-                sum_if(F.col("late"), "ticks").alias("dropped_ticks"),
-            )
-            concurrently(
-                batch.sparkSession,
-                lambda: self._sums.record(sums.where(~F.col("late") & F.col("token").isNotNull()), batch_id),
-                lambda: self._progress.record(progress, batch_id),
-            )
+        sums = materialize(self._sums_by_lateness(batch, closers.join(before, list(FEED_KEY), "left")))
+        progress = sums.groupBy(*FEED_KEY).agg(
+            F.max("reached").alias("reached"),
+            F.sum("ticks").alias("ticks"),
+            sum_if(F.col("late"), "ticks").alias("dropped_ticks"),
+        )
+        concurrently(
+            batch.sparkSession,
+            lambda: self._sums.record(sums.where(~F.col("late") & F.col("token").isNotNull()), batch_id),
+            lambda: self._progress.record(progress, batch_id),
+        )
         clocks = self._clocks(self._progress.read(days), "new_clock").join(before, list(FEED_KEY), "left")
         accepted = lookup_join(self._sums.read(days), clocks, FEED_KEY, salt_by=["token", "bucket_start"])
         just_closed = accepted.where(self._closed_by(F.col("new_clock")) & ~self._closed_by(F.col("old_clock")))

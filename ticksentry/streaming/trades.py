@@ -13,13 +13,14 @@ from ticksentry.functions.clock import (
     plus_seconds,
     time_bucket,
 )
-from ticksentry.operators.frames import cached, sessions_of, stack
+from ticksentry.operators.frames import sessions_of, stack
 from ticksentry.operators.signals import is_spike, require_unique, scale_baselines
 from ticksentry.operators.ticks import TICK_ORDER, priced_trades
 from ticksentry.schemas import DATE, FEED, INT, LONG, STRING, TIMESTAMP, TOKEN_DAY, layout
 from ticksentry.sinks.tables import StoredTable
 from ticksentry.streaming.live import LiveJob
 from ticksentry.streaming.state import HourlyTable, Ledger, days_of
+from ticksentry.workspace import materialize
 
 _LAST_TRADES = layout(
     FEED, token=LONG, ts_ns=LONG, row_no=LONG, price=LONG, trades=LONG, traded_qty=LONG, batch_id=LONG
@@ -106,9 +107,9 @@ class SlidingSpikes(LiveJob):
             .withColumn("span_start", F.window("minute", f"{self.rules.minutes} minutes", "1 minute").start)
             .withColumn("span_date", date_of("span_start"))
         )
-        with cached(self._add_up(spans)) as added:
-            hours = self.spikes.hours_of(added)
-            self._spans.record(self.spikes.with_hour(added), batch_id)
+        added = materialize(self._add_up(spans))
+        hours = self.spikes.hours_of(added)
+        self._spans.record(self.spikes.with_hour(added), batch_id)
         totals = self._add_up(self.spikes.within(self._spans.read(days_of(hours)), hours))
         self.spikes.restate(totals.where(is_spike(self.rules.spike_multiple, count="trades")), hours)
 
@@ -147,9 +148,9 @@ class TradeBursts(LiveJob):
             F.min("price").alias("low_price"),
             F.max("price").alias("high_price"),
         )
-        with cached(self._unite(periods)) as runs:
-            days = sessions_of(runs)
-            self._runs.record(runs, batch_id)
+        runs = materialize(self._unite(periods))
+        days = sessions_of(runs)
+        self._runs.record(runs, batch_id)
         self.bursts.replace(self._unite(self._runs.read(days)).where(F.col("trades") >= self.min_trades))
 
     def result(self) -> DataFrame:
