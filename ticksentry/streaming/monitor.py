@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ticksentry import schemas
 from ticksentry.config import DEFAULT_RULES, MonitorRules, check_width
 from ticksentry.operators.bars import add_sums, bar_sums, finish_bars, newest_buckets, withhold
-from ticksentry.operators.signals import alerts_of, detect_spikes, grade_spikes, require_unique, spike_totals
+from ticksentry.operators.signals import alerts_of, require_unique, spike_log, spike_totals
 from ticksentry.operators.ticks import clean_ticks
 from ticksentry.session import concurrently
 from ticksentry.sinks.tables import StoredTable
@@ -73,19 +73,20 @@ class LiveBars(LiveJob):
 
 
 class _LiveSpikes(LiveBars):
-    """Live bars, a table of the spikes among them, and a daily view of those spikes."""
+    """Live bars, the log of the spikes among them, and a daily view of that log."""
 
     def __init__(self, folder: str, instruments: DataFrame, baselines: DataFrame, rules: MonitorRules):
         require_unique(token=instruments, symbol=baselines)
         super().__init__(folder, instruments, rules.minutes)
         self.baselines = baselines
         self.rules = rules
-        self.spikes = HourlyTable(self.spark, f"{self.folder}/spikes", schemas.SPIKES)
+        self.spikes = StoredTable(self.spark, f"{self.folder}/spikes", schemas.SPIKE_LOG)
 
     def _restate(self, bars: DataFrame, hours: set[Hour]) -> None:
-        self.spikes.restate(detect_spikes(self.bars.restate(bars, hours), self.baselines, self.rules), hours)
+        super()._restate(bars, hours)
         days = days_of(hours)
-        self._publish(grade_spikes(self.spikes.read(days), self.rules), days)
+        self.spikes.replace_days(spike_log(self.bars.read(days), self.baselines, self.rules), days)
+        self._publish(self.spikes.read(days), days)
 
     @abstractmethod
     def _publish(self, log: DataFrame, days: set[date]) -> None:

@@ -44,7 +44,7 @@ def days_of(hours: Iterable[Hour]) -> set[date]:
 
 
 class HourlyTable:
-    """A table that is restated an hour at a time, so that a batch's cost doesn't grow through the day.
+    """A table that is restated an hour at a time, so that a batch needn't rewrite the whole day.
 
     An hour is a pair of a date in the column ``day`` and the hour of day of the column ``moment``.
     """
@@ -75,10 +75,9 @@ class HourlyTable:
         on_any_day = F.col("hour").isin({hour for _, hour in hours})
         return rows.where(on_any_day & (F.unix_date(self._day) * 24 + F.col("hour")).isin(numbers))
 
-    def restate(self, rows: DataFrame, hours: set[Hour]) -> DataFrame:
-        """Make ``rows`` all that the table holds for ``hours``, and read them back."""
+    def restate(self, rows: DataFrame, hours: set[Hour]) -> None:
+        """Make ``rows`` all that the table holds for ``hours``."""
         self._table.replace(self.with_hour(rows), covering=hours)
-        return self.within(self._table.read(days_of(hours)), hours).drop("hour")
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of ``days``, by default all."""
