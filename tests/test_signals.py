@@ -48,7 +48,7 @@ def test_norms_are_rounded_down_before_they_are_multiplied(spark):
     assert values(signals.scale_baselines(daily, 5, factor=2)) == [("AAA", 1008, 58), ("NEG", -2, None)]
 
 
-def test_spikes_are_numbered_and_judged_anew_each_day(spark, norms):
+def test_spikes_are_numbered_and_graded_anew_each_day(spark, norms):
     log = signals.spike_log(bars_on(spark, THURSDAY).union(bars_on(spark, FRIDAY)), norms)
     expected = [
         (symbol, at(minute, day), *spike) for day in (THURSDAY, FRIDAY) for symbol, minute, *_, spike in CASES if spike

@@ -95,11 +95,13 @@ def calm_rates(bars: DataFrame, multiple: int = DEFAULT_RULES.spike_multiple) ->
     """Each token's mean trades per bar once bars above ``multiple`` times the mean are removed, again and again.
 
     Removal always takes the highest counts that are left, so one walk down a token's distinct counts does
-    all repetitions. A token with n trades has at most about the square root of 2n distinct counts.
+    all repetitions. The walk carries the bars and trades left, and the ``basis`` of the mean in use; a count that only
+    a fresh mean removes starts the next repetition. A token with n trades has at most about the square root of 2n
+    distinct counts.
     """
 
     def state(*values: Column) -> Column:
-        names = ("bars", "trades", "judged_bars", "judged_trades", "rounds")
+        names = ("bars", "trades", "basis_bars", "basis_trades", "rounds")
         return F.struct(*[value.cast("long").alias(name) for name, value in zip(names, values)])
 
     def step(left: Column, level: Column) -> Column:
@@ -107,10 +109,10 @@ def calm_rates(bars: DataFrame, multiple: int = DEFAULT_RULES.spike_multiple) ->
             return exact(level.trade_count) * exact(bar_count) > exact(trade_total) * multiple
 
         rest = (left.bars - level.bars, left.trades - level.bars * level.trade_count)
-        same_mean = state(*rest, left.judged_bars, left.judged_trades, left.rounds)
+        same_mean = state(*rest, left.basis_bars, left.basis_trades, left.rounds)
         new_mean = state(*rest, left.bars, left.trades, left.rounds + 1)
         return (
-            F.when(exceeds(left.judged_bars, left.judged_trades), same_mean)
+            F.when(exceeds(left.basis_bars, left.basis_trades), same_mean)
             .when(exceeds(left.bars, left.trades), new_mean)
             .otherwise(left)
         )

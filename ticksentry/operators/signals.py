@@ -74,21 +74,21 @@ def detect_basic_spikes(bars: DataFrame, baselines: DataFrame, rules: MonitorRul
     return raised.where(F.col("trade_count") > F.col("base_trades"))
 
 
-def judge_spikes(numbered: DataFrame, rules: MonitorRules = DEFAULT_RULES) -> DataFrame:
+def flag_alerts(numbered: DataFrame, rules: MonitorRules = DEFAULT_RULES) -> DataFrame:
     """Add ``qty_ratio`` and ``is_alert`` to spikes that have their ``repeat_count``."""
     verdict = is_alert(rules.min_repeat, rules.min_trades, rules.qty_multiple)
-    judged = numbered.withColumns({"qty_ratio": floor_div("traded_qty", "base_qty"), "is_alert": verdict})
-    return judged.select(SPIKE_LOG.names)
+    flagged = numbered.withColumns({"qty_ratio": floor_div("traded_qty", "base_qty"), "is_alert": verdict})
+    return flagged.select(SPIKE_LOG.names)
 
 
 def grade_spikes(spikes: DataFrame, rules: MonitorRules = DEFAULT_RULES) -> DataFrame:
-    """Number each token's spikes of a day as ``repeat_count``, and judge them.
+    """Number each token's spikes of a day as ``repeat_count``, and flag the alerts.
 
     A spike's count includes only itself and earlier spikes, so history gives the alerts that a live run
     gave. The window holds at most one row per bucket, however busy the instrument is.
     """
     so_far = Window.partitionBy(*TOKEN_DAY).orderBy("bucket_start")
-    return judge_spikes(spikes.withColumn("repeat_count", F.row_number().over(so_far).cast("long")), rules)
+    return flag_alerts(spikes.withColumn("repeat_count", F.row_number().over(so_far).cast("long")), rules)
 
 
 def spike_log(bars: DataFrame, baselines: DataFrame, rules: MonitorRules = DEFAULT_RULES) -> DataFrame:

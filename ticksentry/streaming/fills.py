@@ -49,11 +49,12 @@ class OrderFills(LiveJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            stored = self._messages.read_numbered(record_first_arrivals(self._messages, batch, batch_id))
-        first, last = stored.where(F.col("batch_id") == batch_id).agg(F.min("micros"), F.max("micros")).first()
-        if first is not None:
-            nearby = stored.where(F.col("micros").between(first - self.within_micros, last + self.within_micros))
-            self.fills.record(self._new_matches(nearby, batch_id), batch_id)
+            days, first, last = batch.agg(F.collect_set("session_date"), F.min("micros"), F.max("micros")).first()
+            if not days:
+                return
+            record_first_arrivals(self._messages, batch, batch_id)
+        nearby = F.col("micros").between(first - self.within_micros, last + self.within_micros)
+        self.fills.record(self._new_matches(self._messages.read_numbered(days).where(nearby), batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.fills.read()

@@ -1,7 +1,5 @@
 """Live copies of the raw feeds."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,18 +36,19 @@ class Ingest:
         return self.clean.read()
 
 
-def record_first_arrivals(ledger: Ledger, batch: DataFrame, batch_id: int) -> list[date]:
-    """File each row of a batch once, unless an earlier batch brought it already. Returns the batch's days.
+def record_first_arrivals(ledger: Ledger, batch: DataFrame, batch_id: int) -> None:
+    """File each row of a batch once, unless an earlier batch brought it already.
 
-    The ledger is its own memory: the batch is compared with the stored row numbers of its days and its range.
+    The ledger is its own memory: the batch is compared with the stored row numbers of its days and its range. The
+    first batch, which may be a long catch-up, has nothing to be compared with and is read one time less.
     """
-    days, low, high = batch.agg(F.collect_set("session_date"), F.min("row_no"), F.max("row_no")).first()
-    seen = ledger.read(days, before=batch_id).where(F.col("row_no").between(low, high))
-    if seen.isEmpty():
-        ledger.record(distinct_rows(batch, by_feed=True), batch_id, clustered=True)
-    else:
-        ledger.record(distinct_rows(batch).join(seen, list(ROW_KEY), "left_anti"), batch_id)
-    return days
+    if batch_id > 0:
+        days, low, high = batch.agg(F.collect_set("session_date"), F.min("row_no"), F.max("row_no")).first()
+        seen = ledger.read(days, before=batch_id).where(F.col("row_no").between(low, high))
+        if not seen.isEmpty():
+            ledger.record(distinct_rows(batch).join(seen, list(ROW_KEY), "left_anti"), batch_id)
+            return
+    ledger.record(distinct_rows(batch, by_feed=True), batch_id, clustered=True)
 
 
 class UniqueReplica(LiveJob):

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from ticksentry.config import DEFAULT_RULES, MonitorRules, check_width
 from ticksentry.operators.bars import bar_measures, finish_bars
-from ticksentry.operators.signals import alerts_of, detect_spikes, judge_spikes, require_unique
+from ticksentry.operators.signals import alerts_of, detect_spikes, flag_alerts, require_unique
 from ticksentry.operators.ticks import clean_ticks, decode, union_feeds
 from ticksentry.schemas import ALERTS, BARS, SPIKES, TOKEN_DAY
 from ticksentry.session import ship_with_tasks
@@ -65,7 +65,7 @@ def running_alerts(spikes: DataFrame, rules: MonitorRules = DEFAULT_RULES) -> Da
         _count_on, "spike string, repeat_count long", "spikes long", "append", GroupStateTimeout.EventTimeTimeout
     )
     numbered = counted.withColumn("spike", F.from_json("spike", SPIKES)).select("spike.*", "repeat_count")
-    return alerts_of(judge_spikes(numbered, rules))
+    return alerts_of(flag_alerts(numbered, rules))
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
