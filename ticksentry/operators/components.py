@@ -20,18 +20,22 @@ from ticksentry.workspace import Snapshot
 ship_with_tasks(__name__)
 
 
+def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace the edges ``(a, b)`` by one edge from each of their nodes to the lowest node that they link it to."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    ends, root = ends.reshape(2, len(a)), np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    leaves = nodes != nodes[root]
+    return nodes[leaves], nodes[root][leaves]
+
+
 def _stars_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by one edge from each of its nodes to the lowest node that the batch links it to."""
     for batch in batches:
-        nodes, ends = np.unique(np.concatenate([batch["a"], batch["b"]]), return_inverse=True)
-        ends, root = ends.reshape(2, batch.num_rows), np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-        leaves = nodes != nodes[root]
-        yield pa.record_batch({"high": nodes[leaves], "low": nodes[root][leaves]})
+        yield pa.record_batch(list(spanning_stars(batch["a"].to_numpy(), batch["b"].to_numpy())), ["high", "low"])
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:

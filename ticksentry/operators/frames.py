@@ -20,6 +20,21 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def literal_array(values: Sequence[int | str], element_type: str) -> Column:
+    """A constant array of numbers or comma-free words, which reaches the plan in one call however long it is."""
+    words = F.split(F.lit(",".join(map(str, values))), ",") if values else F.array()
+    return words.cast(f"array<{element_type}>")
+
+
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a helper column that none of ``frames`` uses, in any letter case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticksentry.operators.frames import literal_rows
-from ticksentry.schemas import LONG, layout
+from ticksentry.operators.frames import literal_array, spare_name
 
 # The most rows of a few numbers each that are ever broadcast: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
@@ -38,11 +37,11 @@ def lookup_join(
     return salted_join(rows, lookup, keys, salt_by, how)
 
 
-def _hot_buckets(rows: DataFrame, bucket: Column, buckets: int, lane_rows: int) -> list[tuple[int, int]]:
-    """The key buckets that hold over twice their share of ``rows``, each with the number of lanes that it needs."""
-    sizes = rows.groupBy(bucket).count().collect()
-    lane = max(lane_rows, 2 * sum(size for _, size in sizes) / buckets)
-    return [(number, math.ceil(size / lane)) for number, size in sizes if size > lane]
+def _lanes_per_bucket(rows: DataFrame, bucket: Column, buckets: int, lane_rows: int) -> list[int]:
+    """The number of lanes that each key bucket needs: one, unless it holds over twice its share of ``rows``."""
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    lane = max(lane_rows, 2 * sum(sizes.values()) / buckets)
+    return [math.ceil(sizes.get(number, 1) / lane) for number in range(buckets)]
 
 
 def salted_join(
@@ -57,24 +56,18 @@ def salted_join(
     """An inner, left, semi or anti join that splits the hot keys of ``rows`` into lanes.
 
     Keys are first counted in a fixed number of hash buckets, a few per shuffle partition, so neither that count nor
-    the broadcast list of hot buckets grows with the data. ``keyed_as`` is a cheaper table with the same keys to count
+    the list of lane counts grows with the data. ``keyed_as`` is a cheaper table with the same keys to count
     instead. A row picks its lane by a hash of ``salt_by``, so a retried task picks the same one, and its partners in
     ``other`` are copied to every lane. Without a hot key, this is a plain join.
     """
     spark, keys = rows.sparkSession, list(keys)
     buckets = max(_MIN_KEY_BUCKETS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    hot = _hot_buckets(rows if keyed_as is None else keyed_as, bucket, buckets, lane_rows or LANE_ROWS)
-    if not hot:
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    lane_counts = _lanes_per_bucket(rows if keyed_as is None else keyed_as, bucket, buckets, lane_rows or LANE_ROWS)
+    if max(lane_counts) == 1:
         return rows.join(other, keys, how)
 
-    lane_counts = F.broadcast(literal_rows(spark, hot, layout(_bucket=LONG, _lanes=LONG)))
-    lanes = F.coalesce("_lanes", F.lit(1))
-
-    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-        counted = side.withColumn("_bucket", bucket).join(lane_counts, "_bucket", "left")
-        return counted.select(*side.columns, lane.alias("_lane"))
-
-    spread = in_lanes(rows, F.pmod(F.xxhash64(*salt_by), lanes))
-    copied = in_lanes(other, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return spread.join(copied, [*keys, "_lane"], how).drop("_lane")
+    lane, lanes = spare_name("lane", rows, other), literal_array(lane_counts, "long")[bucket]
+    spread = rows.withColumn(lane, F.pmod(F.xxhash64(*salt_by), lanes))
+    copied = other.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return spread.join(copied, [*keys, lane], how).drop(lane)
