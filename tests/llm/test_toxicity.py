@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -92,11 +93,16 @@ def test_without_toxic_examples_nothing_is_dropped(spark, marks):
     assert drop_toxic(docs, fit_toxicity(docs, labels_of(spark, marks), Training(max_examples=1))).count() == 2
 
 
-def test_accuracy_on_held_out_sample_documents_whose_labels_play_no_part(spark, data_dir, tmp_path):
-    labels, scores = read_table(spark, data_dir, "labels"), queries.toxicity_scores(spark, data_dir)
+@pytest.mark.parametrize("scale, least_f1", [("sf0.01", 0.75), ("sf0.1", 0.93)])
+def test_accuracy_on_held_out_sample_documents(spark, data_dir, scale, least_f1):
+    folder = str(Path(data_dir).with_name(scale))
+    labels, scores = read_table(spark, folder, "labels"), queries.toxicity_scores(spark, folder)
     outcomes = bag(scores.where("held_out").join(labels, "doc_id").select("toxic", "predicted"))
-    assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= 0.9
+    assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= least_f1
+
 
+def test_neither_held_out_labels_nor_the_partitioning_move_a_score(spark, data_dir, tmp_path):
+    labels, scores = read_table(spark, data_dir, "labels"), queries.toxicity_scores(spark, data_dir)
     flipped = labels.withColumn("toxic", F.when(queries.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     read_table(spark, data_dir, "documents").repartition(5).write.parquet(str(tmp_path / "documents.parquet"))

@@ -3,7 +3,7 @@
 Labelled documents give every telling token its log-odds of standing in toxic rather than clean text, under a Dirichlet
 prior. All other tokens share one slightly negative score. A linear scan then finds every maximal segment of a text, so
 a short outburst isn't averaged away in a long document. An extreme-value law, fitted on clean text, tells which
-segments are significant for the text's length and adds them up; a logistic curve turns that into a probability.
+segments are significant for the text's length and adds them up; an isotonic curve turns that into a probability.
 
 The law and the curve are fitted on scores from lexicons that never saw the document scored.
 """
@@ -42,6 +42,8 @@ class Training:
         max_tokens: The lexicon holds at most this many tokens, the most telling ones.
         prior_share: The Dirichlet prior's weight on the pooled token frequencies, as a share of a class's counts.
         prior_count: Its further weight on every token alike.
+        prior_tokens: How many tokens are expected to be telling before any count is seen. Log-odds are weighted by
+            the resulting chance that their token is one of them.
         min_log_odds: A telling token is at least this far from even odds.
         significance: A passage is reported if a clean text has one like it with at most this chance.
     """
@@ -50,6 +52,7 @@ class Training:
     max_tokens: int = 500_000
     prior_share: float = 0.01
     prior_count: float = 1.0
+    prior_tokens: float = 10.0
     min_log_odds: float = 1.0
     significance: float = 0.05
 
@@ -88,22 +91,23 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the law of its segments in clean text, and the logistic curve on the logarithm of the evidence."""
+    """A lexicon, the law of its segments in clean text, and the knots of the curve from evidence to probability."""
 
     lexicon: Lexicon
     chance: ChanceSegments
-    intercept: float
-    slope: float
+    curve: tuple[np.ndarray, np.ndarray]
     significance: float
 
     def _judge(self, texts: pa.Array) -> pa.Array:
         lengths, offsets, found = self.lexicon.segments(texts)
-        logit = self.intercept + self.slope * _log_evidence(self.chance, found["log_odds"], offsets, lengths)
+        evidence = _log_evidence(self.chance, found["log_odds"], offsets, lengths)
+        # A hundredth of the score ranks the texts on one step of the curve.
+        score = 0.99 * np.interp(evidence, *self.curve) - 0.01 * np.expm1(-evidence)
         surprise = self.chance.surprise(found["log_odds"], np.repeat(lengths, np.diff(offsets)))
         found["p_value"] = self.chance.p_value(surprise)
         significant = np.flatnonzero(found["p_value"] <= self.significance)
         passages = pa.record_batch(found).to_struct_array().take(significant)
-        columns = [np.exp(-np.logaddexp(0, -logit)), list_array(passages, np.searchsorted(significant, offsets))]
+        columns = [score, list_array(passages, np.searchsorted(significant, offsets))]
         return pa.StructArray.from_arrays(columns, ["score", "passages"])
 
     def verdict(self) -> Column:
@@ -132,7 +136,7 @@ def _with_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
-    """Labelled texts with their fold. Copies count once, or every rare word of a much copied text would look telling."""
+    """Labelled texts with their fold. Copies count once, or the rare words of a much copied text would look telling."""
     labelled = lookup_join(docs.select(doc_id(), whole_text()), sample, ["doc_id"], salt_by=["text"])
     related = labelled.select("toxic", "text").mapInArrow(_with_families, "toxic int, text string, family long")
     family = F.coalesce("family", F.xxhash64("text")).alias("family")
@@ -180,14 +184,16 @@ def _lexicon(counts: DataFrame, sums: list[int], folds: list[int], training: Tra
     priors = [training.prior_share * mean + training.prior_count * share for mean, share in zip(expected, shares)]
     clean, toxic = (F.log((count + prior) / size) for count, prior, size in zip(seen, priors, sizes))
     support = sum(F.when(count > 0, count * F.log(count / mean)).otherwise(0) for count, mean in zip(seen, expected))
-    scored = counts.select("token", (toxic - clean).alias("log_odds"), support.alias("support"), *seen)
+    belief = 1 / (1 + sums[-1] / training.prior_tokens * F.exp(-support))
+    scored = counts.withColumns({"log_odds": toxic - clean, "support": support, "belief": belief})
+    telling = scored.where((F.col("belief") > 0.01) & (F.abs("log_odds") >= training.min_log_odds))
+    best = telling.orderBy(F.desc("support"), "token").limit(training.max_tokens)
 
-    # A log-likelihood ratio that about one token of the whole vocabulary would reach by chance, at most.
-    telling = scored.where((F.col("support") > math.log(sums[-1])) & (F.abs("log_odds") >= training.min_log_odds))
-    best = telling.orderBy(F.desc("support"), "token").limit(training.max_tokens).toArrow().sort_by("token")
-    tokens, log_odds, _, *listed = (column.to_numpy() for column in best.columns)
-    clean_rest, toxic_rest = ((size - count.sum() + 1) / (size + 1) for size, count in zip(sizes, listed))
-    return Lexicon(tokens, log_odds, min(math.log(toxic_rest / clean_rest), -_SCORE_UNIT))
+    columns = best.select("token", "log_odds", "belief", *seen).toArrow().sort_by("token").columns
+    tokens, log_odds, belief, *listed = (column.to_numpy() for column in columns)
+    clean_rest, toxic_rest = ((size - belief @ count + 1) / (size + 1) for size, count in zip(sizes, listed))
+    background = min(math.log(toxic_rest / clean_rest), -_SCORE_UNIT)
+    return Lexicon(tokens, belief * log_odds + (1 - belief) * background, background)
 
 
 def _unseen_segments(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
@@ -204,29 +210,24 @@ def _unseen_segments(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
     return examples.mapInArrow(scan, "toxic int, words long, scores array<double>")
 
 
-def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope of a logistic curve, with Platt's soft targets and a prior that no evidence means clean."""
-    order = np.lexsort([evidence, toxic])
-    inputs, toxic = np.column_stack([np.ones(len(evidence)), evidence[order]]), toxic[order]
-    targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / (len(toxic) - toxic.sum() + 2))
-    prior, precision = np.array([-4.0, 2.0]), 0.25
+def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The knots of the rising step curve that fits best, by pooling adjacent violators.
 
-    def loss(curve: np.ndarray) -> float:
-        logits = inputs @ curve
-        return (np.logaddexp(0, logits) - targets * logits).sum() + precision * ((curve - prior) ** 2).sum() / 2
-
-    curve, step = prior, np.ones(2)
-    while np.abs(step).max() > 1e-8:
-        chances = np.exp(-np.logaddexp(0, -inputs @ curve))
-        curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + precision * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - chances) + precision * (prior - curve))
-        while loss(curve + step) > loss(curve):
-            step /= 2
-        curve = curve + step
-    return float(curve[0]), float(curve[1])
-
-
-def _calibrate(scanned: DataFrame) -> tuple[ChanceSegments, float, float]:
+    Four imagined clean texts without evidence keep a model with hardly any examples from condemning everything.
+    """
+    levels, level_of, texts = np.unique(np.append(evidence, [0] * 4), return_inverse=True, return_counts=True)
+    steps = []
+    for level, count, hits in zip(levels, texts, np.bincount(level_of, np.append(toxic, [0] * 4))):
+        start = level
+        while steps and steps[-1][3] * count >= hits * steps[-1][2]:
+            start, _, more, more_hits = steps.pop()
+            count, hits = count + more, hits + more_hits
+        steps.append((start, level, count, hits))
+    steps = np.array(steps)
+    return steps[:, :2].ravel(), np.repeat(steps[:, 3] / steps[:, 2], 2)
+
+
+def _calibrate(scanned: DataFrame) -> tuple[ChanceSegments, tuple[np.ndarray, np.ndarray]]:
     clean = scanned.where("toxic = 0").selectExpr(
         "sum(words)", "sum(size(scores))", "sum(aggregate(scores, 0d, (total, score) -> total + score))"
     )
@@ -238,7 +239,7 @@ def _calibrate(scanned: DataFrame) -> tuple[ChanceSegments, float, float]:
             yield pa.record_batch({"evidence": evidence, "toxic": batch["toxic"]})
 
     weighed = scanned.mapInArrow(weigh, "evidence double, toxic int").toArrow()
-    return chance, *_fit_curve(weighed["evidence"].to_numpy(), weighed["toxic"].to_numpy())
+    return chance, _fit_curve(weighed["evidence"].to_numpy(), weighed["toxic"].to_numpy())
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
