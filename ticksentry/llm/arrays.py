@@ -75,13 +75,27 @@ def gathered(items: Iterable[T], weigh: Callable[[T], int], weight: int) -> Iter
         yield held
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches, between rows, into slices of about ``size`` bytes of ``text``."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches, between rows, into slices with about ``size`` bytes in ``column``."""
     for batch in batches:
-        for start, stop in portions(offsets_of(pc.binary_length(batch["text"]).to_numpy()), size):
+        for start, stop in portions(offsets_of(pc.binary_length(batch[column]).to_numpy()), size):
             yield batch.slice(start, stop - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by the integer column ``key`` anew, so that no key is spread over two."""
+    held = []
+    for batch in filter(len, batches):
+        if last_group := run_offsets(batch[key].to_numpy())[-2]:
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings, without a copy, and their offsets."""
     strings = strings.cast(pa.large_binary())

@@ -9,6 +9,7 @@ from ticksentry.llm.exact_dedup import exact_duplicates
 from ticksentry.llm.mixing import mix_sources
 from ticksentry.llm.sharding import assign_shards, document_size, write_shards
 from ticksentry.llm.simhash import simhash_components
+from ticksentry.llm.substring_dedup import remove_repeated_passages
 from ticksentry.llm.token_files import read_token_files, write_token_files
 from ticksentry.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from ticksentry.workspace import fresh_folder
@@ -52,6 +53,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from each document the passages of fifty words or more that nearly repeat an earlier document."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents into shards of equal bytes, and give each one's place and checksum as read back from them.
 
