@@ -13,9 +13,11 @@ from tests.comparing import assert_same_rows, records, stated, values
 from ticksentry.config import SESSION_MINUTES
 from ticksentry.functions.clock import session_time
 from ticksentry.models import day_shapes, next_spike, regimes, trade_forecast
+from ticksentry.operators.frames import sessions_of
 from ticksentry.operators.trading_days import until_cutoff
 from ticksentry.plans import learning
 from ticksentry.sources.dataset import Dataset
+from ticksentry.workspace import materialize
 
 
 def test_the_spike_model_beats_every_constant_on_held_out_sessions(spark, data_dir):
@@ -104,9 +106,10 @@ def test_smoothing_agrees_with_summing_over_every_path():
         weight = PLANTED.start[path[0]] * PLANTED.moves[path[:-1], path[1:]].prod() * fit[range(5), path].prod()
         chances[range(5), path] += weight
         np.add.at(moves, (path[:-1], path[1:]), weight)
-    found_chances, found_moves = regimes.smooth(PLANTED, trades[:, None], np.array([rate]))
+    found_chances, found_moves, gain = regimes.smooth(PLANTED, trades[:, None], np.array([rate]))
     assert found_chances[:, :, 0] == pytest.approx(chances / chances[0].sum())
     assert found_moves == pytest.approx(moves / chances[0].sum())
+    assert gain == pytest.approx(np.log(chances[0].sum()) + 5 * rate)
 
 
 def test_planted_regimes_are_learned_and_found_in_held_out_days(spark):
@@ -132,3 +135,24 @@ def test_every_trading_minute_gets_a_regime(spark):
     labels = values(regimes.activity_regimes(raw, instruments(spark)), "trades", "regime")
     assert len(labels) == SESSION_MINUTES
     assert set(labels) == {(0, "calm"), (1, "calm"), (60, "frantic")}
+
+
+def test_regimes_explain_held_out_sessions_and_stand_for_clearly_different_activity(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    days = materialize(regimes.instrument_days(data.raw_ticks, data.instruments))
+    late = days.session_date.isin(sessions_of(days)[-3:])
+    model = regimes.fit_regimes(days.where(~late))
+    rough = regimes.fit_regimes(days.where(~late), tolerance=10)
+    assert regimes.likelihood_gain(model, days.where(late)) > regimes.likelihood_gain(rough, days.where(late)) > 0
+    medians = dict(regimes.label_minutes(days.where(late), model).groupBy("regime").agg({"trades": "median"}).collect())
+    assert medians["calm"] < medians["busy"] < medians["frantic"] / 2
+
+
+def test_training_that_runs_out_of_steps_says_so(spark, data_dir, monkeypatch):
+    data = Dataset(spark, data_dir)
+    with pytest.raises(RuntimeError, match="converge"):
+        regimes.fit_regimes(regimes.instrument_days(data.raw_ticks, data.instruments), max_steps=1)
+    monkeypatch.setattr(day_shapes, "MAX_STEPS", 1)
+    monkeypatch.setattr(day_shapes, "_SEEDS", [0])
+    with pytest.raises(RuntimeError, match="converge"):
+        day_shapes.shape_clusters(data.raw_ticks)

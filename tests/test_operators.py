@@ -34,18 +34,21 @@ def test_salting_changes_no_join_result(spark, rng, how):
     assert_same_rows(salted_join(rows, other, ["key"], ["id"], how, lane_rows=10), rows.join(other, "key", how))
 
 
-def test_copies_are_counted_however_many_share_a_bitmap_word(spark, rng, either_scale):
+@pytest.mark.parametrize("by_feed", [False, True])
+def test_copies_are_counted(spark, rng, by_feed):
     copies = {row_no: rng.choice([1] * 40 + [2, 2, 3, 4]) for row_no in range(-130, 700)}
     rows = [(THURSDAY, 1, row_no) for row_no in Counter(copies).elements()] + [(THURSDAY, 2, 5)]
     log = frame(spark, "session_date date, feed_id long, row_no long", rng.sample(rows, len(rows)))
     expected = [(1, *entry) for entry in copies.items()] + [(2, 5, 1)]
-    assert values(count_copies(log), "feed_id", "row_no", "copies") == expected
+    assert values(count_copies(log, by_feed), "feed_id", "row_no", "copies") == expected
 
 
-def test_a_message_is_its_first_arrival(spark, either_scale):
+@pytest.mark.parametrize("by_feed", [False, True])
+def test_a_message_is_its_first_arrival(spark, by_feed):
     arrivals = [(3, 7, 30), (1, 7, 10), (1, 7, 10), (2, 8, 20), (4, None, 40), (4, None, 40), (5, None, 50)]
     raw = raw_ticks(spark, [trade("09:15", row_no=row, seq_no=number, qty=qty) for row, number, qty in arrivals])
-    assert values(each_message_once(raw), "row_no", "qty", "copies") == [(1, 10, 3), (2, 20, 1), (4, 40, 2), (5, 50, 1)]
+    messages = each_message_once(raw, by_feed)
+    assert values(messages, "row_no", "qty", "copies") == [(1, 10, 3), (2, 20, 1), (4, 40, 2), (5, 50, 1)]
 
 
 def test_a_bucket_is_closed_by_the_first_row_past_its_wait(spark):
@@ -118,18 +121,15 @@ def test_components_follow_long_chains_and_large_stars(spark, rng, configure, ba
     assert values(connected_components(frame(spark, "a long, b long", edges))) == expected
 
 
-@pytest.mark.parametrize(("block_rows", "damping", "tolerance"), [(1000, 0.85, 1e-10), (30, 0.2, 1e-4)])
-def test_pagerank_solves_its_equations(spark, rng, block_rows, damping, tolerance):
-    size = 20
-    weights = np.array([[rng.choice([0] * 8 + [1, 5]) * (row > 2) for _ in range(size)] for row in range(size)])
+@pytest.mark.parametrize("size", [1, 90])
+def test_pagerank_solves_its_equations(spark, rng, size):
+    damping = 0.85
+    weights = np.array([[rng.choice([0] * 60 + [1, 5]) * (row > 2) for _ in range(size)] for row in range(size)])
+    # Two nodes that pass everything to each other, which is what slows the plain iteration down most.
+    weights[-2:] = np.eye(size)[::-1][:2]
     shares = np.array([row / row.sum() if row.any() else np.full(size, 1 / size) for row in weights])
     expected = np.linalg.solve(np.eye(size) - damping * shares.T, np.full(size, (1 - damping) / size))
     edges = [(node, target, int(weights[node, target])) for node, target in np.ndindex(size, size)]
-    scores = pagerank(
-        frame(spark, "node long", zip(range(size))),
-        frame(spark, "node long, target long, weight long", edges),
-        damping,
-        tolerance,
-        block_rows,
-    )
-    assert [score for _, score in values(scores)] == pytest.approx(expected, rel=tolerance)
+    nodes = frame(spark, "node long", zip(range(size)))
+    scores = pagerank(nodes, frame(spark, "node long, target long, weight long", edges), damping)
+    assert [score for _, score in values(scores)] == pytest.approx(expected, rel=1e-9)

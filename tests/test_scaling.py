@@ -6,9 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.building import order, raw_ticks, trade
+from tests.comparing import values
+from ticksentry.analytics import co_spikes
+from ticksentry.analytics.order_book import closing_depth
 from ticksentry.analytics.prices import most_active
 from ticksentry.operators import joins
-from ticksentry.operators.copies import each_message_once
+from ticksentry.operators.bars import increment_pieces
+from ticksentry.operators.copies import distinct_rows, each_message_once
 from ticksentry.operators.signals import spike_log
 from ticksentry.plans.monitoring import bars_of
 from ticksentry.sources.dataset import Dataset
@@ -41,10 +46,34 @@ def test_spikes_need_no_broadcast_when_the_lists_are_large(data, capsys, configu
     assert "Broadcast" not in plan_of(spike_log(bars_of(data), data.baselines), capsys)
 
 
-def test_messages_sent_only_once_are_not_shuffled(data, capsys):
-    plan = plan_of(each_message_once(data.raw_ticks).where("msg_type = 'X'"), capsys)
-    assert steps(plan, "Exchange") == 0
-    assert plan.count("EqualTo(msg_type,X)") == 2
+@pytest.mark.parametrize("by_feed", [False, True])
+@pytest.mark.parametrize("fold", [each_message_once, distinct_rows])
+def test_repeats_are_folded_in_one_scan_and_one_shuffle_at_any_size(data, capsys, either_scale, fold, by_feed):
+    plan = plan_of(fold(data.raw_ticks, by_feed), capsys)
+    assert (steps(plan, "Scan parquet"), plan.count("raw_ticks.parquet"), steps(plan, "Exchange")) == (1, 1, 1)
+
+
+def test_trades_find_their_increments_without_being_sorted(data, capsys):
+    plan = plan_of(increment_pieces(data.raw_ticks, data.feed_marks), capsys)
+    assert not re.search(r"row_no#\d+L ASC|hashpartitioning\(.*row_no", plan)
+
+
+def test_the_fills_of_a_placeholder_order_id_are_spread_over_lanes(spark, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "LANE_ROWS", 10)
+    depth = closing_depth(raw_ticks(spark, [order("09:15", "B", ref_a="0", qty=500), *[trade("09:15:01")] * 200]))
+    plan = plan_of(depth, capsys)
+    assert re.search(r"Left keys.*order_id.*_lane", plan) and not re.search(r"windowspecdefinition\(order_id", plan)
+    assert values(depth, "open_qty") == [(300,)]
+
+
+def test_thousands_of_tokens_with_equal_spikes_form_a_group_without_pairs(spark, monkeypatch):
+    joined, join = [], co_spikes.similar_sets
+    monkeypatch.setattr(co_spikes, "similar_sets", lambda sets, *by: joined.append(sets.count()) or join(sets, *by))
+    minute = "timestamp_seconds(60 * (id % 3 + if(id < 15000, 0, 1))) AS bucket_start"
+    spikes = spark.range(15_003).selectExpr("DATE '1970-01-01' AS session_date", "id div 3 AS token", minute)
+    groups = co_spikes.co_spike_groups(spikes)
+    assert values(groups.groupBy("group_id", "group_size", "links").count()) == [(0, 5001, 5000, 5001)]
+    assert joined == [6]
 
 
 def test_rankings_are_cut_before_the_shuffle(data, capsys):

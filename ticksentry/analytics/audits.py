@@ -36,11 +36,13 @@ def alerts_without_repeats(
 
 def resend_conflicts(raw: DataFrame) -> DataFrame:
     """The distinct rows that repeat a sequence number with other content than its first arrival, which counts."""
-    content = F.struct(*_CONTENT)
-    repeated = each_message_once(raw).where(F.col("copies") > 1)
-    firsts = repeated.select(*_MESSAGE_KEY, F.col("row_no").alias("first_row_no"), content.alias("first"))
-    arrivals = lookup_join(raw, firsts.select(*_MESSAGE_KEY), _MESSAGE_KEY, salt_by=["row_no"], how="left_semi")
-    arrivals = materialize(arrivals.select(*_MESSAGE_KEY, "row_no", content.alias("again")).distinct())
+    spans = raw.where(F.col("seq_no").isNotNull()).groupBy(*_MESSAGE_KEY)
+    spans = spans.agg(F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no"))
+    resent = materialize(spans.where("first_row_no < last_row_no"))
+    arrivals = lookup_join(raw, resent, _MESSAGE_KEY, salt_by=["row_no"])
+    arrivals = arrivals.select(*_MESSAGE_KEY, "first_row_no", "row_no", F.struct(*_CONTENT).alias("again"))
+    arrivals = materialize(arrivals.distinct())
+    firsts = arrivals.where("row_no = first_row_no").select(*_MESSAGE_KEY, F.col("again").alias("first"))
     return (
         salted_join(arrivals, firsts, _MESSAGE_KEY, salt_by=["row_no"])
         .where(F.col("again") != F.col("first"))

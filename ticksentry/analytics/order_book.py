@@ -2,27 +2,32 @@
 
 An order's state is its latest new, modify or cancel message, and later fills reduce its quantity. The
 work goes from messages to each order's position per minute, then to changes of price levels, then to
-quotes. Every window on the way holds one minute of one order, or one row per minute.
+quotes. States are aggregated first and fills meet them in a salted join, so a placeholder id that many trades name
+is spread over tasks; no window holds more than a row per minute and order or price.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksentry.analytics.orders import per_named_order
-from ticksentry.functions.arithmetic import sum_if
+from ticksentry.functions.arithmetic import or_zero
 from ticksentry.functions.clock import time_bucket
 from ticksentry.operators.frames import stack
+from ticksentry.operators.joins import salted_join
 from ticksentry.operators.ticks import (
     BUY,
     CANCEL,
     MODIFY,
     NEW_ORDER,
     SELL,
+    TICK_ORDER,
+    TRADE,
     decode,
     is_located,
     is_priced_trade,
     is_type,
-    priced_trades,
 )
 from ticksentry.schemas import BAR_KEY, ORDER_KEY, TOKEN_DAY
 from ticksentry.workspace import materialize
@@ -30,27 +35,27 @@ from ticksentry.workspace import materialize
 _LEVEL_KEY = (*TOKEN_DAY, "side", "price")
 
 
-def _order_minutes(messages: DataFrame) -> DataFrame:
-    """Per order and minute: its last ``state`` there, if any, and the quantity ``filled`` after that."""
+def _order_events(messages: DataFrame) -> DataFrame:
+    """The messages that set an order's state or fill one, decoded and stored, as the steps below read them again."""
     sets_state = is_type(NEW_ORDER, MODIFY, CANCEL) & is_located() & F.col("side").isNotNull()
     offered = F.when(~is_type(CANCEL) & (F.col("price") > 0) & (F.col("qty") > 0), F.col("qty")).otherwise(0)
-    moment = F.struct("ts_ns", "row_no")
-    events = per_named_order(decode(messages).where(sets_state | is_priced_trade())).select(
-        *ORDER_KEY,
-        time_bucket("event_time").alias("bucket_start"),
-        moment.alias("moment"),
-        F.when(sets_state, F.struct(moment.alias("at"), "token", "side", "price", offered.alias("qty"))).alias("set"),
-        F.when(is_priced_trade(), F.col("qty")).alias("fill"),
-    )
-    after_state = F.col("state").isNull() | (F.col("moment") > F.col("state.at"))
-    return (
-        events.withColumn("state", F.max("set").over(Window.partitionBy(*ORDER_KEY, "bucket_start")))
-        .groupBy(*ORDER_KEY, "bucket_start")
-        .agg(F.first(F.col("state").dropFields("at")).alias("state"), sum_if(after_state, "fill").alias("filled"))
-    )
+    events = decode(messages).where(sets_state | is_priced_trade())
+    events = events.withColumns({"bucket_start": time_bucket("event_time"), "qty": offered})
+    return materialize(events.select(*BAR_KEY, *TICK_ORDER, "msg_type", "ref_a", "ref_b", "side", "price", "qty"))
 
 
-def order_positions(messages: DataFrame) -> DataFrame:
+def _last_states(events: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Per order and the columns ``per``: its last ``state`` there, if any, and the quantity ``filled`` after that."""
+    keys, named, moment = [*ORDER_KEY, *per], per_named_order(events), F.struct("ts_ns", "row_no")
+    state = F.struct(moment.alias("at"), "token", "side", "price", "qty")
+    states = named.where(~is_type(TRADE)).groupBy(keys).agg(F.max(state).alias("state"))
+    fills = salted_join(named.where(is_type(TRADE)), states, keys, salt_by=["row_no"], how="left")
+    later = fills.where(F.col("state").isNull() | (moment > F.col("state.at"))).select(*keys, "qty")
+    both = stack(states, later).groupBy(keys)
+    return both.agg(F.max(F.col("state").dropFields("at")).alias("state"), or_zero(F.sum("qty")).alias("filled"))
+
+
+def _order_positions(events: DataFrame) -> DataFrame:
     """Where orders rest: one row per open order and stretch of minute ends over which it doesn't change.
 
     The order shows ``open_qty`` at its token, side and price from the end of the minute ``bucket_start``
@@ -58,7 +63,7 @@ def order_positions(messages: DataFrame) -> DataFrame:
     """
     life = Window.partitionBy(*ORDER_KEY).orderBy("bucket_start")
     so_far = life.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    minutes = _order_minutes(messages).withColumn("total_filled", F.sum("filled").over(so_far))
+    minutes = _last_states(events, ["bucket_start"]).withColumn("total_filled", F.sum("filled").over(so_far))
     # A state is used up once the order's fills reach this total.
     exhausted_at = F.col("state.qty") + F.col("total_filled") - F.col("filled")
     positions = minutes.select(
@@ -73,13 +78,17 @@ def order_positions(messages: DataFrame) -> DataFrame:
     )
 
 
+def _best_first() -> Column:
+    return F.when(F.col("side") == BUY, -F.col("price")).otherwise(F.col("price"))
+
+
 def closing_depth(messages: DataFrame, levels: int = 5) -> DataFrame:
     """The best ``levels`` prices on each side of each token's book at the end of each session."""
-    best_first = F.when(F.col("side") == BUY, -F.col("price")).otherwise(F.col("price"))
-    book_level = F.row_number().over(Window.partitionBy(*TOKEN_DAY, "side").orderBy(best_first))
+    book_level = F.row_number().over(Window.partitionBy(*TOKEN_DAY, "side").orderBy(_best_first()))
     return (
-        order_positions(messages)
-        .where(F.col("until").isNull())
+        _last_states(_order_events(messages), per=[])
+        .select("session_date", "state.*", (F.col("state.qty") - F.col("filled")).alias("open_qty"))
+        .where(F.col("open_qty") > 0)
         .groupBy(*_LEVEL_KEY)
         .agg(F.count("*").alias("open_orders"), F.sum("open_qty").alias("open_qty"))
         .select(*TOKEN_DAY, "side", book_level.alias("book_level"), "price", "open_orders", "open_qty")
@@ -118,23 +127,30 @@ def _quote_numbers(traded: DataFrame, changes: DataFrame) -> DataFrame:
 def best_quotes(messages: DataFrame) -> DataFrame:
     """The best bid and ask, their quantities and the spread at the end of each minute in which a token traded.
 
-    A level's quantity is repeated only for the traded minutes that it lasts, and each task reduces those
-    rows to best prices before they are shuffled.
+    A level's quantity is repeated only for the traded minutes that it lasts, and only until a better price has come to
+    stay. Each task reduces those rows to best prices at once.
     """
-    changes = materialize(_level_changes(order_positions(messages)))
-    traded = priced_trades(messages).withColumn("bucket_start", time_bucket("event_time")).select(*BAR_KEY)
+    events = _order_events(messages)
+    changes = materialize(_level_changes(_order_positions(events)))
+    traded = events.where(is_type(TRADE)).select(*BAR_KEY)
     numbers = materialize(_quote_numbers(traded, changes))
 
     level = Window.partitionBy(*_LEVEL_KEY).orderBy("bucket_start")
     stretches = changes.join(numbers, list(BAR_KEY)).select(
         *_LEVEL_KEY,
         F.sum("change").over(level).alias("qty"),
+        "quotes",
         F.col("quote").alias("first"),
         (F.coalesce(F.lead("quote").over(level), "quotes") - 1).alias("last"),
     )
+    better = Window.partitionBy(*TOKEN_DAY, "side").orderBy(_best_first()).rangeBetween(Window.unboundedPreceding, -1)
+    outbid_from = F.min(F.when(F.col("last") == F.col("quotes") - 1, F.col("first"))).over(better)
+    shown = F.col("first") <= F.col("last")
     bid, ask = (F.when(F.col("side") == side, F.col("price")) for side in (BUY, SELL))
     best = (
-        stretches.where((F.col("qty") > 0) & (F.col("first") <= F.col("last")))
+        stretches.where((F.col("qty") > 0) & shown)
+        .withColumn("last", F.least("last", outbid_from - 1))
+        .where(shown)
         .withColumn("quote", F.explode(F.sequence("first", "last")))
         .groupBy(*TOKEN_DAY, "quote")
         .agg(

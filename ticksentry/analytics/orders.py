@@ -29,6 +29,7 @@ from ticksentry.operators.ticks import (
     tick_slice,
 )
 from ticksentry.schemas import BAR_KEY, FEED_KEY, ORDER_KEY, ROW_KEY, TOKEN_DAY
+from ticksentry.workspace import materialize
 
 
 def per_named_order(ticks: DataFrame) -> DataFrame:
@@ -95,6 +96,7 @@ def aggressor_volume(messages: DataFrame) -> DataFrame:
 
     An order that was never placed in the book traded on arrival, so it counts as the later one.
     """
+    messages = materialize(messages.where(is_type(NEW_ORDER, TRADE)).drop("seq_no", "copies"))
     placements = (
         messages.where(is_type(NEW_ORDER) & F.col("ref_a").isNotNull())
         .groupBy(F.col("ref_a").alias("order_id"), *FEED_KEY)

@@ -103,5 +103,15 @@ def estimate_quantiles(
 
 
 def trade_size_quantiles(raw: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Typical and extreme trade sizes per token. The sketch holds doubles, which are exact up to 2**53."""
-    return estimate_quantiles(priced_trades(raw), ["token"], "qty", "trades", rank_error)
+    """Typical and extreme trade sizes per token, each a size that occurs.
+
+    The sketch holds doubles, which are exact up to 2**53. A larger estimate is replaced by a size that rounds to it;
+    the scan for those skips every row group without one.
+    """
+    trades = priced_trades(raw)
+    huge = trades.where(F.col("qty") >= 2**53).groupBy("token", F.col("qty").cast("double").alias("rounded"))
+    sizes = huge.agg(F.min("qty").alias("size"))
+    estimates = estimate_quantiles(trades, ["token"], F.col("qty").cast("double"), "trades", rank_error)
+    each = estimates.unpivot(["token", "trades"], list(QUANTILES), "quantile", "rounded")
+    exact = each.join(sizes, ["token", "rounded"], "left").groupBy("token", "trades").pivot("quantile", list(QUANTILES))
+    return exact.agg(F.min(F.coalesce("size", F.col("rounded").try_cast("long"))))

@@ -68,3 +68,12 @@ def magnitude_band(value: Column | str) -> Column:
     value = as_column(value).cast("double")
     steps_above_smallest_double = F.floor((F.log(F.abs(value)) + 750) * 64)
     return or_zero(F.signum(value).cast("long") * steps_above_smallest_double)
+
+
+def count_below(ascending: Column | str, value: Column | str, longest: int) -> Column:
+    """How many elements of an ascending array of at most ``longest`` are below ``value``, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) < as_column(value), count + step).otherwise(count)
+
+    return F.aggregate(F.lit([1 << power for power in reversed(range(longest.bit_length()))]), F.lit(0), advance)

@@ -24,17 +24,6 @@ def bits_of(value: Column) -> Column:
     return F.bit_or(_bit(value))
 
 
-def repeated_bits(value: Column) -> Column:
-    """Aggregate over the values of one word: bits that cover every value that occurs more than once; 0 if none does.
-
-    Parity shows the values that occur an even number of times. If one extra of each explains the word's count,
-    those are all the repeats. Otherwise any value of the word may be one.
-    """
-    seen = bits_of(value)
-    even = seen.bitwiseXOR(F.bit_xor(_bit(value)))
-    return F.when(F.count(value) == F.bit_count(seen) + F.bit_count(even), even).otherwise(seen)
-
-
 def has_bit(bits: Column, value: Column) -> Column:
     """Whether ``value`` is among the ``bits`` of its word; false if those are null."""
     return F.coalesce(bits.bitwiseAND(_bit(value)) != 0, F.lit(False))

@@ -10,6 +10,7 @@ from ticksentry.functions.arithmetic import or_zero
 from ticksentry.workspace import materialize
 
 _SEEDS = range(50)
+MAX_STEPS = 300
 
 
 def day_shapes(raw: DataFrame, min_trades: int) -> DataFrame:
@@ -22,15 +23,15 @@ def day_shapes(raw: DataFrame, min_trades: int) -> DataFrame:
 
 
 def _assign(shapes: DataFrame, clusters: int) -> DataFrame:
-    """Add a ``cluster`` label. A run of k-means can end with an empty cluster; the next seed is tried then."""
+    """Add a ``cluster`` label. If k-means leaves a cluster empty or doesn't converge, the next seed is tried."""
     if shapes.select("shape").distinct().count() <= clusters:
         return shapes.withColumn("cluster", F.col("shape"))
     points = shapes.withColumn("features", array_to_vector("shape"))
     for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-6, predictionCol="cluster").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+        model = KMeans(k=clusters, seed=seed, maxIter=MAX_STEPS, tol=1e-6, predictionCol="cluster").fit(points)
+        if model.summary.numIter < MAX_STEPS and sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(points)
-    raise RuntimeError(f"k-means found no split into {clusters} clusters")
+    raise RuntimeError(f"k-means converged to no split into {clusters} clusters within {MAX_STEPS} steps")
 
 
 def shape_clusters(raw: DataFrame, clusters: int = 4, min_trades: int = 50) -> DataFrame:

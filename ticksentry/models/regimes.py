@@ -44,10 +44,11 @@ class RegimeModel:
     multiples: np.ndarray
 
 
-def instrument_days(raw: DataFrame, instruments: DataFrame) -> DataFrame:
+def instrument_days(raw: DataFrame, instruments: DataFrame, market_days: float = 3) -> DataFrame:
     """One row per listed token and session with trades in trading hours: the ``minutes`` and their ``counts``.
 
-    ``mean_rate`` is the token's trades per minute over all such sessions.
+    ``mean_rate`` is the token's trades per minute over all such sessions and ``market_days`` average ones. Without
+    those, a single trade would be a frenzy for an instrument that hardly ever trades.
     """
     series = F.collect_list(F.struct(session_slot("bucket_start", 1).alias("minute"), "trades"))
     days = (
@@ -56,8 +57,10 @@ def instrument_days(raw: DataFrame, instruments: DataFrame) -> DataFrame:
         .groupBy(*TOKEN_DAY)
         .agg(series.minute.alias("minutes"), series.trades.alias("counts"), F.sum("trades").alias("total"))
     )
-    mean_rate = F.avg("total").over(Window.partitionBy("token")) / SESSION_MINUTES
-    return attach_symbols(days.withColumn("mean_rate", mean_rate).drop("total"), instruments)
+    days, history = materialize(days), Window.partitionBy("token")
+    market_trades = market_days * (days.agg(F.avg("total")).first()[0] or 0)
+    mean_rate = (F.sum("total").over(history) + market_trades) / (F.count("*").over(history) + market_days)
+    return attach_symbols(days.withColumn("mean_rate", mean_rate / SESSION_MINUTES).drop("total"), instruments)
 
 
 def _steps(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
@@ -71,45 +74,51 @@ def _steps(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.n
             yield days, trades
 
 
-def _likelihoods(model: RegimeModel, trades: np.ndarray, mean_rates: np.ndarray) -> np.ndarray:
-    """How well each regime explains each minute, relative to the best one. A day's idle minutes are all alike."""
+def _likelihoods(model: RegimeModel, trades: np.ndarray, mean_rates: np.ndarray) -> tuple[np.ndarray, float]:
+    """How well each regime explains each minute relative to the best one, and the summed log of what the best ones
+    gain over a constant rate. A day's idle minutes are all alike."""
     multiples = model.multiples[:, None]
 
-    def poisson(counts: np.ndarray | int, rates: np.ndarray) -> np.ndarray:
-        log_fit = counts * np.log(multiples) - multiples * rates
-        return np.exp(log_fit - log_fit.max(axis=0))
+    def poisson(counts: np.ndarray | int, rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        log_fit = counts * np.log(multiples) - (multiples - 1) * rates
+        return np.exp(log_fit - log_fit.max(axis=0)), log_fit.max(axis=0)
 
-    fit = np.tile(poisson(0, mean_rates), (len(trades), 1, 1))
     minutes, days = np.nonzero(trades)
-    fit[minutes, :, days] = poisson(trades[minutes, days], mean_rates[days]).T
-    return fit
+    (idle, idle_gain), (active, active_gain) = poisson(0, mean_rates), poisson(trades[minutes, days], mean_rates[days])
+    fit = np.tile(idle, (len(trades), 1, 1))
+    fit[minutes, :, days] = active.T
+    return fit, len(trades) * idle_gain.sum() + (active_gain - idle_gain[days]).sum()
 
 
-def smooth(model: RegimeModel, trades: np.ndarray, mean_rates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward on trades by minute and day: chances by minute, regime and day, and expected moves."""
-    chances = _likelihoods(model, trades, mean_rates)
+def smooth(model: RegimeModel, trades: np.ndarray, mean_rates: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Forward-backward on trades by minute and day: chances by minute, regime and day, the expected moves, and the
+    log-likelihood that the model gains over a constant rate."""
+    chances, gain = _likelihoods(model, trades, mean_rates)
     expected = [model.start[:, None]]
     for minute in range(len(trades)):
         chances[minute] *= expected[minute]
-        chances[minute] /= chances[minute].sum(axis=0)
+        total = chances[minute].sum(axis=0)
+        chances[minute] /= total
+        gain += np.log(total).sum()
         expected.append(model.moves.T @ chances[minute])
     evidence = np.zeros_like(model.moves)
     for minute in reversed(range(len(trades) - 1)):
         surprise = chances[minute + 1] / expected[minute + 1]
         evidence += chances[minute] @ surprise.T
         chances[minute] *= model.moves @ surprise
-    return chances, evidence * model.moves
+    return chances, evidence * model.moves, gain
 
 
 def _expected_counts(model: RegimeModel, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for days, trades in _steps(batches):
         rates = days["mean_rate"].to_numpy()
-        chances, moves = smooth(model, trades, rates)
+        chances, moves, gain = smooth(model, trades, rates)
         counts = {
             "start": chances[0].sum(axis=1),
             "moves": moves.ravel(),
             "trades": np.einsum("mrd,md->r", chances, trades),
             "exposure": chances.sum(axis=0) @ rates,
+            "gain": [gain],
         }
         yield pd.DataFrame([(name, *entry) for name, values in counts.items() for entry in enumerate(values)])
 
@@ -124,35 +133,49 @@ def _first_guess(days: DataFrame) -> RegimeModel:
     )
 
 
-def _improve(model: RegimeModel, days: DataFrame, prior: RegimeModel) -> RegimeModel:
-    """One step of expectation-maximisation, with the regimes kept in the order of their rates.
+def _statistics(model: RegimeModel, days: DataFrame) -> DataFrame:
+    series = days.select("minutes", "counts", "mean_rate")
+    counted = series.mapInPandas(lambda batches: _expected_counts(model, batches), _STATISTICS)
+    return counted.groupBy("statistic", "place").sum("value")
+
+
+def likelihood_gain(model: RegimeModel, days: DataFrame) -> float:
+    """By how much the log-likelihood of :func:`instrument_days` is higher under a model than at constant rates."""
+    return sum(value for statistic, _, value in _statistics(model, days).collect() if statistic == "gain")
+
+
+def _improve(model: RegimeModel, days: DataFrame, prior: RegimeModel) -> tuple[RegimeModel, float]:
+    """One step of expectation-maximisation, with the regimes in the order of their rates, and the old model's gain.
 
     ``prior`` counts as one observation, so that a regime that is never seen keeps sane values.
     """
-    counted = days.mapInPandas(lambda batches: _expected_counts(model, batches), _STATISTICS)
     totals = {
         "start": prior.start.copy(),
         "moves": prior.moves.flatten(),
         "trades": prior.multiples.copy(),
         "exposure": np.ones(len(REGIMES)),
+        "gain": np.zeros(1),
     }
-    for statistic, place, value in counted.groupBy("statistic", "place").sum("value").collect():
+    for statistic, place, value in _statistics(model, days).collect():
         totals[statistic][place] += value
     multiples = totals["trades"] / totals["exposure"]
     order = np.argsort(multiples)
     start, moves = totals["start"][order], totals["moves"].reshape(model.moves.shape)[np.ix_(order, order)]
-    return RegimeModel(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), multiples[order])
+    return RegimeModel(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), multiples[order]), *totals["gain"]
 
 
-def fit_regimes(days: DataFrame, tolerance: float = 0.01, max_steps: int = 50) -> RegimeModel:
-    """Train on :func:`instrument_days` until no rate multiple moves by more than the fraction ``tolerance``."""
-    series = days.select("minutes", "counts", "mean_rate")
-    model = prior = _first_guess(series)
+def fit_regimes(days: DataFrame, tolerance: float = 0.0005, max_steps: int = 100) -> RegimeModel:
+    """Train on :func:`instrument_days` until a step adds less than the fraction ``tolerance`` to the likelihood gain.
+
+    Raises ``RuntimeError`` if that takes more than ``max_steps``.
+    """
+    model = prior = _first_guess(days)
+    gain = -np.inf
     for _ in range(max_steps):
-        previous, model = model, _improve(model, series, prior)
-        if np.allclose(model.multiples, previous.multiples, rtol=tolerance, atol=0):
-            break
-    return model
+        previous, (model, gain) = gain, _improve(model, days, prior)
+        if gain - previous <= tolerance * max(abs(gain), 1):
+            return model
+    raise RuntimeError(f"the regimes didn't converge within {max_steps} steps")
 
 
 def label_minutes(days: DataFrame, model: RegimeModel) -> DataFrame:
@@ -164,7 +187,7 @@ def label_minutes(days: DataFrame, model: RegimeModel) -> DataFrame:
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group, trades in _steps(batches):
-            chances, _ = smooth(model, trades, group["mean_rate"].to_numpy())
+            chances, *_ = smooth(model, trades, group["mean_rate"].to_numpy())
             yield group[kept].assign(
                 trades=list(trades.T.astype("int64")),
                 state=list(chances.argmax(axis=1).T.astype("int32")),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticksentry.functions.arithmetic import exact, or_zero, weighted_price
 from ticksentry.functions.clock import time_bucket
-from ticksentry.operators.feed_logs import interleave_marks
+from ticksentry.operators.feed_logs import with_increment
 from ticksentry.operators.frames import stack
 from ticksentry.operators.ticks import BUY, NEW_ORDER, SELL, TRADE, decode, is_new_order, is_type
 from ticksentry.schemas import BAR_KEY, BARS, FEED_BARS, FEED_KEY
@@ -62,6 +62,11 @@ def add_sums(sums: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] =
     return sums.where(F.col("token").isNotNull()).groupBy(*BAR_KEY, *by).agg(*totals, *extra)
 
 
+def fold_feed_sums(sums: DataFrame, *extra: Column) -> DataFrame:
+    """Add up the sums of :func:`bar_sums` per feed, keeping the rows without a token."""
+    return sums.groupBy(*BAR_KEY, "feed_id").agg(*[F.sum(name).alias(name) for name in SUMS], *extra)
+
+
 def is_two_sided() -> Column:
     """Whether a row of sums has seen a trade, a new buy and a new sell, as a bar must."""
     return F.col("trade_count").isNotNull() & F.col("buy_orders").isNotNull() & F.col("sell_orders").isNotNull()
@@ -130,8 +135,7 @@ def increment_pieces(raw: DataFrame, marks: DataFrame, minutes: int = 1) -> Data
     Each increment's trades are a piece with its own rounded ``vwap``. New orders need no such split and
     come as further rows without trades.
     """
-    per_row = token_sums(raw.where(is_type(TRADE)), minutes, by=["feed_id", "row_no"])
-    trade_pieces = add_sums(interleave_marks(per_row, marks), by=["feed_id", "previous_mark"])
+    trade_pieces = token_sums(with_increment(raw.where(is_type(TRADE)), marks), minutes, by=["feed_id", "increment"])
     return stack(with_vwap(trade_pieces), token_sums(raw.where(is_type(NEW_ORDER)), minutes)).drop("turnover")
 
 

@@ -1,77 +1,47 @@
-"""Removing rows that were copied twice and messages that were sent again.
+"""Removing rows that were copied twice and messages that were sent again, in one scan and one shuffle at any size.
 
-Repeats are rare, yet a plain ``distinct`` shuffles every tick whole. Here a first pass reads only a feed's counter and
-finds the repeated values in bitmaps. Just the rows with those values are shuffled; all others stay in the task that
-read them, in their order, and filters on them still reach the scan.
+For reports, tasks fold their own rows before the shuffle, so a row with any number of copies is no burden. For a table
+that is stored by feed, ``by_feed`` instead deals the rows out by long blocks of each feed's counter. They are folded
+there and can be written at once, with ``clustered=True``, into few files.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ticksentry.functions.bitmaps import has_bit, repeated_bits, word_of
-from ticksentry.operators.joins import fits_broadcast
 from ticksentry.schemas import FEED_KEY
-from ticksentry.workspace import materialize
 
+_BLOCK_BITS = 20
 _MESSAGE = ("row_no", "seq_no", "msg_type", "ts_ns", "ref_a", "ref_b", "ref_c", "price", "qty")
 
 
-def _fold_repeats(rows: DataFrame, counter: str, fold: Callable[[DataFrame], DataFrame], by_feed: bool) -> DataFrame:
-    """``fold(rows)``, for an aggregate that gives a row with a unique ``counter`` back unchanged, with one copy.
+def _grouped(rows: DataFrame, keys: Sequence[Column | str], counter: Column, by_feed: bool) -> GroupedData:
+    if not by_feed:
+        return rows.groupBy(*keys)
+    blocks = rows.withColumn("_block", F.shiftright(counter, _BLOCK_BITS))
+    return blocks.repartition(*FEED_KEY, "_block").groupBy(*keys, "_block")
 
-    If the bitmaps are too many to broadcast, all rows are folded. Either way tasks fold their own rows before the
-    shuffle, so a row with any number of copies is no burden. The folded rows are stored, as reports read them several
-    times; with ``by_feed`` they are grouped by feed instead, for one write by feed that needs no further shuffle.
-    """
-    value, repeats = F.col(counter), F.col("_repeats")
-
-    def folded(part: DataFrame) -> DataFrame:
-        result = fold(part.select(rows.columns)).select(*rows.columns, "copies")
-        return result.hint("rebalance", *FEED_KEY) if by_feed else materialize(result)
-
-    in_words = rows.withColumn("_word", word_of(value))
-    words = in_words.groupBy(*FEED_KEY, "_word").agg(repeated_bits(value).alias("_repeats"))
-    bitmaps = materialize(words.where(repeats != 0))
-    if not fits_broadcast(bitmaps):
-        return folded(rows)
-    marked = in_words.join(F.broadcast(bitmaps), [*FEED_KEY, "_word"], "left")
-    in_doubt = value.isNull() | has_bit(repeats, value)
-    unique = marked.where(~in_doubt).select(*rows.columns, F.lit(1).cast("long").alias("copies"))
-    return unique.unionByName(folded(marked.where(in_doubt)))
-
-
-def _counted(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
-
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row of the feeds' logs with its number of ``copies``. Copies share their row number."""
-    return _fold_repeats(rows, "row_no", _counted, by_feed=False)
+def count_copies(rows: DataFrame, by_feed: bool = False) -> DataFrame:
+    """Each distinct row of the feeds' logs with its number of ``copies``."""
+    counted = _grouped(rows, rows.columns, F.col("row_no"), by_feed).agg(F.count("*").alias("copies"))
+    return counted.select(*rows.columns, "copies")
 
 
 def distinct_rows(rows: DataFrame, by_feed: bool = False) -> DataFrame:
-    """The feeds' logs without the rows that were copied twice. Messages sent again under a new row number stay.
+    """The feeds' logs without the rows that were copied twice. Messages sent again under a new row number stay."""
+    return count_copies(rows, by_feed).drop("copies")
 
-    Set ``by_feed`` if the result is only written, to a table by feed, with ``clustered=True``.
-    """
-    return _fold_repeats(rows, "row_no", _counted, by_feed).drop("copies")
 
+def each_message_once(raw: DataFrame, by_feed: bool = False) -> DataFrame:
+    """The first arrival of every exchange message, with the number of ``copies`` received.
 
-def _first_arrivals(raw: DataFrame) -> DataFrame:
+    A message is a feed's sequence number. Rows without one can only be told apart by their row number.
+    """
     unnumbered_row = F.when(F.col("seq_no").isNull(), F.col("row_no"))
     return (
-        raw.groupBy("seq_no", *FEED_KEY, unnumbered_row)
+        _grouped(raw, ["seq_no", *FEED_KEY, unnumbered_row], F.coalesce("seq_no", "row_no"), by_feed)
         .agg(F.min_by(F.struct(*_MESSAGE), "row_no").alias("first"), F.count("*").alias("copies"))
         .select(*FEED_KEY, "first.*", "copies")
     )
-
-
-def each_message_once(raw: DataFrame, by_feed: bool = False) -> DataFrame:
-    """The first arrival of every exchange message, with the number of ``copies`` received.
-
-    A message is a feed's sequence number. Rows without one can only be told apart by their row number.
-    See :func:`distinct_rows` for ``by_feed``.
-    """
-    return _fold_repeats(raw.select(*FEED_KEY, *_MESSAGE), "seq_no", _first_arrivals, by_feed)

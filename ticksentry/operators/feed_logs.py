@@ -9,12 +9,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticksentry.functions.arithmetic import floor_div, or_zero
+from ticksentry.functions.arithmetic import count_below, floor_div, or_zero
+from ticksentry.functions.bitmaps import bits_of, has_bit, word_of
 from ticksentry.functions.clock import period_index, time_bucket
 from ticksentry.operators.frames import stack
 from ticksentry.operators.joins import lookup_join
 from ticksentry.operators.running import Span, running_max, with_running
 from ticksentry.schemas import FEED_KEY, ROW_KEY
+from ticksentry.workspace import materialize
 
 LOG_SLICE_ROWS = 32_768
 
@@ -54,6 +56,44 @@ def rows_in_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     return lookup_join(rows, spans, FEED_KEY, salt_by=["row_no"]).where(inside).select(rows.columns)
 
 
+def row_bitmaps(rows: DataFrame) -> DataFrame:
+    """Each feed's row numbers as a ``word`` and its ``bits``, 64 to a row."""
+    number = F.col("row_no")
+    return rows.groupBy(*FEED_KEY, word_of(number).alias("word")).agg(bits_of(number).alias("bits"))
+
+
+def merge_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    """One row per word from the :func:`row_bitmaps` of several increments."""
+    return bitmaps.groupBy(*FEED_KEY, "word").agg(F.bit_or("bits").alias("bits"))
+
+
+def unseen_rows(rows: DataFrame, own: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows whose numbers aren't in the bitmaps ``seen``, however late they are. ``own`` are their own bitmaps.
+
+    Only words in which the two overlap meet the rows, and usually there are none.
+    """
+    both = seen.join(own.withColumnRenamed("bits", "own"), [*FEED_KEY, "word"]).where("bits & own != 0")
+    marked = rows.withColumn("word", word_of(F.col("row_no")))
+    marked = lookup_join(marked, materialize(merge_bitmaps(both)), [*FEED_KEY, "word"], ["row_no"], how="left")
+    return marked.where(~has_bit(F.col("bits"), F.col("row_no"))).select(rows.columns)
+
+
+def with_increment(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add the number of each row's ``increment``: how many distinct marks of its feed lie below it.
+
+    The marks become one short array per stretch of a log, in which each row looks itself up; the rows aren't ordered.
+    """
+    saved = marks.select(*FEED_KEY, log_slice().alias("stretch"), F.col("row_no").alias("mark")).dropna()
+    stretches = stack(saved, rows.select(*FEED_KEY, log_slice().alias("stretch")).distinct())
+    listed = stretches.groupBy(*FEED_KEY, "stretch").agg(F.sort_array(F.collect_set("mark")).alias("marks"))
+    earlier = F.sum(F.size("marks")).over(Window.partitionBy(*FEED_KEY).orderBy("stretch")) - F.size("marks")
+    ranges = listed.withColumn("earlier", earlier).hint("shuffle_hash")
+    placed = rows.withColumn("stretch", log_slice())
+    placed = lookup_join(placed, ranges, [*FEED_KEY, "stretch"], salt_by=["row_no"], sized_as=stretches)
+    increment = F.col("earlier") + count_below("marks", "row_no", LOG_SLICE_ROWS)
+    return placed.select(*rows.columns, increment.alias("increment"))
+
+
 def interleave_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """``rows`` and one row per distinct mark, all labelled with the increment that they belong to.
 

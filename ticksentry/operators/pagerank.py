@@ -1,82 +1,78 @@
-"""Weighted PageRank by block Jacobi iteration.
+"""Weighted PageRank by power iteration with extrapolation, in the same way at every size.
 
 When nodes without outgoing weight share their score evenly, PageRank is the solution of
-``mass = 1 + damping * inflow(mass)``, scaled to sum to 1. Nodes are hashed into blocks of bounded size. In
-each pass Spark sums the flow between blocks, and every block then settles the flow inside itself. With
-many blocks this is the usual power iteration; with few, it needs far fewer shuffles.
+``mass = 1 + damping * inflow(mass)``, scaled to sum to 1. What that equation still misses at a node is its *residue*.
+A step sends the residues along the links, by one join and one sum. After a few steps, their results are added to the
+masses in the mix that leaves the least residue, as in restarted GMRES; finding it takes only a small matrix of sums.
+Where adding each once leaves less, that is done, so it never converges more slowly than the plain iteration.
 """
 
-import math
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksentry.operators.frames import stack
 from ticksentry.operators.joins import lookup_join
-from ticksentry.session import ship_with_tasks
-from ticksentry.workspace import Snapshot
+from ticksentry.workspace import Snapshot, materialize
+
+STEPS_PER_PASS = 10
+_WAVES = [f"wave_{step}" for step in range(STEPS_PER_PASS + 1)]
+
+
+def _spread(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's ``mass`` and, as waves, its residue and what reaches it in each further step.
+
+    The links are shuffled once for all steps. Every node has one more to itself, which ``carries`` its own figures.
+    """
+    for step, wave in enumerate(_WAVES[1:], 1):
+        kept = [F.expr(f"sum(if(carries, {name}, 0d)) AS {name}") for name in ("mass", *_WAVES[:step])]
+        arriving = F.sum(F.col("share") * F.col(_WAVES[step - 1])).alias(wave)
+        sent = links.join(state.hint("shuffle_hash"), "node")
+        state = sent.groupBy(F.col("target").alias("node")).agg(*kept, arriving)
+    return state
 
-ship_with_tasks(__name__)
 
-BLOCK_ROWS = 2_000_000
+def _mix(weights: np.ndarray) -> Column:
+    return sum(F.col(wave) * weight for wave, weight in zip(_WAVES, weights.tolist()))
 
 
-def _settle_block(nodes: pd.DataFrame, links: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """Solve one block's equations while the ``inflow`` from other blocks stays as it is."""
-    position = pd.Index(nodes["node"]).get_indexer
-    source, target, share = position(links["node"]), position(links["target"]), links["share"].to_numpy(float)
-    given, start = 1 + nodes["inflow"].to_numpy(), nodes["mass"].to_numpy()
-    mass, step = start, math.inf
-    while step > tolerance:
-        settled = given + np.bincount(target, weights=share * mass[source], minlength=len(nodes))
-        mass, step = settled, np.max(np.abs(settled - mass) / settled)
-    return pd.DataFrame({"node": nodes["node"], "mass": mass, "change": np.abs(mass - start) / mass})
+def _residue(weights: np.ndarray) -> Column:
+    """What is left after the masses have gained this mix of all waves but the last."""
+    return _mix(np.append(1, weights) - np.append(weights, 0))
 
 
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """The ``score`` of every distinct integer ``node``, given edges ``(node, target, weight)`` between them.
+def _advance(waves: DataFrame) -> tuple[DataFrame, float]:
+    """The next masses and residues, and the largest residue as a fraction of its node's mass."""
+    drops = [f"({wave} - {following})" for wave, following in zip(_WAVES, _WAVES[1:])]
+    products = [f"sum({left} * {right})" for left in drops for right in (*drops, _WAVES[0])]
+    sums = np.nan_to_num(np.array(waves.selectExpr(products).first(), float)).reshape(len(drops), -1)
+    scale = np.sqrt(np.diag(sums)) + 1e-150
+    best = np.linalg.lstsq(sums[:, :-1] / np.outer(scale, scale), sums[:, -1] / scale, rcond=1e-13)[0] / scale
 
-    Passes go on until no score changes by more than the fraction ``tolerance``.
+    options = [(F.col("mass") + _mix(weights), _residue(weights)) for weights in (best, np.ones(len(drops)))]
+    sizes = [F.array(F.sum(F.abs(rest)), F.max(F.abs(rest) / F.greatest(mass, F.lit(1)))) for mass, rest in options]
+    (_, largest), (mass, rest) = min(zip(waves.agg(*sizes).first(), options), key=lambda option: option[0])
+    return waves.select("node", mass.alias("mass"), rest.alias(_WAVES[0])), largest
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """The ``score`` of every distinct ``node``, given edges ``(node, target, weight)`` between them.
+
+    Passes go on until the scores are right to about the fraction ``tolerance``. Each is stored in the shared work area.
     """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and below 1")
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("damping must be at least 0 and below 1, and the tolerance above 0")
     weighted = edges.where(F.col("weight") > 0)
     totals = weighted.groupBy("node").agg(F.sum("weight").alias("total"))
     shares = lookup_join(weighted, totals, ["node"], salt_by=["target"]).select(
         "node", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
-    current = Snapshot(nodes.select("node", F.lit(1.0).alias("mass")))
-    with Snapshot(shares) as links:
-        blocks = math.ceil((current.rows.count() + links.count() + 1) / block_rows)
-        settled = False
-        while not settled:
-            with current as masses:
-                current = Snapshot(_one_pass(masses, links, blocks, tolerance / 100))
-            settled = blocks == 1 or current.rows.where(F.col("change") > tolerance).isEmpty()
-    total_mass = current.rows.agg(F.sum("mass")).scalar()
-    return current.rows.select("node", (F.col("mass") / total_mass).alias("score"))
-
-
-def _one_pass(masses: DataFrame, links: DataFrame, blocks: int, tolerance: float) -> DataFrame:
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    masses = masses.select("node", "mass")
-    inside = block("node") == block("target")
-    crossing = lookup_join(links.where(~inside), masses, ["node"], salt_by=["target"])
-    flows = crossing.select(F.col("target").alias("node"), (F.col("share") * F.col("mass")).alias("inflow"))
-    fed = (
-        stack(masses.withColumn("inflow", F.lit(0.0)), flows)
-        .groupBy("node")
-        .agg(F.max("mass").alias("mass"), F.sum("inflow").alias("inflow"))
-    )
-    return (
-        fed.withColumn("block", block("node"))
-        .groupBy("block")
-        .cogroup(links.where(inside).withColumn("block", block("node")).groupBy("block"))
-        .applyInPandas(lambda own, inner: _settle_block(own, inner, tolerance), "node long, mass double, change double")
-    )
+    with Snapshot(stack(shares, nodes.selectExpr("node", "node AS target", "0d AS share", "true AS carries"))) as links:
+        current = Snapshot(_spread(links.where("carries").selectExpr("node", "0d AS mass", "1d AS wave_0"), links))
+        while True:
+            with current as waves:
+                state, largest = _advance(waves)
+                if (largest or 0) <= tolerance * (1 - damping):
+                    score = F.col("mass") / state.agg(F.sum("mass")).scalar()
+                    return materialize(state.select("node", score.alias("score")))
+                current = Snapshot(_spread(state, links))
