@@ -1,13 +1,17 @@
 """The command line, end to end on real files. Their contents are made up for the tests."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from tests.building import FRIDAY, THURSDAY, at, bar, feed_files, land, line_rows, numbered, write_files
 from tests.comparing import values
 from tests.conftest import run_ahead
 from ticksentry import cli, schemas
+from ticksentry.jobs.replication import raw_table
 from ticksentry.plans.registry import named_queries
-from ticksentry.sinks.catalog import scratch_replica
 
 TICKS = [tick for minute in range(0, 25, 5) for tick in bar(f"10:{minute:02}", trades=20, ref_a="1")]
 LISTS = "--instruments {inputs}/instruments.csv --baselines {inputs}/baselines.csv"
@@ -28,6 +32,18 @@ RUNS = {
         "5min/alerts",
         1,
     ),
+    **{
+        f"{command.split()[0]} and monitor-table": (
+            [command, f"monitor-table --clean {{out}}/clean {LISTS} --minutes 1 --day 2024-01-25 --out {{out}}"],
+            "1min/alerts",
+            1,
+        )
+        for command in (
+            f"replicate --source {{inputs}}/ticks --raw {{out}}/raw --clean {{out}}/clean --marks {{out}}/m {HOLIDAYS}",
+            f"load-raw {FILES} --out {{out}}/clean",
+            f"live-ingest {LIVE}",
+        )
+    },
     "compute and update baselines": (
         [
             f"compute-baselines --source {{inputs}}/ticks {INSTRUMENTS} {HOLIDAYS} --out {{out}}/computed",
@@ -47,13 +63,15 @@ RUNS = {
     "live-bars": ([f"live-bars {LIVE} {INSTRUMENTS} --minutes 5"], "5min/bars", 4),
     "live-timely-bars": ([f"live-timely-bars {LIVE} {INSTRUMENTS} --minutes 5 --wait-seconds 1"], "5min/bars", 3),
     "live-monitor": ([f"live-monitor {LIVE} {LISTS} --minutes 1"], "1min/alerts", 1),
-    "live-watermarked": ([f"live-watermarked {LIVE} {LISTS} --minutes 1"], "1min/alerts", 1),
+    "live-watermarked": ([f"live-watermarked {LIVE} {LISTS} --feeds 1 --minutes 1"], "1min/alerts", 1),
     "live-board": ([f"live-board --landing {{inputs}}/lines --out {{out}} {LISTS} --minutes 1"], "1min/board", 1),
     "live-sliding-spikes": ([f"live-sliding-spikes {LIVE} {LISTS}"], "5min/spikes", 25),
     "live-bursts": ([f"live-bursts {LIVE}"], "bursts", 5),
     "live-fills": ([f"live-fills {LIVE}"], "fills", 100),
     "live-prices": ([f"live-prices {LIVE}"], "last_trades", 1),
-    "live-stalls": ([f"live-stalls {LIVE}"], "alarms", 4),
+    "live-stalls": ([f"live-stalls {LIVE}"], "alarms", 1),
+    "live-stalls by the clock": ([f"live-stalls {LIVE} --zone UTC"], "alarms/session_date=2024-01-25", 2),
+    "live quarantine": (["live-prices --landing {inputs}/torn --csv --out {out}"], "quarantine", 1),
 }
 
 
@@ -62,6 +80,8 @@ def inputs(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("inputs")
     land(folder / "ticks", numbered(TICKS))
     land(folder / "lines", line_rows(feed_files(TICKS, clean=True)), schemas.LINES)
+    # A line that is corrupted on purpose, for the test.
+    write_files(folder / "torn", {"DUMP_20240125_073002.csv": ["1,torn"]})
     lists = {
         "instruments.csv": ["token,Symbol", "22,AAA"],
         "baselines.csv": ["Stock,normean_quantity,normean_trd", "AAA,375,375"],
@@ -93,14 +113,26 @@ class TestJobs:
         assert stored_rows[name].result() == RUNS[name][2]
 
 
-def test_the_daily_copy_and_retention_work_on_a_catalog_table(spark, inputs, tmp_path):
-    with scratch_replica(spark) as replica:
-        copy = f"daily-copy --day {THURSDAY} --cutoff 10:00 --source {inputs}/ticks {HOLIDAYS.format(inputs=inputs)}"
-        cli.main(f"{copy} --replica {replica.name} --clean {tmp_path}".split(), spark)
-        assert replica.read().count() == 22
-        cli.main(f"expire --replica {replica.name} --as-of {FRIDAY}".split(), spark)
-        assert replica.read().isEmpty()
-    assert set(values(spark.read.parquet(str(tmp_path)), "event_time")) == {(at("10:00"),)}
+def test_the_daily_copy_and_retention_work_across_processes(spark, inputs, tmp_path, capsys):
+    replica = raw_table(spark, str(tmp_path / "raw"))
+    copy = f"daily-copy --day {THURSDAY} --source {inputs}/ticks {HOLIDAYS.format(inputs=inputs)}"
+    copy = f"{copy} --raw {replica.path} --clean {tmp_path}/clean".split()
+    subprocess.run([sys.executable, "-m", "ticksentry", *copy], cwd=Path(__file__).parents[1], check=True, timeout=300)
+    assert replica.read().count() == len(TICKS)
+    cli.main([*copy, "--cutoff", "10:00"], spark)
+    assert replica.read().count() == 22
+    assert set(values(spark.read.parquet(f"{tmp_path}/clean"), "event_time")) == {(at("10:00"),)}
+
+    cli.main(f"expire --raw {replica.path} --as-of {FRIDAY}".split(), spark)
+    assert replica.read().isEmpty()
+    capsys.readouterr()
+    cli.main(["list-expired", "--raw", replica.path], spark)
+    assert capsys.readouterr().out == f"file:{replica.path}/session_date={THURSDAY}\n"
+
+
+def test_the_live_monitor_prints_alerts_as_they_are_raised(spark, inputs, tmp_path, capsys):
+    cli.main(f"live-monitor {LIVE} {LISTS} --minutes 1".format(inputs=inputs, out=tmp_path).split(), spark)
+    assert capsys.readouterr().out.count('"change":"raised"') == 1
 
 
 def test_unreadable_holidays_are_shown(spark, inputs, capsys):

@@ -16,7 +16,7 @@ from tests.building import (
     stored_files,
     trade,
 )
-from tests.comparing import assert_same_rows, values
+from tests.comparing import assert_same_rows, stated, values
 from ticksentry import schemas
 from ticksentry.jobs import feed_files as jobs
 from ticksentry.jobs.lists import StoredList, export_baselines
@@ -45,8 +45,8 @@ def test_the_parts_of_an_export_hold_its_numbered_lines_in_order(spark, tmp_path
     raw = Dataset(spark, hostile_dir).raw_ticks
     jobs.export_clean(raw, str(tmp_path))
     expected = {}
-    for name, _, line in values(jobs.clean_file_lines(raw)):
-        expected.setdefault(f"file_name={name}", []).append(f"{line}\n".encode())
+    for name, _, line in sorted(tuple(row.values()) for row in stated(hostile_dir, "export_clean_files")):
+        expected.setdefault(name, []).append(f"{line}\n".encode())
     written = {}
     for part in sorted(stored_files(tmp_path)):
         written.setdefault(part.parent.name, []).append(part.read_bytes())
@@ -57,14 +57,16 @@ def test_the_parts_of_an_export_hold_its_numbered_lines_in_order(spark, tmp_path
 
 
 def test_an_export_replaces_its_sessions_and_reads_back(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(jobs, "_RUN_LINES", 3)
+    monkeypatch.setattr(jobs, "PART_LINES", 3)
     thursday = [*[trade("09:15:00.000000001", row_no=1, seq_no=1)] * 7, trade(None, price=None)]
     friday = [trade("09:15", day=FRIDAY)]
-    jobs.export_clean(raw_ticks(spark, [trade("11:00"), *friday]), str(tmp_path))
+    jobs.export_clean(raw_ticks(spark, [trade("11:00"), trade("11:00", feed_id=2), *friday]), str(tmp_path))
     jobs.export_clean(raw_ticks(spark, thursday), str(tmp_path))
     raw = raw_ticks(spark, thursday + friday)
     assert_same_rows(read_feed_files(spark, str(tmp_path), CLEAN_FORMAT), clean_ticks(raw).drop("row_no"))
-    assert_same_rows(read_lines(spark, str(tmp_path)), jobs.clean_file_lines(raw))
+    assert_same_rows(read_lines(spark, str(tmp_path)), jobs.read_export(spark, str(tmp_path)))
+    names = {path.name for path in tmp_path.glob("DUMP_*.csv_Clean")}
+    assert names == {"DUMP_20240125_073001.csv_Clean", "DUMP_20240126_073001.csv_Clean"}
 
 
 def apply_file(stored: StoredList, folder: Path, name: str, *body: str) -> list[tuple]:
@@ -94,6 +96,12 @@ def test_an_earlier_file_of_the_same_day_does_not_undo_a_later_one(spark, tmp_pa
     assert apply_file(stored, tmp_path, "instruments_20240126_9.csv", "OLD,22") == []
 
 
+def test_a_misnamed_update_file_is_quarantined(spark, tmp_path):
+    stored = StoredList(spark, str(tmp_path / "list"), INSTRUMENT_UPDATES)
+    assert apply_file(stored, tmp_path, "Instruments_20240126_1.csv", "NEW,22") == []
+    assert values(spark.read.parquet(str(tmp_path / "quarantine")), "reason") == [("stray_file",)] * 2
+
+
 def test_a_list_with_a_repeated_key_is_not_updated(spark, tmp_path):
     stored = StoredList(spark, str(tmp_path / "list"), INSTRUMENT_UPDATES)
     stored.start_from(instruments(spark).union(instruments(spark)))

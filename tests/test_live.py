@@ -7,11 +7,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import hostile
-from tests.building import FRIDAY, at, bar, baselines, instruments, land, numbered, stored_files, tick, trade
+from tests.building import (
+    FRIDAY,
+    SATURDAY,
+    at,
+    bar,
+    baselines,
+    instruments,
+    land,
+    numbered,
+    stored_files,
+    tick,
+    trade,
+)
 from tests.comparing import assert_same_rows, records, stated, values
 from tests.conftest import run_ahead
 from ticksentry import schemas
 from ticksentry.plans.live import stream_stall_alarms
+from ticksentry.sinks import ledger
 from ticksentry.sources.dataset import Dataset
 from ticksentry.streaming.fills import OrderFills
 from ticksentry.streaming.ingest import Ingest, UniqueReplica
@@ -68,8 +81,10 @@ def final_results(request, spark, hostile_dir, tmp_path_factory):
                 forget_last_commits(root / name)
         return records(result.drop("row_no") if name == "stream_ingest" else result)
 
-    with run_ahead(request, follow) as results:
-        yield results
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ledger, "FOLD_RUNS", 2)
+        with run_ahead(request, follow) as results:
+            yield results
 
 
 class TestRestartedAndReplayed:
@@ -127,14 +142,15 @@ def heartbeats(feed_id: int, *clocks: str, **fields) -> list[dict]:
 
 
 def test_a_stall_alarm_opens_while_the_feed_is_silent_and_late_ticks_withdraw_it(spark, tmp_path, deliver):
-    job = StallAlarms(spark, str(tmp_path))
+    job = StallAlarms(spark, str(tmp_path), pace_multiple=0)
     columns = ("feed_id", "alarm_at", "resumed_at", "severity")
     silent = job.catch_up(deliver(heartbeats(1, *["10:00"] * 30) + heartbeats(2, "10:00", "10:01", "10:01:30")))
     assert values(silent, *columns) == [(1, at("10:01"), None, "critical")]
     resumed = job.catch_up(deliver(heartbeats(1, "10:02")))
     assert values(resumed, *columns) == [(1, at("10:01"), at("10:02"), "critical")]
     assert job.catch_up(deliver(heartbeats(1, "10:01"))).isEmpty()
-    assert values(job.stalled_at(at("10:02:45")), "feed_id", "silent_seconds", "severity") == [(2, 75.0, "warning")]
+    job.clock = lambda: at("10:02:45")
+    assert values(job.check_clock(), "feed_id", "silent_seconds", "severity") == [(2, 75.0, "warning")]
 
 
 def test_a_feed_that_never_starts_its_day_raises_an_alarm(spark, tmp_path, deliver):
@@ -143,6 +159,60 @@ def test_a_feed_that_never_starts_its_day_raises_an_alarm(spark, tmp_path, deliv
     assert values(alarms, "feed_id", "silent_since", "severity") == [(1, at("09:15", FRIDAY), "critical")]
 
 
+def test_the_clock_stores_alarms_for_a_total_outage_but_not_on_closed_days(spark, tmp_path, deliver):
+    now = at("09:20:30")
+    job = StallAlarms(spark, str(tmp_path), clock=lambda: now)
+    assert job.catch_up(deliver(heartbeats(1, *["09:20"] * 30))).isEmpty()
+    for now in (at("09:25"), at("09:17", FRIDAY), at("12:00", SATURDAY)):
+        assert job.check_clock().isEmpty() == (now.date() == SATURDAY)
+    assert values(job.result().where("severity = 'critical'"), "alarm_at") == [(at("09:21"),), (at("09:16", FRIDAY),)]
+
+
+def test_a_slow_feed_is_given_more_patience(spark, tmp_path, deliver):
+    slow = heartbeats(1, *[f"10:0{minute}" for minute in range(7)], "10:09", "10:30")
+    assert values(StallAlarms(spark, str(tmp_path)).catch_up(deliver(slow)), "silent_since") == [(at("10:09"),)]
+
+
+def test_alerts_are_logged_once_when_raised_and_when_withdrawn(spark, tmp_path, deliver):
+    told = []
+
+    def monitor(daily_trades: int) -> LiveMonitor:
+        norms = baselines(spark).replace(375, daily_trades, "daily_trades")
+        return LiveMonitor(str(tmp_path), instruments(spark), norms, notify=lambda rows: told.append(rows.count()))
+
+    monitor(375).catch_up(deliver([tick for minute in range(5) for tick in bar(f"10:0{minute}", trades=20)]))
+    forget_last_commits(tmp_path)
+    monitor(375).catch_up(deliver([tick("Z", "10:05")]))
+    assert monitor(37_500).catch_up(deliver([tick("Z", "10:06")])).isEmpty()
+    assert values(monitor(375).changes(), "changed_in", "change", "bucket_start") == [
+        (0, "raised", at("10:03")),
+        (1, "raised", at("10:04")),
+        (2, "withdrawn", at("10:03")),
+        (2, "withdrawn", at("10:04")),
+    ]
+    assert told == [1, 1, 1, 2]
+
+
+def test_a_ledger_reads_few_files_after_many_batches_restarts_and_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "FOLD_RUNS", 3)
+    one = spark.range(1).selectExpr("DATE '2024-01-25' AS session_date", "1L AS ticks")
+
+    def add_up(rows):
+        return rows.groupBy("session_date").sum("ticks").toDF(*one.columns)
+
+    def restarted() -> ledger.Ledger:
+        return ledger.Ledger(spark, str(tmp_path), one.schema, add_up)
+
+    counts = restarted()
+    for batch_id in range(30):
+        counts.record(one, batch_id)
+        if batch_id % 9 == 3:
+            counts = restarted()
+            counts.record(one, batch_id)
+        assert len(counts.read().inputFiles()) <= 8
+    assert [sum(ticks for _, ticks in values(counts.read(before=before))) for before in (None, 29)] == [30, 29]
+
+
 def test_one_failing_query_stops_its_companions(tmp_path, deliver):
     stream = deliver([trade("09:15")])
     outputs = {"sound": stream, "failing": stream.selectExpr("qty div 0")}

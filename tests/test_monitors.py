@@ -100,7 +100,7 @@ def test_a_backfill_replaces_only_the_sessions_in_its_range(spark, tmp_path):
 def test_the_bar_store_completes_bars_across_increments_and_stops(spark, tmp_path, monkeypatch, failing):
     early = [*bar("09:15"), *bar("09:16"), trade("09:16", price=101, qty=2), trade("09:17"), order("09:17", "B")]
     log = numbered([*early, trade("09:16", price=102), order("09:17", "S")])
-    store, replace = BarStore(str(tmp_path), instruments(spark)), StoredTable.replace
+    store, replace = BarStore(str(tmp_path), instruments(spark)), StoredTable._overwrite
     store.apply(raw_ticks(spark, log[: len(early)]))
 
     def replace_or_stop(table, *arguments, **options):
@@ -108,8 +108,31 @@ def test_the_bar_store_completes_bars_across_increments_and_stops(spark, tmp_pat
 
     rest = raw_ticks(spark, log[len(early) :])
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(StoredTable, "replace", replace_or_stop)
+        patch.setattr(StoredTable, "_overwrite", replace_or_stop)
         store.apply(rest)
     store.apply(rest)
     assert store.apply(rest).isEmpty()
     assert_same_rows(store.bars.read(), build_bars(raw_ticks(spark, log), instruments(spark)))
+
+
+def test_the_bar_store_takes_rows_that_fill_a_hole_and_touches_only_their_bars(spark, tmp_path):
+    log, store = numbered(frantic(5)), BarStore(str(tmp_path), instruments(spark))
+    store.apply(raw_ticks(spark, log[:20] + log[50:]))
+    restated = values(store.apply(raw_ticks(spark, log[15:70])), "bucket_start", "action")
+    assert restated == [(at("10:00"), "updated"), (at("10:05"), "inserted"), (at("10:10"), "inserted")]
+    assert_same_rows(store.bars.read(), build_bars(raw_ticks(spark, log), instruments(spark)))
+
+
+def test_the_basic_monitor_reads_a_file_again_when_the_cutoff_changes(spark, tmp_path):
+    monitor, cutoffs = BasicMonitor(spark, str(tmp_path)), (time(10, 10), None, time(10, 10))
+    assert [run(spark, monitor, frantic(6), cutoff=cutoff).count() for cutoff in cutoffs] == [2, 5, 2]
+
+
+def test_the_full_monitor_parses_only_the_new_lines_of_a_file(spark, tmp_path):
+    monitor = FullMonitor(spark, str(tmp_path))
+    run(spark, monitor, frantic(6)[:80])
+    # Lines that were read before are corrupted on purpose, so that reading them again would show.
+    grown = [{**tick, "price": "torn"} for tick in frantic(6)[:80]] + frantic(6)[80:]
+    for _ in range(2):
+        assert values(run(spark, monitor, grown), "trade_count", "repeat_count") == [(20, 4), (20, 5)]
+    assert spark.read.parquet(monitor.quarantine_path).isEmpty()

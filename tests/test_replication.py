@@ -23,11 +23,14 @@ from tests.building import (
     trade,
 )
 from tests.comparing import assert_same_rows, values
-from ticksentry import schemas
+from tests.test_live import forget_last_commits
+from ticksentry import filesystem, schemas
 from ticksentry.jobs import archive, replication
 from ticksentry.operators.ticks import clean_ticks
-from ticksentry.sinks.catalog import scratch_replica
 from ticksentry.sinks.tables import StoredTable
+from ticksentry.streaming.ingest import Ingest
+from ticksentry.streaming.live import append_batches, append_stream, landing_stream
+from ticksentry.workspace import fresh_folder
 
 LOG = numbered([trade("09:15"), order("09:16", "B", msg_type="M"), trade(None, feed_id=2), trade("09:17")])
 WEEK = [trade(clock, day=day) for day in (THURSDAY, FRIDAY, SATURDAY, MONDAY) for clock in ("15:31:00", "15:31:01")]
@@ -54,8 +57,7 @@ class Copier:
 
 @pytest.fixture
 def replica(spark):
-    with scratch_replica(spark) as empty:
-        yield empty
+    return replication.raw_table(spark, fresh_folder(spark, "replica"))
 
 
 def test_increments_are_disjoint_and_complete(spark, tmp_path):
@@ -95,7 +97,7 @@ def test_daily_runs_skip_closed_days_and_keep_one_raw_day(spark, tmp_path, repli
 
 def test_retention_frees_every_older_day_and_touches_no_other(spark, replica):
     replica.replace(raw_ticks(spark, WEEK))
-    folder = replica.files.path.removeprefix("file:")
+    folder = replica.path.removeprefix("file:")
     recent = {file for day in (SATURDAY, MONDAY) for file in stored_files(Path(folder, f"session_date={day}"))}
     report = archive.expire(replica, as_of=MONDAY, keep_days=3)
     assert values(report, "session_date", "expired", "rows_after") == [
@@ -129,7 +131,7 @@ def test_compaction_leaves_one_file_per_feed_and_each_row_once(spark, fragmented
 
 def test_compaction_keeps_the_old_files_if_the_new_ones_are_wrong(fragmented, monkeypatch):
     before = stored_files(fragmented.path)
-    monkeypatch.setattr(archive, "distinct_rows", lambda rows: rows.distinct().withColumn("qty", rows.qty + 1))
+    monkeypatch.setattr(archive, "distinct_rows", lambda rows, by_feed: rows.distinct().withColumn("qty", rows.qty + 1))
     with pytest.raises(archive.VerificationError):
         archive.compact(fragmented)
     assert stored_files(fragmented.path) == before
@@ -152,3 +154,72 @@ def test_deliveries_fill_holes_and_correct_rows_once(spark, tmp_path):
     assert friday < merged == stored_files(table.path)
     assert values(table.read([THURSDAY]), "row_no", "qty") == [(1, 1), (2, 1), (3, 9)]
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
+
+
+def test_catching_up_leaves_the_tables_as_one_run_per_day_does(spark, tmp_path):
+    source, holidays = raw_ticks(spark, WEEK), frame(spark, schemas.HOLIDAYS, [])
+    days, contents = (THURSDAY, FRIDAY, SATURDAY, MONDAY), []
+    for name, runs in {"daily": [[day] for day in days], "at once": [days]}.items():
+        replica, clean = replication.raw_table(spark, f"{tmp_path}/{name}/raw"), f"{tmp_path}/{name}/clean"
+        for run in runs:
+            replication.copy_days(source, holidays, replica, clean, run)
+        contents.append((values(replica.read()), values(replication.clean_table(spark, clean).read())))
+    assert contents[0] == contents[1]
+
+
+def test_the_incremental_copy_heeds_holidays_a_cutoff_and_retention(spark, tmp_path):
+    copier, holidays = Copier(spark, tmp_path), frame(spark, schemas.HOLIDAYS, [("01/26/2024",)])
+    assert copier.run(numbered(WEEK), holidays=holidays, cutoff=time(15, 31), keep_days=1) == [THURSDAY, MONDAY]
+    assert values(copier.raw.read(), "session_date", "row_no") == [(MONDAY, 1)]
+    assert values(copier.clean.read(), "session_date", "row_no") == [(THURSDAY, 1), (MONDAY, 1)]
+
+
+def test_files_that_this_run_did_not_make_expire_but_are_neither_deleted_nor_reported_as_freed(fragmented):
+    files, thursday = stored_files(fragmented.path), f"file:{fragmented.path}/session_date={THURSDAY}"
+    report = archive.expire(fragmented).where("feed_id = 1").select("session_date", "rows_after", "unfreed_folder")
+    assert values(report) == [(THURSDAY, 0, thursday), (FRIDAY, 1, None)]
+    assert values(archive.expire(fragmented), "session_date", "expired") == [(FRIDAY, False)]
+    assert stored_files(fragmented.path) == files
+
+
+def test_one_replica_is_ingested_into_compacted_merged_and_expired(spark, tmp_path):
+    ingest, friday = Ingest(spark, str(tmp_path)), numbered([trade("09:15", day=FRIDAY)])
+
+    def assert_holds(rows: list[dict]) -> None:
+        assert_same_rows(ingest.raw.read(), raw_ticks(spark, rows))
+
+    ingest.catch_up(landing_stream(spark, land(tmp_path / "landing", [LOG[0], LOG[0], LOG[2]])))
+    assert_holds([LOG[0], LOG[0], LOG[2]])
+    archive.compact(ingest.raw)
+    assert_holds([LOG[0], LOG[2]])
+    forget_last_commits(tmp_path)
+    ingest.catch_up(landing_stream(spark, land(tmp_path / "landing", [LOG[3], *friday])))
+    assert_holds([LOG[0], *LOG[2:], *friday])
+    archive.merge_deliveries(ingest.raw, lines(spark, feed_files(LOG[:2])), str(tmp_path / "quarantine"))
+    assert_holds(LOG + friday)
+    archive.expire(ingest.raw)
+    assert_holds(friday)
+
+
+def test_a_batch_that_stops_between_its_files_is_completed_and_not_doubled(spark, replica, monkeypatch):
+    moves = iter([filesystem.move, interrupt])
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(filesystem, "move", lambda *paths: next(moves)(*paths))
+        replica.append_once(raw_ticks(spark, LOG), "batch")
+    for _ in range(2):
+        replica.append_once(raw_ticks(spark, LOG), "batch")
+        assert_same_rows(replica.read(), raw_ticks(spark, LOG))
+
+
+def test_batches_of_a_new_checkpoint_are_not_taken_for_old_ones(spark, tmp_path, replica):
+    for name in ("first", "second"):
+        stream = landing_stream(spark, land(tmp_path / name / "landing", LOG))
+        append_batches(stream, replica, str(tmp_path / name / "checkpoint"), None).awaitTermination()
+    assert_same_rows(replica.read(), raw_ticks(spark, LOG + LOG))
+
+
+def test_a_folder_of_sparks_file_sink_is_not_rewritten(spark, tmp_path, replica):
+    stream = landing_stream(spark, land(tmp_path / "landing", LOG))
+    append_stream(stream, replica, str(tmp_path / "checkpoint"), None).awaitTermination()
+    with pytest.raises(RuntimeError, match="file sink"):
+        archive.compact(replica)

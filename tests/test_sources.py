@@ -71,9 +71,10 @@ def test_feed_files_are_chosen_by_kind_and_day(spark, tmp_path):
     assert_same_rows(read_feed_files(spark, folder, CLEAN_FORMAT, THURSDAY), thursday)
 
 
-def test_a_plain_read_fails_on_an_unsound_line_unless_told_to_skip(spark, tmp_path):
+def test_a_plain_read_fails_on_an_unsound_line_unless_it_can_be_quarantined(spark, tmp_path):
     folder = write_files(tmp_path, feed_files([trade("09:15"), trade("09:15", price=1.5)]))
-    assert read_feed_files(spark, folder, RAW_FORMAT, skip_unsound=True).count() == 1
+    assert read_feed_files(spark, folder, RAW_FORMAT, quarantine_path=f"{folder}/unsound").count() == 1
+    assert values(spark.read.parquet(f"{folder}/unsound"), "line_no", "reason") == [(2, "bad_integer")]
     with pytest.raises(SparkRuntimeException, match="bad_integer"):
         read_feed_files(spark, folder, RAW_FORMAT).collect()
 

@@ -1,10 +1,13 @@
 """The low-latency monitor, restarted from its checkpoints for every increment."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests.building import FRIDAY, THURSDAY, at, bar, baselines, instruments, land, numbered, order, tick, trade
 from tests.comparing import values
 from ticksentry import MonitorRules
 from ticksentry.streaming.live import landing_stream
-from ticksentry.streaming.watermarked import WatermarkedMonitor, dropped_by_watermark
+from ticksentry.streaming.watermarked import WatermarkedMonitor, per_feed
 
 
 def test_open_bars_survive_restarts_and_late_ticks_are_reported(spark, tmp_path):
@@ -17,10 +20,23 @@ def test_open_bars_survive_restarts_and_late_ticks_are_reported(spark, tmp_path)
         ([trade("09:15:30")], closed, 1),
     ]
     for ticks, bars, dropped in steps:
-        query = monitor.start_bars([landing_stream(spark, land(tmp_path / "landing", numbered(ticks)))])
-        query.awaitTermination()
+        monitor.catch_up_bars([landing_stream(spark, land(tmp_path / "landing", numbered(ticks)))])
         assert values(monitor.bars.read([THURSDAY]), "bucket_start", "trade_count", "vwap") == bars
-        assert dropped_by_watermark(query) == dropped
+        assert sum(rows for _, rows in values(monitor.dropped.read())) == dropped
+
+
+def test_a_feed_that_lands_after_another_loses_nothing_and_an_unknown_one_is_refused(spark, tmp_path):
+    monitor = WatermarkedMonitor(str(tmp_path), instruments(spark), baselines(spark))
+
+    def deliver(ticks: list[dict]) -> list[tuple]:
+        stream = landing_stream(spark, land(tmp_path / "landing", numbered(ticks)), files_per_batch=1)
+        return values(monitor.catch_up_bars(per_feed(stream, [1, 2])), "bucket_start", "token")
+
+    assert deliver(bar("09:15") + bar("11:00")) == []
+    lagging = [*bar("09:15", token=25, feed_id=2), tick("Z", "10:00", feed_id=2), tick("Z", "11:01")]
+    assert deliver(lagging) == [(at("09:15"), 22), (at("09:15"), 25)]
+    with pytest.raises(StreamingQueryException, match="feed 3"):
+        deliver(bar("11:02", feed_id=3))
 
 
 def test_bars_wait_for_the_slowest_feed(spark, tmp_path):

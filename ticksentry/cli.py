@@ -1,11 +1,14 @@
-"""The command line: one subcommand per job. Days and locations are always given; the wall clock is never asked."""
+"""The command line: one subcommand per job. Days and locations are always given; only stall alarms ask the time."""
 
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, time
+from datetime import date, datetime, time
+from time import sleep
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ticksentry.analytics.baselines import compute_baselines
 from ticksentry.config import BAR_WIDTHS, COPY_CUTOFF, MonitorRules
@@ -15,23 +18,23 @@ from ticksentry.operators.trading_days import between_days, unreadable_holidays
 from ticksentry.plans.registry import named_queries
 from ticksentry.schemas import LINES, RAW_TICKS
 from ticksentry.session import build_session
-from ticksentry.sinks.catalog import CatalogReplica
 from ticksentry.sources.feed_lines import CLEAN_FORMAT, RAW_FORMAT, FeedFormat
 from ticksentry.sources.list_files import read_baselines, read_holidays, read_instruments
 from ticksentry.sources.list_updates import BASELINE_UPDATES, INSTRUMENT_UPDATES, ListFormat
-from ticksentry.sources.text_files import read_lines, stream_feed_files
+from ticksentry.sources.text_files import read_lines, sound_ticks, stream_lines
 from ticksentry.streaming.fills import OrderFills
-from ticksentry.streaming.ingest import Ingest, UniqueReplica
+from ticksentry.streaming.ingest import Ingest, UniqueReplica, start_quarantine
 from ticksentry.streaming.live import LiveJob, await_all, landing_stream
 from ticksentry.streaming.monitor import LiveBars, LiveMonitor, SpikeBoard
 from ticksentry.streaming.stalls import StallAlarms
 from ticksentry.streaming.timely_bars import TimelyBars
 from ticksentry.streaming.trades import LastTrades, SlidingSpikes, TradeBursts
-from ticksentry.streaming.watermarked import WatermarkedMonitor
+from ticksentry.streaming.watermarked import WatermarkedMonitor, per_feed
 from ticksentry.workspace import scratch_scope
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+_CLOCK_CHECK_SECONDS = 10
 _OPTIONS = {
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "one of those that list-queries shows"},
     "--data": {"help": "folder of the Parquet tables"},
@@ -39,7 +42,6 @@ _OPTIONS = {
     "--files": {"help": "folder of landed text files"},
     "--landing": {"help": "folder in which increments land, each as a new file"},
     "--raw": {"help": "folder of the raw replica"},
-    "--replica": {"help": "catalog table of the raw replica"},
     "--clean": {"help": "folder of the clean tick table"},
     "--marks": {"help": "folder of the log of marks"},
     "--quarantine": {"help": "folder of the log of unsound lines"},
@@ -52,12 +54,14 @@ _OPTIONS = {
     "--first-day": {"type": date.fromisoformat, "help": "first session to cover"},
     "--last-day": {"type": date.fromisoformat, "help": "last session to cover"},
     "--as-of": {"type": date.fromisoformat, "help": "the day from which retention counts back"},
-    "--keep-days": {"type": int, "default": 1, "help": "calendar days to keep (default 1)"},
+    "--keep-days": {"type": int, "help": "calendar days of raw ticks to keep"},
     "--cutoff": {"type": time.fromisoformat, "help": "last time of day to take, as hh:mm"},
     "--minutes": {"type": int, "choices": BAR_WIDTHS, "help": "bar width"},
     "--wait-seconds": {"type": int, "default": 10, "help": "how long a bar stays open after its end (default 10)"},
     "--every": {"help": "keep polling at this interval, such as '10 seconds'; without it, catch up and stop"},
-    "--csv": {"action": "store_true", "help": "increments are raw feed files, not Parquet; unsound lines are skipped"},
+    "--csv": {"action": "store_true", "help": "increments are raw feed files, not Parquet; bad lines are quarantined"},
+    "--feeds": {"type": int, "nargs": "+", "help": "the numbers of all feeds; bars wait for the slowest"},
+    "--zone": {"type": ZoneInfo, "help": "the exchange's time zone; lets the clock raise alarms when no tick comes"},
 }
 _COMMANDS: dict[str, tuple[Command, list[str], list[str]]] = {}
 
@@ -84,6 +88,10 @@ def _lists(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     return read_instruments(spark, args.instruments), read_baselines(spark, args.baselines)
 
 
+def _holidays(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return read_holidays(spark, args.holidays) if args.holidays else None
+
+
 @_command("name --data", "--out")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a named query and show its first rows, or store all of them as Parquet in a new folder."""
@@ -91,23 +99,32 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return result.write.parquet(args.out) if args.out else result
 
 
-@_command("--source --raw --clean --marks", "--first-day")
+@_command("--source --raw --clean --marks", "--first-day --holidays --cutoff --keep-days")
 def _replicate(spark: SparkSession, args: Namespace) -> None:
     """Copy each feed's rows past its mark, clean them and advance the mark."""
-    replication.copy_increments(spark, args.source, args.raw, args.clean, args.marks, since=args.first_day)
+    locations, holidays = (args.source, args.raw, args.clean, args.marks), _holidays(spark, args)
+    replication.copy_increments(spark, *locations, args.first_day, holidays, args.cutoff, args.keep_days)
 
 
-@_command("--day --source --holidays --replica --clean", "--cutoff")
+@_command("--day --source --holidays --raw --clean", "--cutoff")
 def _daily_copy(spark: SparkSession, args: Namespace) -> None:
-    """Copy a trading day up to the cutoff (default 15:31) and drop the earlier days from the raw replica."""
-    holidays, replica = read_holidays(spark, args.holidays), CatalogReplica(spark, args.replica)
+    """Copy a trading day up to the cutoff (default 15:31) and expire the earlier days in the raw replica."""
+    holidays, replica = read_holidays(spark, args.holidays), replication.raw_table(spark, args.raw)
     replication.copy_days(_source(spark, args), holidays, replica, args.clean, [args.day], args.cutoff or COPY_CUTOFF)
 
 
-@_command("--replica --as-of", "--keep-days")
+@_command("--raw --as-of", "--keep-days")
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Drop the raw sessions that are past their retention."""
-    return archive.expire(CatalogReplica(spark, args.replica), args.as_of, args.keep_days)
+    """Expire the raw sessions that are past their retention (default one day), and show which folders can go."""
+    keep_days = 1 if args.keep_days is None else args.keep_days
+    return archive.expire(replication.raw_table(spark, args.raw), args.as_of, keep_days)
+
+
+@_command("--raw")
+def _list_expired(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a replica's expired sessions, which no job reads any more and their owner can delete."""
+    for folder in replication.raw_table(spark, args.raw).unfreed().values():
+        print(folder)
 
 
 @_command("--raw", "--day")
@@ -180,6 +197,14 @@ def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     return monitor.run(_lines(spark, args, CLEAN_FORMAT), *_lists(spark, args), args.day, args.cutoff)
 
 
+@_command("--clean --instruments --baselines --minutes --out", "--day --cutoff")
+def _monitor_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run the full monitor on the clean table that a copy job, a loader or the live ingest has written."""
+    monitor = monitors.FullMonitor(spark, args.out, MonitorRules(args.minutes))
+    ticks = replication.clean_table(spark, args.clean).read([args.day] if args.day else None)
+    return monitor.run_on_ticks(ticks, *_lists(spark, args), args.day, args.cutoff)
+
+
 @_command("--files --instruments --baselines --minutes --out", "--day --cutoff")
 def _basic_monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Flag each clean feed file's bars with over twice the normal trade count."""
@@ -194,21 +219,30 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return monitors.backfill(*inputs, args.out, args.first_day, args.last_day, args.cutoff or COPY_CUTOFF)
 
 
-def _raw_stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.csv:
-        return stream_feed_files(spark, args.landing, RAW_FORMAT, skip_unsound=True)
-    return landing_stream(spark, args.landing)
+def _raw_stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, list[StreamingQuery]]:
+    """The landing ticks and, if they come as text, the started query that quarantines the unsound lines."""
+    if not args.csv:
+        return landing_stream(spark, args.landing), []
+    lines = stream_lines(spark, args.landing, RAW_FORMAT)
+    return sound_ticks(lines, RAW_FORMAT), [start_quarantine(lines, RAW_FORMAT, args.out, args.every)]
 
 
-def _follow(spark: SparkSession, args: Namespace, job: LiveJob, stream: DataFrame | None = None) -> DataFrame:
-    job.start(_raw_stream(spark, args) if stream is None else stream, args.every).awaitTermination()
+def _follow(spark: SparkSession, args: Namespace, job: LiveJob, meanwhile: Callable = lambda: None) -> DataFrame:
+    stream, companions = _raw_stream(spark, args)
+    await_all([job.start(stream, args.every), *companions], meanwhile)
     return job.result()
 
 
+def _print_rows(rows: DataFrame) -> None:
+    for (line,) in rows.selectExpr("to_json(struct(*))").toLocalIterator():
+        print(line, flush=True)
+
+
 @_command("--landing --out", "--every --csv")
 def _live_ingest(spark: SparkSession, args: Namespace) -> None:
     """Keep a raw and a clean copy of the arriving ticks."""
-    await_all(Ingest(spark, args.out).start(_raw_stream(spark, args), args.every))
+    stream, companions = _raw_stream(spark, args)
+    await_all([*Ingest(spark, args.out).start(stream, args.every), *companions])
 
 
 @_command("--landing --out", "--every --csv")
@@ -233,23 +267,31 @@ def _live_timely_bars(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("--landing --instruments --baselines --minutes --out", "--every --csv")
 def _live_monitor(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Keep clean ticks, bars, spikes and alerts current."""
-    return _follow(spark, args, LiveMonitor(args.out, *_lists(spark, args), MonitorRules(args.minutes)))
+    """Keep clean ticks, bars, spikes and alerts current, and print alerts as JSON when raised or withdrawn."""
+    return _follow(spark, args, LiveMonitor(args.out, *_lists(spark, args), MonitorRules(args.minutes), _print_rows))
 
 
-@_command("--landing --instruments --baselines --minutes --out", "--wait-seconds --every --csv")
-def _live_watermarked(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    """Append bars, spikes and alerts once each, dropping the ticks behind one watermark for all feeds."""
+@_command("--landing --feeds --instruments --baselines --minutes --out", "--wait-seconds --every --csv")
+def _live_watermarked(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append bars, spikes and alerts once each, and count the ticks that fall behind the slowest feed."""
     monitor = WatermarkedMonitor(args.out, *_lists(spark, args), MonitorRules(args.minutes))
-    feeds, delay = [_raw_stream(spark, args)], f"{args.wait_seconds} seconds"
-    return await_all(monitor.start(feeds, delay, args.every)) if args.every else monitor.catch_up(feeds, delay)
+    stream, companions = _raw_stream(spark, args)
+    feeds, delay = per_feed(stream, args.feeds), f"{args.wait_seconds} seconds"
+    if not args.every:
+        await_all(companions)
+        return monitor.catch_up(feeds, delay)
+    stages = monitor.start(feeds, delay, args.every)
+    await_all([*stages, *companions], lambda: monitor.record_drops(stages[0]))
+    return monitor.alerts.read()
 
 
 @_command("--landing --instruments --baselines --minutes --out", "--every")
 def _live_board(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a board of each instrument's spikes of the day, from Parquet increments of clean files' lines."""
     board = SpikeBoard(args.out, *_lists(spark, args), MonitorRules(args.minutes))
-    return _follow(spark, args, board, landing_stream(spark, args.landing, LINES))
+    lines = landing_stream(spark, args.landing, LINES)
+    await_all([board.start(lines, args.every), start_quarantine(lines, CLEAN_FORMAT, args.out, args.every)])
+    return board.result()
 
 
 @_command("--landing --instruments --baselines --out", "--every --csv")
@@ -276,10 +318,18 @@ def _live_prices(spark: SparkSession, args: Namespace) -> DataFrame:
     return _follow(spark, args, LastTrades(spark, args.out))
 
 
-@_command("--landing --out", "--every --csv")
+@_command("--landing --out", "--every --csv --zone --holidays")
 def _live_stalls(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Raise an alarm when a feed falls silent in trading hours."""
-    return _follow(spark, args, StallAlarms(spark, args.out))
+    """Raise an alarm when a feed falls silent in trading hours; given the zone, also when all of them do."""
+    if not args.zone:
+        return _follow(spark, args, StallAlarms(spark, args.out))
+    job = StallAlarms(spark, args.out, clock=lambda: datetime.now(args.zone), holidays=_holidays(spark, args))
+
+    def watch_clock() -> None:
+        job.check_clock()
+        sleep(_CLOCK_CHECK_SECONDS if args.every else 0)
+
+    return _follow(spark, args, job, watch_clock)
 
 
 def build_parser() -> ArgumentParser:

@@ -12,6 +12,9 @@ COPY_CUTOFF = time(15, 31)
 # Bar widths, in minutes, for which the monitor's thresholds are meant.
 BAR_WIDTHS = (1, 5)
 
+# A live job works a backlog off in micro-batches of about this many bytes of landed files.
+BATCH_BYTES = 4 << 30
+
 
 def check_width(minutes: int) -> int:
     """Return ``minutes`` if it is a supported bar width, else raise ``ValueError``."""

@@ -2,12 +2,13 @@
 
 import re
 import uuid
+from typing import ClassVar
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,7 +32,20 @@ def escape_glob(path: str) -> str:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match the glob ``pattern``, in name order."""
     files, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in files.globStatus(location) or []]
+    found = files.globStatus(location)
+    if not found:
+        return []
+    # One string crosses over from the JVM, not thousands.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path, at which nothing may exist yet."""
+    (files, location), (_, destination) = _locate(spark, path), _locate(spark, target)
+    files.mkdirs(destination.getParent())
+    if files.exists(destination) or not files.rename(location, destination):
+        raise OSError(f"can't move {path} to {target}")
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -43,11 +57,24 @@ def touch(spark: SparkSession, path: str) -> None:
 class OwnFolder:
     """A folder that this run creates under a name never used before; the only kind it ever removes."""
 
+    _made: ClassVar[dict[str, "OwnFolder"]] = {}
+
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._spark = spark
         self._files, self._location = _locate(spark, self.path)
         self._files.mkdirs(self._location)
+        self._made[self.path] = self
 
     def remove(self) -> None:
         """Remove the folder with all that was written into it."""
         self._files.delete(self._location, True)
+        self._made.pop(self.path, None)
+
+    @classmethod
+    def remove_if_own(cls, path: str) -> None:
+        """Remove ``path`` if it lies in a folder that this run made, and else leave it."""
+        steps = path.split("/")
+        for depth in range(len(steps)):
+            if (owner := cls._made.get("/".join(steps[:depth]))) and ".." not in steps[depth:]:
+                owner._files.delete(_locate(owner._spark, path)[1], True)

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from ticksentry.functions.arithmetic import or_zero
 from ticksentry.operators.copies import distinct_rows
-from ticksentry.operators.frames import UPSERT_ACTIONS, sessions_of, stack, with_action
-from ticksentry.schemas import FEED_KEY, RAW_FIELDS, ROW_KEY
-from ticksentry.sinks.catalog import CatalogReplica
+from ticksentry.operators.frames import UPSERT_ACTIONS, literal_rows, sessions_of, stack, with_action
+from ticksentry.schemas import DATE, FEED_KEY, RAW_FIELDS, ROW_KEY, STRING, layout
 from ticksentry.sinks.quarantine import screened
-from ticksentry.sinks.tables import StoredTable
+from ticksentry.sinks.replica import Replica
 from ticksentry.sources.feed_lines import RAW_FORMAT, check_lines, latest_deliveries
-from ticksentry.workspace import Snapshot, materialize, scratch_scope
+from ticksentry.workspace import Snapshot, materialize
 
 
 class VerificationError(RuntimeError):
@@ -36,20 +35,23 @@ def feed_contents(raw: DataFrame) -> DataFrame:
     )
 
 
-def expire(replica: CatalogReplica, as_of: date | None = None, keep_days: int = 1) -> DataFrame:
-    """Drop all sessions that lie ``keep_days`` or more before ``as_of``, by default the latest session.
+def expire(replica: Replica, as_of: date | None = None, keep_days: int = 1) -> DataFrame:
+    """Expire all sessions that lie ``keep_days`` or more before ``as_of``, by default the latest session.
 
-    Returns each feed's number of rows before and after.
+    Returns each feed's number of rows before and after, and the ``unfreed_folder`` in which an expired session's files
+    still lie, unless they could be deleted.
     """
     if keep_days < 1:
         raise ValueError("keep_days must be at least 1")
-    before = materialize(rows_per_feed(replica.files.read(), "rows_before"))
-    as_of = as_of or max(replica.files.days(), default=None)
+    before = materialize(rows_per_feed(replica.read(), "rows_before"))
+    as_of = as_of or max(replica.days(), default=None)
     expired = replica.drop_sessions(through=as_of - timedelta(days=keep_days)) if as_of else []
+    unfreed = literal_rows(replica.spark, replica.unfreed().items(), layout(session_date=DATE, unfreed_folder=STRING))
     return materialize(
         before.join(rows_per_feed(replica.read(), "rows_after"), list(FEED_KEY), "left")
         .select(*FEED_KEY, F.col("session_date").isin(expired).alias("expired"), "rows_before", "rows_after")
         .fillna({"rows_after": 0})
+        .join(unfreed, "session_date", "left")
     )
 
 
@@ -63,7 +65,7 @@ def _fingerprint(digests: DataFrame) -> tuple:
     return tuple(digests.agg(F.count("*"), F.bit_xor(F.xxhash64(*digests.columns))).first())
 
 
-def compact(replica: StoredTable, days: Iterable[date] | None = None) -> DataFrame:
+def compact(replica: Replica, days: Iterable[date] | None = None) -> DataFrame:
     """Rewrite the sessions of ``days``, by default all, into few large files that hold each distinct row once.
 
     The new files replace the old only after their row count and checksum have been found equal to those of
@@ -78,12 +80,11 @@ def compact(replica: StoredTable, days: Iterable[date] | None = None) -> DataFra
         if _fingerprint(_row_digests(new)) != _fingerprint(_row_digests(old).distinct()):
             raise VerificationError(f"the compacted files of {replica.path} differ from the old ones")
 
-    with scratch_scope():
-        replica.rewrite(distinct_rows(old), verify)
+    replica.rewrite(distinct_rows(old, by_feed=True), verify, clustered=True)
     return before.join(feed_contents(replica.read(days)).withColumnRenamed("row_count", "rows_after"), list(FEED_KEY))
 
 
-def merge_deliveries(replica: StoredTable, lines: DataFrame, quarantine_path: str) -> DataFrame:
+def merge_deliveries(replica: Replica, lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Upsert the sound lines of landed raw files by session, feed and row number. Nothing is deleted.
 
     Only sessions in which something changes are rewritten. Returns, for each delivered feed, how many rows

@@ -1,26 +1,29 @@
 """A bar table that is brought up to date increment by increment, without reading old ticks again."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksentry.config import check_width
 from ticksentry.operators.bars import add_sums, finish_bars, token_sums
-from ticksentry.operators.feed_logs import with_mark
+from ticksentry.operators.feed_logs import merge_bitmaps, row_bitmaps, unseen_rows
 from ticksentry.operators.frames import sessions_of, stack, with_action
-from ticksentry.schemas import BAR_KEY, BARS, FEED_BAR_SUMS, LONG, STRING, layout
+from ticksentry.schemas import BAR_KEY, BARS, FEED_BAR_SUMS, LONG, layout
+from ticksentry.sinks.ledger import Ledger
 from ticksentry.sinks.tables import StoredTable
 from ticksentry.workspace import Snapshot, materialize
 
-_INCREMENT_SUMS = layout(FEED_BAR_SUMS, row_no=LONG, increment=STRING)
+# A row holds either sums or a bitmap, so that one write stores an increment and the fact that it was stored.
+_FOLDED = layout(FEED_BAR_SUMS, word=LONG, bits=LONG)
+
+
+def _bitmaps(folded: DataFrame) -> DataFrame:
+    return folded.where(F.col("word").isNotNull())
 
 
 class BarStore:
-    """Bars by session below ``folder``, next to the exact sums of every increment that went into them.
+    """Bars by session below ``folder``, next to the exact sums and the row numbers of all that went into them.
 
-    The sums keep what a finished bar lacks: the unrounded turnover, the buckets that are still one-sided,
-    and the highest row number folded in, which is how the store knows each feed's mark.
+    The sums keep what a finished bar lacks: the unrounded turnover, and the buckets that are still one-sided.
     """
 
     def __init__(self, folder: str, instruments: DataFrame, minutes: int = 1):
@@ -29,22 +32,24 @@ class BarStore:
         self.instruments = instruments
         self.minutes = minutes
         self.bars = StoredTable(spark, f"{tables}/bars", BARS)
-        self.sums = StoredTable(spark, f"{tables}/sums", _INCREMENT_SUMS, ("session_date", "increment"))
+        self._folded = Ledger(
+            spark, f"{tables}/sums", _FOLDED, lambda rows: stack(add_sums(rows), merge_bitmaps(_bitmaps(rows)))
+        )
 
     def apply(self, increment: DataFrame) -> DataFrame:
-        """Fold in the next raw rows of any feeds; rows at or below a feed's mark were seen before and are skipped.
+        """Fold in raw rows of any feeds, in any order. Row numbers that an earlier increment brought are skipped.
 
-        Returns all bars of the sessions that the new rows touch, with an ``action`` of ``inserted``, ``updated`` or
-        ``unchanged``. Bars are made from the sums alone and the new sums are stored last, so a run that stopped
-        anywhere is simply repeated.
+        Only the bars that the new rows touch are computed, and they are returned with an ``action`` of ``inserted``,
+        ``updated`` or ``unchanged``. Bars are made from the sums alone and the new sums are stored last, so a run that
+        stopped anywhere is simply repeated.
         """
-        folded = self.sums.read(sessions_of(increment))
-        marked = with_mark(increment, folded, unmarked=None)
-        unseen = marked.where(F.col("mark").isNull() | (F.col("row_no") > F.col("mark")))
-        with Snapshot(token_sums(unseen, self.minutes, ["feed_id"], [F.max("row_no").alias("row_no")])) as added:
-            days = sessions_of(added)
-            bars = finish_bars(add_sums(stack(self.sums.read(days), added)), self.instruments)
-            restated = materialize(with_action(bars, self.bars.read(days), BAR_KEY))
-            self.bars.replace(restated)
-            self.sums.replace(added.withColumn("increment", F.lit(uuid.uuid4().hex)))
+        self.bars.recover()
+        with Snapshot(row_bitmaps(increment)) as numbers:
+            folded = self._folded.read(sessions_of(numbers))
+            with Snapshot(token_sums(unseen_rows(increment, numbers, _bitmaps(folded)), self.minutes)) as added:
+                stored = self.bars.read(sessions_of(added))
+                sums = add_sums(stack(folded.join(added, list(BAR_KEY), "left_semi"), added))
+                restated = materialize(with_action(finish_bars(sums, self.instruments), stored, BAR_KEY))
+                self.bars.rewrite(stack(stored.join(restated, list(BAR_KEY), "left_anti"), restated))
+                self._folded.record(stack(added, numbers), self._folded.next_batch())
         return restated

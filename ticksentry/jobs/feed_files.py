@@ -1,23 +1,25 @@
 """Loading landed feed files into a tick table, and exporting ticks as clean feed files."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticksentry import filesystem
 from ticksentry.functions.clock import format_feed_time
 from ticksentry.functions.csv_text import join_fields, quote_if_needed
 from ticksentry.functions.file_names import CLEAN_FILES
-from ticksentry.operators.copies import count_copies
-from ticksentry.operators.feed_logs import log_slice
-from ticksentry.operators.frames import spread
-from ticksentry.operators.running import running_sum, with_running
-from ticksentry.operators.ticks import drop_modifies, with_event_time, without_headers
-from ticksentry.schemas import FEED_KEY, LOADED_TICKS
+from ticksentry.operators.frames import literal_rows
+from ticksentry.operators.joins import lookup_join
+from ticksentry.operators.ticks import drop_modifies, with_event_time
+from ticksentry.schemas import FEED_KEY, LINES, LOADED_TICKS
 from ticksentry.sinks.quarantine import screened
 from ticksentry.sinks.tables import StoredTable
 from ticksentry.sources.feed_lines import CLEAN_FORMAT, RAW_FORMAT, check_lines
+from ticksentry.sources.text_files import file_name, matching_files, part_order
+from ticksentry.workspace import materialize
 
-# A row's copies are numbered in runs of this length, so that a great many of them can be shared out over tasks.
-_RUN_LINES = 65_536
+PART_LINES = 250_000
+# A CSV record: up to the first line break that isn't within quotes.
+_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 
 def _store(ticks: DataFrame, path: str) -> DataFrame:
@@ -53,31 +55,50 @@ def _clean_line() -> Column:
 def export_clean(raw: DataFrame, folder: str) -> None:
     """Write cleaned ticks as headerless CSV in log order, with times to the nanosecond, in one shuffle.
 
-    Each session and feed becomes a folder ``file_name=<its file name>``, replacing an earlier export. Its parts,
-    in the order of their numbers, are the file; a busy feed has many, written in parallel. Copies of a row are
-    equal lines in any order, so the split that they were read from spreads them over several parts.
+    Each session and feed becomes a folder with its file's name. Its parts, in the order of their numbers, are the file;
+    a busy feed has many, written in parallel. Copies of a row are equal lines in any order, so the split that they were
+    read from spreads them over several parts.
+
+    The new files take the place of all earlier ones of their sessions, also of feeds that are now missing. Those are
+    kept in ``_superseded``, where no reader looks.
     """
+    spark = raw.sparkSession
+    stage = filesystem.OwnFolder(spark, f"{folder}/_staging", "export")
     (
         drop_modifies(raw)
-        .select("*", _file_name(), F.spark_partition_id().alias("split"))
-        .repartitionByRange("file_name", "row_no", "split")
+        .select("*", F.spark_partition_id().alias("split"))
+        .repartitionByRange(*FEED_KEY, "row_no", "split")
+        .select(_file_name(), "row_no", _clean_line())
         .sortWithinPartitions("file_name", "row_no")
-        .select("file_name", _clean_line())
+        .drop("row_no")
         .write.partitionBy("file_name")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .text(folder)
+        .option("maxRecordsPerFile", PART_LINES)
+        .mode("append")
+        .text(stage.path)
     )
+    written = {path.rpartition("=")[2]: path for path in filesystem.find(spark, stage.path, "file_name=*")}
+    superseded = f"{folder}/_superseded/{stage.path.rpartition('/')[2]}"
+    for session in {name.partition(CLEAN_FILES.infix)[0] for name in written}:
+        for path in filesystem.find(spark, folder, f"{session}{CLEAN_FILES.infix}*{CLEAN_FILES.suffix}"):
+            filesystem.move(spark, path, f"{superseded}/{path.rpartition('/')[2]}")
+    for name, path in written.items():
+        filesystem.move(spark, path, f"{folder}/{name}")
+    stage.remove()
+
 
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """What :func:`export_clean` wrote, as ``file_name``, ``line_no`` and ``line``. A quoted line break ends no line.
 
-def clean_file_lines(raw: DataFrame) -> DataFrame:
-    """What :func:`export_clean` writes, as ``file_name``, ``line_no`` and ``line``."""
-    rows = drop_modifies(count_copies(without_headers(raw)))
-    numbered = with_running(rows, FEED_KEY, order_by=["row_no"], slice_by=log_slice(), last_line=running_sum("copies"))
-    run_starts = F.sequence(F.col("last_line") - F.col("copies") + 1, "last_line", F.lit(_RUN_LINES))
-    run = F.sequence("run_start", F.least(F.col("run_start") + (_RUN_LINES - 1), "last_line"))
-    lines = numbered.select(_file_name(), _clean_line(), "last_line", "copies")
-    runs = lines.withColumn("run_start", F.explode(run_starts))
-    if not rows.where(F.col("copies") > _RUN_LINES).isEmpty():
-        runs = spread(runs, "file_name", "run_start")
-    return runs.select("file_name", F.explode(run).alias("line_no"), "line")
+    The parts are read twice, to count their lines and to number them, and no line is shuffled.
+    """
+    paths = matching_files(spark, folder, CLEAN_FILES.glob())
+    if not paths:
+        return literal_rows(spark, [], LINES)
+    text = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    parts = text.select(file_name(), part_order().alias("part"), "value")
+    lines = F.regexp_extract_all("value", F.lit(_RECORD))
+    sizes = materialize(parts.select("file_name", "part", F.size(lines).alias("lines")))
+    before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("part")) - F.col("lines")
+    placed = lookup_join(parts, sizes.withColumn("before", before), ["file_name", "part"], ["part"], sized_as=sizes)
+    numbered = placed.select("file_name", "before", F.posexplode(lines).alias("place", "line"))
+    return numbered.selectExpr("file_name", "before + place + 1 AS line_no", "line")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticksentry.operators.frames import stack
 from ticksentry.operators.lists import apply_updates
 from ticksentry.operators.signals import require_unique
 from ticksentry.schemas import BASELINE_HEADERS, DATE, LONG, layout
 from ticksentry.sinks.quarantine import screened
 from ticksentry.sinks.tables import StoredTable, export_csv
-from ticksentry.sources.list_updates import UPDATE_ORDER, ListFormat, check_updates
+from ticksentry.sources.list_updates import UPDATE_ORDER, ListFormat, check_updates, stray_updates
 from ticksentry.workspace import materialize
 
 _PLAIN_DECIMAL = "0." + "#" * 20
@@ -33,7 +34,7 @@ class StoredList:
         are unique. Returns the new list with the ``existed`` and ``changed`` flags of this run.
         """
         self.table.recover()
-        with screened(check_updates(lines, self.form), quarantine_path) as updates:
+        with screened(stack(check_updates(lines, self.form), stray_updates(lines)), quarantine_path) as updates:
             updated = materialize(apply_updates(self.table.read(), updates, self.form))
         self.table.rewrite(updated, verify=lambda rows: require_unique(**{self.form.key: rows}))
         return updated

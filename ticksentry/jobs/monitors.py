@@ -1,4 +1,4 @@
-"""The batch monitors over clean feed files, and the backfill of alerts over stored ticks."""
+"""The batch monitors over clean feed files or tables, and the backfill of alerts over stored ticks."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -9,19 +9,30 @@ from pyspark.sql import functions as F
 
 from ticksentry import schemas
 from ticksentry.config import BAR_WIDTHS, COPY_CUTOFF, DEFAULT_RULES, FIVE_MINUTE_RULES, MonitorRules
+from ticksentry.functions.arithmetic import or_zero
 from ticksentry.functions.clock import time_bucket
-from ticksentry.operators.bars import add_sums, bar_sums, closed_bars, closed_bars_per_kind, finish_bars, token_sums
+from ticksentry.operators.bars import (
+    add_sums,
+    bar_sums,
+    closed_bars,
+    closed_bars_per_kind,
+    finish_bars,
+    fold_feed_sums,
+    token_sums,
+)
 from ticksentry.operators.frames import sessions_of, stack
 from ticksentry.operators.joins import lookup_join
 from ticksentry.operators.signals import alerts_of, detect_basic_spikes, require_unique, spike_log, spike_report
 from ticksentry.operators.trading_days import between_days, trading_days_among, until_cutoff
 from ticksentry.session import concurrently
+from ticksentry.sinks.ledger import Ledger
 from ticksentry.sinks.quarantine import screened
 from ticksentry.sinks.tables import StoredTable, csv_table
-from ticksentry.sources.feed_lines import CLEAN_FORMAT, check_lines, feed_of_file, lines_of_day, sound_rows
+from ticksentry.sources.feed_lines import CLEAN_FORMAT, check_lines, feed_of_file, lines_of_day
 from ticksentry.workspace import Snapshot
 
-_FILE_PROGRESS = schemas.layout(file_name=schemas.STRING, last_line=schemas.LONG)
+_FILE_SUMS = schemas.layout(schemas.FEED_BAR_SUMS, last_line=schemas.LONG)
+_FILE_PROGRESS = schemas.layout(schemas.FEED, last_line=schemas.LONG, settings=schemas.STRING)
 _BACKFILLED_ALERTS = schemas.layout(schemas.layout(minutes=schemas.INT), schemas.ALERTS)
 
 
@@ -34,6 +45,7 @@ class FullMonitor:
 
     def __init__(self, spark: SparkSession, folder: str, rules: MonitorRules = DEFAULT_RULES):
         tables = f"{folder}/{rules.minutes}min"
+        self._spark, self._tables = spark, tables
         self.rules = rules
         self.quarantine_path = f"{folder}/quarantine"
         self.bars = StoredTable(spark, f"{tables}/bars", schemas.BARS)
@@ -52,17 +64,48 @@ class FullMonitor:
         """Monitor the clean files of ``day``, by default of every day, and return those days' alerts.
 
         Each file's newest bucket may still be filling and is left for a later run. Ticks after ``cutoff`` are ignored.
+        Files may only grow: the sums of their lines are kept, for each cutoff, and a later run parses just the rest.
         """
         require_unique(token=instruments, symbol=baselines)
-        checked = check_lines(lines_of_day(lines, CLEAN_FORMAT, day), CLEAN_FORMAT)
-        with screened(checked.drop("ref_a"), self.quarantine_path) as ticks:
-            feed_sums = Snapshot(bar_sums(until_cutoff(ticks, cutoff), self.rules.minutes, by=["feed_id"]))
-        with feed_sums as sums:
-            days = sessions_of(sums)
-            self.bars.replace_days(closed_bars(sums, instruments), days)
+        lines, last_line = lines_of_day(lines, CLEAN_FORMAT, day), F.max("last_line").alias("last_line")
+        path = f"{self._tables}/sums/until-{'end' if cutoff is None else cutoff.strftime('%H%M%S%f')}"
+        sums = Ledger(self._spark, path, _FILE_SUMS, lambda rows: fold_feed_sums(rows, last_line))
+        days = set(sums.days())
+        if days:
+            files = lines.select("file_name").distinct().withColumns(feed_of_file(CLEAN_FORMAT))
+            days &= set(sessions_of(files.dropna()))
+            name = CLEAN_FORMAT.naming.name(F.col("session_date"), F.col("feed_id")).alias("file_name")
+            marks = sums.read(days).groupBy(name).agg(last_line)
+            marked = lookup_join(lines, marks, ["file_name"], salt_by=["line_no"], how="left")
+            lines = marked.where(F.col("line_no") > or_zero("last_line")).drop("last_line")
+        with screened(check_lines(lines, CLEAN_FORMAT).drop("ref_a"), self.quarantine_path) as ticks:
+            reached = F.max("line_no").alias("last_line")
+            added = bar_sums(until_cutoff(ticks, cutoff), self.rules.minutes, ["feed_id"], [reached])
+            days |= set(sums.record(added, sums.next_batch()))
+        return self._restate(sums.read(days), sorted(days), instruments, baselines)
+
+    def run_on_ticks(
+        self,
+        ticks: DataFrame,
+        instruments: DataFrame,
+        baselines: DataFrame,
+        day: date | None = None,
+        cutoff: time | None = None,
+    ) -> DataFrame:
+        """As :meth:`run`, on a table of ticks such as the copy jobs, the loaders and the live ingest write.
+
+        Corrections can change any row of a table, so its days are summed anew.
+        """
+        require_unique(token=instruments, symbol=baselines)
+        chosen = until_cutoff(between_days(ticks, day, day), cutoff)
+        with Snapshot(bar_sums(chosen, self.rules.minutes, by=["feed_id"])) as sums:
+            return self._restate(sums, sessions_of(sums), instruments, baselines)
+
+    def _restate(self, sums: DataFrame, days: list[date], instruments: DataFrame, baselines: DataFrame) -> DataFrame:
+        self.bars.replace_days(closed_bars(sums, instruments), days)
         self.spikes.replace_days(spike_log(self.bars.read(days), baselines, self.rules), days)
         concurrently(
-            lines.sparkSession,
+            self._spark,
             lambda: self.publish_reports(days),
             lambda: self.alerts.replace_days(alerts_of(self.spikes.read(days)), days),
         )
@@ -76,8 +119,8 @@ class FullMonitor:
 class BasicMonitor:
     """Bars and plainly busy bars of each clean feed file by itself, stored by session and feed below ``folder``.
 
-    A run takes only the files that have grown since the last one, replaces their output and then notes how
-    far it read, so a restart repeats nothing.
+    A run takes only the files that have grown since the last one, or were read with another cutoff or other rules. It
+    replaces their output and then notes how far it read, so a restart repeats nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: MonitorRules = FIVE_MINUTE_RULES):
@@ -85,7 +128,8 @@ class BasicMonitor:
         self.rules = rules
         self.bars = csv_table(spark, f"{tables}/feed_bars", schemas.FEED_BARS, True, schemas.FEED_KEY)
         self.flagged = StoredTable(spark, f"{tables}/flagged", schemas.FEED_SPIKES, schemas.FEED_KEY)
-        self.progress = StoredTable(spark, f"{tables}/progress", _FILE_PROGRESS, partition_by=())
+        self.progress = StoredTable(spark, f"{tables}/progress", _FILE_PROGRESS, schemas.FEED_KEY)
+        self.quarantine_path = f"{folder}/quarantine"
 
     def run(
         self,
@@ -99,14 +143,18 @@ class BasicMonitor:
         require_unique(token=instruments, symbol=baselines)
         lines = lines_of_day(lines, CLEAN_FORMAT, day)
         files = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
-        feed_files = files.withColumns(feed_of_file(CLEAN_FORMAT)).where(F.col("session_date").isNotNull())
+        settings = F.lit(f"{self.rules} until {cutoff}")
+        feed_files = files.withColumns({**feed_of_file(CLEAN_FORMAT), "settings": settings}).dropna()
         with Snapshot(feed_files.join(self.progress.read(), _FILE_PROGRESS.names, "left_anti")) as grown:
             feeds = grown.select(*schemas.FEED_KEY).collect()
             if feeds:
                 unread = lookup_join(lines, grown.select("file_name"), ["file_name"], salt_by=["line_no"])
-                ticks = until_cutoff(sound_rows(check_lines(unread, CLEAN_FORMAT)), cutoff)
-                self._replace_feeds(feeds, ticks, instruments, baselines)
-                self.progress.append(grown, clustered=True)
+                # If the run stops half way, the output fits neither the old settings nor the new.
+                if self.progress.days():
+                    self.progress.replace(grown.withColumn("settings", F.lit(None)), clustered=True)
+                with screened(check_lines(unread, CLEAN_FORMAT).drop("ref_a"), self.quarantine_path) as ticks:
+                    self._replace_feeds(feeds, until_cutoff(ticks, cutoff), instruments, baselines)
+                self.progress.replace(grown, clustered=True)
         return self.flagged.read([day] if day else None)
 
     def _replace_feeds(self, feeds: list[Row], ticks: DataFrame, instruments: DataFrame, baselines: DataFrame) -> None:

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from ticksentry.config import COPY_CUTOFF
 from ticksentry.operators.feed_logs import pending_spans, rows_in_spans
 from ticksentry.operators.ticks import clean_ticks
-from ticksentry.operators.trading_days import between_days, trading_days_among, until_cutoff
+from ticksentry.operators.trading_days import between_days, trading_days_among, until_cutoff, with_trading_day
 from ticksentry.schemas import CLEAN_TICKS, FEED_KEY, FEED_MARKS, RAW_TICKS
 from ticksentry.session import concurrently
-from ticksentry.sinks.catalog import CatalogReplica
+from ticksentry.sinks.replica import Replica
 from ticksentry.sinks.tables import StoredTable
 from ticksentry.workspace import Snapshot
 
 
-def raw_table(spark: SparkSession, path: str) -> StoredTable:
+def raw_table(spark: SparkSession, path: str) -> Replica:
     """Raw ticks stored by session and feed."""
-    return StoredTable(spark, path, RAW_TICKS, FEED_KEY)
+    return Replica(spark, path, RAW_TICKS, FEED_KEY)
 
 
 def clean_table(spark: SparkSession, path: str) -> StoredTable:
@@ -38,17 +38,33 @@ def _append_missing(table: StoredTable, rows: DataFrame, stored: DataFrame) -> N
 
 
 def copy_increments(
-    spark: SparkSession, source_path: str, raw_path: str, clean_path: str, marks_path: str, since: date | None = None
+    spark: SparkSession,
+    source_path: str,
+    raw_path: str,
+    clean_path: str,
+    marks_path: str,
+    since: date | None = None,
+    holidays: DataFrame | None = None,
+    cutoff: time | None = None,
+    keep_days: int | None = None,
 ) -> list[date]:
     """Append each feed's rows past its mark to both tables, then advance the marks. Returns the days that had any.
 
     The end of each increment is fixed first, so both tables get the same rows even if the source grows
     meanwhile. After a stop at any point, the next run appends just what is still missing. Sessions before
     ``since`` aren't looked at, which keeps a frequent run's cost from growing with the source's history.
+
+    Given ``holidays``, only trading days are copied. Rows timed after a ``cutoff`` are passed over for good. With
+    ``keep_days``, raw sessions that many days before the latest one copied expire.
     """
+    if keep_days is not None and keep_days < 1:
+        raise ValueError("keep_days must be at least 1")
     source = between_days(spark.read.schema(RAW_TICKS).parquet(source_path), since)
     raw, clean, marks = raw_table(spark, raw_path), clean_table(spark, clean_path), mark_log(spark, marks_path)
-    with Snapshot(pending_spans(source, between_days(marks.read(), since))) as spans:
+    waiting = pending_spans(source, between_days(marks.read(), since))
+    if holidays is not None:
+        waiting = with_trading_day(waiting, holidays).where("trading_day").select(waiting.columns)
+    with Snapshot(waiting) as spans:
         days, lowest_mark = spans.agg(F.sort_array(F.collect_set("session_date")), F.min("mark")).first()
 
         def pending(rows: DataFrame) -> DataFrame:
@@ -56,13 +72,15 @@ def copy_increments(
             return rows_in_spans(rows.where(F.col("session_date").isin(days) & (F.col("row_no") > lowest_mark)), spans)
 
         if days:
-            increment = pending(source)
+            increment = until_cutoff(pending(source), cutoff)
             raw.recover()
             concurrently(
                 spark,
                 lambda: _append_missing(raw, increment, pending(raw.read(days))),
                 lambda: _append_missing(clean, clean_ticks(increment), pending(clean.read(days))),
             )
+            if keep_days:
+                raw.drop_sessions(through=days[-1] - timedelta(days=keep_days))
             advanced = spans.withColumns({"row_no": F.col("new_mark"), "saved_at": F.current_timestamp()})
             marks.append(advanced, clustered=True)
     return days
@@ -71,7 +89,7 @@ def copy_increments(
 def copy_days(
     source: DataFrame,
     holidays: DataFrame,
-    replica: CatalogReplica,
+    replica: Replica,
     clean_path: str,
     days: Iterable[date],
     cutoff: time = COPY_CUTOFF,
@@ -88,7 +106,7 @@ def copy_days(
         concurrently(
             replica.spark,
             lambda: clean_table(replica.spark, clean_path).replace(clean_ticks(rows), clustered=True),
-            lambda: replica.replace(rows.where(F.col("session_date") == trading_days[-1])),
+            lambda: replica.replace(rows.where(F.col("session_date") == trading_days[-1]), clustered=True),
         )
         replica.drop_sessions(through=trading_days[-1] - timedelta(days=1))
     return trading_days

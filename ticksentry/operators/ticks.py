@@ -25,8 +25,8 @@ TICK_ORDER = ("ts_ns", "feed_id", "row_no")
 
 
 def tick_slice() -> Column:
-    """A raw tick's minute as a number. Windows in tick order run per minute, never per instrument or order."""
-    return floor_div("ts_ns", 60 * NANOS_PER_SECOND)
+    """A raw tick's second as a number. Windows in tick order run per second, never per instrument or order."""
+    return floor_div("ts_ns", NANOS_PER_SECOND)
 
 
 def is_type(*codes: str) -> Column:
@@ -64,11 +64,6 @@ def drop_modifies(ticks: DataFrame) -> DataFrame:
     return ticks.where(~is_modify())
 
 
-def without_headers(raw: DataFrame) -> DataFrame:
-    """Raw ticks without the capture headers, which mean nothing to any report and can be very long."""
-    return raw.drop("hdr_1", "hdr_2", "hdr_3")
-
-
 def clean_ticks(raw: DataFrame) -> DataFrame:
     """Raw ticks with their time decoded and without capture headers and modifications."""
     return with_event_time(drop_modifies(raw)).select(CLEAN_TICKS.names)

@@ -9,7 +9,6 @@ from ticksentry.operators.frames import UPSERT_ACTIONS, sessions_of
 from ticksentry.operators.ticks import clean_ticks, typed_ticks
 from ticksentry.operators.trading_days import on_trading_days, until_cutoff
 from ticksentry.schemas import FEED_KEY
-from ticksentry.sinks.catalog import scratch_replica
 from ticksentry.sinks.quarantine import quarantine
 from ticksentry.sinks.tables import publish
 from ticksentry.sources.dataset import Dataset
@@ -26,14 +25,13 @@ def replicate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_replication_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on the past sessions, do the latest one's daily copy, and count what each table then holds."""
+    """Do the daily copy for each session in turn, and count what each table then holds."""
     data, clean_path = Dataset(spark, data_dir), fresh_folder(spark, "clean")
-    source = materialize(archive.rows_per_feed(data.raw_ticks, "source_rows"))
-    sessions = sessions_of(source)
-    with scratch_replica(spark) as replica:
-        copied = replication.copy_days(data.raw_ticks, data.holidays, replica, clean_path, sessions[:-1])
-        copied += replication.copy_days(data.raw_ticks, data.holidays, replica, clean_path, sessions[-1:])
-        raw = materialize(archive.rows_per_feed(replica.read(), "raw_rows"))
+    replica = replication.raw_table(spark, fresh_folder(spark, "replica"))
+    source, copied = materialize(archive.rows_per_feed(data.raw_ticks, "source_rows")), []
+    for day in sessions_of(source):
+        copied += replication.copy_days(data.raw_ticks, data.holidays, replica, clean_path, [day])
+    raw = archive.rows_per_feed(replica.read(), "raw_rows")
     clean = archive.rows_per_feed(replication.clean_table(spark, clean_path).read(), "clean_rows")
     return (
         source.select(*FEED_KEY, F.col("session_date").isin(copied).alias("trading_day"), "source_rows")
@@ -45,9 +43,9 @@ def daily_replication_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ticks as a replica, keep only its latest day, and report what went."""
-    with scratch_replica(spark) as replica:
-        replica.replace(Dataset(spark, data_dir).raw_ticks)
-        return archive.expire(replica, keep_days=1)
+    replica = replication.raw_table(spark, fresh_folder(spark, "replica"))
+    replica.replace(Dataset(spark, data_dir).raw_ticks, clustered=True)
+    return archive.expire(replica, keep_days=1).drop("unfreed_folder")
 
 
 def merge_landed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +83,10 @@ def quarantine_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the ticks as clean feed files and return their numbered lines."""
-    ticks = Dataset(spark, data_dir).raw_ticks
-    feed_files.export_clean(ticks, fresh_folder(spark, "export"))
-    return feed_files.clean_file_lines(ticks)
+    """Write the ticks as clean feed files and return the numbered lines that those then hold."""
+    folder = fresh_folder(spark, "export")
+    feed_files.export_clean(Dataset(spark, data_dir).raw_ticks, folder)
+    return feed_files.read_export(spark, folder)
 
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

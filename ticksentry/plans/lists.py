@@ -15,7 +15,13 @@ from ticksentry.sinks.quarantine import quarantine
 from ticksentry.sinks.tables import publish
 from ticksentry.sources.dataset import Dataset
 from ticksentry.sources.feed_lines import sound_rows
-from ticksentry.sources.list_updates import BASELINE_UPDATES, INSTRUMENT_UPDATES, ListFormat, check_updates
+from ticksentry.sources.list_updates import (
+    BASELINE_UPDATES,
+    INSTRUMENT_UPDATES,
+    ListFormat,
+    check_updates,
+    stray_updates,
+)
 from ticksentry.workspace import fresh_folder, materialize
 
 _log = logging.getLogger(__name__)
@@ -49,8 +55,8 @@ def upsert_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_list_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every line of the instrument and baseline updates that can't be applied, with the reason."""
     lines = Dataset(spark, data_dir).master_lines
-    checked = stack(check_updates(lines, INSTRUMENT_UPDATES), check_updates(lines, BASELINE_UPDATES))
-    return quarantine(checked, fresh_folder(spark, "quarantine"))
+    checked = [check_updates(lines, form) for form in (INSTRUMENT_UPDATES, BASELINE_UPDATES)]
+    return quarantine(stack(*checked, stray_updates(lines)), fresh_folder(spark, "quarantine"))
 
 
 def symbol_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ticksentry.streaming.monitor import LiveBars, LiveMonitor, SpikeBoard
 from ticksentry.streaming.stalls import StallAlarms
 from ticksentry.streaming.timely_bars import TimelyBars
 from ticksentry.streaming.trades import LastTrades, SlidingSpikes, TradeBursts
-from ticksentry.streaming.watermarked import WatermarkedMonitor
+from ticksentry.streaming.watermarked import WatermarkedMonitor, per_feed
 from ticksentry.workspace import fresh_folder
 
 
@@ -19,6 +19,10 @@ def _ticks(data: Dataset) -> DataFrame:
     return landing_stream(data.spark, data.path("raw_ticks"))
 
 
+def _feeds(data: Dataset) -> list[DataFrame]:
+    return per_feed(_ticks(data), data.raw_ticks.selectExpr("collect_set(feed_id)").first()[0])
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a raw and a clean copy of the arriving ticks, and return the clean one."""
     return Ingest(spark, fresh_folder(spark, "ingest")).catch_up(_ticks(Dataset(spark, data_dir))).drop("row_no")
@@ -63,18 +67,17 @@ def stream_dropped_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_watermarked_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute bars from Spark's state store, each appended once the watermark has passed it."""
+    """One-minute bars from Spark's state store, each appended once every feed's watermark has passed it."""
     data = Dataset(spark, data_dir)
     monitor = WatermarkedMonitor(fresh_folder(spark, "monitor"), data.instruments, data.baselines)
-    monitor.start_bars([_ticks(data)]).awaitTermination()
-    return monitor.bars.read()
+    return monitor.catch_up_bars(_feeds(data))
 
 
 def stream_watermarked_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only alerts of the low-latency monitor, with repeat counts kept as stream state."""
     data = Dataset(spark, data_dir)
     monitor = WatermarkedMonitor(fresh_folder(spark, "monitor"), data.instruments, data.baselines)
-    return monitor.catch_up([_ticks(data)])
+    return monitor.catch_up(_feeds(data))
 
 
 def stream_sliding_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +102,5 @@ def stream_last_trade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_stall_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live alarms for feeds that fall silent for over a minute in trading hours."""
+    """Live alarms for feeds that fall silent in trading hours for much longer than they usually do."""
     return StallAlarms(spark, fresh_folder(spark, "stalls")).catch_up(_ticks(Dataset(spark, data_dir)))

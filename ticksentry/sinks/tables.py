@@ -23,6 +23,7 @@ _WHOLE = "snapshot=current"
 _STAGING = "_staging"
 _VERIFIED = "_VERIFIED"
 _PUBLISHED = "_PUBLISHED"
+_APPENDS = "_appends"
 # Where a stream lists the files that it has committed. Spark consults it only when reading the whole folder.
 _STREAM_LOG = "_spark_metadata"
 
@@ -87,6 +88,27 @@ class StoredTable:
         writer = self._writer(rows, clustered).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").save(self._folder(()))
 
+    def append_once(self, rows: DataFrame, key: str, clustered: bool = False) -> None:
+        """Add ``rows`` unless rows were added under ``key`` before, even if they have since been rewritten or expired.
+
+        The files are staged in full and then moved in. After a stop in between, the next call moves the rest.
+        """
+        self.recover()
+        receipt = f"{self.path}/{_APPENDS}/{key}"
+        if filesystem.exists(self.spark, f"{receipt}/{_PUBLISHED}"):
+            return
+        stages = [marker.rpartition("/")[0] for marker in filesystem.find(self.spark, receipt, f"*/{_VERIFIED}")]
+        own = None if stages else filesystem.OwnFolder(self.spark, receipt, "rows")
+        if own:
+            replace(self, path=own.path).append(rows, clustered)
+            filesystem.touch(self.spark, f"{own.path}/{_VERIFIED}")
+        depth = len(self.partition_by) or 1
+        for file in filesystem.find(self.spark, own.path if own else stages[0], "*/" * depth + "part-*"):
+            filesystem.move(self.spark, file, "/".join([self.path, *file.split("/")[-depth - 1 :]]))
+        filesystem.touch(self.spark, f"{receipt}/{_PUBLISHED}")
+        if own:
+            own.remove()
+
     def replace(self, rows: DataFrame, covering: Iterable[tuple] = (), clustered: bool = False) -> None:
         """Make ``rows`` the content of their partitions and leave the others alone.
 
@@ -94,20 +116,19 @@ class StoredTable:
         rerun that finds nothing leaves nothing stale. ``rows`` must not be read from this table.
         """
         self.recover()
-        earlier_files = {
-            folder: filesystem.find(self.spark, folder, "part-*")[:1] for folder in map(self._folder, covering)
-        }
-        self._overwrite(rows, clustered)
-        for folder, files in earlier_files.items():
-            if files and filesystem.exists(self.spark, files[0]):
-                nothing = self.read(days=[]).drop(*self.partition_by)
-                nothing.write.format(self.file_format).options(**self.options).mode("overwrite").save(folder)
+        self._overwrite(rows, clustered, covering)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``rows`` all that a table with one partition per day holds for ``days``."""
         self.replace(rows, covering=[(day,) for day in days])
 
-    def rewrite(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
+    def rewrite(
+        self,
+        rows: DataFrame,
+        verify: Callable[[DataFrame], None] | None = None,
+        covering: Iterable[tuple] = (),
+        clustered: bool = False,
+    ) -> None:
         """Replace partitions by ``rows`` that were computed from them, as upserts and compaction do.
 
         The rows are first staged in full and shown to ``verify``, which may raise to keep the table as it is.
@@ -117,19 +138,24 @@ class StoredTable:
         stage = filesystem.OwnFolder(self.spark, f"{self.path}/{_STAGING}", "rows")
         staged = replace(self, path=stage.path)
         try:
-            staged.append(rows)
+            staged.append(rows, clustered)
             if verify:
                 verify(staged.read())
         except Exception:
             stage.remove()
             raise
         verified = filesystem.OwnFolder(self.spark, stage.path, _VERIFIED)
-        self._overwrite(staged.read(), clustered=True)
+        self._overwrite(staged.read(), True, covering)
         verified.remove()
         stage.remove()
 
     def recover(self) -> None:
-        """Complete a :meth:`rewrite` that an earlier run verified but didn't finish."""
+        """Complete a :meth:`rewrite` that an earlier run verified but didn't finish. Every write starts with this.
+
+        A folder that Spark's file sink fills is refused: its readers follow the sink's log and would miss the change.
+        """
+        if filesystem.exists(self.spark, f"{self.path}/{_STREAM_LOG}"):
+            raise RuntimeError(f"{self.path} belongs to a stream's file sink; nothing else may write there")
         for marker in filesystem.find(self.spark, self.path, f"{_STAGING}/*/{_VERIFIED}-*"):
             stage = marker.rpartition("/")[0]
             if not filesystem.exists(self.spark, f"{stage}/{_PUBLISHED}"):
@@ -146,9 +172,16 @@ class StoredTable:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by)
 
-    def _overwrite(self, rows: DataFrame, clustered: bool) -> None:
+    def _overwrite(self, rows: DataFrame, clustered: bool, covering: Iterable[tuple] = ()) -> None:
+        earlier_files = {
+            folder: filesystem.find(self.spark, folder, "part-*")[:1] for folder in map(self._folder, covering)
+        }
         writer = self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self._folder(()))
+        for folder, files in earlier_files.items():
+            if files and filesystem.exists(self.spark, files[0]):
+                nothing = self.read(days=[]).drop(*self.partition_by)
+                nothing.write.format(self.file_format).options(**self.options).mode("overwrite").save(folder)
 
 
 def csv_table(

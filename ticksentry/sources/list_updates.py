@@ -94,3 +94,10 @@ def check_updates(lines: DataFrame, form: ListFormat) -> DataFrame:
         .withColumn("bad_field", F.when(F.col("reason") == "bad_value", F.coalesce(*faults)))
         .drop("cells", "width", "positions")
     )
+
+
+def stray_updates(lines: DataFrame) -> DataFrame:
+    """The lines of the files that neither list takes for its own, with the ``reason`` ``stray_file``."""
+    name = F.col("file_name")
+    strays = lines.where(~name.startswith(INSTRUMENT_FILES.prefix) & ~name.startswith(BASELINE_FILES.prefix))
+    return strays.withColumns({"reason": F.lit("stray_file"), "bad_field": F.lit(None).cast("string")})

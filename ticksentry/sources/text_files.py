@@ -1,6 +1,7 @@
 """Landed text files, read in parallel splits however large they are.
 
-A *file* is a plain file, or a folder ``file_name=<name>`` of ordered parts as the clean export writes them.
+A *file* is a plain file, or a folder of ordered parts as the clean export writes them. Such a folder has the file's
+name, with or without ``file_name=`` before it.
 """
 
 from datetime import date
@@ -9,30 +10,39 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticksentry import filesystem
+from ticksentry.config import BATCH_BYTES
 from ticksentry.operators.frames import literal_rows
 from ticksentry.operators.joins import lookup_join
 from ticksentry.schemas import FEED_KEY, LINES
-from ticksentry.sources.feed_lines import FeedFormat, check_lines
+from ticksentry.sinks.quarantine import quarantine
+from ticksentry.sources.feed_lines import FeedFormat, check_lines, sound_rows
 from ticksentry.workspace import materialize
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _FOLDER_PREFIX = "file_name="
 
 
-def _file_name() -> Column:
+def file_name() -> Column:
+    """The name of the file that a row of a text scan belongs to."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    named_by_folder = F.when(folder.startswith(_FOLDER_PREFIX), F.substr(folder, F.lit(len(_FOLDER_PREFIX) + 1)))
-    encoded = F.coalesce(named_by_folder, "_metadata.file_name")
+    own = F.col("_metadata.file_name")
+    encoded = F.when(own.startswith("part-"), F.substring_index(folder, _FOLDER_PREFIX, -1)).otherwise(own)
     # Spark reports paths as URIs, in which a plus sign stands for itself.
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name")
 
 
-def _matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def part_order() -> Column:
+    """A value that orders the parts of a file. A part whose number has outgrown its padding has a longer name."""
+    return F.struct(F.length("_metadata.file_name").alias("length"), F.col("_metadata.file_name").alias("name"))
+
+
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files in ``folder`` whose names match ``pattern`` and aren't hidden, as paths for a reader."""
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(folder)
     paths = {*filesystem.find(spark, folder, pattern), *filesystem.find(spark, folder, _FOLDER_PREFIX + pattern)}
-    return sorted(map(filesystem.escape_glob, paths))
+    return sorted(filesystem.escape_glob(path) for path in paths if path.rpartition("/")[2][0] not in "_.")
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -41,14 +51,12 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     Lines are numbered within their split, and each split is then shifted by the lines before it, so no file
     passes through one task. The splits are stored first, which also fixes the content of growing files.
     """
-    paths = _matching_files(spark, folder, pattern)
+    paths = matching_files(spark, folder, pattern)
     if not paths:
         return literal_rows(spark, [], LINES)
-    # A part whose number has outgrown its padding has a longer name and belongs after the others.
-    part = F.col("_metadata.file_name")
-    split = F.struct(F.length(part), part, "_metadata.file_block_start").alias("split")
+    split = F.struct(part_order(), "_metadata.file_block_start").alias("split")
     position = F.monotonically_increasing_id().alias("position")
-    text = materialize(spark.read.text(paths, **_TEXT_OPTIONS).select(_file_name(), split, position, "value"))
+    text = materialize(spark.read.text(paths, **_TEXT_OPTIONS).select(file_name(), split, position, "value"))
     lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
     shifts = (
         text.groupBy("file_name", "split")
@@ -60,33 +68,42 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return numbered.select("file_name", line_no.alias("line_no"), F.col("value").alias("line"))
 
 
-def _typed_ticks(lines: DataFrame, form: FeedFormat, skip_unsound: bool) -> DataFrame:
-    sound = F.col("reason").isNull()
+def _typed_ticks(lines: DataFrame, form: FeedFormat) -> DataFrame:
     complaint = F.raise_error(F.concat_ws(": ", "file_name", "reason", "line"))
-    kept = sound if skip_unsound else F.when(sound, True).otherwise(complaint.cast("boolean"))
+    sound = F.when(F.col("reason").isNull(), True).otherwise(complaint.cast("boolean"))
     feed_files = lines.where(form.naming.day(F.col("file_name")).isNotNull())
-    return check_lines(feed_files, form).where(kept).select(*form.fields.names, *FEED_KEY)
+    return check_lines(feed_files, form).where(sound).select(*form.fields.names, *FEED_KEY)
+
+
+def sound_ticks(lines: DataFrame, form: FeedFormat) -> DataFrame:
+    """The typed ticks of the sound lines, for a caller that quarantines the others."""
+    return sound_rows(check_lines(lines, form)).select(*form.fields.names, *FEED_KEY)
 
 
 def read_feed_files(
-    spark: SparkSession, folder: str, form: FeedFormat, day: date | None = None, skip_unsound: bool = False
+    spark: SparkSession, folder: str, form: FeedFormat, day: date | None = None, quarantine_path: str | None = None
 ) -> DataFrame:
-    """The typed ticks of all feed files in ``folder``, or of one day's, in a single scan without line numbers.
+    """The typed ticks of all feed files in ``folder``, or of one day's.
 
-    Strays are ignored. An unsound line fails the read unless ``skip_unsound`` is set.
+    Unsound lines and misnamed feed files go to the log at ``quarantine_path``. Without one, this is a single scan that
+    ignores strays and fails on an unsound line.
     """
-    paths = _matching_files(spark, folder, form.naming.glob(day))
+    paths = matching_files(spark, folder, form.naming.glob(day))
     if not paths:
-        return _typed_ticks(literal_rows(spark, [], LINES), form, skip_unsound)
-    text = spark.read.text(paths, **_TEXT_OPTIONS)
-    return _typed_ticks(text.select(_file_name(), F.col("value").alias("line")), form, skip_unsound)
+        return _typed_ticks(literal_rows(spark, [], LINES), form)
+    if quarantine_path:
+        lines = read_lines(spark, folder, form.naming.glob(day))
+        quarantine(check_lines(lines, form), quarantine_path)
+        return sound_ticks(lines, form)
+    return _typed_ticks(spark.read.text(paths, **_TEXT_OPTIONS).select(file_name(), F.col("value").alias("line")), form)
 
 
-def stream_feed_files(spark: SparkSession, folder: str, form: FeedFormat, skip_unsound: bool = False) -> DataFrame:
-    """As :func:`read_feed_files`, but as a stream.
+def stream_lines(spark: SparkSession, folder: str, form: FeedFormat) -> DataFrame:
+    """The ``file_name`` and ``line`` of the feed files that land in ``folder``, as a stream.
 
     Spark reads a file only once, so each increment must land as a new file, in a subfolder of its own.
     """
     files_or_parts = "{" + form.naming.glob() + ",part-*}"
-    text = spark.readStream.text(folder, pathGlobFilter=files_or_parts, **_TEXT_OPTIONS)
-    return _typed_ticks(text.select(_file_name(), F.col("value").alias("line")), form, skip_unsound)
+    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    text = reader.text(folder, pathGlobFilter=files_or_parts, **_TEXT_OPTIONS)
+    return text.select(file_name(), F.col("value").alias("line"))

@@ -1,18 +1,25 @@
 """Live matching of trades with the new orders that they fill."""
 
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksentry.functions.arithmetic import floor_div
 from ticksentry.functions.clock import MICROS_PER_SECOND, on_session_date
-from ticksentry.operators.frames import cached
-from ticksentry.operators.joins import salted_join
+from ticksentry.operators.joins import lookup_join, salted_join
 from ticksentry.operators.ticks import BUY, NEW_ORDER, SELL, TRADE, decode, is_new_order, is_priced_trade, is_type
 from ticksentry.schemas import BOOLEAN, FEED, FEED_KEY, LONG, ROW_KEY, STRING, layout
-from ticksentry.streaming.ingest import record_first_arrivals
+from ticksentry.sinks.ledger import BatchLog, Ledger
+from ticksentry.streaming.ingest import Arrivals
 from ticksentry.streaming.live import LiveJob
-from ticksentry.streaming.state import Ledger
+from ticksentry.workspace import materialize
 
+# The scan of stored messages leaves out this many stretches of time, the longest that a batch doesn't touch.
+_SKIPPED_GAPS = 16
 # A trade names an order on each side; a new order names itself on its own side only.
 _MESSAGES = layout(
     FEED, row_no=LONG, is_trade=BOOLEAN, token=LONG, micros=LONG, buyer=STRING, seller=STRING, price=LONG, qty=LONG
@@ -30,8 +37,10 @@ class OrderFills(LiveJob):
             raise ValueError("within_seconds must be at least 1")
         super().__init__(folder)
         self.within_micros = within_seconds * MICROS_PER_SECOND
-        self.fills = Ledger(spark, f"{folder}/fills", _FILLS)
-        self._messages = Ledger(spark, f"{folder}/messages", _MESSAGES)
+        self.fills = BatchLog(spark, f"{folder}/fills", _FILLS)
+        self._arrivals = Arrivals(spark, f"{folder}/arrivals")
+        # Folded in time order, so that a search skips the files and pages of other times.
+        self._messages = Ledger(spark, f"{folder}/messages", _MESSAGES, lambda rows: rows.orderBy("micros"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         trade = is_type(TRADE)
@@ -48,34 +57,46 @@ class OrderFills(LiveJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            days, first, last = batch.agg(F.collect_set("session_date"), F.min("micros"), F.max("micros")).first()
-            if not days:
-                return
-            record_first_arrivals(self._messages, batch, batch_id)
-        nearby = F.col("micros").between(first - self.within_micros, last + self.within_micros)
-        self.fills.record(self._new_matches(self._messages.read_numbered(days).where(nearby), batch_id), batch_id)
+        days = self._messages.record(self._arrivals.first(batch, batch_id), batch_id, clustered=True)
+        if days:
+            nearby = self._near_batch(self._messages.read_numbered(days), batch_id)
+            self.fills.record(self._new_matches(nearby, batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.fills.read()
 
+    def _near_batch(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """The messages within a period of one that the batch brought on their feed, however late."""
+        period = floor_div("micros", self.within_micros)
+        own = messages.where(F.col("batch_id") == batch_id).select(*FEED_KEY, period.alias("period")).distinct()
+        near = materialize(own.selectExpr(*FEED_KEY, "explode(sequence(period - 1, period + 1)) AS period"))
+        periods = sorted(near.agg(F.collect_set("period")).first()[0])
+        gaps = sorted(nlargest(_SKIPPED_GAPS, pairwise(periods), key=lambda gap: gap[1] - gap[0]))
+        edges = [edge * self.within_micros for edge in (periods[0], *chain(*gaps), periods[-1])]
+        times = [F.col("micros").between(low, high + self.within_micros) for low, high in zip(edges[::2], edges[1::2])]
+        scanned = messages.where(reduce(or_, times)).withColumn("period", period)
+        return lookup_join(scanned, near, [*FEED_KEY, "period"], salt_by=["row_no"], how="left_semi")
+
     def _new_matches(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """The matches completed by a batch. The time period is part of the key, so an id meets only its neighbours."""
+        """The matches completed by a batch: of its trades with any order, and of older trades with its orders.
+
+        The time period is part of the key, so an id meets only its neighbours.
+        """
         sides = F.create_map(F.lit(BUY), "buyer", F.lit(SELL), "seller")
         legs = messages.select("*", F.explode(sides).alias("side", "order_id")).where(F.col("order_id").isNotNull())
         order = ["order_id", *FEED_KEY, "token", "side"]
-        period = floor_div("micros", self.within_micros)
+        new = F.col("batch_id") == batch_id
         orders = legs.where(~F.col("is_trade")).select(
             *order,
-            F.explode(F.array(period, period + 1)).alias("period"),
+            F.explode(F.array("period", F.col("period") + 1)).alias("period"),
             F.col("row_no").alias("order_row_no"),
             F.col("micros").alias("placed"),
-            F.col("batch_id").alias("order_batch"),
+            F.when(new & (batch_id > 0), F.lit([True, False])).otherwise(F.lit([True])).alias("new_trade"),
         )
-        trades = legs.where("is_trade").withColumns({"period": period, "trade_row_no": F.col("row_no")})
+        orders = orders.withColumn("new_trade", F.explode("new_trade"))
+        trades = legs.where("is_trade").withColumns({"new_trade": new, "trade_row_no": F.col("row_no")})
         return (
-            salted_join(trades, orders, [*order, "period"], salt_by=["row_no"])
+            salted_join(trades, orders, [*order, "period", "new_trade"], salt_by=["row_no"])
             .withColumn("wait_micros", F.col("micros") - F.col("placed"))
             .where(F.col("wait_micros").between(0, self.within_micros))
-            .where(F.greatest("batch_id", "order_batch") == batch_id)
         )

@@ -6,16 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticksentry.jobs.replication import clean_table, raw_table
 from ticksentry.operators.copies import distinct_rows
+from ticksentry.operators.feed_logs import merge_bitmaps, row_bitmaps, unseen_rows
 from ticksentry.operators.ticks import clean_ticks
-from ticksentry.schemas import FEED, FEED_KEY, RAW_FIELDS, ROW_KEY, layout
-from ticksentry.streaming.live import LiveJob, append_stream, await_all
-from ticksentry.streaming.state import Ledger
+from ticksentry.schemas import FEED, FEED_KEY, LONG, QUARANTINE, RAW_FIELDS, layout
+from ticksentry.sinks.ledger import BatchLog, Ledger
+from ticksentry.sinks.tables import StoredTable
+from ticksentry.sources.feed_lines import FeedFormat, check_lines
+from ticksentry.streaming.live import LiveJob, append_batches, await_all
 
 
 class Ingest:
     """Appends arriving raw ticks unchanged to a replica, and cleaned to a clean table, both below ``folder``.
 
-    The two are independent queries without state or shuffle; each resumes from its own checkpoint.
+    The two are independent queries without state or shuffle; each resumes from its own checkpoint. The tables are
+    those of the batch jobs, so between runs the replica can be compacted, merged into and expired.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,8 +30,8 @@ class Ingest:
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start both queries, polling at the interval ``every`` or, without one, until they have caught up."""
         return [
-            append_stream(stream, self.raw, f"{self.folder}/checkpoints/raw", every),
-            append_stream(clean_ticks(stream), self.clean, f"{self.folder}/checkpoints/clean", every),
+            append_batches(stream, self.raw, f"{self.folder}/checkpoints/raw", every),
+            append_batches(clean_ticks(stream), self.clean, f"{self.folder}/checkpoints/clean", every),
         ]
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -36,19 +40,28 @@ class Ingest:
         return self.clean.read()
 
 
-def record_first_arrivals(ledger: Ledger, batch: DataFrame, batch_id: int) -> None:
-    """File each row of a batch once, unless an earlier batch brought it already.
+def start_quarantine(lines: DataFrame, form: FeedFormat, folder: str, every: str | None = None) -> StreamingQuery:
+    """Append the unsound lines of a stream to ``<folder>/quarantine``, beside a job that takes the sound ones.
 
-    The ledger is its own memory: the batch is compared with the stored row numbers of its days and its range. The
-    first batch, which may be a long catch-up, has nothing to be compared with and is read one time less.
+    Lines that come straight from text files have no ``line_no``.
     """
-    if batch_id > 0:
-        days, low, high = batch.agg(F.collect_set("session_date"), F.min("row_no"), F.max("row_no")).first()
-        seen = ledger.read(days, before=batch_id).where(F.col("row_no").between(low, high))
-        if not seen.isEmpty():
-            ledger.record(distinct_rows(batch).join(seen, list(ROW_KEY), "left_anti"), batch_id)
-            return
-    ledger.record(distinct_rows(batch, by_feed=True), batch_id, clustered=True)
+    numbered = lines if "line_no" in lines.columns else lines.withColumn("line_no", F.lit(None).cast("long"))
+    unsound = check_lines(numbered, form).where(F.col("reason").isNotNull()).select(QUARANTINE.names)
+    log = StoredTable(lines.sparkSession, f"{folder}/quarantine", QUARANTINE, partition_by=())
+    return append_batches(unsound, log, f"{folder}/checkpoints/quarantine", every)
+
+
+class Arrivals:
+    """Remembers which row numbers each feed has delivered, in one bit per row."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._bitmaps = Ledger(spark, path, layout(FEED, word=LONG, bits=LONG), merge_bitmaps)
+
+    def first(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each row of a batch once, grouped by feed, unless an earlier batch brought it already."""
+        days = self._bitmaps.record(row_bitmaps(batch), batch_id)
+        bitmaps, current = self._bitmaps.read_numbered(days), F.col("batch_id") == batch_id
+        return distinct_rows(unseen_rows(batch, bitmaps.where(current), bitmaps.where(~current)), by_feed=True)
 
 
 class UniqueReplica(LiveJob):
@@ -56,10 +69,11 @@ class UniqueReplica(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.replica = Ledger(spark, f"{folder}/replica", layout(FEED, RAW_FIELDS), FEED_KEY)
+        self.replica = BatchLog(spark, f"{folder}/replica", layout(FEED, RAW_FIELDS), FEED_KEY)
+        self._arrivals = Arrivals(spark, f"{folder}/arrivals")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        record_first_arrivals(self.replica, batch, batch_id)
+        self.replica.record(self._arrivals.first(batch, batch_id), batch_id, clustered=True)
 
     def result(self) -> DataFrame:
         return self.replica.read()

@@ -2,18 +2,19 @@
 
 Ticks arrive up to hours late and feeds lag behind each other, so a watermark would lose rows, and Spark's
 state store would grow for ever without one. Instead, a job reduces each micro-batch to a summary, files it
-under the batch's number (see :mod:`ticksentry.streaming.state`), and recomputes only the parts of its output that
+under the batch's number (see :mod:`ticksentry.sinks.ledger`), and recomputes only the parts of its output that
 the batch touches. Replaying a batch rewrites the same files, so a restart loses and doubles nothing.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ticksentry import filesystem
+from ticksentry.config import BATCH_BYTES
 from ticksentry.schemas import RAW_TICKS
 from ticksentry.sinks.tables import StoredTable
 from ticksentry.workspace import scratch_scope
@@ -22,10 +23,12 @@ from ticksentry.workspace import scratch_scope
 def landing_stream(
     spark: SparkSession, path: str, schema: StructType = RAW_TICKS, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files at ``path`` as a stream, oldest first. A single file is a stream of one increment."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files at ``path`` as a stream, oldest first. A single file is a stream of one increment.
+
+    A batch takes ``files_per_batch`` files, by default as many as make up ``BATCH_BYTES``.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = spark.readStream.schema(schema).options(**limit)
     if filesystem.is_file(spark, path):
         # A file source takes folders and patterns only; this pattern matches just the one file.
         folder, slash, name = filesystem.escape_glob(path).rpartition("/")
@@ -45,11 +48,25 @@ def append_stream(rows: DataFrame, table: StoredTable, checkpoint: str, every: s
     return start_query(writer.partitionBy(*table.partition_by).option("path", table.path), checkpoint, every)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def append_batches(rows: DataFrame, table: StoredTable, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Append a stream to a table, each batch once, in a way that lets batch jobs rewrite the table between runs."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        table.append_once(batch, f"{query}/{batch_id}", clustered=True)
+
+    return start_query(rows.writeStream.foreachBatch(append), checkpoint, every)
+
+
+def await_all(queries: Sequence[StreamingQuery], meanwhile: Callable[[], None] = lambda: None) -> None:
+    """Wait until all queries have ended, calling ``meanwhile`` every second or few and once more at the end.
+
+    If one fails, stop the others and raise its error.
+    """
     try:
         while not all([query.awaitTermination(timeout=1) for query in queries]):
-            continue
+            meanwhile()
+        meanwhile()
     finally:
         for query in queries:
             query.stop()

@@ -4,24 +4,31 @@ A late tick restates its bar, and with it the spikes and repeat counts of its da
 """
 
 from abc import abstractmethod
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticksentry import schemas
 from ticksentry.config import DEFAULT_RULES, MonitorRules, check_width
-from ticksentry.operators.bars import add_sums, bar_sums, finish_bars, newest_buckets, withhold
-from ticksentry.operators.signals import alerts_of, require_unique, spike_log, spike_totals
+from ticksentry.operators.bars import add_sums, bar_sums, finish_bars, fold_feed_sums, newest_buckets, withhold
+from ticksentry.operators.frames import stack
+from ticksentry.operators.signals import alerts_of, detect_spikes, grade_spikes, require_unique, spike_totals
 from ticksentry.operators.ticks import clean_ticks
 from ticksentry.session import concurrently
+from ticksentry.sinks.ledger import BatchLog, Ledger
 from ticksentry.sinks.tables import StoredTable
 from ticksentry.sources.feed_lines import CLEAN_FORMAT, check_lines, sound_rows
 from ticksentry.streaming.live import LiveJob
-from ticksentry.streaming.state import Hour, HourlyTable, Ledger, days_of
+from ticksentry.streaming.state import Hour, HourlyTable, days_of
 from ticksentry.workspace import materialize
 
+RAISED, WITHDRAWN = "raised", "withdrawn"
+
 _HOURLY_SUMS = schemas.layout(schemas.FEED_BAR_SUMS, hour=schemas.INT)
 _NEWEST_BUCKETS = schemas.layout(schemas.FEED, bucket_start=schemas.TIMESTAMP)
+_ALERT_CHANGES = schemas.layout(schemas.ALERTS, change=schemas.STRING, changed_in=schemas.LONG)
 _BOARD = schemas.layout(
     session_date=schemas.DATE,
     token=schemas.LONG,
@@ -43,8 +50,8 @@ class LiveBars(LiveJob):
         self.instruments = instruments
         self.minutes = minutes
         self.bars = HourlyTable(self.spark, f"{self.folder}/bars", schemas.BARS)
-        self._sums = Ledger(self.spark, f"{self.folder}/sums", _HOURLY_SUMS)
-        self._newest = Ledger(self.spark, f"{self.folder}/newest", _NEWEST_BUCKETS)
+        self._sums = Ledger(self.spark, f"{self.folder}/sums", _HOURLY_SUMS, self._by_hour)
+        self._newest = Ledger(self.spark, f"{self.folder}/newest", _NEWEST_BUCKETS, newest_buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_ticks(stream).drop("row_no", "ref_a")
@@ -62,13 +69,16 @@ class LiveBars(LiveJob):
         )
         days = days_of(hours)
         hours |= self.bars.hours_of(newest_buckets(self._newest.read(days, before=batch_id)))
-        closed = withhold(self.bars.within(self._sums.read(days), hours), newest_buckets(self._newest.read(days)))
-        self._restate(finish_bars(add_sums(closed), self.instruments), hours)
+        closed = withhold(self._sums.read(days).where(self.bars.among(hours)), newest_buckets(self._newest.read(days)))
+        self._restate(finish_bars(add_sums(closed), self.instruments), hours, batch_id)
 
     def result(self) -> DataFrame:
         return self.bars.read()
 
-    def _restate(self, bars: DataFrame, hours: set[Hour]) -> None:
+    def _by_hour(self, sums: DataFrame) -> DataFrame:
+        return self.bars.with_hour(fold_feed_sums(sums)).orderBy("hour")
+
+    def _restate(self, bars: DataFrame, hours: set[Hour], batch_id: int) -> None:
         self.bars.restate(bars, hours)
 
 
@@ -82,24 +92,41 @@ class _LiveSpikes(LiveBars):
         self.rules = rules
         self.spikes = StoredTable(self.spark, f"{self.folder}/spikes", schemas.SPIKE_LOG)
 
-    def _restate(self, bars: DataFrame, hours: set[Hour]) -> None:
-        super()._restate(bars, hours)
+    def _restate(self, bars: DataFrame, hours: set[Hour], batch_id: int) -> None:
+        """Look for spikes in the restated hours alone, and number them together with the stored ones of other hours."""
+        super()._restate(bars, hours, batch_id)
         days = days_of(hours)
-        self.spikes.replace_days(spike_log(self.bars.read(days), self.baselines, self.rules), days)
-        self._publish(self.spikes.read(days), days)
+        self.spikes.recover()
+        kept = self.bars.with_hour(self.spikes.read(days)).where(~self.bars.among(hours))
+        found = detect_spikes(self.bars.read_hours(hours), self.baselines, self.rules)
+        self.spikes.rewrite(grade_spikes(stack(kept, found), self.rules), covering=[(day,) for day in days])
+        self._publish(self.spikes.read(days), days, batch_id)
 
     @abstractmethod
-    def _publish(self, log: DataFrame, days: set[date]) -> None:
+    def _publish(self, log: DataFrame, days: set[date], batch_id: int) -> None:
         """Replace the daily view of ``days``, given all their graded spikes."""
 
 
 class LiveMonitor(_LiveSpikes):
-    """The whole chain on a stream of raw ticks: tables of clean ticks, bars, spikes and alerts below ``folder``."""
+    """The whole chain on a stream of raw ticks: tables of clean ticks, bars, spikes and alerts below ``folder``.
 
-    def __init__(self, folder: str, instruments: DataFrame, baselines: DataFrame, rules: MonitorRules = DEFAULT_RULES):
+    ``alerts`` holds what stands now, and :meth:`changes` what each batch raised or withdrew. ``notify`` is called with
+    every batch's changes once they are stored; after a restart it may be given the last batch's again.
+    """
+
+    def __init__(
+        self,
+        folder: str,
+        instruments: DataFrame,
+        baselines: DataFrame,
+        rules: MonitorRules = DEFAULT_RULES,
+        notify: Callable[[DataFrame], None] | None = None,
+    ):
         super().__init__(folder, instruments, baselines, rules)
-        self.clean = Ledger(self.spark, f"{self.folder}/clean", schemas.CLEAN_TICKS)
+        self.notify = notify
+        self.clean = BatchLog(self.spark, f"{self.folder}/clean", schemas.CLEAN_TICKS)
         self.alerts = StoredTable(self.spark, f"{self.folder}/alerts", schemas.ALERTS)
+        self._changes = Ledger(self.spark, f"{self.folder}/alert_changes", _ALERT_CHANGES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_ticks(stream)
@@ -113,14 +140,35 @@ class LiveMonitor(_LiveSpikes):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _publish(self, log: DataFrame, days: set[date]) -> None:
-        self.alerts.replace_days(alerts_of(log), days)
+    def changes(self, after: int = -1) -> DataFrame:
+        """The append-only log of alerts, each with its ``change`` and the batch that it ``changed_in``.
+
+        A consumer passes the last batch that it has seen as ``after``.
+        """
+        return self._changes.read().where(F.col("changed_in") > after)
+
+    def _publish(self, log: DataFrame, days: set[date], batch_id: int) -> None:
+        alerts, key = alerts_of(log), list(schemas.BAR_KEY)
+        earlier = self._changes.read(days, before=batch_id).groupBy(key)
+        latest = earlier.agg(F.max_by(F.struct("*"), "changed_in").alias("latest")).select("latest.*")
+        standing = latest.where(F.col("change") == RAISED)
+        changes = stack(
+            alerts.join(standing, key, "left_anti").withColumn("change", F.lit(RAISED)),
+            standing.join(alerts, key, "left_anti").withColumn("change", F.lit(WITHDRAWN)),
+        )
+
+        def announce() -> None:
+            changed = self._changes.record(changes.withColumn("changed_in", F.lit(batch_id)), batch_id)
+            if changed and self.notify:
+                self.notify(self._changes.read(changed).where(F.col("changed_in") == batch_id))
+
+        concurrently(self.spark, lambda: self.alerts.replace_days(alerts, days), announce)
 
 
 class SpikeBoard(_LiveSpikes):
     """Each instrument's spikes, alerts and buy-sell factor of the day, from a stream of clean files' lines.
 
-    Unsound lines and strays are passed over.
+    Unsound lines and strays are passed over; :func:`~ticksentry.streaming.ingest.start_quarantine` keeps them.
     """
 
     def __init__(self, folder: str, instruments: DataFrame, baselines: DataFrame, rules: MonitorRules = DEFAULT_RULES):
@@ -133,5 +181,5 @@ class SpikeBoard(_LiveSpikes):
     def result(self) -> DataFrame:
         return self.board.read()
 
-    def _publish(self, log: DataFrame, days: set[date]) -> None:
+    def _publish(self, log: DataFrame, days: set[date], batch_id: int) -> None:
         self.board.replace_days(spike_totals(log), days)

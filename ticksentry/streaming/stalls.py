@@ -1,6 +1,8 @@
 """Live alarms for feeds that stop delivering during trading hours."""
 
+from collections.abc import Callable
 from datetime import date, datetime, timezone
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,13 +10,13 @@ from pyspark.sql import functions as F
 from ticksentry.analytics.feed_health import minute_spans
 from ticksentry.config import SESSION_CLOSE, SESSION_OPEN
 from ticksentry.functions.clock import in_trading_hours, plus_seconds, seconds_between, session_time
-from ticksentry.operators.frames import literal_rows, sessions_of, stack
+from ticksentry.operators.frames import literal_rows, stack
 from ticksentry.operators.ticks import with_event_time
-from ticksentry.schemas import DATE, DOUBLE, FEED, FEED_KEY, LONG, STRING, TIMESTAMP, layout
+from ticksentry.operators.trading_days import trading_days_among
+from ticksentry.schemas import DATE, DOUBLE, FEED, FEED_KEY, HOLIDAYS, LONG, STRING, TIMESTAMP, layout
+from ticksentry.sinks.ledger import Ledger
 from ticksentry.sinks.tables import StoredTable
 from ticksentry.streaming.live import LiveJob
-from ticksentry.streaming.state import Ledger
-from ticksentry.workspace import materialize
 
 _MINUTES = layout(FEED, bucket_start=TIMESTAMP, first_time=TIMESTAMP, last_time=TIMESTAMP, ticks=LONG)
 _ALARMS = layout(
@@ -28,47 +30,76 @@ _ALARMS = layout(
 )
 
 
+def _add_minutes(minutes: DataFrame) -> DataFrame:
+    return minutes.groupBy(*FEED_KEY, "bucket_start").agg(
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), F.sum("ticks").alias("ticks")
+    )
+
+
 class StallAlarms(LiveJob):
-    """One alarm for each time that a feed is silent for more than ``patience_seconds``.
+    """One alarm for each time that a feed is silent for longer than its patience.
+
+    That is ``pace_multiple`` times the pause in which the feed has typically been found so far that day, but at least
+    ``patience_seconds`` and at most ten times as much.
 
-    Time is told by the newest tick of any feed, so an alarm appears while its feed is still silent, with a
-    null ``resumed_at``. Late ticks close or withdraw it. A feed that delivered in the previous session is
-    expected from the first tick of this one.
+    Time is told by the newest tick of any feed and by ``clock``, which gives the exchange's time. So an alarm appears
+    while its feed is still silent, with a null ``resumed_at``, and late ticks close or withdraw it. When all feeds stop
+    there is no batch, so call :meth:`check_clock` on a timer. A feed that delivered in the previous session is expected
+    in this one, from its first tick or, on a trading day without any, from the open.
 
     ``missed_ticks`` is what the feed would have sent at its pace of the day so far. From ``critical_ticks`` on,
     or if the feed hasn't started at all, a calm market can't explain the silence and the ``severity`` is
     ``critical`` instead of ``warning``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, patience_seconds: int = 60, critical_ticks: int = 20):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        patience_seconds: int = 60,
+        pace_multiple: float = 5,
+        critical_ticks: int = 20,
+        clock: Callable[[], datetime] | None = None,
+        holidays: DataFrame | None = None,
+    ):
         if patience_seconds < 60:
             raise ValueError("patience_seconds must be at least 60")
         super().__init__(folder)
         self.spark = spark
         self.patience_seconds = patience_seconds
+        self.pace_multiple = pace_multiple
         self.critical_ticks = critical_ticks
+        self.clock = clock
+        self.holidays = literal_rows(spark, [], HOLIDAYS) if holidays is None else holidays
         self.alarms = StoredTable(spark, f"{folder}/alarms", _ALARMS)
-        self._minutes = Ledger(spark, f"{folder}/minutes", _MINUTES)
+        self._minutes = Ledger(spark, f"{folder}/minutes", _MINUTES, _add_minutes)
+        self._writing = Lock()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_event_time(stream).where(in_trading_hours()).select(*FEED_KEY, "event_time")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        minutes = materialize(minute_spans(batch))
-        touched = set(sessions_of(minutes))
-        self._minutes.record(minutes, batch_id)
-        known = self._minutes.days()
-        # A session's feeds are the next one's expectation, so that one is restated too.
-        previous = {day: before for before, day in zip([None, *known], known) if touched & {day, before}}
-        self.alarms.replace_days(self._alarms(previous), previous)
+        with self._writing:
+            self._restate(set(self._minutes.record(minute_spans(batch), batch_id)))
+
+    def check_clock(self) -> DataFrame:
+        """Store today's alarms as they stand by the clock, and return those that are open."""
+        today = self.clock().date()
+        with self._writing:
+            if today in self._minutes.days() or trading_days_among([today], self.holidays):
+                self._restate({today})
+        return self.alarms.read([today]).where(F.col("resumed_at").isNull())
 
     def result(self) -> DataFrame:
         return self.alarms.read()
 
-    def stalled_at(self, now: datetime) -> DataFrame:
-        """The alarms open at the exchange time ``now``. When all feeds stop at once, only a timer can ask this."""
-        before = max((day for day in self._minutes.days() if day < now.date()), default=None)
-        return self._alarms({now.date(): before}, now.replace(tzinfo=timezone.utc)).where(F.col("resumed_at").isNull())
+    def _restate(self, touched: set[date]) -> None:
+        known = self._minutes.days()
+        before = {day: max((earlier for earlier in known if earlier < day), default=None) for day in {*known, *touched}}
+        # A session's feeds are the next one's expectation, so that one is restated too.
+        previous = {day: earlier for day, earlier in before.items() if touched & {day, earlier}}
+        now = self.clock().replace(tzinfo=timezone.utc) if self.clock else None
+        self.alarms.replace_days(self._alarms(previous, now), previous)
 
     def _expected_feeds(self, previous: dict[date, date | None]) -> DataFrame:
         """For each session, the feeds that have delivered in it or in the session before it."""
@@ -77,35 +108,32 @@ class StallAlarms(LiveJob):
         expecting = literal_rows(self.spark, pairs, layout(session_date=DATE, seen_on=DATE))
         return seen.join(expecting, "seen_on").select(*FEED_KEY).distinct()
 
-    def _alarms(self, previous: dict[date, date | None], now: datetime | None = None) -> DataFrame:
+    def _alarms(self, previous: dict[date, date | None], now: datetime | None) -> DataFrame:
         """The alarms of some sessions, each given with the session before it."""
-        minutes = (
-            self._minutes.read(previous)
-            .groupBy(*FEED_KEY, "bucket_start")
-            .agg(
-                F.min("first_time").alias("resumed_at"),
-                F.max("last_time").alias("last"),
-                F.sum("ticks").alias("ticks"),
-            )
-        )
+        minutes = _add_minutes(self._minutes.read(previous))
+        minutes = minutes.withColumnsRenamed({"first_time": "resumed_at", "last_time": "last"})
         market = minutes.groupBy("session_date").agg(F.min("resumed_at").alias("opened"), F.max("last").alias("newest"))
 
         # A row without a minute ends each expected feed's series; the silence before it is still open.
         series = Window.partitionBy(*FEED_KEY).orderBy(F.col("bucket_start").asc_nulls_last())
         opened = F.coalesce("opened", session_time(SESSION_OPEN))
         clock = F.least(F.greatest("newest", F.lit(now).cast("timestamp")), session_time(SESSION_CLOSE))
+        so_far = series.rowsBetween(Window.unboundedPreceding, -1)
         silences = (
             stack(minutes, self._expected_feeds(previous))
             .join(market, "session_date", "left")
             .withColumn("silent_since", F.coalesce(F.lag("last").over(series), opened))
-            .withColumn("sent", F.sum("ticks").over(series.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("sent", F.sum("ticks").over(so_far))
             .withColumn("silent_seconds", seconds_between("silent_since", F.coalesce("resumed_at", clock)))
+            .withColumn("squared_pauses", F.sum(F.pow("silent_seconds", 2)).over(so_far))
         )
-        pace = F.col("sent") / F.greatest(seconds_between(opened, "silent_since"), F.lit(60.0))
-        missed = pace * F.col("silent_seconds")
+        elapsed = F.greatest(seconds_between(opened, "silent_since"), F.lit(60.0))
+        missed = F.col("sent") / elapsed * F.col("silent_seconds")
+        paced = F.floor(self.pace_multiple * F.col("squared_pauses") / elapsed)
+        patience = F.least(F.greatest(paced, F.lit(self.patience_seconds)), F.lit(10 * self.patience_seconds))
         return (
-            silences.where(F.col("silent_seconds") > self.patience_seconds)
-            .withColumn("alarm_at", plus_seconds("silent_since", self.patience_seconds))
+            silences.where(F.col("silent_seconds") > patience)
+            .withColumn("alarm_at", plus_seconds("silent_since", patience))
             .withColumn("missed_ticks", missed)
             .withColumn("severity", F.when(missed < self.critical_ticks, "warning").otherwise("critical"))
             .select(_ALARMS.names)

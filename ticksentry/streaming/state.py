@@ -1,43 +1,19 @@
-"""The two ways in which live jobs partition their tables so that a batch can be written again."""
+"""Output tables that a live job restates an hour at a time."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticksentry.functions.clock import hour_of_day
-from ticksentry.schemas import INT, LONG, layout
-from ticksentry.sinks.tables import BY_SESSION, StoredTable
+from ticksentry.schemas import INT, layout
+from ticksentry.sinks.tables import StoredTable
 
 Hour = tuple[date, int]
 
 
-class Ledger:
-    """Rows filed by day and by the micro-batch that brought them."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = BY_SESSION):
-        self._table = StoredTable(spark, path, layout(schema, batch_id=LONG), (*partition_by, "batch_id"))
-
-    def record(self, rows: DataFrame, batch_id: int, clustered: bool = False) -> None:
-        """File a batch's rows, in place of any that an interrupted attempt at it left."""
-        self._table.replace(rows.withColumn("batch_id", F.lit(batch_id)), clustered=clustered)
-
-    def read(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of ``days``, by default all; with ``before``, only those of earlier batches."""
-        rows = self.read_numbered(days)
-        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
-
-    def read_numbered(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows of ``days``, each with its ``batch_id``."""
-        return self._table.read(days)
-
-    def days(self) -> list[date]:
-        """The days that have rows."""
-        return self._table.days()
-
-
 def days_of(hours: Iterable[Hour]) -> set[date]:
     """The days to which ``hours`` belong."""
     return {day for day, _ in hours}
@@ -62,18 +38,22 @@ class HourlyTable:
         self._moment = moment
 
     def with_hour(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``hour``. Where it is stored with the rows, :meth:`within` skips whole files by it."""
+        """Add the column ``hour``. Where it is stored with the rows, :meth:`among` skips whole files by it."""
         return rows.withColumn("hour", hour_of_day(self._moment))
 
     def hours_of(self, rows: DataFrame) -> set[Hour]:
         """The hours in which ``rows`` fall: at most 24 for each of their days."""
         return {tuple(hour) for hour in self.with_hour(rows).select(self._day, "hour").distinct().collect()}
 
-    def within(self, rows: DataFrame, hours: set[Hour]) -> DataFrame:
-        """Those of ``rows`` whose day and ``hour`` are among ``hours``."""
+    def among(self, hours: set[Hour]) -> Column:
+        """Whether a row's day and ``hour`` are among ``hours``."""
         numbers = [(day - date(1970, 1, 1)).days * 24 + hour for day, hour in hours]
         on_any_day = F.col("hour").isin({hour for _, hour in hours})
-        return rows.where(on_any_day & (F.unix_date(self._day) * 24 + F.col("hour")).isin(numbers))
+        return on_any_day & (F.unix_date(self._day) * 24 + F.col("hour")).isin(numbers)
+
+    def read_hours(self, hours: set[Hour]) -> DataFrame:
+        """The rows of ``hours``."""
+        return self._table.read(days_of(hours)).where(self.among(hours)).drop("hour")
 
     def restate(self, rows: DataFrame, hours: set[Hour]) -> None:
         """Make ``rows`` all that the table holds for ``hours``."""

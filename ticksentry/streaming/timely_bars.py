@@ -6,20 +6,25 @@ from pyspark.sql import functions as F
 from ticksentry.config import check_width
 from ticksentry.functions.arithmetic import sum_if
 from ticksentry.functions.clock import plus_seconds, time_bucket
-from ticksentry.operators.bars import add_sums, bar_sums, finish_bars
+from ticksentry.operators.bars import add_sums, bar_sums, finish_bars, fold_feed_sums
 from ticksentry.operators.feed_logs import closing_rows
 from ticksentry.operators.frames import sessions_of
 from ticksentry.operators.joins import lookup_join
 from ticksentry.operators.ticks import clean_ticks
 from ticksentry.schemas import FEED, FEED_BAR_SUMS, FEED_BARS, FEED_KEY, LONG, TIMESTAMP, layout
 from ticksentry.session import concurrently
+from ticksentry.sinks.ledger import BatchLog, Ledger
 from ticksentry.streaming.live import LiveJob
-from ticksentry.streaming.state import Ledger
 from ticksentry.workspace import materialize
 
 _FEED_PROGRESS = layout(FEED, reached=TIMESTAMP, ticks=LONG, dropped_ticks=LONG)
 
 
+def _add_progress(progress: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("ticks", "dropped_ticks")]
+    return progress.groupBy(*FEED_KEY).agg(F.max("reached").alias("reached"), *totals)
+
+
 class TimelyBars(LiveJob):
     """Each feed's bars from a stream of raw ticks that delivers every feed's rows in log order.
 
@@ -36,9 +41,9 @@ class TimelyBars(LiveJob):
         self.instruments = instruments
         self.minutes = minutes
         self.wait_seconds = wait_seconds
-        self.bars = Ledger(spark, f"{self.folder}/bars", FEED_BARS)
-        self._sums = Ledger(spark, f"{self.folder}/sums", FEED_BAR_SUMS)
-        self._progress = Ledger(spark, f"{self.folder}/progress", _FEED_PROGRESS)
+        self.bars = BatchLog(spark, f"{self.folder}/bars", FEED_BARS)
+        self._progress = Ledger(spark, f"{self.folder}/progress", _FEED_PROGRESS, _add_progress)
+        self._sums = Ledger(spark, f"{self.folder}/sums", layout(FEED_BAR_SUMS, reached=TIMESTAMP), self._still_open)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_ticks(stream.where(F.col("ts_ns").isNotNull())).drop("ref_a")
@@ -68,8 +73,12 @@ class TimelyBars(LiveJob):
 
     def dropped(self) -> DataFrame:
         """Per session and feed, the timed ``ticks`` received so far and the ``dropped_ticks`` among them."""
-        totals = [F.sum(name).alias(name) for name in ("ticks", "dropped_ticks")]
-        return self._progress.read().groupBy(*FEED_KEY).agg(*totals)
+        return _add_progress(self._progress.read()).drop("reached")
+
+    def _still_open(self, sums: DataFrame) -> DataFrame:
+        """Of the sums of finished batches, those whose buckets these same batches haven't closed."""
+        clocked = lookup_join(sums, self._clocks(sums, "clock"), FEED_KEY, salt_by=["token", "bucket_start"])
+        return fold_feed_sums(clocked.where(~self._closed_by(F.col("clock"))), F.max("reached").alias("reached"))
 
     def _sums_by_lateness(self, batch: DataFrame, closers: DataFrame) -> DataFrame:
         """A batch's sums per feed, apart for the ticks that came ``late``: after this or an earlier batch closed."""

@@ -13,13 +13,14 @@ from ticksentry.functions.clock import (
     plus_seconds,
     time_bucket,
 )
-from ticksentry.operators.frames import sessions_of, stack
+from ticksentry.operators.frames import stack
 from ticksentry.operators.signals import is_spike, require_unique, scale_baselines
 from ticksentry.operators.ticks import TICK_ORDER, priced_trades
 from ticksentry.schemas import DATE, FEED, INT, LONG, STRING, TIMESTAMP, TOKEN_DAY, layout
+from ticksentry.sinks.ledger import Ledger
 from ticksentry.sinks.tables import StoredTable
 from ticksentry.streaming.live import LiveJob
-from ticksentry.streaming.state import HourlyTable, Ledger, days_of
+from ticksentry.streaming.state import HourlyTable, days_of
 from ticksentry.workspace import materialize
 
 _LAST_TRADES = layout(
@@ -93,7 +94,7 @@ class SlidingSpikes(LiveJob):
         norms = scale_baselines(baselines, rules.minutes).where(F.col("base_trades") > 0)
         self.watched = instruments.join(norms, "symbol")
         self.spikes = HourlyTable(spark, f"{self.folder}/spikes", _SPANS, day="span_date", moment="span_start")
-        self._spans = Ledger(spark, f"{self.folder}/spans", layout(_SPANS, hour=INT), partition_by=["span_date"])
+        self._spans = Ledger(spark, f"{self.folder}/spans", layout(_SPANS, hour=INT), self._by_hour, day="span_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return priced_trades(stream).where(on_session_date()).select("token", "event_time", "qty")
@@ -110,12 +111,15 @@ class SlidingSpikes(LiveJob):
         added = materialize(self._add_up(spans))
         hours = self.spikes.hours_of(added)
         self._spans.record(self.spikes.with_hour(added), batch_id)
-        totals = self._add_up(self.spikes.within(self._spans.read(days_of(hours)), hours))
+        totals = self._add_up(self._spans.read(days_of(hours)).where(self.spikes.among(hours)))
         self.spikes.restate(totals.where(is_spike(self.rules.spike_multiple, count="trades")), hours)
 
     def result(self) -> DataFrame:
         return self.spikes.read().drop("span_date")
 
+    def _by_hour(self, spans: DataFrame) -> DataFrame:
+        return self.spikes.with_hour(self._add_up(spans)).orderBy("hour")
+
     @staticmethod
     def _add_up(spans: DataFrame) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in ("trades", "traded_qty")]
@@ -125,7 +129,8 @@ class SlidingSpikes(LiveJob):
 class TradeBursts(LiveJob):
     """Runs of at least ``min_trades`` trades of a token, each within ``gap_seconds`` of the one before.
 
-    Runs of every length are kept, because a late trade can unite two short ones.
+    Runs of every length are kept, because a late trade can unite two short ones. A batch restates only the tokens that
+    traded in it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 10, min_trades: int = 20):
@@ -133,7 +138,7 @@ class TradeBursts(LiveJob):
         self.gap_seconds = gap_seconds
         self.min_trades = min_trades
         self.bursts = StoredTable(spark, f"{folder}/bursts", _BURSTS)
-        self._runs = Ledger(spark, f"{folder}/runs", _BURSTS)
+        self._runs = Ledger(spark, f"{folder}/runs", _BURSTS, self._unite)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return priced_trades(stream).where(on_session_date()).select(*TOKEN_DAY, "event_time", "price", "qty")
@@ -149,9 +154,11 @@ class TradeBursts(LiveJob):
             F.max("price").alias("high_price"),
         )
         runs = materialize(self._unite(periods))
-        days = sessions_of(runs)
-        self._runs.record(runs, batch_id)
-        self.bursts.replace(self._unite(self._runs.read(days)).where(F.col("trades") >= self.min_trades))
+        days = self._runs.record(runs, batch_id)
+        touched = self._unite(self._runs.read(days).join(runs, list(TOKEN_DAY), "left_semi"))
+        self.bursts.recover()
+        others = self.bursts.read(days).join(runs, list(TOKEN_DAY), "left_anti")
+        self.bursts.rewrite(stack(others, touched.where(F.col("trades") >= self.min_trades)))
 
     def result(self) -> DataFrame:
         return self.bursts.read()

@@ -1,10 +1,10 @@
 """The low-latency monitor, on Spark's own state store and watermark.
 
 Every bar, spike and alert is appended once and never restated. The price is that ticks behind the
-watermark are dropped; :mod:`ticksentry.streaming.monitor` counts those too.
+watermark are dropped, and only their number is kept; in :mod:`ticksentry.streaming.monitor` they count too.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,16 +15,26 @@ from pyspark.sql.types import StructType
 
 from ticksentry.config import DEFAULT_RULES, MonitorRules, check_width
 from ticksentry.operators.bars import bar_measures, finish_bars
+from ticksentry.operators.frames import literal_rows
 from ticksentry.operators.signals import alerts_of, detect_spikes, flag_alerts, require_unique
 from ticksentry.operators.ticks import clean_ticks, decode, union_feeds
-from ticksentry.schemas import ALERTS, BARS, SPIKES, TOKEN_DAY
+from ticksentry.schemas import ALERTS, BARS, LONG, SPIKES, TOKEN_DAY, layout
 from ticksentry.session import ship_with_tasks
 from ticksentry.sinks.tables import StoredTable
-from ticksentry.streaming.live import append_stream
+from ticksentry.streaming.live import append_stream, await_all
 
 ship_with_tasks(__name__)
 
 _DAY_MILLIS = 86_400_000
+_DROPPED = layout(batch_id=LONG, dropped_rows=LONG)
+
+
+def per_feed(stream: DataFrame, feed_ids: Iterable[int]) -> list[DataFrame]:
+    """A stream of raw ticks as one stream per feed. A tick of any other feed fails the query."""
+    feed, feed_ids = F.col("feed_id"), sorted(set(feed_ids))
+    complaint = F.raise_error(F.format_string("feed %d has no watermark of its own", feed)).cast("boolean")
+    first = F.when(feed.isin(feed_ids), feed.isin(feed_ids[:1])).otherwise(complaint)
+    return [stream.where(first), *(stream.where(feed == feed_id) for feed_id in feed_ids[1:])]
 
 
 def watermarked_bars(
@@ -32,8 +42,8 @@ def watermarked_bars(
 ) -> DataFrame:
     """A stream of closed bars from streams of raw ticks.
 
-    Each stream has its own watermark and the slowest one decides, so give every feed its own stream if
-    they can lag behind each other. An idle stream then holds all bars back.
+    Each stream has its own watermark and the slowest one decides, so with :func:`per_feed` a lagging feed loses
+    nothing. An idle stream holds all bars back.
     """
     ticks = decode(union_feeds(*[clean_ticks(feed).withWatermark("event_time", delay) for feed in feeds]))
     sums = ticks.groupBy(F.window("event_time", f"{check_width(minutes)} minutes"), *TOKEN_DAY).agg(*bar_measures())
@@ -68,11 +78,6 @@ def running_alerts(spikes: DataFrame, rules: MonitorRules = DEFAULT_RULES) -> Da
     return alerts_of(flag_alerts(numbered, rules))
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """How many late rows, partly pre-aggregated, the query's recent batches have dropped."""
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-
-
 class WatermarkedMonitor:
     """Three chained queries, each with its own checkpoint, that fill ``bars``, ``spikes`` and ``alerts``.
 
@@ -89,6 +94,8 @@ class WatermarkedMonitor:
         self.bars = StoredTable(self.spark, f"{self.folder}/bars", BARS)
         self.spikes = StoredTable(self.spark, f"{self.folder}/spikes", SPIKES)
         self.alerts = StoredTable(self.spark, f"{self.folder}/alerts", ALERTS)
+        self.dropped = StoredTable(self.spark, f"{self.folder}/dropped", _DROPPED, ["batch_id"])
+        self._reported = -1
 
     def start_bars(
         self, feeds: Sequence[DataFrame], delay: str = "0 seconds", every: str | None = None
@@ -97,6 +104,23 @@ class WatermarkedMonitor:
         bars = watermarked_bars(feeds, self.instruments, self.rules.minutes, delay)
         return append_stream(bars, self.bars, f"{self.folder}/checkpoints/bars", every)
 
+    def record_drops(self, bars: StreamingQuery) -> None:
+        """Store in ``dropped`` how many late rows, partly summed, each new batch of the bars query has dropped.
+
+        Spark remembers only its latest batches, so call this regularly while the query runs.
+        """
+        for batch in bars.recentProgress:
+            rows = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if rows and batch.batchId > self._reported:
+                self.dropped.replace(literal_rows(self.spark, [(batch.batchId, rows)], _DROPPED))
+                self._reported = batch.batchId
+
+    def catch_up_bars(self, feeds: Sequence[DataFrame], delay: str = "0 seconds") -> DataFrame:
+        """Run the first stage over all that has landed so far, and return the bars."""
+        query = self.start_bars(feeds, delay)
+        await_all([query], lambda: self.record_drops(query))
+        return self.bars.read()
+
     def start_spikes(self, every: str | None = None) -> StreamingQuery:
         """Append the spikes among new bars."""
         spikes = detect_spikes(self._follow(self.bars), self.baselines, self.rules)
@@ -111,12 +135,12 @@ class WatermarkedMonitor:
         return running_alerts(self._follow(self.spikes), self.rules)
 
     def start(self, feeds: Sequence[DataFrame], delay: str, every: str) -> list[StreamingQuery]:
-        """Start all stages, each polling at the interval ``every``."""
+        """Start all stages, the bars first, each polling at the interval ``every``."""
         return [self.start_bars(feeds, delay, every), self.start_spikes(every), self.start_alerts(every)]
 
     def catch_up(self, feeds: Sequence[DataFrame], delay: str = "0 seconds") -> DataFrame:
         """Run the stages in turn over all that has landed so far, and return the alerts."""
-        self.start_bars(feeds, delay).awaitTermination()
+        self.catch_up_bars(feeds, delay)
         self.start_spikes().awaitTermination()
         self.start_alerts().awaitTermination()
         return self.alerts.read()
