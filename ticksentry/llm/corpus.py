@@ -7,6 +7,8 @@ from ticksentry.operators.frames import spare_name
 from ticksentry.operators.joins import lookup_join
 
 IDENTITY = "struct<doc_id: long, text_hash: long>"
+# A row stands for a whole text or passage, so joins split a group of copies into lanes early.
+LANE_ROWS = 200
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

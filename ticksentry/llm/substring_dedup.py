@@ -12,25 +12,38 @@ words, and a stretch runs from ``lo`` up to ``hi``.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from ticksentry.llm.arrays import binary_array, list_array, offsets_of, owners, ranges, text_slices, whole_groups
+from pyspark.sql.types import StructType
+
+from ticksentry.llm.arrays import (
+    binary_array,
+    list_array,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    text_slices,
+    whole_groups,
+)
 from ticksentry.llm.compact_windows import PassageRule, agreeing_stretches, hashed_words, shared_windows
-from ticksentry.llm.corpus import doc_id, whole_text
+from ticksentry.llm.corpus import LANE_ROWS, doc_id, whole_text
 from ticksentry.llm.passages import choose_probes, least_share, shared_passages
 from ticksentry.llm.words import Words, caseless, code_points, shingles
 from ticksentry.operators.joins import lookup_join, salted_join
+from ticksentry.schemas import LONG, STRING, layout
 from ticksentry.workspace import materialize
 
 # Doubts are first tried against this many holders of a shingle, and then against so many times more on each pass.
 FIRST_HOLDERS, HOLDER_GROWTH = 8, 16
 _TEXT = ["doc", "text_hash"]
 _STRETCH = [*_TEXT, "lo", "hi"]
+_INTERVALS = layout(doc=LONG, lo=LONG, hi=LONG, source=LONG, source_lo=LONG, source_hi=LONG)
 _WORD_BYTES = 4
 
 
@@ -45,49 +58,53 @@ def _structs(lists: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
     return lists.value_lengths().fill_null(0).to_numpy(), pa.RecordBatch.from_struct_array(lists.flatten())
 
 
-def _joined_intervals(batch: pa.RecordBatch, kind: str, rule: PassageRule) -> pa.RecordBatch:
-    """Stretches in which enough min-hashes agree: with any document (``region``), with earlier ones (``late``) or
-    with a single earlier one (``candidate``, which also tells where to look in that source)."""
-    windows = {name: batch[name].to_numpy() for name in batch.schema.names}
-    if kind != "region":
-        late = np.flatnonzero(windows["source"] < windows["doc"])
-        windows = {name: column[late] for name, column in windows.items()}
-    group = np.unique(windows["doc"], return_inverse=True)[1]
-    if kind == "candidate":
-        group = np.unique(group << 32 | np.unique(windows["source"], return_inverse=True)[1], return_inverse=True)[1]
-    origin = (2 * group + 1) << 31
-    lo, hi = agreeing_stretches(windows, origin, rule, margin=0 if kind == "late" else rule.span)
-
-    stretch = np.searchsorted(lo, origin + windows["at"], "right") - 1
-    inside = np.flatnonzero(origin + windows["at"] < np.append(hi, 0)[stretch])
-    shift = (windows["source_at"] - windows["at"])[inside]
-    least, most = np.full(len(lo), 1 << 30), np.full(len(lo), -(1 << 30))
-    np.minimum.at(least, stretch[inside], shift)
-    np.maximum.at(most, stretch[inside], shift)
-    example = np.unique(group, return_index=True)[1][lo >> 32]
-    lo, hi = np.maximum(lo - origin[example], 0), hi - origin[example] + rule.shingle_words - 1
-    columns = {
-        "kind": pa.repeat(kind, len(lo)),
-        "doc": windows["doc"][example],
-        "lo": lo,
-        "hi": hi,
-        "source": windows["source"][example],
-        "source_lo": lo + np.minimum(least, most),
-        "source_hi": hi + np.maximum(least, most),
-    }
-    return pa.record_batch(columns)
+def _joined_intervals(windows: pa.RecordBatch, by: list[str], margin: int, rule: PassageRule) -> pa.RecordBatch:
+    """For windows that are sorted by the columns ``by``, each group's stretches in which enough of them agree.
+
+    Grouped by ``source``, a stretch also tells where to look in that.
+    """
+    columns = {name: windows[name].to_numpy() for name in windows.schema.names}
+    groups = run_offsets(*(columns[name] for name in by))
+    origin = (2 * owners(np.diff(groups)) + 1) << 31
+    lo, hi = agreeing_stretches(columns, origin, rule, margin)
+    first = groups[lo >> 32]
+    found = {name: columns[name][first] for name in by}
+    found |= {"lo": np.maximum(lo - origin[first], 0), "hi": hi - origin[first] + rule.shingle_words - 1}
+    if "source" in by:
+        stretch = np.searchsorted(lo, origin + columns["at"], "right") - 1
+        inside = origin + columns["at"] < np.append(hi, 0)[stretch]
+        stretch, shift = stretch[inside], (columns["source_at"] - columns["at"])[inside]
+        least, most = np.full(len(lo), 1 << 30, np.int32), np.full(len(lo), -(1 << 30), np.int32)
+        np.minimum.at(least, stretch, shift)
+        np.maximum.at(most, stretch, shift)
+        found["source_lo"] = found["lo"] + np.minimum(least, most)
+        found["source_hi"] = found["hi"] + np.maximum(least, most)
+    return pa.record_batch({name: found.get(name, pa.nulls(len(lo), pa.int64())) for name in _INTERVALS.names})
+
+
+def _per_doc(windows: DataFrame, join: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType) -> DataFrame:
+    ordered = windows.drop("key").repartition("doc").sortWithinPartitions("doc")
+    return ordered.mapInArrow(lambda batches: map(join, whole_groups(batches, "doc")), schema)
 
 
 def _stretches(windows: DataFrame, rule: PassageRule) -> DataFrame:
-    def join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "doc"):
-            yield from (_joined_intervals(batch, kind, rule) for kind in ("region", "late", "candidate"))
+    """By ``kind``, the stretches that agree with any documents (``region``), with earlier ones (``late``) and with a
+    single earlier one (``candidate``)."""
+
+    def join(batch: pa.RecordBatch) -> pa.RecordBatch:
+        late = batch.filter(pc.less(batch["source"], batch["doc"]))
+        by_source = late.take(np.lexsort([late["source"], late["doc"]]))
+        kinds = {
+            "region": _joined_intervals(batch, ["doc"], rule.span, rule),
+            "late": _joined_intervals(late, ["doc"], 0, rule),
+            "candidate": _joined_intervals(by_source, ["doc", "source"], rule.span, rule),
+        }
+        return pa.concat_batches(rows.append_column("kind", pa.repeat(kind, len(rows))) for kind, rows in kinds.items())
 
     holder = F.struct(F.col("doc").alias("source"), F.col("at").alias("source_at"))
     firsts = windows.groupBy("key").agg(F.min(holder).alias("first")).select("key", "first.*")
-    by_doc = salted_join(windows, firsts, ["key"], salt_by=["doc"]).drop("key").repartition("doc")
-    schema = "kind string, doc long, lo long, hi long, source long, source_lo long, source_hi long"
-    return by_doc.sortWithinPartitions("doc").mapInArrow(join_intervals, schema)
+    sourced = salted_join(windows, firsts, ["key"], salt_by=["doc"], lane_rows=LANE_ROWS)
+    return _per_doc(sourced, join, layout(_INTERVALS, kind=STRING))
 
 
 def _regions(texts: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -144,7 +161,7 @@ def _verified(candidates: DataFrame, regions: DataFrame, rule: PassageRule) -> D
     asking = candidates.join(regions, "doc").where(_overlaps(F.col("lo"), F.col("hi")))
     asking = asking.select(*_TEXT, "source", "source_lo", "source_hi", _excerpt("lo", "hi").alias("own"))
     sources = regions.select(F.col("doc").alias("source"), F.col("doc_id").alias("source_id"), "origin", "words")
-    pairs = salted_join(asking, sources, ["source"], salt_by=["doc"], keyed_as=candidates)
+    pairs = salted_join(asking, sources, ["source"], salt_by=["doc"], lane_rows=LANE_ROWS, keyed_as=candidates)
     pairs = pairs.where(_overlaps(F.col("source_lo"), F.col("source_hi")))
     pairs = pairs.select(*_TEXT, "source_id", "own", _excerpt("source_lo", "source_hi").alias("other"))
     schema = "doc long, text_hash long, source_id long, lo long, hi long, source_word long, similarity double"
@@ -165,8 +182,17 @@ def _holds_shingle(rule: PassageRule) -> Column:
     return F.col("at").between(F.col("lo"), F.col("hi") - rule.shingle_words)
 
 
-def _occurrences(doubts: DataFrame, windows: DataFrame, regions: DataFrame, rule: PassageRule) -> DataFrame:
-    """Every ``shingle``, ``at`` its place, of the regions that share a min-hash with a doubt."""
+def _related(doubts: DataFrame, windows: DataFrame, regions: DataFrame, rule: PassageRule) -> DataFrame:
+    """The parts of the regions in which enough min-hashes agree with doubts: these, and all their sources."""
+    keys = doubts.select(F.explode("keys").alias("key"))
+    holders = lookup_join(windows, keys, ["key"], salt_by=["doc"], how="left_semi")
+    stretches = _per_doc(holders, lambda batch: _joined_intervals(batch, ["doc"], 0, rule), _INTERVALS)
+    parts = stretches.join(regions, "doc").where(_overlaps(F.col("lo"), F.col("hi")))
+    return parts.select(*_TEXT, "doc_id", _excerpt("lo", "hi").alias("part")).select(*_TEXT, "doc_id", "part.*")
+
+
+def _occurrences(regions: DataFrame, rule: PassageRule) -> DataFrame:
+    """Every ``shingle`` of the regions, ``at`` its place."""
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, column="words"):
@@ -175,11 +201,7 @@ def _occurrences(doubts: DataFrame, windows: DataFrame, regions: DataFrame, rule
             rows = batch.select(_TEXT).take(owners(counts)).append_column("at", ranges(np.array(origins), counts))
             yield rows.append_column("shingle", np.concatenate(hashes).view(np.int64))
 
-    keys = doubts.select(F.explode("keys").alias("key"))
-    places = lookup_join(windows, keys, ["key"], salt_by=["doc"], how="left_semi").selectExpr("doc AS holder", "at")
-    holding = (F.col("doc") == F.col("holder")) & _overlaps(F.col("at"), F.col("at") + 1)
-    related = regions.join(places, holding, "left_semi")
-    return related.mapInArrow(spell_out, "doc long, text_hash long, at long, shingle long")
+    return regions.mapInArrow(spell_out, "doc long, text_hash long, at long, shingle long")
 
 
 def _probes(known: DataFrame, limit: int, rule: PassageRule) -> DataFrame:
@@ -194,7 +216,8 @@ def _probes(known: DataFrame, limit: int, rule: PassageRule) -> DataFrame:
             columns = batch.select(_STRETCH).take(owners(counts)[chosen]).columns + flat.take(chosen).columns
             yield pa.record_batch(columns, [*_STRETCH, *flat.schema.names])
 
-    listed = known.groupBy(_STRETCH).agg(F.sort_array(F.collect_list(F.struct("at", "holders", "shingle"))).alias("known"))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "holders", "shingle")))
+    listed = known.groupBy(_STRETCH).agg(in_order.alias("known"))
     enough = listed.where(F.size("known") >= math.floor(least_share(rule) * rule.span))
     return enough.mapInArrow(choose, "doc long, text_hash long, lo long, hi long, at long, holders long, shingle long")
 
@@ -213,11 +236,13 @@ def _partners(probes: DataFrame, occurrences: DataFrame, limit: int, rule: Passa
     )
 
 
-def _settled(doubts: DataFrame, passages: DataFrame, occurrences: DataFrame, regions: DataFrame, rule: PassageRule):
+def _settled(doubts: DataFrame, passages: DataFrame, regions: DataFrame, rule: PassageRule) -> DataFrame:
     """``passages`` plus those found in the doubts. Shingles whose holders have all been tried drop out after a pass."""
+    occurrences = materialize(_occurrences(regions, rule))
     counted = occurrences.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc").alias("earliest"))
     asked = lookup_join(occurrences, doubts, _TEXT, salt_by=["at"]).where(_holds_shingle(rule))
-    known = salted_join(asked, counted.where("holders > 1"), ["shingle"], salt_by=["doc"], keyed_as=occurrences)
+    repeated = counted.where("holders > 1")
+    known = salted_join(asked, repeated, ["shingle"], salt_by=["doc"], lane_rows=LANE_ROWS, keyed_as=occurrences)
     known = materialize(known.where(F.col("earliest") < F.col("doc")))
     open_shingles, limit = known, FIRST_HOLDERS
     while not (probes := materialize(_probes(open_shingles, limit, rule))).isEmpty():
@@ -240,8 +265,7 @@ def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     inside = inside.where((F.col("at") + F.col("ties") >= F.col("lo")) & (F.col("at") < F.col("hi")))
     keyed = inside.groupBy(_STRETCH).agg(F.collect_set("key").alias("keys"))
     doubts = materialize(keyed.where(F.size("keys") >= rule.min_agreeing))
-    occurrences = materialize(_occurrences(doubts, windows, regions, rule))
-    return _settled(doubts.drop("keys"), passages, occurrences, regions, rule)
+    return _settled(doubts.drop("keys"), passages, materialize(_related(doubts, windows, regions, rule)), rule)
 
 
 def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
