@@ -192,16 +192,20 @@ def _related(doubts: DataFrame, windows: DataFrame, regions: DataFrame, rule: Pa
 
 
 def _occurrences(regions: DataFrame, rule: PassageRule) -> DataFrame:
-    """Every ``shingle`` of the regions, ``at`` its place."""
+    """Every ``shingle`` of the regions, ``at`` its place. Its first occurrence in a region also has its ``last_at``."""
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, column="words"):
             origins, hashes = zip(*_shingles_of(batch, rule))
             counts = np.array([len(region) for region in hashes])
-            rows = batch.select(_TEXT).take(owners(counts)).append_column("at", ranges(np.array(origins), counts))
-            yield rows.append_column("shingle", np.concatenate(hashes).view(np.int64))
+            row, at, shingle = owners(counts), ranges(np.array(origins), counts), np.concatenate(hashes).view(np.int64)
+            order, last_at = np.argsort(shingle, kind="stable"), np.full(len(at), -1)
+            repeats = run_offsets(shingle[order], row[order])
+            last_at[order[repeats[:-1]]] = at[order[repeats[1:] - 1]]
+            columns = [*batch.select(_TEXT).take(row).columns, shingle, at, pa.array(last_at, mask=last_at < 0)]
+            yield pa.record_batch(columns, [*_TEXT, "shingle", "at", "last_at"])
 
-    return regions.mapInArrow(spell_out, "doc long, text_hash long, at long, shingle long")
+    return regions.mapInArrow(spell_out, "doc long, text_hash long, shingle long, at long, last_at long")
 
 
 def _probes(known: DataFrame, limit: int, rule: PassageRule) -> DataFrame:
@@ -224,22 +228,29 @@ def _probes(known: DataFrame, limit: int, rule: PassageRule) -> DataFrame:
 
 def _partners(probes: DataFrame, occurrences: DataFrame, limit: int, rule: PassageRule) -> DataFrame:
     """Candidates from all earlier holders of a probe that has at most ``limit``, else from that many early ones."""
-    held = lookup_join(occurrences, probes.select("shingle", "holders").distinct(), ["shingle"], ["doc"], sized_as=probes)
-    lane = F.when(F.col("holders") <= limit, F.xxhash64("doc", "at")).otherwise(F.pmod(F.xxhash64("doc"), F.lit(limit)))
-    holder = F.struct(F.col("doc").alias("source"), F.col("at").alias("source_at"))
+    wanted = probes.select("shingle", "holders").distinct()
+    held = lookup_join(occurrences.dropna(), wanted, ["shingle"], salt_by=["doc"], sized_as=probes)
+    lane = F.when(F.col("holders") <= limit, F.xxhash64(*_TEXT, "at")).otherwise(F.pmod(F.xxhash64("doc"), limit))
+    holder = F.struct(F.col("doc").alias("source"), "at", "last_at")
     tried = held.groupBy("shingle", lane).agg(F.min(holder).alias("first")).select("shingle", "first.*")
-    pairs = salted_join(probes, tried, ["shingle"], salt_by=["doc"]).where(F.col("source") < F.col("doc"))
-    shift = F.col("source_at") - F.col("at")
-    return pairs.groupBy("doc", "lo", "hi", "source").agg(
-        F.min(F.col("lo") + shift - rule.span).alias("source_lo"),
-        F.max(F.col("hi") + shift + rule.span).alias("source_hi"),
+    asking = probes.groupBy("doc", "lo", "hi", "shingle").agg(
+        F.max(F.col("at") - F.col("lo")).alias("before"), F.max(F.col("hi") - F.col("at")).alias("after")
+    )
+    pairs = salted_join(asking, tried, ["shingle"], salt_by=["doc"], lane_rows=LANE_ROWS, keyed_as=probes)
+    return (
+        pairs.where(F.col("source") < F.col("doc"))
+        .groupBy("doc", "lo", "hi", "source")
+        .agg(
+            F.min(F.col("at") - F.col("before") - rule.span).alias("source_lo"),
+            F.max(F.col("last_at") + F.col("after") + rule.span).alias("source_hi"),
+        )
     )
 
 
 def _settled(doubts: DataFrame, passages: DataFrame, regions: DataFrame, rule: PassageRule) -> DataFrame:
     """``passages`` plus those found in the doubts. Shingles whose holders have all been tried drop out after a pass."""
     occurrences = materialize(_occurrences(regions, rule))
-    counted = occurrences.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc").alias("earliest"))
+    counted = occurrences.groupBy("shingle").agg(F.count("last_at").alias("holders"), F.min("doc").alias("earliest"))
     asked = lookup_join(occurrences, doubts, _TEXT, salt_by=["at"]).where(_holds_shingle(rule))
     repeated = counted.where("holders > 1")
     known = salted_join(asked, repeated, ["shingle"], salt_by=["doc"], lane_rows=LANE_ROWS, keyed_as=occurrences)
