@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksentry.llm.arrays import gathered, overlap_groups, ranges, run_offsets, text_slices
-from ticksentry.llm.words import Words, caseless, code_points, hashes_of, scrambled, shingles
+from ticksentry.llm.words import Words, caseless, code_points, scrambled, shingles
 
 # A bucket holds the windows of about this much text, and a task deals windows into at most 2 ** FAN_OUT_BITS buckets.
 BUCKET_TEXT_BYTES = 8 << 20
@@ -61,8 +61,7 @@ class PassageRule:
 def hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words of the texts, and a 32-bit hash of each."""
     words = Words.of(*code_points(texts, caseless))
-    distinct, index = words.vocabulary()
-    return words, hashes_of(distinct).astype(np.uint32).take(index)
+    return words, words.hashes().astype(np.uint32)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -111,7 +110,9 @@ def compact_windows(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray, ru
     return np.concatenate(found)
 
 
-def agreeing_stretches(windows: dict[str, np.ndarray], origin: np.ndarray, rule: PassageRule, margin: int) -> np.ndarray:
+def agreeing_stretches(
+    windows: dict[str, np.ndarray], origin: np.ndarray, rule: PassageRule, margin: int
+) -> np.ndarray:
     """The interval join: the stretches covered by subsequences that lie in at least ``min_agreeing`` of the windows.
 
     Windows with the same ``origin`` belong together, and positions are counted from it. Subsequences of the least
@@ -137,7 +138,7 @@ def _mark_shared(windows: np.ndarray) -> np.ndarray:
     """Mark the windows whose key occurs in several documents, and tell which belong to their key's first document."""
     order = np.argsort(windows["key"])
     groups, docs = run_offsets(windows["key"][order]), windows["doc"][order]
-    lowest, highest = (np.repeat(pick.reduceat(docs, groups[:-1]), np.diff(groups)) for pick in (np.minimum, np.maximum))
+    lowest, highest = (end.reduceat(docs, groups[:-1]).repeat(np.diff(groups)) for end in (np.minimum, np.maximum))
     windows["shared"][order[lowest != highest]] = True
     leading = np.zeros(len(windows), bool)
     leading[order] = docs == lowest

@@ -11,6 +11,7 @@ import xxhash
 from ticksentry.llm.arrays import binary_array, flat_bytes, offsets_of, true_runs
 
 SPACE = ord(" ")
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def is_blank(data: np.ndarray) -> np.ndarray:
@@ -71,6 +72,12 @@ class Words:
         starts, ends = true_runs(codes != SPACE, offsets)
         return cls(codes, offsets[:-1], starts, ends, np.searchsorted(starts, offsets))
 
+    def hashes(self) -> np.ndarray:
+        """A polynomial hash of each word, scaled so that it doesn't depend on where the word stands."""
+        powers = np.cumprod(np.broadcast_to(np.uint64(_MULTIPLIER), len(self.codes)))
+        sums = np.add.reduceat((self.codes ^ SPACE) * powers, self.starts)
+        return scrambled(sums * powers[::-1][self.starts] * np.uint64(pow(_MULTIPLIER, -len(self.codes), 1 << 64)))
+
     def vocabulary(self) -> tuple[list[bytes], np.ndarray]:
         """The raw bytes of the distinct words, and every word's index among them."""
         words = binary_array(self.codes[self.codes != SPACE], offsets_of(self.ends - self.starts)).dictionary_encode()
@@ -95,6 +102,6 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     count = max(0, len(hashes) - width + 1)
     total = np.zeros(count, np.uint64)
     for step in range(width):
-        total *= np.uint64(0x9E3779B97F4A7C15)
+        total *= np.uint64(_MULTIPLIER)
         total += hashes[step : step + count]
     return scrambled(total)
