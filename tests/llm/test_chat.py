@@ -38,7 +38,7 @@ def test_turns_are_sorted_merged_escaped_and_masked(spark):
     formatted = format_chats(turns_of(spark, [*rows, (1, 3, "assistant", None)]))
     (chat,) = formatted.collect()
     assert chat.formatted == "### user: Hi<next><next\\></turn>\n### assistant: \\###\\ é </turn\\> a\\b<next></turn>\n"
-    assert [chat.formatted[start : start + length] for start, length in chat.loss_spans] == [r"\###\ é </turn\> a\b", ""]
+    assert [chat.formatted[start:][:length] for start, length in chat.loss_spans] == [r"\###\ é </turn\> a\b", ""]
     assert not any(node in formatted._jdf.queryExecution().toString() for node in ("Python", "Pandas", "InArrow"))
 
 
@@ -52,7 +52,8 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, piece_turns):
     def role() -> str | None:
         return rng.choice(["user", "assistant", "assistant", None, tricky()])
 
-    rows = [(rng.choice([None, *range(150)]), rng.choice([None, *range(-4, 12)]), role(), tricky()) for _ in range(2000)]
+    conv_ids, numbers = [None, *range(150)], [None, *range(-4, 12)]
+    rows = [(rng.choice(conv_ids), rng.choice(numbers), role(), tricky()) for _ in range(2000)]
     rows += [(-7, turn, role, r"\### Assistant: </turn> ok") for turn, role in enumerate(["user", "assistant"])]
     rows += [*rows[:50], (200, 0, "assistant", None), (201, -(2**63), "assistant", prose("long", 100_000))]
     digests = chat_digests(format_chats(turns_of(spark, rows), piece_turns=piece_turns))

@@ -85,7 +85,8 @@ def test_whole_partial_restyled_and_edited_passages_are_located(spark, block_cha
 
 
 def test_odd_rows_on_both_sides(spark, either_scale):
-    items = benchmark(spark, [(0, ITEMS[0]), (0, ITEMS[0]), (None, ITEMS[1]), (2, None), (3, ""), (4, "Word"), (5, "?")])
+    too_short = [(2, None), (3, ""), (4, "Word"), (5, "?")]
+    items = benchmark(spark, [(0, ITEMS[0]), (0, ITEMS[0]), (None, ITEMS[1]), *too_short])
     leaking = [(None, ITEMS[0]), (5, ITEMS[1]), (5, ITEMS[1]), (30, f"{prose('long', 100_000)} {ITEMS[0]} {ITEMS[1]}")]
     docs = corpus(spark, odd_rows() + leaking)
     expected = [(id_, False, 0) for id_, _ in odd_rows()] + [(None, True, 1), (5, True, 1), (5, True, 1), (30, True, 2)]
@@ -105,7 +106,8 @@ def test_empty_tables(spark):
 
 def test_exactly_the_sample_documents_that_quote_an_item_are_reported(spark, data_dir):
     def plain(table: str) -> dict[int, str]:
-        return {row[0]: " ".join(re.findall(r"\w+", row.text.lower())) for row in read_table(spark, data_dir, table).collect()}
+        rows = read_table(spark, data_dir, table).collect()
+        return {row[0]: " ".join(re.findall(r"\w+", row.text.lower())) for row in rows}
 
     items = plain("benchmark").values()
     quoting = {id_ for id_, text in plain("documents").items() if any(item in text for item in items)}

@@ -22,7 +22,8 @@ def shard_bytes(rows, shards: int) -> list[int]:
 @pytest.mark.parametrize("part_bytes", [10**9, 20_000])
 def test_skewed_keys_give_sorted_shards_within_the_tolerance_in_one_exchange(spark, part_bytes):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id * id * id * id ELSE -id END AS lead"
-    docs = spark.range(20_000).selectExpr("id AS doc_id", "repeat('é', id % 17) AS text", "16 + id % 17 * 2 AS size", key)
+    content = "repeat('é', id % 17) AS text", "16 + id % 17 * 2 AS size"
+    docs = spark.range(20_000).selectExpr("id AS doc_id", *content, key)
     sharded = assign_shards(docs, 7, [F.col("lead"), F.col("doc_id")], tolerance=0.005, part_bytes=part_bytes)
     plan = sharded._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan

@@ -54,8 +54,8 @@ def test_links_connect_what_comparing_all_pairs_does(spark, distance, page_size)
     table = spark.createDataFrame(pa.table({"fingerprint": list(map(signed, prints))}))
     links = hamming_links(table, distance, page_size).toArrow()
     roots = dict(zip(*spanning_stars(links["a"].to_numpy(), links["b"].to_numpy())))
-    firsts = components(prints, distance)
-    assert roots == {signed(value): signed(prints[first]) for value, first in zip(prints, firsts) if prints[first] != value}
+    lowest = [prints[first] for first in components(prints, distance)]
+    assert roots == {signed(value): signed(root) for value, root in zip(prints, lowest) if root != value}
 
 
 def test_a_dense_cluster_gives_few_links(spark):

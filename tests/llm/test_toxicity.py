@@ -53,7 +53,7 @@ def best_segments(scores: list[int], offset: int = 0) -> list[tuple[int, int, in
 def test_the_linear_scan_finds_the_segments_of_an_exhaustive_search(texts):
     offsets = offsets_of([len(text) for text in texts])
     found = list(zip(*maximal_segments(np.array(sum(texts, []), float), offsets)))
-    assert found == [(number, *one) for number, text in enumerate(texts) for one in best_segments(text, offsets[number])]
+    assert found == [(row, *one) for row, text in enumerate(texts) for one in best_segments(text, offsets[row])]
 
 
 def test_the_fitted_law_tells_how_often_clean_texts_look_significant():

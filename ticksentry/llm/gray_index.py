@@ -132,7 +132,9 @@ def _page_pairs(pages: DataFrame, distance: int) -> DataFrame:
     pairs = None
     for shift in reversed(range(0, page_bits, _UPPER_FAN_OUT_BITS)):
         nodes = heads.groupBy("cell", F.shiftright("page", shift).alias("node")).agg(
-            F.bit_and("all_set").alias("all_set"), F.bit_or("any_set").alias("any_set"), F.min("first_rank").alias("rank")
+            F.bit_and("all_set").alias("all_set"),
+            F.bit_or("any_set").alias("any_set"),
+            F.min("first_rank").alias("rank"),
         )
         parent, node = F.shiftright("node", _UPPER_FAN_OUT_BITS), F.struct("node", "rank", "all_set", "any_set")
         left, right = (nodes.select("cell", parent.alias(f"above_{side}"), node.alias(side)) for side in "ab")
