@@ -35,4 +35,5 @@ def matching(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """The rows of ``docs``, unchanged, whose identity is (``left_semi``) or isn't (``left_anti``) in ``listed``."""
     key = spare_name("doc", docs)
     keys = listed.select(F.col("doc").alias(key))
-    return lookup_join(docs.withColumn(key, identity()), keys, [key], salt_by=["*"], how=how).drop(key)
+    # Only repeated rows share an identity, and nothing but their place tells them apart.
+    return lookup_join(docs.withColumn(key, identity()), keys, [key], [F.spark_partition_id()], how).drop(key)
