@@ -33,7 +33,7 @@ def test_a_feed_that_lands_after_another_loses_nothing_and_an_unknown_one_is_ref
         return values(monitor.catch_up_bars(per_feed(stream, [1, 2])), "bucket_start", "token")
 
     assert deliver(bar("09:15") + bar("11:00")) == []
-    lagging = [*bar("09:15", token=25, feed_id=2), tick("Z", "10:00", feed_id=2), tick("Z", "11:01")]
+    lagging = [*bar("09:15", token=25, feed_id=2), tick("Z", "10:00", feed_id=2)]
     assert deliver(lagging) == [(at("09:15"), 22), (at("09:15"), 25)]
     with pytest.raises(StreamingQueryException, match="feed 3"):
         deliver(bar("11:02", feed_id=3))

@@ -281,7 +281,7 @@ def _live_watermarked(spark: SparkSession, args: Namespace) -> DataFrame:
         await_all(companions)
         return monitor.catch_up(feeds, delay)
     stages = monitor.start(feeds, delay, args.every)
-    await_all([*stages, *companions], lambda: monitor.record_drops(stages[0]))
+    await_all([*stages, *companions], lambda: monitor.record_progress(stages[0]))
     return monitor.alerts.read()
 
 

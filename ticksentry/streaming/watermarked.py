@@ -15,18 +15,19 @@ from pyspark.sql.types import StructType
 
 from ticksentry.config import DEFAULT_RULES, MonitorRules, check_width
 from ticksentry.operators.bars import bar_measures, finish_bars
-from ticksentry.operators.frames import literal_rows
+from ticksentry.operators.frames import literal_rows, stack
 from ticksentry.operators.signals import alerts_of, detect_spikes, flag_alerts, require_unique
-from ticksentry.operators.ticks import clean_ticks, decode, union_feeds
+from ticksentry.operators.ticks import clean_ticks, decode, drop_modifies, union_feeds
 from ticksentry.schemas import ALERTS, BARS, LONG, SPIKES, TOKEN_DAY, layout
 from ticksentry.session import ship_with_tasks
 from ticksentry.sinks.tables import StoredTable
-from ticksentry.streaming.live import append_stream, await_all
+from ticksentry.streaming.live import append_stream, await_all, landing_stream
 
 ship_with_tasks(__name__)
 
 _DAY_MILLIS = 86_400_000
 _DROPPED = layout(batch_id=LONG, dropped_rows=LONG)
+_REACHED = layout(stream=LONG, ts_ns=LONG)
 
 
 def per_feed(stream: DataFrame, feed_ids: Iterable[int]) -> list[DataFrame]:
@@ -95,30 +96,49 @@ class WatermarkedMonitor:
         self.spikes = StoredTable(self.spark, f"{self.folder}/spikes", SPIKES)
         self.alerts = StoredTable(self.spark, f"{self.folder}/alerts", ALERTS)
         self.dropped = StoredTable(self.spark, f"{self.folder}/dropped", _DROPPED, ["batch_id"])
+        self._reached = StoredTable(self.spark, f"{self.folder}/reached", _REACHED, partition_by=())
         self._reported = -1
 
     def start_bars(
         self, feeds: Sequence[DataFrame], delay: str = "0 seconds", every: str | None = None
     ) -> StreamingQuery:
-        """Append each bar once all ``feeds`` are ``delay`` past its end."""
-        bars = watermarked_bars(feeds, self.instruments, self.rules.minutes, delay)
+        """Append each bar once all ``feeds`` are ``delay`` past its end.
+
+        Spark forgets at a restart how far each stream had come, and would wait for all to deliver again. So each is
+        first sent a heartbeat with the time that it had reached.
+        """
+        self._reached.read().coalesce(1).write.mode("append").parquet(f"{self.folder}/heartbeats")
+        heartbeats = landing_stream(self.spark, f"{self.folder}/heartbeats", _REACHED)
+        reminded = [
+            stack(
+                drop_modifies(feed).drop("hdr_1", "hdr_2", "hdr_3").observe(str(number), F.max("ts_ns")),
+                heartbeats.where(F.col("stream") == number),
+            )
+            for number, feed in enumerate(feeds)
+        ]
+        bars = watermarked_bars(reminded, self.instruments, self.rules.minutes, delay)
         return append_stream(bars, self.bars, f"{self.folder}/checkpoints/bars", every)
 
-    def record_drops(self, bars: StreamingQuery) -> None:
-        """Store in ``dropped`` how many late rows, partly summed, each new batch of the bars query has dropped.
+    def record_progress(self, bars: StreamingQuery) -> None:
+        """Store how far each feed has come, and in ``dropped`` how many late rows, partly summed, each batch dropped.
 
-        Spark remembers only its latest batches, so call this regularly while the query runs.
+        Spark remembers only its latest batches, so call this regularly while the bars query runs.
         """
+        reached = []
         for batch in bars.recentProgress:
-            rows = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-            if rows and batch.batchId > self._reported:
-                self.dropped.replace(literal_rows(self.spark, [(batch.batchId, rows)], _DROPPED))
+            if batch.numInputRows and batch.batchId > self._reported:
                 self._reported = batch.batchId
+                reached += [(int(number), latest) for number, (latest,) in batch.observedMetrics.items()]
+                if rows := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                    self.dropped.replace(literal_rows(self.spark, [(batch.batchId, rows)], _DROPPED))
+        if reached:
+            known = literal_rows(self.spark, reached + self._reached.read().collect(), _REACHED)
+            self._reached.replace(known.groupBy("stream").agg(F.max("ts_ns").alias("ts_ns")), clustered=True)
 
     def catch_up_bars(self, feeds: Sequence[DataFrame], delay: str = "0 seconds") -> DataFrame:
         """Run the first stage over all that has landed so far, and return the bars."""
         query = self.start_bars(feeds, delay)
-        await_all([query], lambda: self.record_drops(query))
+        await_all([query], lambda: self.record_progress(query))
         return self.bars.read()
 
     def start_spikes(self, every: str | None = None) -> StreamingQuery:
