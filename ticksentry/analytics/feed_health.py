@@ -16,8 +16,7 @@ from ticksentry.functions.clock import (
     seconds_between,
     time_bucket,
 )
-from ticksentry.operators.copies import distinct_rows
-from ticksentry.operators.feed_logs import closing_rows, interleave_marks, log_slice, with_mark
+from ticksentry.operators.feed_logs import closing_rows, log_slice, with_increment, with_mark
 from ticksentry.operators.frames import changed_fields, sessions_of, stack
 from ticksentry.operators.joins import lookup_join
 from ticksentry.operators.running import Span, running_max, running_sum, with_running
@@ -201,23 +200,32 @@ def _with_ticks_between(silences: DataFrame, ticks: DataFrame) -> DataFrame:
 
 
 def replication_lag(raw: DataFrame, marks: DataFrame) -> DataFrame:
-    """Every saved mark with the size of its increment and how long that increment's ticks waited to be copied."""
-    log = interleave_marks(distinct_rows(raw.select(*ROW_KEY, "ts_ns")), marks)
-    copied = F.col("mark").isNull() & (F.col("row_no") > or_zero("previous_mark"))
-    tick_time = F.when(copied, from_feed_epoch("ts_ns"))
-    increments = log.groupBy(*FEED_KEY, "previous_mark").agg(
-        F.max("mark").alias("mark"),
-        F.max("saved_at").alias("saved_at"),
-        F.count_if(copied).alias("row_count"),
-        F.min(tick_time).alias("earliest"),
-        F.max(tick_time).alias("latest"),
+    """Every saved mark with the size of its increment and how long that increment's ticks waited to be copied.
+
+    Tasks fold the rows into bitmaps of their numbers, which counts a repeated row once without shuffling the ticks.
+    """
+    number, tick_time = F.col("row_no"), from_feed_epoch("ts_ns")
+    increments = (
+        with_increment(raw.where(number > 0).select(*ROW_KEY, "ts_ns"), marks)
+        .groupBy(*FEED_KEY, "increment", word_of(number))
+        .agg(bits_of(number).alias("bits"), F.min(tick_time).alias("first"), F.max(tick_time).alias("last"))
+        .groupBy(*FEED_KEY, "increment")
+        .agg(F.sum(F.bit_count("bits")).alias("rows"), F.min("first").alias("earliest"), F.max("last").alias("latest"))
+    )
+    in_order = Window.partitionBy(*FEED_KEY).orderBy(number)
+    saves = (
+        marks.where(number.isNotNull())
+        .groupBy(*ROW_KEY)
+        .agg(F.min("saved_at").alias("saved_at"))
+        .withColumn("increment", F.row_number().over(in_order) - 1)
+        .withColumn("previous_mark", F.lag(number, 1, 0).over(in_order))
     )
-    return increments.where(F.col("mark").isNotNull()).select(
+    return saves.join(increments, [*FEED_KEY, "increment"], "left").select(
         *FEED_KEY,
-        "mark",
-        or_zero("previous_mark").alias("previous_mark"),
+        number.alias("mark"),
+        "previous_mark",
         "saved_at",
-        "row_count",
+        or_zero("rows").alias("row_count"),
         micros_between("latest", "saved_at").alias("min_lag_micros"),
         micros_between("earliest", "saved_at").alias("max_lag_micros"),
     )

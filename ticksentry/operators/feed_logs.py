@@ -14,7 +14,6 @@ from ticksentry.functions.bitmaps import bits_of, has_bit, word_of
 from ticksentry.functions.clock import period_index, time_bucket
 from ticksentry.operators.frames import stack
 from ticksentry.operators.joins import lookup_join
-from ticksentry.operators.running import Span, running_max, with_running
 from ticksentry.schemas import FEED_KEY, ROW_KEY
 from ticksentry.workspace import materialize
 
@@ -39,7 +38,7 @@ def with_mark(rows: DataFrame, marks: DataFrame, unmarked: int | None = 0) -> Da
 
 def latest_rows(raw: DataFrame) -> DataFrame:
     """The last row of each feed's log, with all its columns."""
-    ends = raw.groupBy(*FEED_KEY).agg(F.max("row_no").alias("row_no"))
+    ends = materialize(raw.groupBy(*FEED_KEY).agg(F.max("row_no").alias("row_no")))
     return lookup_join(raw, ends, ROW_KEY, salt_by=["row_no"]).select(raw.columns).distinct()
 
 
@@ -94,23 +93,6 @@ def with_increment(rows: DataFrame, marks: DataFrame) -> DataFrame:
     return placed.select(*rows.columns, increment.alias("increment"))
 
 
-def interleave_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
-    """``rows`` and one row per distinct mark, all labelled with the increment that they belong to.
-
-    The label is ``previous_mark``, the highest mark below the row; it is null in a feed's first increment.
-    A mark's row ends its increment and is the only one there with a ``saved_at``, its earliest.
-    """
-    saves = marks.where(F.col("row_no").isNotNull()).groupBy(*ROW_KEY).agg(F.min("saved_at").alias("saved_at"))
-    log = stack(rows, saves.withColumn("mark", F.col("row_no")))
-    return with_running(
-        log,
-        FEED_KEY,
-        order_by=["row_no", F.col("mark").asc_nulls_first()],
-        slice_by=log_slice(),
-        previous_mark=running_max("mark", Span.BEFORE),
-    )
-
-
 def closing_rows(ticks: DataFrame, minutes: int, **waits: int) -> DataFrame:
     """For each feed and bucket of timed ticks, the row number that closes the bucket under each of the named waits.
 
