@@ -6,9 +6,10 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+import xxhash
 
 from tests.llm.corpora import bag, prose
-from ticksentry.llm.chat import format_chats
+from ticksentry.llm.chat import format_chats, parsed_turns
 from ticksentry.llm.chat_audit import chat_digests
 from ticksentry.llm.corpus import read_table
 
@@ -24,7 +25,8 @@ def turns_of(spark, rows):
 def digests_of(rows) -> list[tuple]:
     conversations, expected = defaultdict(list), []
     for conv_id, turn, role, text in rows:
-        conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+        tie = xxhash.xxh64_intdigest(text.encode(), 42) ^ 2**63 if text else 0
+        conversations[conv_id].append((turn is None, turn or 0, role or "", tie, role or "", text or ""))
     for conv_id, turns in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
@@ -66,6 +68,14 @@ def test_the_pieces_of_a_long_conversation_add_up_to_its_whole_text(spark):
     assert len(pieces) == 25 and "".join(piece.formatted for piece in pieces) == format_chats(turns).first().formatted
 
 
+def test_a_conversation_whose_rows_share_turn_numbers_or_are_copies_is_split_too(spark, either_scale):
+    rows = [(1, [None, 3, 4][row % 3], "user" if row % 2 else "assistant", str(row)) for row in range(600)]
+    rows += [(1, 3, "assistant", "again")] * 300 + [(1, 0, "user", "first"), (2, 0, "user", "another")]
+    pieces = format_chats(turns_of(spark, rows), piece_turns=8)
+    assert max(len(turns) for (turns,) in pieces.select(parsed_turns()).collect()) <= 16
+    assert bag(chat_digests(pieces).drop("formatted_chars")) == bag(digests_of(rows))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert chat_digests(format_chats(turns_of(spark, []))).count() == 0
 

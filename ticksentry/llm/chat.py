@@ -9,13 +9,17 @@ Where a text holds a control string, a backslash goes before that string's last
 where backslashes stand there already. So no text can forge a turn, all other text is left alone, and the turns can be
 read back exactly.
 
-A conversation is formatted in *pieces* of consecutive turn numbers, so that a huge one is spread over tasks and never
+A conversation is formatted in *pieces* of consecutive turns, so that a huge one is spread over tasks and never
 held in one row. Nearly all conversations are a single piece; the texts of several pieces concatenate to the whole.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticksentry.operators.frames import stack
+from ticksentry.operators.joins import lookup_join
+from ticksentry.workspace import materialize
+
 # The template's control strings.
 HEADER, ROLE_END, NEXT, END = "### ", ": ", "<next>", "</turn>"
 _IN_TEXTS = (HEADER, NEXT, END)
@@ -76,25 +80,54 @@ def _loss_spans(fragments: Column) -> Column:
     return F.aggregate(fragments, start, add, lambda state: state["spans"])
 
 
+def _tie() -> Column:
+    """What orders the texts of one turn number and role: the empty one first, the others by their hashes."""
+    return F.when(F.col("text") == "", -_LAST).otherwise(F.xxhash64("text")).alias("tie")
+
+
+def _split_crowds(rows: DataFrame, piece_turns: int) -> DataFrame:
+    """Refine each ``key`` that too many rows have, because they share turn numbers, without changing their order."""
+    hash_bits = F.ceil(F.log2(F.col("count") / piece_turns)).cast("int")
+    details = {
+        "speaker": F.struct("turn", "role"),
+        "hash_range": F.call_function("shiftright", _tie(), 64 - hash_bits),
+        "hash": _tie(),
+        "copy": F.floor(F.monotonically_increasing_id() / piece_turns),
+    }
+    settled = []
+    for name, detail in details.items():
+        crowds = materialize(rows.groupBy("key").count().where(F.col("count") > 2 * piece_turns))
+        if crowds.isEmpty():
+            break
+        counted = lookup_join(rows, crowds, ["key"], salt_by=[F.spark_partition_id()], how="left")
+        settled.append(counted.where(F.isnull("count")).drop("count"))
+        refined = counted.where(F.isnotnull("count")).withColumn("key", F.col("key").withField(name, detail))
+        rows = materialize(refined.drop("count"))
+        unrefined = F.lit(None).cast(rows.schema["key"].dataType[name].dataType)
+        settled = [part.withColumn("key", F.col("key").withField(name, unrefined)) for part in settled]
+    return stack(rows, *settled)
+
+
 def format_chats(turns: DataFrame, loss_role: str = "assistant", piece_turns: int = 256) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. The texts are shuffled once.
 
     A row of the result has ``conv_id``, its ``piece`` (from 0) among ``n_pieces``, the ``formatted`` text, and
     ``loss_spans``: start (from 0) and length, in code points, of each text of ``loss_role``. ``carried_role`` is set
-    where the piece goes on under a header of the piece before it. A piece covers ``piece_turns`` turn numbers.
+    where the piece goes on under a header of the piece before it. A piece covers ``piece_turns`` turn numbers, and is
+    split further if more than twice as many rows share those.
 
     A null text or role counts as empty. Rows without a turn number come last. Rows with the same number are all kept,
-    in one piece, ordered by role and text. Rows without a ``conv_id`` form one conversation. An empty table gives an
-    empty result, and other columns are ignored.
+    ordered by role and then by a hash of the text, the empty text first. Rows without a ``conv_id`` form one
+    conversation. An empty table gives an empty result, and other columns are ignored.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST))
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     # Structs with null fields are equal, so this key also joins the rows without a conv_id.
     key = F.struct("conv_id", F.call_function("div", number, F.lit(piece_turns)).alias("stretch")).alias("key")
-    rows = turns.select(key, number.alias("turn"), role, text)
+    rows = _split_crowds(turns.select(key, number.alias("turn"), role, text), piece_turns)
 
     speaker, whole = F.struct("turn", "role"), Window.partitionBy("key.conv_id")
-    in_order = whole.orderBy("key.stretch")
+    in_order = whole.orderBy("key")
     ends = rows.groupBy("key").agg(F.min(speaker)["role"].alias("opens"), F.max(speaker)["role"].alias("closes"))
     seams = ends.select(
         "key",
@@ -103,7 +136,7 @@ def format_chats(turns: DataFrame, loss_role: str = "assistant", piece_turns: in
         F.when(F.lag("closes").over(in_order) == F.col("opens"), F.col("opens")).alias("carried_role"),
         F.lead("opens").over(in_order).eqNullSafe(F.col("closes")).alias("unfinished"),
     )
-    collected = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    collected = F.sort_array(F.collect_list(F.struct("turn", "role", _tie(), "text")))
     merged = rows.repartition("key").groupBy("key").agg(_merge_roles(collected).alias("blocks"))
     fragments = _fragments(F.col("blocks"), F.isnotnull("carried_role"), F.col("unfinished"), loss_role)
     pieces = merged.join(seams, "key").withColumn("fragments", fragments)
