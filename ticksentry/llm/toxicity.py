@@ -129,12 +129,20 @@ def _with_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Add the lowest hash of each text's shingles, which copies and most near copies share; null if it has none."""
     for batch in text_slices(batches):
         words = Words.of(*code_points(batch["text"], letters_only))
-        distinct, index = words.vocabulary()
-        hashes = shingles(hashes_of(distinct)[index], _FAMILY_WORDS).view(np.int64)
+        hashes = shingles(words.hashes(), _FAMILY_WORDS).view(np.int64)
         spans = zip(words.offsets, words.offsets[1:] - _FAMILY_WORDS + 1)
         yield batch.append_column("family", pa.array([hashes[a:b].min() if a < b else None for a, b in spans], "int64"))
 
 
+def _sample(labels: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` labelled ids, those with the lowest hashes. Only about twice as many are ever ranked."""
+    marks = labels.select(doc_id(), (F.col("toxic").cast("int") != 0).cast("int").alias("toxic")).dropna()
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    ids = marks.agg(F.approx_count_distinct("doc_id")).first()[0]
+    likely = marks.where(draw * ids <= 2 * size + 100).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return likely.orderBy(draw, "doc_id").limit(size)
+
+
 def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """Labelled texts with their fold. Copies count once, or the rare words of a much copied text would look telling."""
     labelled = lookup_join(docs.select(doc_id(), whole_text()), sample, ["doc_id"], salt_by=["text"])
@@ -248,12 +256,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     Labels with a null in them are ignored, and an id that is labelled both ways counts as toxic. Without examples of
     both classes no token is telling and all texts get the same score; with no toxic example that score is low.
     """
-    marks = labels.select(doc_id(), (F.col("toxic").cast("int") != 0).cast("int").alias("toxic")).dropna()
-    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    with (
-        Snapshot(marks.orderBy(F.xxhash64("doc_id")).limit(training.max_examples)) as sample,
-        Snapshot(_examples(docs, sample)) as examples,
-    ):
+    with Snapshot(_sample(labels, training.max_examples)) as sample, Snapshot(_examples(docs, sample)) as examples:
         with Snapshot(_token_counts(examples)) as counts:
             totals = counts.agg(*[F.sum(f"cell_{cell}") for cell in range(2 * FOLDS)], F.count("*")).first()
             sums = [total or 0 for total in totals]
