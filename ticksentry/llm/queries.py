@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticksentry.llm.corpus import read_table
 from ticksentry.llm.decontamination import contamination_report
 from ticksentry.llm.exact_dedup import exact_duplicates
-from ticksentry.llm.mixing import mix_sources
+from ticksentry.llm.mixing import mix_sources, word_tokens
 from ticksentry.llm.sharding import assign_shards, document_size, write_shards
 from ticksentry.llm.simhash import simhash_components
 from ticksentry.llm.substring_dedup import remove_repeated_passages
@@ -78,7 +78,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a training mix in which small sources weigh more, and none is gone through more than twice."""
-    return mix_sources(read_table(spark, data_dir, "documents"))
+    return mix_sources(read_table(spark, data_dir, "documents")).withColumn("n_tokens", word_tokens())
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
