@@ -140,6 +140,7 @@ def _cancel_reach(ticks: DataFrame, order: list[str], within_ns: int) -> DataFra
 def quick_cancels(messages: DataFrame, within_ns: int = NANOS_PER_SECOND) -> DataFrame:
     """Per token and day, the orders cancelled within ``within_ns`` and the order messages per trade."""
     ticks = decode(messages).where(is_located() & is_type(NEW_ORDER, MODIFY, CANCEL, TRADE))
+    ticks = materialize(ticks.select(*FEED_KEY, "token", "msg_type", "ts_ns", "ref_a"))
     order = ["ref_a", *FEED_KEY, "token"]
     placed = ticks.where(is_type(NEW_ORDER)).withColumn("period", floor_div("ts_ns", within_ns))
     quick = (
