@@ -7,6 +7,7 @@ equals that of encoding each text whole. Tokenizers of any other kind get each t
 
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -16,14 +17,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from ticksentry.llm.arrays import binary_array, flat_bytes, flat_lists, portions
+from ticksentry.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, offsets_of, portions
 from ticksentry.llm.words import SPACE, is_blank
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Looking pieces up costs a pass over the remembered ones, so texts should come in slices of about this size.
 ENCODE_BYTES = 4 << 20
 _REMEMBERED_BYTES = 48 << 20
+_PIECES_PER_CALL = 32
 _STOPS = ".,;:!?"
 
 
@@ -32,15 +35,20 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-def _can_cut(spec: dict) -> bool:
-    """Whether a tokenizer splits by the byte-level pattern alone, and none of its added tokens could span a cut."""
-    splitter = spec.get("pre_tokenizer") or {}
+def _token_bytes(spec: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for, or None unless texts may be cut into pieces.
+
+    They may for a BPE over all bytes that splits by the byte-level pattern alone, if no added token could span a cut.
+    """
+    splitter, model, added = spec.get("pre_tokenizer") or {}, spec["model"], spec.get("added_tokens") or []
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    spanning = any(
-        added["lstrip"] or added["rstrip"] or any(c.isspace() or c in _STOPS for c in added["content"])
-        for added in spec.get("added_tokens") or []
-    )
-    return plain and not spanning and not spec.get("normalizer")
+    altering = spec.get("normalizer") or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    spanning = any(one["lstrip"] or one["rstrip"] or re.search(rf"[\s{_STOPS}]", one["content"]) for one in added)
+    if not plain or altering or spanning or "merges" not in model or set(ByteLevel.alphabet()) - model["vocab"].keys():
+        return None
+    sizes = {id_: len(token) for token, id_ in model["vocab"].items()}
+    sizes |= {one["id"]: len(one["content"].encode()) for one in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
 def _boundaries(data: np.ndarray) -> np.ndarray:
@@ -89,21 +97,25 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._can_cut = _can_cut(json.loads(definition))
+        self._token_bytes = _token_bytes(json.loads(definition))
         self._known = pa.record_batch({"piece": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.uint32()))})
 
     def pieces(self, texts: pa.Array) -> Pieces:
         """Cut and encode non-null texts."""
         data, offsets = flat_bytes(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        if self._can_cut:
-            cut[1:-1] = _boundaries(data)
+        cut = self._safe_cuts(data)
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         pieces = binary_array(data, cuts).view(pa.string()).dictionary_encode()
         distinct = pieces.dictionary
         return Pieces(distinct, self._ids_of(distinct), pieces.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        cut = np.zeros(len(data) + 1, bool)
+        if self._token_bytes is not None:
+            cut[1:-1] = _boundaries(data)
+        return cut
+
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         if self._known.nbytes > _REMEMBERED_BYTES:
             # Frequent pieces tend to be met first, so the older half is the one to keep.
@@ -115,14 +127,21 @@ class PieceEncoder:
         missing = np.flatnonzero(place < 0)
         place[missing] = len(self._known) + np.arange(len(missing))
         new = distinct.take(missing)
-        learned = [self._encode(new[start:stop]) for start, stop in portions(flat_bytes(new)[1], 1 << 13)]
+        learned = [self._encode(new[start:stop]) for start, stop in portions(flat_bytes(new)[1], 1 << 15)]
         self._known = pa.concat_batches([self._known, *learned])
         return self._known["ids"].take(place)
 
     def _encode(self, pieces: pa.Array) -> pa.RecordBatch:
-        strings = pieces.to_numpy(zero_copy_only=False).tolist()
-        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.record_batch({"piece": pieces, "ids": [piece.ids for piece in encoded]}, self._known.schema)
+        """Encode new pieces. A call costs more than a word does, so pieces are strung together where that is safe."""
+        data, offsets = flat_bytes(pieces)
+        breaks = ~self._safe_cuts(data)[offsets]
+        breaks[::_PIECES_PER_CALL] = True
+        strings = binary_array(data, offsets[breaks]).view(pa.string()).to_pylist()
+        encoded = [string.ids for string in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        ids, starts = flat_lists(pa.array(encoded, pa.list_(pa.uint32())))
+        if not breaks.all():
+            starts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.record_batch({"piece": pieces, "ids": list_array(ids, starts)})
 
 
 def worker_encoder(spark: SparkSession, tokenizer_file: str | None) -> Callable[[], PieceEncoder]:
