@@ -136,3 +136,12 @@ def test_the_full_monitor_parses_only_the_new_lines_of_a_file(spark, tmp_path):
     for _ in range(2):
         assert values(run(spark, monitor, grown), "trade_count", "repeat_count") == [(20, 4), (20, 5)]
     assert spark.read.parquet(monitor.quarantine_path).isEmpty()
+
+
+@pytest.mark.parametrize("kind", [FullMonitor, BasicMonitor])
+def test_a_monitor_quarantines_an_unsound_line_and_counts_it_in_no_bar(spark, tmp_path, kind):
+    # The first line is corrupted on purpose, for the test.
+    monitor, ticks = kind(spark, str(tmp_path)), [trade("10:00", qty="many"), *frantic(2)]
+    run(spark, monitor, ticks, cutoff=time(11))
+    assert values(spark.read.parquet(monitor.quarantine_path), "line_no", "bad_field") == [(1, "qty")]
+    assert values(monitor.bars.read(), "trade_count") == [(20,)]

@@ -26,7 +26,7 @@ from ticksentry.operators.signals import alerts_of, detect_basic_spikes, require
 from ticksentry.operators.trading_days import between_days, trading_days_among, until_cutoff
 from ticksentry.session import concurrently
 from ticksentry.sinks.ledger import Ledger
-from ticksentry.sinks.quarantine import screened
+from ticksentry.sinks.quarantine import quarantine
 from ticksentry.sinks.tables import StoredTable, csv_table
 from ticksentry.sources.feed_lines import CLEAN_FORMAT, check_lines, feed_of_file, lines_of_day
 from ticksentry.workspace import Snapshot
@@ -36,6 +36,21 @@ _FILE_PROGRESS = schemas.layout(schemas.FEED, last_line=schemas.LONG, settings=s
 _BACKFILLED_ALERTS = schemas.layout(schemas.layout(minutes=schemas.INT), schemas.ALERTS)
 
 
+def _summed_lines(lines: DataFrame, minutes: int, cutoff: time | None) -> Snapshot:
+    """The sums of clean files per feed, with the ``last_line`` in each, and a row for each ``unsound`` line.
+
+    Such a line passes through the aggregate as a group of its own, so lines are parsed once and none is cached.
+    """
+    faulty = F.col("reason").isNotNull()
+    stand_ins = {
+        "unsound": F.when(faulty, F.struct(*schemas.QUARANTINE.names)),
+        "event_time": F.when(faulty, F.timestamp_seconds(F.lit(0))).otherwise(F.col("event_time")),
+        "session_date": F.when(faulty, F.lit(date.max)).otherwise(F.col("session_date")),
+    }
+    ticks = until_cutoff(check_lines(lines, CLEAN_FORMAT).withColumns(stand_ins), cutoff)
+    return Snapshot(bar_sums(ticks, minutes, ["feed_id", "unsound"], [F.max("line_no").alias("last_line")]))
+
+
 class FullMonitor:
     """Bars, spikes, a daily report and alerts over all feeds together, stored by session below ``folder``.
 
@@ -78,10 +93,10 @@ class FullMonitor:
             marks = sums.read(days).groupBy(name).agg(last_line)
             marked = lookup_join(lines, marks, ["file_name"], salt_by=["line_no"], how="left")
             lines = marked.where(F.col("line_no") > or_zero("last_line")).drop("last_line")
-        with screened(check_lines(lines, CLEAN_FORMAT).drop("ref_a"), self.quarantine_path) as ticks:
-            reached = F.max("line_no").alias("last_line")
-            added = bar_sums(until_cutoff(ticks, cutoff), self.rules.minutes, ["feed_id"], [reached])
-            days |= set(sums.record(added, sums.next_batch()))
+        with _summed_lines(lines, self.rules.minutes, cutoff) as added:
+            # The sums mark their lines as read, so they come second.
+            quarantine(added.select("unsound.*"), self.quarantine_path)
+            days |= set(sums.record(added.where("unsound IS NULL"), sums.next_batch(), clustered=True))
         return self._restate(sums.read(days), sorted(days), instruments, baselines)
 
     def run_on_ticks(
@@ -152,19 +167,19 @@ class BasicMonitor:
                 # If the run stops half way, the output fits neither the old settings nor the new.
                 if self.progress.days():
                     self.progress.replace(grown.withColumn("settings", F.lit(None)), clustered=True)
-                with screened(check_lines(unread, CLEAN_FORMAT).drop("ref_a"), self.quarantine_path) as ticks:
-                    self._replace_feeds(feeds, until_cutoff(ticks, cutoff), instruments, baselines)
+                with _summed_lines(unread, self.rules.minutes, cutoff) as sums:
+                    self._replace_feeds(feeds, sums, instruments, baselines)
                 self.progress.replace(grown, clustered=True)
         return self.flagged.read([day] if day else None)
 
-    def _replace_feeds(self, feeds: list[Row], ticks: DataFrame, instruments: DataFrame, baselines: DataFrame) -> None:
-        with Snapshot(bar_sums(ticks, self.rules.minutes, by=["feed_id"])) as sums:
-            bars = closed_bars_per_kind(sums, instruments)
-            concurrently(
-                ticks.sparkSession,
-                lambda: self.bars.replace(bars, covering=feeds),
-                lambda: self.flagged.replace(detect_basic_spikes(bars, baselines, self.rules), covering=feeds),
-            )
+    def _replace_feeds(self, feeds: list[Row], sums: DataFrame, instruments: DataFrame, baselines: DataFrame) -> None:
+        bars = closed_bars_per_kind(sums.where("unsound IS NULL"), instruments)
+        concurrently(
+            sums.sparkSession,
+            lambda: quarantine(sums.select("unsound.*"), self.quarantine_path),
+            lambda: self.bars.replace(bars, covering=feeds),
+            lambda: self.flagged.replace(detect_basic_spikes(bars, baselines, self.rules), covering=feeds),
+        )
 
 
 def backfill(
