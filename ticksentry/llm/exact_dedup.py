@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ticksentry.llm import golomb
 from ticksentry.llm.arrays import binary_array, offsets_of, run_offsets, text_slices
-from ticksentry.llm.corpus import doc_id, whole_text
+from ticksentry.llm.corpus import LANE_ROWS, doc_id, whole_text
 from ticksentry.llm.storage import locate, qualified
 from ticksentry.llm.words import single_spaced
 from ticksentry.operators.joins import salted_join
@@ -147,7 +147,7 @@ def exact_duplicates(docs: DataFrame, false_alarms: float = 0.001) -> DataFrame:
     settled = screened.where(F.isnull("suspect")).withColumns({"keeper": rank, "group_size": F.lit(1).cast("long")})
     suspects = screened.where(F.isnotnull("suspect"))
     groups = suspects.groupBy("suspect").agg(F.min(rank).alias("keeper"), F.count("*").alias("group_size"))
-    verified = salted_join(suspects, groups, ["suspect"], salt_by=["row"])
+    verified = salted_join(suspects, groups, ["suspect"], salt_by=["row"], lane_rows=LANE_ROWS)
     kept = (F.col("keeper.row") == F.col("row")).alias("kept")
     verdict = ["doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size", kept, "text_sha256"]
     return settled.select(*verdict).unionByName(verified.select(*verdict))
