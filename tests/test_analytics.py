@@ -1,8 +1,9 @@
 """The reports on cases small enough to work out by hand."""
 
-from tests.building import FRIDAY, THURSDAY, at, frame, order, raw_ticks, trade
+from tests.building import FRIDAY, MONDAY, SATURDAY, THURSDAY, at, frame, order, raw_ticks, tick, trade
 from tests.comparing import values
-from ticksentry.analytics import audits, order_book, orders, prices, spikes, traffic
+from ticksentry import schemas
+from ticksentry.analytics import audits, baselines, feed_health, order_book, orders, prices, spikes, traffic
 
 
 def test_the_closing_book_holds_each_orders_last_state_less_its_later_fills(spark, either_scale):
@@ -119,3 +120,69 @@ def test_the_evidence_of_a_five_minute_alert_comes_from_all_its_minutes(spark):
     alerts = frame(spark, "session_date date, bucket_start timestamp, token long", [(THURSDAY, at("09:15"), 22)])
     raw = raw_ticks(spark, [trade("09:15", qty=2), trade("09:19:59", qty=7), trade("09:20", qty=9)])
     assert values(spikes.alert_evidence(alerts, raw, minutes=5), "place", "qty") == [(1, 7), (2, 2)]
+
+
+def test_a_candle_opens_and_closes_in_tick_order_and_its_price_is_exact_beyond_64_bits(spark):
+    ticks = [trade("09:15:00.000000001", price=7, qty=2**61), trade("09:15", price=9, feed_id=2)]
+    ticks += [trade("09:15", price=8, qty=2**61), trade("09:15:30", price=0)]
+    candle = prices.candles(raw_ticks(spark, ticks))
+    assert values(candle, "open_price", "high_price", "low_price", "close_price", "vwap") == [(8, 9, 7, 7, 7)]
+
+
+def test_the_lowest_of_equally_busy_prices_is_the_busiest(spark):
+    raw = raw_ticks(spark, [trade("09:15", price=price, qty=qty) for price, qty in ((900, 3), (5, 2), (70, 3))])
+    levels = values(prices.volume_at_price(raw), "price", "cumulative_share", "is_busiest")
+    assert levels == [(5, 0.25, False), (70, 0.625, True), (900, 1.0, False)]
+
+
+def test_a_block_is_measured_against_the_median_of_distinct_trades(spark):
+    ticks = [trade("09:15", qty=qty, row_no=row) for row, qty in enumerate((1, 1, 2, 3, 49, 50))]
+    blocks = prices.block_trades(raw_ticks(spark, ticks + ticks[-1:] * 4), min_trades=6)
+    assert values(blocks, "qty", "median_qty") == [(50, 2.5)]
+
+
+def test_backlog_and_lag_count_a_repeated_row_once_and_use_a_marks_first_save(spark, either_scale):
+    raw = raw_ticks(spark, [trade(f"09:15:{row:02}", row_no=row) for row in (1, 2, 2, 20, 40, 40)])
+    saves = [(2, "09:15:09"), (2, "09:15:03"), (None, "09:16"), (5, "09:15:10"), (30, "09:15:19")]
+    marks = frame(spark, schemas.FEED_MARKS, [(THURSDAY, 1, mark, at(clock)) for mark, clock in saves])
+    assert values(feed_health.feed_progress(raw, marks), "last_row_no", "mark", "pending_rows") == [(40, 30, 1)]
+    lag = feed_health.replication_lag(raw, marks)
+    assert values(lag, "mark", "previous_mark", "row_count", "min_lag_micros", "max_lag_micros") == [
+        (2, 0, 2, 1_000_000, 2_000_000),
+        (5, 2, 0, None, None),
+        (30, 5, 1, -1_000_000, -1_000_000),
+    ]
+
+
+def test_gaps_lie_between_numbers_that_occur_and_a_late_message_fills_its_place(spark):
+    arrivals = [(3, 10), (3, 10), (4, 13), (200, None), (201, 11)]
+    raw = raw_ticks(spark, [trade("09:15", row_no=row, seq_no=number) for row, number in arrivals])
+    gaps = values(feed_health.sequence_gaps(raw), "counter", "gap_start", "gap_end", "missing")
+    assert gaps == [("row_no", 5, 199, 195), ("seq_no", 12, 12, 1)]
+    assert values(feed_health.quality_report(raw), "repeated_rows", "lost_rows", "no_seq") == [(1, 195, 1)]
+
+
+def test_a_tick_is_late_once_its_feed_has_reached_the_end_of_the_wait(spark):
+    ticks = [tick("M", "12:00"), trade("09:15"), tick("Z", "09:16:10"), trade("09:15:59"), tick(None, "09:14")]
+    late = feed_health.late_ticks(raw_ticks(spark, ticks), waits=(10, 60, 300))
+    assert values(late, "wait_seconds", "late_ticks", "late_trades") == [(10, 2, 1), (60, 1, 0), (300, 0, 0)]
+
+
+def test_a_silence_is_over_a_minute_and_counts_other_ticks_strictly_within(spark):
+    ticks = [tick("Z", clock) for clock in ("09:00", "09:15", "09:16", "09:17:00.5", "15:30")]
+    ticks += [tick("Z", clock, feed_id=2) for clock in ("09:16", "09:16:30", "09:16:30", "09:17:00.5")]
+    silences = feed_health.feed_silences(raw_ticks(spark, ticks))
+    assert values(silences, "feed_id", "silence_start", "seconds", "other_ticks") == [(1, at("09:16"), 60.5, 2)]
+
+
+def test_baselines_pool_a_symbols_tokens_over_all_trading_days_idle_ones_too(spark):
+    ticks = [trade("09:15", qty=4), trade("09:15", 23), trade("09:15", 99), tick("Z", "09:15", MONDAY)]
+    ticks += [trade("09:15", day=day) for day in (FRIDAY, SATURDAY)]
+    listed = frame(spark, schemas.INSTRUMENTS, [(22, "AAA"), (23, "AAA"), (25, "BBB"), (26, None)])
+    norms = baselines.compute_baselines(raw_ticks(spark, ticks), listed, frame(spark, schemas.HOLIDAYS, [["20240126"]]))
+    assert values(norms) == [("AAA", 2.5, 1.0, 1), ("BBB", 0.0, 0.0, 0)]
+
+
+def test_a_huge_spike_hides_a_smaller_one_until_it_is_removed(spark):
+    bars = frame(spark, "token long, trade_count long", [(22, count) for count in [1] * 7 + [4, 12, 500]])
+    assert values(baselines.calm_rates(bars)) == [(22, 10, 8, 11 / 8, 2)]
