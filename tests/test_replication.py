@@ -199,6 +199,7 @@ def test_one_replica_is_ingested_into_compacted_merged_and_expired(spark, tmp_pa
     assert_holds(LOG + friday)
     archive.expire(ingest.raw)
     assert_holds(friday)
+    assert archive.merge_deliveries(ingest.raw, lines(spark, feed_files(LOG)), str(tmp_path / "quarantine")).isEmpty()
 
 
 def test_a_batch_that_stops_between_its_files_is_completed_and_not_doubled(spark, replica, monkeypatch):

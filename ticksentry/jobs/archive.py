@@ -87,12 +87,12 @@ def compact(replica: Replica, days: Iterable[date] | None = None) -> DataFrame:
 def merge_deliveries(replica: Replica, lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Upsert the sound lines of landed raw files by session, feed and row number. Nothing is deleted.
 
-    Only sessions in which something changes are rewritten. Returns, for each delivered feed, how many rows
-    were ``inserted``, ``updated`` and ``unchanged``.
+    Only sessions in which something changes are rewritten, and expired ones are left out. Returns, for each delivered
+    feed, how many rows were ``inserted``, ``updated`` and ``unchanged``.
     """
     replica.recover()
     with screened(check_lines(lines, RAW_FORMAT), quarantine_path) as sound:
-        winners = Snapshot(latest_deliveries(sound))
+        winners = Snapshot(latest_deliveries(sound.where(~F.col("session_date").isin(list(replica.unfreed())))))
     with winners as delivered:
         outcomes = materialize(
             with_action(delivered, replica.read(sessions_of(delivered)), ROW_KEY)

@@ -145,7 +145,7 @@ class LiveMonitor(_LiveSpikes):
 
         A consumer passes the last batch that it has seen as ``after``.
         """
-        return self._changes.read().where(F.col("changed_in") > after)
+        return self._changes.log.table.read().where(F.col("batch_id") > after).drop("batch_id")
 
     def _publish(self, log: DataFrame, days: set[date], batch_id: int) -> None:
         alerts, key = alerts_of(log), list(schemas.BAR_KEY)
