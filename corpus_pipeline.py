@@ -5,6 +5,9 @@ the columns of ``docs``, whatever they are, with the rows unchanged. In every st
 of any length are read whole, ids may be null or repeated, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +15,11 @@ from ticksentry.llm.corpus import read_table
 from ticksentry.llm.decontamination import decontaminate
 from ticksentry.llm.mixing import Recipe, mix_sources
 from ticksentry.llm.queries import SHARDS, toxicity_model
-from ticksentry.llm.sharding import assign_shards
+from ticksentry.llm.sharding import assign_shards, write_shards
 from ticksentry.llm.simhash import drop_near_duplicates
 from ticksentry.llm.toxicity import drop_toxic
-from ticksentry.workspace import Snapshot
+from ticksentry.session import build_session
+from ticksentry.workspace import Snapshot, scratch_scope
 
 # Copies have just been removed, so the mix makes no new ones: it evens the sources out by thinning the large ones.
 RECIPE = Recipe(budget_share=0.8, max_epochs=1)
@@ -67,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with stored as docs:
             stored = Snapshot(stage(spark, docs, sf_dir))
     return stored.rows
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline from the command line, store the shards, and free the work folders."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the shards")
+    args = parser.parse_args(argv)
+    with scratch_scope():
+        write_shards(run(spark or build_session(), args.data), args.out)
+
+
+if __name__ == "__main__":
+    main()
