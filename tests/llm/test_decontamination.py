@@ -77,14 +77,16 @@ def test_whole_partial_restyled_and_edited_passages_are_located(spark, block_cha
     lead = "😀  " + prose("lead", 30) + ". "
     rows = [(id_, f"{lead}{text} {prose(id_, 30)}") for id_, text in planted.items()]
     rows += [(4, lead + ITEMS[4][:60]), (5, ITEMS[4][60:120]), (6, " ".join(sorted(ITEMS[5].split())))]
-    leaks = find_leaks(corpus(spark, rows, 1), benchmark(spark, ITEMS.items()), block_chars=block_chars).collect()
+    docs, items = corpus(spark, rows, 1), benchmark(spark, ITEMS.items())
+    assert unchanged_rows(decontaminate(docs, items, block_chars=block_chars), docs) == bag(rows[len(planted) :])
+    leaks = find_leaks(docs, items, block_chars=block_chars).collect()
     assert {(leak.doc.doc_id, leak.item_id) for leak in leaks} == {(id_, id_) for id_ in planted}
     (whole,) = [leak for leak in leaks if leak.item_id == 0]
     assert (whole.edits, whole.item_share) == (0, 1)
     assert (whole.start, whole.end) == pytest.approx((len(lead), len(lead) + len(ITEMS[0])), abs=8)
 
 
-def test_odd_rows_on_both_sides(spark, either_scale):
+def test_odd_rows_on_both_sides(spark):
     too_short = [(2, None), (3, ""), (4, "Word"), (5, "?")]
     items = benchmark(spark, [(0, ITEMS[0]), (0, ITEMS[0]), (None, ITEMS[1]), *too_short])
     leaking = [(None, ITEMS[0]), (5, ITEMS[1]), (5, ITEMS[1]), (30, f"{prose('long', 100_000)} {ITEMS[0]} {ITEMS[1]}")]

@@ -44,8 +44,9 @@ def test_an_empty_table_stays_empty(spark, folder, stage):
     assert stage(spark, materialize(corpus(spark, [])), folder).count() == 0
 
 
-def test_the_sample_documents_end_as_shards_without_copies_or_benchmark_items(spark, data_dir):
-    rows = corpus_pipeline.run(spark, data_dir).collect()
+def test_the_sample_documents_end_as_shards_without_copies_or_benchmark_items(spark, data_dir, tmp_path):
+    corpus_pipeline.main(["--data", data_dir, "--out", f"{tmp_path}/shards"], spark)
+    rows = spark.read.parquet(f"{tmp_path}/shards").collect()
     items = [item.text for item in read_table(spark, data_dir, "benchmark").collect()]
     assert len({row.text for row in rows}) == len(rows) > read_table(spark, data_dir, "documents").count() / 2
     assert not any(item in row.text for item in items for row in rows)

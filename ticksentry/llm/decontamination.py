@@ -4,11 +4,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksentry.llm.arrays import overlap_groups, owners, text_slices
-from ticksentry.llm.corpus import IDENTITY, identity, matching, whole_text
+from ticksentry.llm.corpus import IDENTITY, identity, whole_text
 from ticksentry.llm.qgrams import MatchRule, QGramIndex
 from ticksentry.operators.frames import stack
 from ticksentry.operators.running import Span, running_sum, with_running
@@ -22,7 +22,7 @@ def _passages(batch: pa.RecordBatch, index: QGramIndex, item_ids: pa.Array) -> p
     """The matching windows in a batch, with those of one item that overlap in a text joined into a passage."""
     strip = index.strip_of(batch["text"])
     window, end, edits = index.search(strip.codes)
-    text = np.searchsorted(strip.starts, end - index.length[window] // 2 - 1, "right") - 1
+    text = strip.text_ending_at(end)
     start, end = strip.raw_position(text, end - index.length[window]), strip.raw_position(text, end - 1) + 1
     pair = np.unique(text * len(item_ids) + index.item[window], return_inverse=True)[1] << 32
     order = np.argsort(pair + start)
@@ -40,10 +40,19 @@ def _passages(batch: pa.RecordBatch, index: QGramIndex, item_ids: pa.Array) -> p
     return pa.record_batch(columns)
 
 
-def _scan(rows: DataFrame, items: pa.Table, rule: MatchRule) -> DataFrame:
-    item_ids = items["item_id"].combine_chunks()
-    index = QGramIndex(items["text"].combine_chunks(), rule)
+def _blocks(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Iterator[tuple[QGramIndex, pa.Array]]:
+    """The index and the ids of one block of items after the other; an empty benchmark is one empty block."""
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
+    hashed = items.withColumns({"everything": F.lit(0), "hash": F.xxhash64("item_id", "text")})
+    before = running_sum(F.length("text"), Span.BEFORE)
+    placed = with_running(hashed, ["everything"], ["hash"], F.shiftright("hash", 54), before=before)
+    with Snapshot(placed.select("item_id", "text", F.floor(F.col("before") / block_chars).alias("block"))) as blocks:
+        for number in range(1 + (blocks.agg(F.max("block")).first()[0] or 0)):
+            block = blocks.where(F.col("block") == number).toArrow()
+            yield QGramIndex(block["text"].combine_chunks(), rule), block["item_id"].combine_chunks()
 
+
+def _scan(rows: DataFrame, index: QGramIndex, item_ids: pa.Array) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_passages(batch, index, item_ids) for batch in text_slices(batches))
 
@@ -62,14 +71,8 @@ def find_leaks(
     scanned once per block, without a shuffle. Null and empty texts, on either side, match nothing. A repeated item
     counts once, a repeated document reports its passages again, and ids may be null. Other columns are ignored.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
-    hashed = items.withColumns({"everything": F.lit(0), "hash": F.xxhash64("item_id", "text")})
-    before = running_sum(F.length("text"), Span.BEFORE)
-    placed = with_running(hashed, ["everything"], ["hash"], F.shiftright("hash", 54), before=before)
-    with Snapshot(placed.select("item_id", "text", F.floor(F.col("before") / block_chars).alias("block"))) as blocks:
-        last = blocks.agg(F.max("block")).first()[0] or 0
-        rows = docs.select(identity(), whole_text())
-        return stack(*(_scan(rows, blocks.where(F.col("block") == n).toArrow(), rule) for n in range(last + 1)))
+    rows = docs.select(identity(), whole_text())
+    return stack(*(_scan(rows, *block) for block in _blocks(benchmark, rule, block_chars)))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -89,6 +92,25 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: MatchRule
     )
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """The rows, unchanged, in which :func:`find_leaks` finds nothing. With an empty benchmark, that is all of them."""
-    return matching(docs, find_leaks(docs, benchmark, rule), "left_anti")
+def _is_clean(index: QGramIndex) -> Column:
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        clean = np.ones(len(texts), bool)
+        for part in text_slices([pa.record_batch({"text": texts, "row": np.arange(len(texts))})]):
+            strip = index.strip_of(part["text"])
+            clean[part["row"].to_numpy()[strip.text_ending_at(index.search(strip.codes)[1])]] = False
+        return pa.array(clean)
+
+    return is_clean(whole_text())
+
+
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = BLOCK_CHARS
+) -> DataFrame:
+    """The rows, unchanged, in which :func:`find_leaks` finds nothing. With an empty benchmark, that is all of them.
+
+    Each block of the benchmark is a filter on the scan, so there is no join. What one leaves is stored for the next.
+    """
+    for number, (index, _) in enumerate(_blocks(benchmark, rule, block_chars)):
+        docs = (materialize(docs) if number else docs).where(_is_clean(index))
+    return docs

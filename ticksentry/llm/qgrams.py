@@ -65,6 +65,10 @@ class Strip:
         padded = np.insert(codes.take(kept), np.repeat(offsets, filler), 0)
         return cls(padded, offsets[:-1] + shift, offsets[1:] + shift, kept, raw_offsets, filler)
 
+    def text_ending_at(self, end: np.ndarray) -> np.ndarray:
+        """The text of a match with this end, which may reach into the filler but never beyond it."""
+        return np.searchsorted(self.starts, end) - 1
+
     def raw_position(self, text: np.ndarray, position: np.ndarray) -> np.ndarray:
         """Where the character of a text that is nearest to a place in the strip stood before normalisation."""
         inside = np.clip(position, self.starts[text], self.ends[text] - 1)
