@@ -60,10 +60,16 @@ def _chained(starts: np.ndarray, ends: np.ndarray, shifts: np.ndarray, rule: Pas
 
 
 def _verbatim(own: np.ndarray, other: np.ndarray, span: int) -> Iterator[tuple]:
-    """The stretches in which every ``span`` consecutive shingles are consecutive in ``other`` too."""
+    """Few verbatim passages that together cover all ``span`` consecutive shingles that ``other`` has too."""
     totals = (np.append(np.uint64(0), np.cumsum(side)) for side in (own, other))
     place, times = _places(*(total[span:] - total[:-span] for total in totals))
-    return ((start, end + span - 1, place[start], 1.0) for start, end in zip(*true_runs(times > 0)))
+    for start, stop in zip(*true_runs(times > 0)):
+        end = start
+        while end < stop + span - 1:
+            start = min(end, stop - 1)
+            facing = other[place[start] :][: stop + span - 1 - start]
+            end = start + span + np.append(own[start:][span : len(facing)] == facing[span:], False).argmin()
+            yield start, end, place[start], 1.0
 
 
 def shared_passages(own: np.ndarray, other: np.ndarray, rule: PassageRule) -> Iterator[tuple]:
