@@ -66,6 +66,7 @@ def test_only_rare_shingles_are_searched_where_common_ones_cannot_make_a_passage
 
 def test_planted_and_odd_cases(spark, either_scale, monkeypatch):
     monkeypatch.setattr(windows_module, "FAN_OUT_BITS", 2)
+    monkeypatch.setattr(windows_module, "CROWD", 2)
     passage, hidden, line = prose("passage", 120), prose("hidden", 50), prose("line", 47)
 
     def around(id_: int, middle: str) -> str:
@@ -89,18 +90,18 @@ def test_planted_and_odd_cases(spark, either_scale, monkeypatch):
     assert bag(row[:3] for row in result) == bag(expected)
     found = {row.doc_id: [one[2:] for one in row.passages] for row in result}
     assert (found[103], found[400]) == ([(100, 42, 106 / 126)], [(399, 42, 1)])
+    assert {row.doc_id for row in result if row.shares_passage} == {*planted, 100, 399, None, 4, 5, 8, 10, 20, 21, 22}
 
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(corpus(spark, [])).count() == 0
 
 
-def test_in_the_sample_documents_every_cut_is_a_repeat_and_no_verbatim_repeat_stays(spark, data_dir):
+def assert_every_cut_is_a_repeat_and_no_verbatim_repeat_stays(texts: dict[int, str], result: list) -> None:
     def grams(words: list[str], size: int) -> list[int]:
         return [hash(tuple(words[at : at + size])) for at in range(len(words) - size + 1)]
 
-    texts, seen = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").collect()), set()
-    result = sorted(queries.repeated_passages(spark, data_dir).collect())
+    result, seen = sorted(result), set()
     assert [row.doc_id for row in result] == sorted(texts)
     for row in result:
         text = texts[row.doc_id].lower()
@@ -112,3 +113,25 @@ def test_in_the_sample_documents_every_cut_is_a_repeat_and_no_verbatim_repeat_st
         gaps = zip([0, *(one.end for one in row.passages)], [*(one.start for one in row.passages), None])
         assert not any(seen.intersection(grams(text[start:end].split(), 50)) for start, end in gaps)
         seen.update(grams(text.split(), 50))
+
+
+def test_the_sample_documents_against_brute_force(spark, data_dir):
+    texts = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
+    result = queries.repeated_passages(spark, data_dir).collect()
+    assert_every_cut_is_a_repeat_and_no_verbatim_repeat_stays(texts, result)
+
+
+def test_patchworks_against_brute_force_and_recall_at_the_least_similarity(spark):
+    rng, pool = random.Random(1), prose("pool", 900).split()
+
+    def patch() -> list[str]:
+        start, length = rng.randrange(len(pool)), rng.choice([12, 30, 48, 52, 60])
+        loop = pool[start % 5 :][: rng.choice([1, 3, 20])] * 60
+        return rng.choice([pool[start:], pool[start:], loop, prose(rng.random(), rng.choice([1, 9])).split()])[:length]
+
+    texts = {id_: " ".join(word for _ in range(rng.randint(1, 6)) for word in patch()) for id_ in range(500)}
+    texts |= {1000 + number: prose(number, 50) for number in range(200)}
+    texts |= {2000 + number: reworded(prose(number, 50), 5 + number % 40) for number in range(200)}
+    result = remove_repeated_passages(corpus(spark, list(texts.items()))).collect()
+    assert_every_cut_is_a_repeat_and_no_verbatim_repeat_stays(texts, result)
+    assert sum(row.removed_words == 50 for row in result if row.doc_id >= 2000) >= 0.9 * 200

@@ -13,16 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticksentry.llm.arrays import gathered, overlap_groups, ranges, run_offsets, text_slices
+from ticksentry.llm.arrays import gathered, offsets_of, overlap_groups, ranges, run_offsets, text_slices
 from ticksentry.llm.words import Words, caseless, code_points, scrambled, shingles
 
 # A bucket holds the windows of about this much text, and a task deals windows into at most 2 ** FAN_OUT_BITS buckets.
 BUCKET_TEXT_BYTES = 8 << 20
 FAN_OUT_BITS = 10
 _DEAL_WINDOWS = 1 << 19
+# A key with more windows than this among those dealt at once is crowded: its first one leads and the others scatter.
+CROWD = 32
+_LEADING, _SCATTERED = 1, 2
 # A min-hash, where its first occurrence is, how far its repeats go on, and how far the span reaches beyond them.
 WINDOW = np.dtype(
-    [("key", "i8"), ("doc", "i8"), ("at", "i4"), ("ties", "i4"), ("before", "i4"), ("after", "i4"), ("shared", "?")]
+    [("key", "i8"), ("doc", "i8"), ("at", "i4"), ("ties", "i4"), ("before", "i4"), ("after", "i4"), ("role", "i1")]
 )
 _MESSAGES = "bucket long, count long, windows binary"
 
@@ -134,15 +137,17 @@ def agreeing_stretches(
     return np.stack([starts[apart], np.maximum.reduceat(ends, apart)])
 
 
-def _mark_shared(windows: np.ndarray) -> np.ndarray:
-    """Mark the windows whose key occurs in several documents, and tell which belong to their key's first document."""
-    order = np.argsort(windows["key"])
-    groups, docs = run_offsets(windows["key"][order]), windows["doc"][order]
-    lowest, highest = (end.reduceat(docs, groups[:-1]).repeat(np.diff(groups)) for end in (np.minimum, np.maximum))
-    windows["shared"][order[lowest != highest]] = True
-    leading = np.zeros(len(windows), bool)
-    leading[order] = docs == lowest
-    return leading
+def _first_holders(windows: np.ndarray, more_than: int) -> tuple[np.ndarray, np.ndarray]:
+    """The unscattered windows whose key has more than so many, in several documents, and their keys' first ones."""
+    chosen = np.flatnonzero(windows["role"] != _SCATTERED)
+    chosen = chosen[np.argsort(windows["key"][chosen])]
+    sizes = np.diff(run_offsets(windows["key"][chosen]))
+    chosen, sizes = chosen[np.repeat(sizes > more_than, sizes)], sizes[sizes > more_than]
+    docs, starts = windows["doc"][chosen], offsets_of(sizes)[:-1]
+    lowest, highest = (end.reduceat(docs, starts).repeat(sizes) for end in (np.minimum, np.maximum))
+    ranks = np.where(docs == lowest, windows["at"][chosen].astype(np.int64) << 31 | chosen, 1 << 62)
+    first = np.minimum.reduceat(ranks, starts).repeat(sizes) & (1 << 31) - 1
+    return chosen[lowest != highest], first[lowest != highest]
 
 
 def _unpacked(messages: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
@@ -154,14 +159,15 @@ def _unpacked(messages: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
 def _dealt(windows: Iterator[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
     """Deal windows into buckets by the top ``bits`` of their keys, as compressed byte planes.
 
-    Only the first document with a key has to meet that key's other holders. Its fellows are known to be shared, and
-    are scattered, so a key that a third of all documents have crowds no bucket.
+    Only the first window of a crowded key has to meet the key's other holders. The rest are known to be shared and are
+    scattered, so a key that a third of all documents have fills no bucket.
     """
     for held in gathered(filter(len, windows), len, _DEAL_WINDOWS):
         held = np.concatenate(held)
+        crowd, first = _first_holders(held, CROWD)
+        held["role"][crowd], held["role"][first] = _SCATTERED, _LEADING
         key, doc = held["key"].astype(np.uint64), held["doc"].astype(np.uint64)
-        salt = np.where(_mark_shared(held), 0, scrambled(doc) >> 64 - min(bits, FAN_OUT_BITS))
-        bucket = ((key >> 64 - bits) ^ salt).astype(np.int64)
+        bucket = (np.where(held["role"] == _SCATTERED, scrambled(key ^ doc), key) >> 64 - bits).astype(np.int64)
         order = np.argsort(bucket * len(held) + np.arange(len(held)))
         cuts = run_offsets(bucket[order])
         parts = np.split(held.view(np.uint8).reshape(len(held), -1).take(order, axis=0), cuts[1:-1])
@@ -178,13 +184,25 @@ def _dealt_again(messages: DataFrame, bits: int) -> DataFrame:
 
 def _only_shared(messages: pa.Table) -> pa.Table:
     windows = np.concatenate(list(_unpacked(messages)))
-    _mark_shared(windows)
-    return pa.table({name: windows[name][windows["shared"]] for name in WINDOW.names[:-1]})
+    shared, first = _first_holders(windows, 1)
+    source, kept = np.arange(len(windows)), windows["role"] > 0
+    source[shared], kept[shared] = first, True
+    windows, sources = windows.compress(kept), windows.take(source[kept])
+    unknown = windows["role"] == _SCATTERED
+    columns = {
+        "source": pa.array(sources["doc"].copy(), mask=unknown),
+        "source_at": pa.array(sources["at"].copy(), mask=unknown),
+        "leading": windows["role"] == _LEADING,
+    }
+    return pa.table({name: windows[name].copy() for name in WINDOW.names[:-1]} | columns)
 
 
 def shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The windows of the rows (``doc``, ``text``) whose min-hash another document has too.
 
+    ``source`` and ``source_at`` tell where the min-hash first occurs. They are null in most windows of a crowded key,
+    which find them in the key's ``leading`` ones.
+
     Most windows are unique and never become rows: they travel in packed messages to buckets of bounded size, where they
     are dropped. Where there are too many buckets for messages of a useful size, windows reach theirs in several hops.
     """
@@ -203,6 +221,5 @@ def shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     messages = texts.mapInArrow(lambda batches: _dealt(map(windows_of, text_slices(batches)), first_hop), _MESSAGES)
     for hop in more_hops:
         messages = _dealt_again(messages, hop)
-    return messages.groupBy("bucket").applyInArrow(
-        _only_shared, "key long, doc long, at int, ties int, before int, after int"
-    )
+    schema = "key long, doc long, at int, ties int, before int, after int, source long, source_at int, leading boolean"
+    return messages.groupBy("bucket").applyInArrow(_only_shared, schema)

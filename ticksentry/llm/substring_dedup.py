@@ -35,14 +35,17 @@ from ticksentry.llm.compact_windows import PassageRule, agreeing_stretches, hash
 from ticksentry.llm.corpus import LANE_ROWS, doc_id, whole_text
 from ticksentry.llm.passages import choose_probes, least_share, shared_passages
 from ticksentry.llm.words import Words, caseless, code_points, shingles
+from ticksentry.operators.frames import stack
 from ticksentry.operators.joins import lookup_join, salted_join
-from ticksentry.schemas import LONG, STRING, layout
-from ticksentry.workspace import materialize
+from ticksentry.schemas import DOUBLE, LONG, STRING, layout
+from ticksentry.workspace import Snapshot, materialize
 
 # Doubts are first tried against this many holders of a shingle, and then against so many times more on each pass.
 FIRST_HOLDERS, HOLDER_GROWTH = 8, 16
 _TEXT = ["doc", "text_hash"]
 _STRETCH = [*_TEXT, "lo", "hi"]
+_SOURCE = ["source", "source_hash", "source_id"]
+_PASSAGES = layout(**dict.fromkeys([*_TEXT, *_SOURCE, "lo", "hi", "source_word"], LONG), similarity=DOUBLE)
 _INTERVALS = layout(doc=LONG, lo=LONG, hi=LONG, source=LONG, source_lo=LONG, source_hi=LONG)
 _WORD_BYTES = 4
 
@@ -83,7 +86,7 @@ def _joined_intervals(windows: pa.RecordBatch, by: list[str], margin: int, rule:
 
 
 def _per_doc(windows: DataFrame, join: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType) -> DataFrame:
-    ordered = windows.drop("key").repartition("doc").sortWithinPartitions("doc")
+    ordered = windows.drop("key", "leading").repartition("doc").sortWithinPartitions("doc")
     return ordered.mapInArrow(lambda batches: map(join, whole_groups(batches, "doc")), schema)
 
 
@@ -101,9 +104,10 @@ def _stretches(windows: DataFrame, rule: PassageRule) -> DataFrame:
         }
         return pa.concat_batches(rows.append_column("kind", pa.repeat(kind, len(rows))) for kind, rows in kinds.items())
 
-    holder = F.struct(F.col("doc").alias("source"), F.col("at").alias("source_at"))
-    firsts = windows.groupBy("key").agg(F.min(holder).alias("first")).select("key", "first.*")
-    sourced = salted_join(windows, firsts, ["key"], salt_by=["doc"], lane_rows=LANE_ROWS)
+    firsts = windows.where(F.col("leading")).select("key", "source", "source_at").distinct()
+    crowds = windows.where(F.isnull("source")).drop("source", "source_at")
+    crowds = salted_join(crowds, firsts, ["key"], salt_by=["doc"], lane_rows=LANE_ROWS)
+    sourced = windows.where(F.isnotnull("source")).unionByName(crowds)
     return _per_doc(sourced, join, layout(_INTERVALS, kind=STRING))
 
 
@@ -154,18 +158,16 @@ def _verified(candidates: DataFrame, regions: DataFrame, rule: PassageRule) -> D
             ]
             if found:
                 rows, *measures = map(np.array, zip(*found))
-                keys = batch.select([*_TEXT, "source_id"]).take(rows)
-                names = [*keys.schema.names, "lo", "hi", "source_word", "similarity"]
-                yield pa.record_batch([*keys.columns, *measures], names)
+                keys = batch.select([*_TEXT, *_SOURCE]).take(rows)
+                yield pa.record_batch([*keys.columns, *measures], _PASSAGES.names)
 
-    asking = candidates.join(regions, "doc").where(_overlaps(F.col("lo"), F.col("hi")))
+    asking = lookup_join(regions, candidates, ["doc"], salt_by=["origin"]).where(_overlaps(F.col("lo"), F.col("hi")))
     asking = asking.select(*_TEXT, "source", "source_lo", "source_hi", _excerpt("lo", "hi").alias("own"))
-    sources = regions.select(F.col("doc").alias("source"), F.col("doc_id").alias("source_id"), "origin", "words")
+    sources = regions.withColumnsRenamed(dict(zip([*_TEXT, "doc_id"], _SOURCE)))
     pairs = salted_join(asking, sources, ["source"], salt_by=["doc"], lane_rows=LANE_ROWS, keyed_as=candidates)
     pairs = pairs.where(_overlaps(F.col("source_lo"), F.col("source_hi")))
-    pairs = pairs.select(*_TEXT, "source_id", "own", _excerpt("source_lo", "source_hi").alias("other"))
-    schema = "doc long, text_hash long, source_id long, lo long, hi long, source_word long, similarity double"
-    return materialize(pairs.mapInArrow(verify, schema))
+    pairs = pairs.select(*_TEXT, *_SOURCE, "own", _excerpt("source_lo", "source_hi").alias("other"))
+    return materialize(pairs.mapInArrow(verify, _PASSAGES))
 
 
 def _uncovered(stretches: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
@@ -185,9 +187,10 @@ def _holds_shingle(rule: PassageRule) -> Column:
 def _related(doubts: DataFrame, windows: DataFrame, regions: DataFrame, rule: PassageRule) -> DataFrame:
     """The parts of the regions in which enough min-hashes agree with doubts: these, and all their sources."""
     keys = doubts.select(F.explode("keys").alias("key"))
-    holders = lookup_join(windows, keys, ["key"], salt_by=["doc"], how="left_semi")
+    holders = lookup_join(windows.drop("source", "source_at"), keys, ["key"], salt_by=["doc"], how="left_semi")
     stretches = _per_doc(holders, lambda batch: _joined_intervals(batch, ["doc"], 0, rule), _INTERVALS)
-    parts = stretches.join(regions, "doc").where(_overlaps(F.col("lo"), F.col("hi")))
+    parts = lookup_join(regions, materialize(stretches), ["doc"], salt_by=["origin"])
+    parts = parts.where(_overlaps(F.col("lo"), F.col("hi")))
     return parts.select(*_TEXT, "doc_id", _excerpt("lo", "hi").alias("part")).select(*_TEXT, "doc_id", "part.*")
 
 
@@ -265,18 +268,25 @@ def _settled(doubts: DataFrame, passages: DataFrame, regions: DataFrame, rule: P
     return passages
 
 
-def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    windows = materialize(shared_windows(texts.select("doc", "text"), rule))
-    stretches = materialize(_stretches(windows, rule))
-    regions = materialize(_regions(texts, stretches.where("kind = 'region'")))
-    passages = _verified(stretches.where("kind = 'candidate'"), regions, rule)
-
-    late = stretches.where("kind = 'late'").join(regions.select(_TEXT).distinct(), "doc").select(_STRETCH)
+def _doubts(late: DataFrame, passages: DataFrame, windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """What no passage covers of the late stretches, where that still has enough shared min-hashes, its ``keys``."""
     inside = lookup_join(windows, materialize(_uncovered(late, passages, rule)), ["doc"], salt_by=["key"])
     inside = inside.where((F.col("at") + F.col("ties") >= F.col("lo")) & (F.col("at") < F.col("hi")))
-    keyed = inside.groupBy(_STRETCH).agg(F.collect_set("key").alias("keys"))
-    doubts = materialize(keyed.where(F.size("keys") >= rule.min_agreeing))
-    return _settled(doubts.drop("keys"), passages, materialize(_related(doubts, windows, regions, rule)), rule)
+    return inside.groupBy(_STRETCH).agg(F.collect_set("key").alias("keys")).where(F.size("keys") >= rule.min_agreeing)
+
+
+def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    with (
+        Snapshot(shared_windows(texts.select("doc", "text"), rule)) as windows,
+        Snapshot(_stretches(windows, rule)) as stretches,
+        Snapshot(_regions(texts, stretches.where("kind = 'region'"))) as regions,
+    ):
+        passages = _verified(stretches.where("kind = 'candidate'"), regions, rule)
+        late = stretches.where("kind = 'late'").join(regions.select(_TEXT).distinct(), "doc").select(_STRETCH)
+        doubts = materialize(_doubts(late, passages, windows, rule))
+        related = Snapshot(_related(doubts, windows, regions, rule))
+    with related as parts:
+        return _settled(doubts.drop("keys"), passages, parts, rule)
 
 
 def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -294,6 +304,7 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         "doc_id": batch["doc_id"],
         "text": pa.array(texts, pa.string()),
         "removed_words": np.diff(offsets_of(hi - np.maximum(lo, np.append(0, hi)[:-1]))[offsets]),
+        "shares_passage": pc.or_(batch["is_source"].fill_null(False), pa.array(counts > 0)),
         "passages": list_array(spans.to_struct_array(), offsets),
     }
     return pa.record_batch(columns)
@@ -302,10 +313,11 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut from every text the passages that are near duplicates of one in a document with a smaller id.
 
-    The result has a row per input row: ``doc_id``, the ``text`` that is left, ``removed_words``, the ``passages`` and
-    their distinct ``source_ids``. A passage has its ``start`` and ``end`` in code points of the old text, the
-    ``source_id`` and ``source_word`` at which it was found, and their verified ``similarity``; passages may overlap.
-    No ``min_words`` consecutive words that stay are a verbatim repeat of an earlier document.
+    The result has a row per input row: ``doc_id``, the ``text`` that is left, ``removed_words``, ``shares_passage``
+    (it lost a passage or is the source of one), the lost ``passages`` and their distinct ``source_ids``. A passage has
+    its ``start`` and ``end`` in code points of the old text, the ``source_id`` and ``source_word`` at which it was
+    found, and their verified ``similarity``; passages may overlap. No ``min_words`` consecutive words that stay are a
+    verbatim repeat of an earlier document.
 
     A null text counts as empty. Rows with the same id aren't compared with each other, nor is a text with itself;
     repeated rows get the same result. Rows without an id rank above 2^62, by the hash of their text. An empty table
@@ -317,11 +329,16 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     passages = _passages(texts, rule)
     outermost = passages.withColumn("reached", reached).where(F.col("hi") > F.col("reached"))
     passage = F.struct("lo", "hi", "source_id", "source_word", "similarity")
-    per_text = outermost.groupBy(_TEXT).agg(F.sort_array(F.collect_list(passage)).alias("passages"))
+    sources = passages.selectExpr("source AS doc", "source_hash AS text_hash", "true AS is_source")
+    per_text = (
+        stack(outermost.select(*_TEXT, passage.alias("passage")), sources)
+        .groupBy(_TEXT)
+        .agg(F.sort_array(F.collect_list("passage")).alias("passages"), F.bool_or("is_source").alias("is_source"))
+    )
     marked = lookup_join(texts, per_text, _TEXT, salt_by=["doc"], how="left", sized_as=passages)
     cut = marked.mapInArrow(
         lambda batches: map(_cut, text_slices(batches)),
-        "doc_id long, text string, removed_words long,"
+        "doc_id long, text string, removed_words long, shares_passage boolean,"
         " passages array<struct<start: long, end: long, source_id: long, source_word: long, similarity: double>>",
     )
     return cut.withColumn("source_ids", F.array_distinct("passages.source_id"))
