@@ -27,10 +27,12 @@ from tests.building import (
 )
 from tests.comparing import assert_same_rows, values
 from ticksentry import MonitorRules, schemas
+from ticksentry.jobs import file_sums
 from ticksentry.jobs.bar_store import BarStore
 from ticksentry.jobs.monitors import BasicMonitor, FullMonitor, backfill
 from ticksentry.operators.bars import build_bars
 from ticksentry.operators.signals import DuplicateKeyError
+from ticksentry.sinks import ledger
 from ticksentry.sinks.tables import StoredTable
 
 
@@ -128,14 +130,15 @@ def test_the_basic_monitor_reads_a_file_again_when_the_cutoff_changes(spark, tmp
     assert [run(spark, monitor, frantic(6), cutoff=cutoff).count() for cutoff in cutoffs] == [2, 5, 2]
 
 
-def test_the_full_monitor_parses_only_the_new_lines_of_a_file(spark, tmp_path):
-    monitor = FullMonitor(spark, str(tmp_path))
-    run(spark, monitor, frantic(6)[:80])
-    # Lines that were read before are corrupted on purpose, so that reading them again would show.
-    grown = [{**tick, "price": "torn"} for tick in frantic(6)[:80]] + frantic(6)[80:]
-    for _ in range(2):
-        assert values(run(spark, monitor, grown), "trade_count", "repeat_count") == [(20, 4), (20, 5)]
-    assert spark.read.parquet(monitor.quarantine_path).isEmpty()
+def test_the_full_monitor_parses_only_new_lines_unless_old_ones_have_changed(spark, tmp_path, monkeypatch):
+    monitor, parsed, check = FullMonitor(spark, str(tmp_path)), [], file_sums.check_lines
+    monkeypatch.setattr(file_sums, "check_lines", lambda rows, form: parsed.append(rows.count()) or check(rows, form))
+    monkeypatch.setattr(ledger, "FOLD_RUNS", 2)
+    whole = [*frantic(6), trade(None)]
+    versions = [whole[:80], whole, whole, frantic(5, qty=2), frantic(6, qty=2)]
+    alerts = [[qty for (qty,) in values(run(spark, monitor, ticks), "traded_qty")] for ticks in versions]
+    assert alerts == [[], [20, 20], [20, 20], [40], [40, 40]]
+    assert parsed == [80, 53, 0, 110, 22]
 
 
 @pytest.mark.parametrize("kind", [FullMonitor, BasicMonitor])

@@ -9,48 +9,23 @@ from pyspark.sql import functions as F
 
 from ticksentry import schemas
 from ticksentry.config import BAR_WIDTHS, COPY_CUTOFF, DEFAULT_RULES, FIVE_MINUTE_RULES, MonitorRules
-from ticksentry.functions.arithmetic import or_zero
 from ticksentry.functions.clock import time_bucket
-from ticksentry.operators.bars import (
-    add_sums,
-    bar_sums,
-    closed_bars,
-    closed_bars_per_kind,
-    finish_bars,
-    fold_feed_sums,
-    token_sums,
-)
+from ticksentry.jobs.file_sums import FileSums, summed_lines
+from ticksentry.operators.bars import add_sums, bar_sums, closed_bars, closed_bars_per_kind, finish_bars, token_sums
 from ticksentry.operators.frames import sessions_of, stack
 from ticksentry.operators.joins import lookup_join
 from ticksentry.operators.signals import alerts_of, detect_basic_spikes, require_unique, spike_log, spike_report
 from ticksentry.operators.trading_days import between_days, trading_days_among, until_cutoff
 from ticksentry.session import concurrently
-from ticksentry.sinks.ledger import Ledger
 from ticksentry.sinks.quarantine import quarantine
 from ticksentry.sinks.tables import StoredTable, csv_table
-from ticksentry.sources.feed_lines import CLEAN_FORMAT, check_lines, feed_of_file, lines_of_day
+from ticksentry.sources.feed_lines import CLEAN_FORMAT, feed_of_file, lines_of_day
 from ticksentry.workspace import Snapshot
 
-_FILE_SUMS = schemas.layout(schemas.FEED_BAR_SUMS, last_line=schemas.LONG)
 _FILE_PROGRESS = schemas.layout(schemas.FEED, last_line=schemas.LONG, settings=schemas.STRING)
 _BACKFILLED_ALERTS = schemas.layout(schemas.layout(minutes=schemas.INT), schemas.ALERTS)
 
 
-def _summed_lines(lines: DataFrame, minutes: int, cutoff: time | None) -> Snapshot:
-    """The sums of clean files per feed, with the ``last_line`` in each, and a row for each ``unsound`` line.
-
-    Such a line passes through the aggregate as a group of its own, so lines are parsed once and none is cached.
-    """
-    faulty = F.col("reason").isNotNull()
-    stand_ins = {
-        "unsound": F.when(faulty, F.struct(*schemas.QUARANTINE.names)),
-        "event_time": F.when(faulty, F.timestamp_seconds(F.lit(0))).otherwise(F.col("event_time")),
-        "session_date": F.when(faulty, F.lit(date.max)).otherwise(F.col("session_date")),
-    }
-    ticks = until_cutoff(check_lines(lines, CLEAN_FORMAT).withColumns(stand_ins), cutoff)
-    return Snapshot(bar_sums(ticks, minutes, ["feed_id", "unsound"], [F.max("line_no").alias("last_line")]))
-
-
 class FullMonitor:
     """Bars, spikes, a daily report and alerts over all feeds together, stored by session below ``folder``.
 
@@ -79,25 +54,12 @@ class FullMonitor:
         """Monitor the clean files of ``day``, by default of every day, and return those days' alerts.
 
         Each file's newest bucket may still be filling and is left for a later run. Ticks after ``cutoff`` are ignored.
-        Files may only grow: the sums of their lines are kept, for each cutoff, and a later run parses just the rest.
+        A later run with the same cutoff parses only the new lines, unless earlier ones have changed.
         """
         require_unique(token=instruments, symbol=baselines)
-        lines, last_line = lines_of_day(lines, CLEAN_FORMAT, day), F.max("last_line").alias("last_line")
-        path = f"{self._tables}/sums/until-{'end' if cutoff is None else cutoff.strftime('%H%M%S%f')}"
-        sums = Ledger(self._spark, path, _FILE_SUMS, lambda rows: fold_feed_sums(rows, last_line))
-        days = set(sums.days())
-        if days:
-            files = lines.select("file_name").distinct().withColumns(feed_of_file(CLEAN_FORMAT))
-            days &= set(sessions_of(files.dropna()))
-            name = CLEAN_FORMAT.naming.name(F.col("session_date"), F.col("feed_id")).alias("file_name")
-            marks = sums.read(days).groupBy(name).agg(last_line)
-            marked = lookup_join(lines, marks, ["file_name"], salt_by=["line_no"], how="left")
-            lines = marked.where(F.col("line_no") > or_zero("last_line")).drop("last_line")
-        with _summed_lines(lines, self.rules.minutes, cutoff) as added:
-            # The sums mark their lines as read, so they come second.
-            quarantine(added.select("unsound.*"), self.quarantine_path)
-            days |= set(sums.record(added.where("unsound IS NULL"), sums.next_batch(), clustered=True))
-        return self._restate(sums.read(days), sorted(days), instruments, baselines)
+        stored = FileSums(self._spark, f"{self._tables}/sums", self.rules.minutes, cutoff)
+        sums, days = stored.update(lines_of_day(lines, CLEAN_FORMAT, day), self.quarantine_path)
+        return self._restate(sums, days, instruments, baselines)
 
     def run_on_ticks(
         self,
@@ -167,13 +129,13 @@ class BasicMonitor:
                 # If the run stops half way, the output fits neither the old settings nor the new.
                 if self.progress.days():
                     self.progress.replace(grown.withColumn("settings", F.lit(None)), clustered=True)
-                with _summed_lines(unread, self.rules.minutes, cutoff) as sums:
+                with summed_lines(unread, self.rules.minutes, cutoff) as sums:
                     self._replace_feeds(feeds, sums, instruments, baselines)
                 self.progress.replace(grown, clustered=True)
         return self.flagged.read([day] if day else None)
 
     def _replace_feeds(self, feeds: list[Row], sums: DataFrame, instruments: DataFrame, baselines: DataFrame) -> None:
-        bars = closed_bars_per_kind(sums.where("unsound IS NULL"), instruments)
+        bars = closed_bars_per_kind(sums, instruments)
         concurrently(
             sums.sparkSession,
             lambda: quarantine(sums.select("unsound.*"), self.quarantine_path),

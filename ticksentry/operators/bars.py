@@ -62,9 +62,9 @@ def add_sums(sums: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] =
     return sums.where(F.col("token").isNotNull()).groupBy(*BAR_KEY, *by).agg(*totals, *extra)
 
 
-def fold_feed_sums(sums: DataFrame, *extra: Column) -> DataFrame:
-    """Add up the sums of :func:`bar_sums` per feed, keeping the rows without a token."""
-    return sums.groupBy(*BAR_KEY, "feed_id").agg(*[F.sum(name).alias(name) for name in SUMS], *extra)
+def fold_feed_sums(sums: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Add up the sums of :func:`bar_sums` per feed and the columns ``by``, keeping the rows without a token."""
+    return sums.groupBy(*BAR_KEY, "feed_id", *by).agg(*[F.sum(name).alias(name) for name in SUMS], *extra)
 
 
 def is_two_sided() -> Column:
