@@ -104,11 +104,10 @@ def _stretches(windows: DataFrame, rule: PassageRule) -> DataFrame:
         }
         return pa.concat_batches(rows.append_column("kind", pa.repeat(kind, len(rows))) for kind, rows in kinds.items())
 
-    firsts = windows.where(F.col("leading")).select("key", "source", "source_at").distinct()
-    crowds = windows.where(F.isnull("source")).drop("source", "source_at")
-    crowds = salted_join(crowds, firsts, ["key"], salt_by=["doc"], lane_rows=LANE_ROWS)
-    sourced = windows.where(F.isnotnull("source")).unionByName(crowds)
-    return _per_doc(sourced, join, layout(_INTERVALS, kind=STRING))
+    leaders = windows.where(F.col("leading")).select("key", F.struct("source", "source_at").alias("leader"))
+    led = lookup_join(windows, materialize(leaders.distinct()), ["key"], salt_by=["doc"], how="left")
+    sourced = led.withColumns({name: F.coalesce(name, f"leader.{name}") for name in ("source", "source_at")})
+    return _per_doc(sourced.drop("leader"), join, layout(_INTERVALS, kind=STRING))
 
 
 def _regions(texts: DataFrame, stretches: DataFrame) -> DataFrame:
