@@ -82,6 +82,8 @@ def text_slices(
     for batch in batches:
         for start, stop in portions(offsets_of(pc.binary_length(batch[column]).to_numpy()), size):
             yield batch.slice(start, stop - start)
+        # Arrow keeps freed memory for itself, and an idle worker would hold it through later stages.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

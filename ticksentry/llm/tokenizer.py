@@ -129,6 +129,7 @@ class PieceEncoder:
         new = distinct.take(missing)
         learned = [self._encode(new[start:stop]) for start, stop in portions(flat_bytes(new)[1], 1 << 15)]
         self._known = pa.concat_batches([self._known, *learned])
+        pa.default_memory_pool().release_unused()
         return self._known["ids"].take(place)
 
     def _encode(self, pieces: pa.Array) -> pa.RecordBatch:
