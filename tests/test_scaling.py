@@ -1,12 +1,15 @@
 """What the plans read and shuffle, and how they share out a key that holds a third of all rows."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.building import order, raw_ticks, trade
+from tests.building import land, order, raw_ticks, stored_files, trade
 from tests.comparing import values
 from ticksentry.analytics import co_spikes
 from ticksentry.analytics.order_book import closing_depth
@@ -15,9 +18,12 @@ from ticksentry.operators import joins
 from ticksentry.operators.bars import increment_pieces
 from ticksentry.operators.copies import distinct_rows, each_message_once
 from ticksentry.operators.signals import spike_log
+from ticksentry.plans import ingestion
 from ticksentry.plans.monitoring import bars_of
 from ticksentry.sources.dataset import Dataset
 
+LOG_ROWS = 20_000
+
 
 def plan_of(rows: DataFrame, capsys) -> str:
     rows.explain("formatted")
@@ -28,11 +34,28 @@ def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, flags=re.MULTILINE))
 
 
+def rows_per_writing_task(folder: Path) -> list[int]:
+    rows = Counter()
+    for file in stored_files(folder):
+        rows[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    return list(rows.values())
+
+
 @pytest.fixture
 def data(spark, data_dir):
     return Dataset(spark, data_dir)
 
 
+@pytest.fixture
+def long_log(spark, tmp_path, configure):
+    """One feed's log of a session in one file that can't be split and holds several tasks' worth of rows."""
+    configure({"spark.sql.shuffle.partitions": 50, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    rows = [trade("09:15", row_no=500 * number, seq_no=number) for number in range(1, LOG_ROWS + 1)]
+    land(tmp_path / "source" / "raw_ticks.parquet", rows)
+    return Dataset(spark, str(tmp_path / "source"))
+
+
 def test_bars_take_one_pruned_scan_of_the_ticks_and_one_shuffle(data, capsys):
     plan = plan_of(bars_of(data), capsys)
     assert (plan.count("raw_ticks.parquet"), steps(plan, "Exchange")) == (1, 1)
@@ -94,3 +117,10 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast_and_its_hot_key_is_split(spa
     assert steps(plan_of(joined, capsys), "SortMergeJoin") == 1
     assert sum(task_rows) == 300_000
     assert max(task_rows) < 2 * 300_000 / 20
+
+
+def test_no_task_sorts_a_whole_input_file_into_the_replica(spark, long_log, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingestion, "fresh_folder", lambda spark, label: str(tmp_path / label))
+    report = ingestion.expire_sessions(spark, long_log.folder)
+    assert values(report, "expired", "rows_before", "rows_after") == [(False, LOG_ROWS, LOG_ROWS)]
+    assert max(rows_per_writing_task(tmp_path / "replica")) < LOG_ROWS / 4

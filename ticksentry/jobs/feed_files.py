@@ -24,7 +24,7 @@ _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 def _store(ticks: DataFrame, path: str) -> DataFrame:
     table = StoredTable(ticks.sparkSession, path, LOADED_TICKS, FEED_KEY)
-    table.replace(ticks, clustered=True)
+    table.replace(ticks)
     return table.read()
 
 

@@ -34,7 +34,7 @@ def mark_log(spark: SparkSession, path: str) -> StoredTable:
 
 def _append_missing(table: StoredTable, rows: DataFrame, stored: DataFrame) -> None:
     """Append ``rows``, less those that an interrupted run has ``stored`` already. Repeats stay as many."""
-    table.append(rows if stored.isEmpty() else rows.select(stored.columns).exceptAll(stored), clustered=True)
+    table.append(rows if stored.isEmpty() else rows.select(stored.columns).exceptAll(stored))
 
 
 def copy_increments(
@@ -105,8 +105,8 @@ def copy_days(
         rows = until_cutoff(source.where(F.col("session_date").isin(trading_days)), cutoff)
         concurrently(
             replica.spark,
-            lambda: clean_table(replica.spark, clean_path).replace(clean_ticks(rows), clustered=True),
-            lambda: replica.replace(rows.where(F.col("session_date") == trading_days[-1]), clustered=True),
+            lambda: clean_table(replica.spark, clean_path).replace(clean_ticks(rows)),
+            lambda: replica.replace(rows.where(F.col("session_date") == trading_days[-1])),
         )
         replica.drop_sessions(through=trading_days[-1] - timedelta(days=1))
     return trading_days

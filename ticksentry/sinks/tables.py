@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticksentry import filesystem
-from ticksentry.operators.frames import literal_rows
+from ticksentry.operators.frames import literal_rows, spare_name
 
 BY_SESSION = ("session_date",)
 
@@ -26,6 +26,9 @@ _PUBLISHED = "_PUBLISHED"
 _APPENDS = "_appends"
 # Where a stream lists the files that it has committed. Spark consults it only when reading the whole folder.
 _STREAM_LOG = "_spark_metadata"
+# Ticks reach the writing tasks in stretches of a feed's log, each of about half a million positions.
+_LOG_POSITIONS = ("row_no", "line_no")
+_STRETCH_BITS = 19
 
 # Counters, times and order ids rise steadily and hardly repeat. Delta encoding instead of a dictionary stores
 # ticks in a third less space.
@@ -44,12 +47,26 @@ _CSV_OPTIONS = {
 }
 
 
+def _rebalance(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Deal rows out by partition, in tasks of about Spark's advisory size.
+
+    Spark can't split what one task sends under one key, so ticks are also keyed by their stretch of a feed's log.
+    """
+    position = next((name for name in _LOG_POSITIONS if name in rows.columns), None)
+    if not (partition_by and position and "feed_id" in rows.columns):
+        return rows.hint("rebalance", *partition_by)
+    stretch = spare_name("stretch", rows)
+    keyed = rows.withColumn(stretch, F.hash("feed_id", F.shiftright(position, _STRETCH_BITS)))
+    return keyed.hint("rebalance", *partition_by, stretch).drop(stretch)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table with a declared schema at ``path``; it reads as empty until something is written.
 
     Writes first rebalance the rows by partition, which gives few files and splits a hot partition over
-    several tasks. Pass ``clustered=True`` to save that shuffle when rows already arrive by partition.
+    several tasks. Pass ``clustered=True`` to save that shuffle when rows are few or have just been dealt out by
+    partition. A scan doesn't qualify: each task would sort its whole split in memory, at many times its size on disk.
     """
 
     spark: SparkSession
@@ -169,7 +186,7 @@ class StoredTable:
     def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
         rows = rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
         if not clustered:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = _rebalance(rows, self.partition_by)
         return rows.write.format(self.file_format).options(**self.options).partitionBy(*self.partition_by)
 
     def _overwrite(self, rows: DataFrame, clustered: bool, covering: Iterable[tuple] = ()) -> None:
