@@ -21,6 +21,8 @@ from ticksentry.operators.signals import spike_log
 from ticksentry.plans import ingestion
 from ticksentry.plans.monitoring import bars_of
 from ticksentry.sources.dataset import Dataset
+from ticksentry.streaming.ingest import Ingest
+from ticksentry.streaming.live import landing_stream
 
 LOG_ROWS = 20_000
 
@@ -124,3 +126,11 @@ def test_no_task_sorts_a_whole_input_file_into_the_replica(spark, long_log, tmp_
     report = ingestion.expire_sessions(spark, long_log.folder)
     assert values(report, "expired", "rows_before", "rows_after") == [(False, LOG_ROWS, LOG_ROWS)]
     assert max(rows_per_writing_task(tmp_path / "replica")) < LOG_ROWS / 4
+
+
+def test_no_task_of_the_live_ingest_sorts_a_whole_increment(spark, long_log, tmp_path):
+    Ingest(spark, str(tmp_path / "ingest")).catch_up(landing_stream(spark, long_log.path("raw_ticks")))
+    for table in ("raw", "clean"):
+        task_rows = rows_per_writing_task(tmp_path / "ingest" / table)
+        assert sum(task_rows) == LOG_ROWS
+        assert max(task_rows) < LOG_ROWS / 4

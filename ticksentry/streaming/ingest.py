@@ -18,7 +18,7 @@ from ticksentry.streaming.live import LiveJob, append_batches, await_all
 class Ingest:
     """Appends arriving raw ticks unchanged to a replica, and cleaned to a clean table, both below ``folder``.
 
-    The two are independent queries without state or shuffle; each resumes from its own checkpoint. The tables are
+    The two are independent queries without state; each resumes from its own checkpoint. The tables are
     those of the batch jobs, so between runs the replica can be compacted, merged into and expired.
     """
 

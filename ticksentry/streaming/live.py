@@ -53,7 +53,7 @@ def append_batches(rows: DataFrame, table: StoredTable, checkpoint: str, every:
 
     def append(batch: DataFrame, batch_id: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        table.append_once(batch, f"{query}/{batch_id}", clustered=True)
+        table.append_once(batch, f"{query}/{batch_id}", clustered=not table.partition_by)
 
     return start_query(rows.writeStream.foreachBatch(append), checkpoint, every)
 

@@ -133,9 +133,7 @@ class LiveMonitor(_LiveSpikes):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         monitor = super().process
-        concurrently(
-            self.spark, lambda: monitor(batch, batch_id), lambda: self.clean.record(batch, batch_id, clustered=True)
-        )
+        concurrently(self.spark, lambda: monitor(batch, batch_id), lambda: self.clean.record(batch, batch_id))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
