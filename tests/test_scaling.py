@@ -134,3 +134,11 @@ def test_no_task_of_the_live_ingest_sorts_a_whole_increment(spark, long_log, tmp
         task_rows = rows_per_writing_task(tmp_path / "ingest" / table)
         assert sum(task_rows) == LOG_ROWS
         assert max(task_rows) < LOG_ROWS / 4
+
+
+def test_rows_that_are_stored_by_feed_are_folded_in_one_sort_without_hash_tables(spark, capsys):
+    ticks = [trade("09:15", row_no=1, seq_no=None)] * 3 + [trade("09:15", row_no=1, seq_no=None, qty=7)]
+    folded = distinct_rows(raw_ticks(spark, [*ticks, trade("09:15", row_no=2, qty=7)]), by_feed=True)
+    plan = plan_of(folded, capsys)
+    assert (steps(plan, "Sort"), steps(plan, "HashAggregate")) == (1, 0)
+    assert values(folded, "row_no", "qty") == [(1, 1), (1, 7), (2, 7)]

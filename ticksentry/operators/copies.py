@@ -7,26 +7,34 @@ there and can be written at once, with ``clustered=True``, into few files.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from ticksentry.schemas import FEED_KEY
+from ticksentry.schemas import FEED_KEY, ROW_KEY
 
 _BLOCK_BITS = 20
 _MESSAGE = ("row_no", "seq_no", "msg_type", "ts_ns", "ref_a", "ref_b", "ref_c", "price", "qty")
 
 
+def _in_blocks(rows: DataFrame, counter: Column) -> DataFrame:
+    return rows.withColumn("_block", F.shiftright(counter, _BLOCK_BITS)).repartition(*FEED_KEY, "_block")
+
+
 def _grouped(rows: DataFrame, keys: Sequence[Column | str], counter: Column, by_feed: bool) -> GroupedData:
-    if not by_feed:
-        return rows.groupBy(*keys)
-    blocks = rows.withColumn("_block", F.shiftright(counter, _BLOCK_BITS))
-    return blocks.repartition(*FEED_KEY, "_block").groupBy(*keys, "_block")
+    return _in_blocks(rows, counter).groupBy(*keys, "_block") if by_feed else rows.groupBy(*keys)
 
 
 def count_copies(rows: DataFrame, by_feed: bool = False) -> DataFrame:
     """Each distinct row of the feeds' logs with its number of ``copies``."""
-    counted = _grouped(rows, rows.columns, F.col("row_no"), by_feed).agg(F.count("*").alias("copies"))
-    return counted.select(*rows.columns, "copies")
+    if not by_feed:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    # Nearly all rows are distinct, and an aggregate would hold them in two hash tables. One sort brings the copies
+    # together, in the order that a write by feed needs anyway.
+    content = [name for name in rows.columns if name not in ROW_KEY]
+    alike = Window.partitionBy(*ROW_KEY, "_block", *content).orderBy("row_no")
+    numbers = {"copies": F.count("*").over(alike), "_copy": F.row_number().over(alike)}
+    numbered = _in_blocks(rows, F.col("row_no")).withColumns(numbers)
+    return numbered.where(F.col("_copy") == 1).select(*rows.columns, "copies")
 
 
 def distinct_rows(rows: DataFrame, by_feed: bool = False) -> DataFrame:
