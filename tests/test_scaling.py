@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.building import land, order, raw_ticks, stored_files, trade
 from tests.comparing import values
-from ticksentry.analytics import co_spikes
+from ticksentry.analytics import co_spikes, order_book
 from ticksentry.analytics.order_book import closing_depth
 from ticksentry.analytics.prices import most_active
 from ticksentry.operators import joins
@@ -142,3 +142,27 @@ def test_rows_that_are_stored_by_feed_are_folded_in_one_sort_without_hash_tables
     plan = plan_of(folded, capsys)
     assert (steps(plan, "Sort"), steps(plan, "HashAggregate")) == (1, 0)
     assert values(folded, "row_no", "qty") == [(1, 1), (1, 7), (2, 7)]
+
+
+def test_an_orders_states_and_fills_meet_in_one_shuffle(spark, capsys, monkeypatch):
+    plans, store = [], order_book.materialize
+    monkeypatch.setattr(order_book, "materialize", lambda rows: plans.append(plan_of(rows, capsys)) or store(rows))
+    ticks = raw_ticks(spark, [order("09:15", "B", qty=5), trade("09:16", ref_a="1", qty=2)])
+    assert values(order_book.best_quotes(ticks), "best_bid", "bid_qty") == [(100, 3)]
+    assert "".join(plans).count("hashpartitioning(order_id") == 1
+    assert plan_of(closing_depth(ticks), capsys).count("hashpartitioning(order_id") == 1
+
+
+def test_quotes_are_the_same_whether_or_not_a_busy_order_is_condensed(spark, either_scale):
+    ticks = [trade("09:14")] * 3 + [trade("09:15"), order("09:15", "B", ref_a="0", qty=50), *[trade("09:15")] * 4]
+    ticks += [trade("09:16")] * 6 + [order("09:16:30", "S", price=103, qty=4), trade("09:17", ref_b="1")]
+    ticks += [order("09:17:01", "B", msg_type="M", ref_a="0", price=101, qty=9), *[trade("09:17:02")] * 2]
+    ticks += [order("09:18", "B", msg_type="X", ref_a="0"), trade("09:18:01")]
+    quotes = order_book.best_quotes(raw_ticks(spark, ticks))
+    assert [row[1:] for row in values(quotes, "bucket_start", "best_bid", "bid_qty", "ask_qty")] == [
+        (None, None, None),
+        (100, 46, None),
+        (100, 40, 4),
+        (101, 7, 3),
+        (None, None, 3),
+    ]

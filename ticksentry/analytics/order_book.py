@@ -2,8 +2,9 @@
 
 An order's state is its latest new, modify or cancel message, and later fills reduce its quantity. The
 work goes from messages to each order's position per minute, then to changes of price levels, then to
-quotes. States are aggregated first and fills meet them in a salted join, so a placeholder id that many trades name
-is spread over tasks; no window holds more than a row per minute and order or price.
+quotes. An order's states and fills meet in one shuffle. Those of a placeholder id that many trades name are first
+condensed through a salted join, which spreads them over tasks; no window holds more than a row per minute and order
+or price.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksentry.analytics.orders import per_named_order
-from ticksentry.functions.arithmetic import or_zero
-from ticksentry.functions.clock import time_bucket
+from ticksentry.functions.clock import from_feed_epoch, time_bucket
 from ticksentry.operators.frames import stack
-from ticksentry.operators.joins import salted_join
+from ticksentry.operators.joins import in_hot_bucket, salted_join
 from ticksentry.operators.ticks import (
     BUY,
     CANCEL,
@@ -33,26 +33,74 @@ from ticksentry.schemas import BAR_KEY, ORDER_KEY, TOKEN_DAY
 from ticksentry.workspace import materialize
 
 _LEVEL_KEY = (*TOKEN_DAY, "side", "price")
+_MOMENT = ("ts_ns", "row_no")
+_STATE = ("token", "side", "price", "qty")
+
+
+def _minute() -> Column:
+    return time_bucket(from_feed_epoch("ts_ns")).alias("bucket_start")
 
 
 def _order_events(messages: DataFrame) -> DataFrame:
-    """The messages that set an order's state or fill one, decoded and stored, as the steps below read them again."""
+    """The messages that set an order's state or fill one, decoded and stored, as the steps below read them again.
+
+    Only those that set a state have a ``side``.
+    """
     sets_state = is_type(NEW_ORDER, MODIFY, CANCEL) & is_located() & F.col("side").isNotNull()
     offered = F.when(~is_type(CANCEL) & (F.col("price") > 0) & (F.col("qty") > 0), F.col("qty")).otherwise(0)
     events = decode(messages).where(sets_state | is_priced_trade())
-    events = events.withColumns({"bucket_start": time_bucket("event_time"), "qty": offered})
-    return materialize(events.select(*BAR_KEY, *TICK_ORDER, "msg_type", "ref_a", "ref_b", "side", "price", "qty"))
+    return materialize(
+        events.select(
+            *TOKEN_DAY,
+            *TICK_ORDER,
+            "msg_type",
+            "ref_a",
+            F.when(is_type(TRADE), F.col("ref_b")).alias("ref_b"),
+            "side",
+            F.when(~is_type(TRADE, CANCEL), F.col("price")).alias("price"),
+            offered.alias("qty"),
+        )
+    )
+
+
+def _last_state() -> Column:
+    state = F.struct(F.struct(*_MOMENT).alias("at"), *_STATE)
+    return F.max(F.when(F.col("side").isNotNull(), state)).alias("state")
 
 
-def _last_states(events: DataFrame, per: Sequence[str]) -> DataFrame:
-    """Per order and the columns ``per``: its last ``state`` there, if any, and the quantity ``filled`` after that."""
-    keys, named, moment = [*ORDER_KEY, *per], per_named_order(events), F.struct("ts_ns", "row_no")
-    state = F.struct(moment.alias("at"), "token", "side", "price", "qty")
-    states = named.where(~is_type(TRADE)).groupBy(keys).agg(F.max(state).alias("state"))
-    fills = salted_join(named.where(is_type(TRADE)), states, keys, salt_by=["row_no"], how="left")
-    later = fills.where(F.col("state").isNull() | (moment > F.col("state.at"))).select(*keys, "qty")
-    both = stack(states, later).groupBy(keys)
-    return both.agg(F.max(F.col("state").dropFields("at")).alias("state"), or_zero(F.sum("qty")).alias("filled"))
+def _after_state(moment: Column) -> Column:
+    return F.col("state").isNull() | (moment > F.col("state.at"))
+
+
+def _condensed(steps: DataFrame, per: Sequence[Column]) -> DataFrame:
+    """At most two steps per order and ``per`` to the same effect: its last state, and all later fills as one."""
+    keys, steps, moment = steps.select(*ORDER_KEY, *per).columns, steps.select("*", *per), F.struct(*_MOMENT)
+    states = steps.where(F.col("side").isNotNull()).groupBy(keys).agg(_last_state())
+    fills = salted_join(steps.where(F.col("side").isNull()), states, keys, salt_by=["row_no"], how="left")
+    later = fills.where(_after_state(moment)).groupBy(keys).agg(F.max(moment).alias("at"), F.sum("qty").alias("qty"))
+    return stack(states.select(*ORDER_KEY, "state.*"), later).select(*ORDER_KEY, "at.*", *_STATE)
+
+
+def _last_states(events: DataFrame, per: Sequence[Column]) -> DataFrame:
+    """Per order and the periods ``per``: its last ``state`` there, if any, and the quantity ``filled`` after that.
+
+    The result is partitioned by order, so a window over an order's periods needs no further shuffle.
+    """
+    named = per_named_order(events).withColumn("token", F.when(~is_type(TRADE, CANCEL), F.col("token")))
+    steps = named.select(*ORDER_KEY, *_MOMENT, *_STATE)
+    if (hot := in_hot_bucket(steps, ORDER_KEY)) is not None:
+        steps = stack(steps.where(~hot), _condensed(steps.where(hot), per))
+    fills = F.collect_list(F.when(F.col("side").isNull(), F.struct(*_MOMENT, "qty"))).alias("fills")
+    later = F.filter("fills", lambda fill: _after_state(fill.dropFields("qty")))
+    filled = F.aggregate(later, F.lit(0).cast("long"), lambda total, fill: total + fill["qty"])
+    return (
+        steps.repartition(*ORDER_KEY)
+        .groupBy(*ORDER_KEY, *per)
+        .agg(_last_state(), fills)
+        .withColumn("filled", filled)
+        .withColumn("state", F.col("state").dropFields("at"))
+        .drop("fills")
+    )
 
 
 def _order_positions(events: DataFrame) -> DataFrame:
@@ -63,7 +111,7 @@ def _order_positions(events: DataFrame) -> DataFrame:
     """
     life = Window.partitionBy(*ORDER_KEY).orderBy("bucket_start")
     so_far = life.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    minutes = _last_states(events, ["bucket_start"]).withColumn("total_filled", F.sum("filled").over(so_far))
+    minutes = _last_states(events, [_minute()]).withColumn("total_filled", F.sum("filled").over(so_far))
     # A state is used up once the order's fills reach this total.
     exhausted_at = F.col("state.qty") + F.col("total_filled") - F.col("filled")
     positions = minutes.select(
@@ -132,7 +180,7 @@ def best_quotes(messages: DataFrame) -> DataFrame:
     """
     events = _order_events(messages)
     changes = materialize(_level_changes(_order_positions(events)))
-    traded = events.where(is_type(TRADE)).select(*BAR_KEY)
+    traded = events.where(is_type(TRADE)).select(*TOKEN_DAY, _minute())
     numbers = materialize(_quote_numbers(traded, changes))
 
     level = Window.partitionBy(*_LEVEL_KEY).orderBy("bucket_start")
